@@ -1,46 +1,92 @@
-"""Strict, type-aware access to JSON text through Spark's VARIANT type."""
+"""Reading JSON text whose shape can't be trusted.
+
+Spark has two JSON readers. ``from_json`` is fast but gives up on a value of an unexpected shape,
+while the VARIANT type knows the type of every value but is slow to convert. So VARIANT answers the
+questions of shape here, and ``from_json`` does the bulk of the reading.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The path of the parsed value inside a column made by `with_document`.
-ROOT = "$[0]"
-
 # The provider's way to name something: an id with a label.
 REF = "struct<id: string, value: string>"
 
+# The type that every JSON object converts to, and no other value.
+ANY_OBJECT = "struct<>"
+
+# Where the parsed value lies inside a column made by `with_document`.
+_ROOT = "$[0]"
+
 
 def with_document(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed once as the column ``name``: null unless the text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first item of a list whose second item is the text's own hash, which is found in its place only
-    if nothing followed the value. The value itself is addressed as `ROOT`.
-
-    JSON allows a repeated key, and its last value wins. Spark offers that only as a session setting,
-    which is the one setting that this library changes on a caller's session.
+    if nothing followed the value. Read the column with `field`.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_keys(frame)
     seal = F.xxhash64(text).cast("string")
     parsed = evaluate_once(frame, **{name: F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))})
-    return parsed.withColumn(name, F.when(field(name, "$[1]") == seal, F.col(name)))
+    return parsed.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "string") == seal, F.col(name)))
 
 
-def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters read them instead of getting a copy of their expressions."""
-    return frame.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+def field(document: str, path: Column | str = "", data_type: str = "string") -> Column:
+    """The document's value at a path such as '.source[0]'. Every part that is absent or of another shape is null."""
+    return F.try_variant_get(document, _ROOT + path if isinstance(path, str) else extend(_ROOT, path), data_type)
+
+
+def is_object(document: str, path: str = "") -> Column:
+    """Whether the document's value at ``path`` is a JSON object."""
+    return field(document, path, ANY_OBJECT).isNotNull()
+
+
+def extend(path: Column | str, *steps: Column | str) -> Column:
+    """A path that is known only row by row, followed by further steps."""
+    return F.concat(*map(F.lit, (path, *steps)))
 
 
-def field(document: Column | str, path: str, data_type: str = "string") -> Column:
-    """The value at ``path`` as ``data_type``. Every part that is absent or has another shape is null."""
-    return F.try_variant_get(document, path, data_type)
+def object_paths(document: str, path: Column | str) -> Column:
+    """The paths of the objects in the list at ``path``; none if there is no list."""
+    items = field(document, path, f"array<{ANY_OBJECT}>")
+    paths = F.transform(items, lambda item, index: F.when(item.isNotNull(), extend(path, "[", index, "]")))
+    return F.coalesce(F.array_compact(paths), F.array())
 
 
-def is_object(document: Column | str, path: str = "$") -> Column:
-    """Whether the value at ``path`` is a JSON object."""
-    return field(document, path, "struct<_: string>").isNotNull()
+def object_texts(document: str, text: str, path: Column) -> Column:
+    """The objects in the list at ``path``, each cut from the document's ``text``; none if there is no list."""
+    items = field(document, path, f"array<{ANY_OBJECT}>")
+    texts = F.from_json(F.call_function("get_json_object", F.col(text), extend("$", path)), "array<string>")
+    objects = F.zip_with(items, texts, lambda item, item_text: F.when(item.isNotNull(), item_text))
+    return F.coalesce(F.array_compact(objects), F.array())
 
 
-def only_objects(items: Column | str) -> Column:
-    """The objects among a list of JSON values."""
-    return F.filter(items, lambda item: is_object(item))
+def with_fields(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add the declared ``fields`` of the JSON object in column ``text`` as the struct ``name``.
+
+    A part of another shape than declared is null and harms no other part. Only the objects that
+    have such a part take the slow reader.
+    """
+    _allow_repeated_keys(frame)
+    schema = f"struct<{fields}, _misfit: string>"
+    quick = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_misfit"})
+    careful = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    chosen = F.transform(F.array(quick), lambda read: F.when(read["_misfit"].isNull(), read).otherwise(careful))
+    return frame.withColumn(name, F.explode(chosen))
+
+
+def append_member(json_object: Column, key: str, json_value: Column | str) -> Column:
+    """A non-empty, compact JSON object with one more member, whose value is already JSON text."""
+    # Compact JSON holds no line break, so this finds the closing brace and no other.
+    reopened = F.replace(F.concat(json_object, F.lit("\n")), F.lit("}\n"), F.lit(f',"{key}":'))
+    return F.concat(reopened, json_value, F.lit("}"))
+
+
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later filters read them instead of getting a copy of their expressions."""
+    return frame.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
+def _allow_repeated_keys(frame: DataFrame) -> None:
+    """JSON allows a repeated key, whose last value wins. This is the one session setting that the library changes."""
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -3,11 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearbook.functions.text import WHITE_SPACE
+from yearbook.functions.text import matches, trimmed
 
 # Decimal or exponent notation. A plain cast would also take 'NaN', 'Infinity', '1d' and '0x1p3'.
-_NUMERAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PADDED_NUMERAL = rf"\A[{WHITE_SPACE}]*+({_NUMERAL})[{WHITE_SPACE}]*+\z"
+_PADDED_NUMERAL = r"(?U)\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+"
 
 
 def finite(value: Column) -> Column:
@@ -15,19 +14,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def number(text: Column | str) -> Column:
+def number(text: Column) -> Column:
     """The finite double that the text spells, else null."""
-    return finite(_numeral(text).try_cast("double"))
+    return F.when(matches(text, _PADDED_NUMERAL), finite(trimmed(text).try_cast("double")))
 
 
-def integer(text: Column | str, data_type: str = "int") -> Column:
+def integer(text: Column, data_type: str = "int") -> Column:
     """The whole number that the text spells ('2020.0' too), else null; also null if it doesn't fit."""
-    numeral = _numeral(text)
-    value = numeral.try_cast("double")
-    whole = F.when(value == F.rint(value), value).try_cast(data_type)
-    # A double holds every INT exactly, but not every BIGINT.
-    return whole if data_type == "int" else F.coalesce(numeral.try_cast(data_type), whole)
-
-
-def _numeral(text: Column | str) -> Column:
-    return F.nullif(F.regexp_extract(text, _PADDED_NUMERAL, 1), F.lit(""))
+    value = number(text)
+    # Plain digits skip the detour through a double, which doesn't hold every BIGINT.
+    plain = F.when(matches(text, "[+-]?[0-9]+"), text.try_cast(data_type))
+    return plain.when(value % 1 == 0, value.try_cast(data_type))

@@ -3,43 +3,47 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, ROOT, field, is_object, with_document
+from yearbook.functions.documents import REF, field, is_object, with_document
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import required_text, slug
 from yearbook.panel import NO_SLICE
 
 # Spark orders an object's keys by UTF-16 unit, which puts U+E000..U+FFFF after the characters above
 # U+FFFF. With the last character before the surrogates in front of them, they sort by code point.
-_SHIFT = "\ud7ff"
-_NEEDS_SHIFT = "([\ud7ff\ue000-\uffff])"
+_SHIFT = "퟿"
+_NEEDS_SHIFT = "([퟿-￿])"
 
 
 def describe_slices(frame: DataFrame) -> DataFrame:
     """Add what ``dimensions_json`` says. Meant for distinct slices, not for every fact.
 
-    - ``slice_status``: ``ok``, ``invalid_json`` or ``not_object``. Blank text and JSON null stand
-      for the empty slice.
+    - ``slice_status``: ``ok``, ``invalid_json`` or ``not_object``. Unstated text is the empty slice.
     - ``dimension_signature``: the one spelling of the slice, compact and with keys sorted at every
       depth; null unless ok.
     - ``members``: one (concept, id, value, flat) per dimension, by concept; null unless ok. A member
       is either an object with id and value, or ``flat`` text.
     """
-    text = required_text("dimensions_json")
-    parsed = with_document(frame, "_slice", F.when(text.isin("", "null"), NO_SLICE).otherwise(text))
-    unescaped = F.when(is_object("_slice", ROOT), field("_slice", ROOT))
+    text = F.when(is_unstated(), NO_SLICE).otherwise(required_text("dimensions_json"))
+    parsed = with_document(frame, "_slice", text)
+    unescaped = F.when(is_object("_slice"), field("_slice"))
     shifted = with_document(parsed, "_shifted", F.regexp_replace(unescaped, _NEEDS_SHIFT, _SHIFT + "$1"))
-    entries = F.map_entries(field("_slice", ROOT, "map<string, variant>"))
+    entries = F.map_entries(field("_slice", data_type="map<string, variant>"))
     return shifted.withColumns(
         {
             "slice_status": first_that_applies(
                 invalid_json="_slice IS NULL", not_object="_shifted IS NULL", otherwise="ok"
             ),
-            "dimension_signature": F.regexp_replace(field("_shifted", ROOT), _SHIFT + _NEEDS_SHIFT, "$1"),
+            "dimension_signature": F.regexp_replace(field("_shifted"), _SHIFT + _NEEDS_SHIFT, "$1"),
             "members": F.sort_array(F.transform(entries, _member)),
         }
     ).drop("_slice", "_shifted")
 
 
+def is_unstated() -> Column:
+    """Whether ``dimensions_json`` is blank or JSON null."""
+    return required_text("dimensions_json").isin("", "null")
+
+
 def column_suffix(members: Column | str) -> Column:
     """What a slice adds to a wide column's name: '__<concept>_<member>' for each dimension."""
 
@@ -56,10 +60,10 @@ def column_suffix(members: Column | str) -> Column:
 
 
 def _member(entry: Column) -> Column:
-    named = field(entry["value"], "$", REF)
+    named = F.try_variant_get(entry["value"], "$", REF)
     return F.struct(
         entry["key"].alias("concept"),
         named["id"].alias("id"),
         named["value"].alias("value"),
-        F.when(named.isNull(), field(entry["value"], "$")).alias("flat"),
+        F.when(named.isNull(), F.try_variant_get(entry["value"], "$", "string")).alias("flat"),
     )

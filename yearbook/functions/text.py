@@ -27,7 +27,7 @@ def optional_text(column: Column | str) -> Column:
 
 def is_blank(column: Column | str) -> Column:
     """Whether the text is null or only white space."""
-    return required_text(column) == ""
+    return F.isnull(column) | ~F.rlike(column, F.lit(r"(?U)\S"))
 
 
 def unless_blank(name: str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearbook.operators.requests.batch import Batch
 from yearbook.operators.requests.responses import respond
+from yearbook.sources import schemas
 from yearbook.sources.reports import output_folder
 from yearbook.sources.tables import Tables
 from yearbook.sources.versions import Versions
@@ -12,13 +13,20 @@ from yearbook.sources.versions import Versions
 _HEAD = "request_id BIGINT, tool STRING, status STRING, run_id STRING, warnings ARRAY<STRING>"
 
 
-def answer_tool_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def answer_tool_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, requests_json: str | None = None
+) -> DataFrame:
     """Write one JSON response per distinct request to ``output_dir/responses``, and return them as written.
 
+    The requests are the data folder's, unless ``requests_json`` names JSON Lines with the same fields.
     All are answered from the same run. A bad request gets an error response and affects no other.
     """
     tables = Tables(spark, data_dir)
-    batch = Batch.prepare(tables.active_run(), tables["tool_requests"], tables["mart_settings"])
+    if requests_json is None:
+        requests = tables["tool_requests"]
+    else:
+        requests = spark.read.schema(schemas.TOOL_REQUESTS).json(requests_json, mode="FAILFAST")
+    batch = Batch.prepare(tables.active_run(), requests, tables["mart_settings"])
     responses = Versions(spark, f"{output_folder(spark, output_dir)}/responses")
     with responses.draft() as version:
         respond(batch).write.text(responses.path(version))

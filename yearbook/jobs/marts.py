@@ -1,14 +1,15 @@
 """Exporting a run's marts for dashboards, and publishing an export as the Gold tables."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.errors import MartError
-from yearbook.operators.marts.builder import WIDE_PREFIX, Marts
-from yearbook.operators.marts.catalog import CATALOG_SCHEMA
+from yearbook.operators.marts.builder import LONG_COLUMNS, WIDE_PREFIX, Marts
+from yearbook.operators.marts.catalog import CATALOG_SCHEMA, COLUMN_NAME
 from yearbook.operators.marts.selection import MartScope, apply_scope
 from yearbook.plans.parallel import concurrently
 from yearbook.sources.exports import GoldStore, csv_columns, read_csv, write_csv
@@ -19,6 +20,7 @@ from yearbook.sources.tables import Tables
 from yearbook.sources.versions import Versions
 
 LONG, WIDE, CATALOG, MANIFEST = "mart_long", "mart_wide", "metric_catalog", "manifest"
+LABEL = "country_label"
 
 MANIFEST_SCHEMA = """
     run_id STRING, long_rows BIGINT, wide_rows BIGINT, catalog_rows BIGINT, countries BIGINT, start_year INT,
@@ -34,40 +36,45 @@ def export_marts(
     output_dir: str | None = None,
     *,
     run_id: str | None = None,
-    scope: MartScope = MartScope(),
+    countries: Sequence[str] | None = None,
+    indicators: Sequence[str] | None = None,
+    start_year: int | None = None,
+    end_year: int | None = None,
     complete_grid: bool = True,
     refuse_slices: bool = False,
+    label_column: str = LABEL,
 ) -> DataFrame:
     """Export the long mart, wide mart and metric catalog as CSV to ``output_dir/exports``; return their manifest.
 
-    The run is the active one unless ``run_id`` names another. Every check comes before the first
-    write, and an export counts only once its manifest is written.
+    The run is the active one unless ``run_id`` names another, which needn't be loaded yet.
+    ``indicators`` are metric keys, aliases or codes. Every check comes before the first write, and an
+    export counts only once its manifest is written.
     """
     tables = Tables(spark, data_dir)
-    run = tables.active_run() if run_id is None else tables.star().run(run_id)
+    run = tables.active_run() if run_id is None else tables.run(run_id)
+    scope = MartScope.from_lists(spark, countries, indicators, start_year, end_year)
     marts = Marts(apply_scope(run, scope), tables["mart_settings"], tables["country_labels"])
     wide = _checked_wide(marts, complete_grid)
     if refuse_slices:
         marts.refuse_slices()
+    if not re.fullmatch(COLUMN_NAME, label_column) or label_column in {*wide.columns, *LONG_COLUMNS} - {LABEL}:
+        raise MartError(f"{label_column!r} can't name the column of country labels")
 
     exports = Versions(spark, f"{output_folder(spark, output_dir)}/exports")
     with exports.draft() as version:
 
         def export(frame: DataFrame, name: str, **measures: Column) -> Callable[[], dict]:
-            return partial(_write_and_measure, frame, exports.path(version, name), measures)
+            labelled = frame.withColumnRenamed(LABEL, label_column)
+            return partial(_write_and_measure, labelled, exports.path(version, name), measures)
 
         parts = concurrently(
             spark,
-            export(marts.long(), LONG, long_rows=F.count("*"), value_rows=F.count("value")),
             export(wide, WIDE, wide_rows=F.count("*")),
+            export(marts.long(), LONG, long_rows=F.count("*"), value_rows=F.count("value")),
             export(marts.catalog(), CATALOG, catalog_rows=F.count("*")),
-            partial(_describe, marts),
+            partial(_describe, marts, complete_grid),
         )
-        manifest = {name: value for part in parts for name, value in part.items()}
-        missing = manifest["long_rows"] - manifest["value_rows"]
-        manifest.update(complete_grid=complete_grid, missing_values=missing, missing_ratio=missing / manifest["long_rows"])
-        row = [manifest[name] for name in columns(MANIFEST_SCHEMA)]
-        return write_json(local_frame(spark, [row], MANIFEST_SCHEMA), exports.path(version, MANIFEST))
+        return write_json(_manifest(spark, parts), exports.path(version, MANIFEST))
 
 
 def publish_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,28 +92,37 @@ def publish_gold(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def publish_export(export_dir: str, run_id: str, gold: GoldStore) -> None:
-    """Replace the Gold tables by an export's wide mart and catalog. Every column after the year is a number."""
-    wide_path = f"{export_dir}/{WIDE}"
-    wide_schema = ", ".join(f"`{name}` {WIDE_PREFIX.get(name, 'DOUBLE')}" for name in csv_columns(gold.spark, wide_path))
-    schemas = {WIDE: wide_schema, CATALOG: CATALOG_SCHEMA}
+    """Replace the Gold tables by an export's wide mart and catalog."""
+    header = csv_columns(gold.spark, f"{export_dir}/{WIDE}")
+    types = WIDE_PREFIX | dict.fromkeys(_metric_columns(header), "DOUBLE")
+    schemas = {WIDE: ", ".join(f"`{name}` {types.get(name, 'STRING')}" for name in header), CATALOG: CATALOG_SCHEMA}
     exported = {name: read_csv(gold.spark, f"{export_dir}/{name}", schema) for name, schema in schemas.items()}
     gold.replace(**{name: table.select(F.lit(run_id).alias("run_id"), "*") for name, table in exported.items()})
 
 
-def gold_cells(gold: GoldStore) -> DataFrame:
+def read_manifest(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The one row that describes an export."""
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{export_dir}/{MANIFEST}")
+
+
+def gold_cells(gold: GoldStore, label_column: str = LABEL) -> DataFrame:
     """The published wide table as one row per filled cell, with its metric key unless it is derived."""
     wide = gold[WIDE]
-    names = [name for name in wide.columns if name not in ("run_id", *WIDE_PREFIX)]
-    kept = ["run_id", "country_code", "year", "country_name", "country_label"]
-    cells = wide.select(*kept, F.explode(F.map_from_arrays(F.lit(names), F.array(*names))).alias("column_name", "value"))
-    keys = gold[CATALOG].selectExpr("wide_column AS column_name", "metric_key")
-    return (
-        cells.where("value IS NOT NULL")
-        .join(keys, "column_name", "left")
-        .select("run_id", "country_code", "year", "column_name", "metric_key", "country_name", "country_label", "value")
+    names = _metric_columns(wide.columns)
+    key, labels = ["run_id", "country_code", "year"], ["country_name", label_column]
+    cells = wide.select(*key, *labels, F.array(*names).alias("cells")).select("*", F.posexplode("cells"))
+    filled = cells.where("col IS NOT NULL").withColumn("column_name", F.get(F.lit(names), "pos"))
+    metric_keys = gold[CATALOG].selectExpr("wide_column AS column_name", "metric_key")
+    return filled.join(metric_keys, "column_name", "left").selectExpr(
+        *key, "column_name", "metric_key", *labels, "col AS value"
     )
 
 
+def _metric_columns(wide_columns: list[str]) -> list[str]:
+    """Every column after the year holds a metric, stored or derived."""
+    return wide_columns[wide_columns.index("year") + 1 :]
+
+
 def _checked_wide(marts: Marts, complete_grid: bool = True) -> DataFrame:
     if not marts.period:
         raise MartError(f"run {marts.run.run_id} has no facts to export")
@@ -120,7 +136,7 @@ def _write_and_measure(frame: DataFrame, path: str, measures: dict[str, Column])
     return observation.get
 
 
-def _describe(marts: Marts) -> dict:
+def _describe(marts: Marts, complete_grid: bool) -> dict:
     """The manifest's entries about the scope and the settings."""
     counted = {
         "countries": marts.run.facts.select("country_code").distinct(),
@@ -133,6 +149,14 @@ def _describe(marts: Marts) -> dict:
         "start_year": marts.period[0],
         "end_year": marts.period[-1],
         "wide_metric_columns": len(marts.metric_columns),
+        "complete_grid": complete_grid,
         "derived_metrics": [metric.name for metric in marts.derived],
         **{name: rows.count() for name, rows in counted.items()},
     }
+
+
+def _manifest(spark: SparkSession, parts: Sequence[dict]) -> DataFrame:
+    entries = {name: value for part in parts for name, value in part.items()}
+    entries["missing_values"] = entries["long_rows"] - entries["value_rows"]
+    entries["missing_ratio"] = entries["missing_values"] / entries["long_rows"]
+    return local_frame(spark, [[entries[name] for name in columns(MANIFEST_SCHEMA)]], MANIFEST_SCHEMA)

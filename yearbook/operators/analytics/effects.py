@@ -34,7 +34,8 @@ def within_correlation(pairs: DataFrame, min_span: int = 3) -> DataFrame:
     """Each metric's correlation with the target before and after removing country and year effects."""
     sides = ["target_value", "value"]
     has_signal = " AND ".join(
-        f"min({side}) < max({side}) AND var_pop({side}_residual) > {_NEGLIGIBLE_SHARE} * var_pop({side})" for side in sides
+        f"min({side}) < max({side}) AND var_pop({side}_residual) > {_NEGLIGIBLE_SHARE} * var_pop({side})"
+        for side in sides
     )
     totals = (
         with_residuals(pairs, sides)
@@ -68,8 +69,8 @@ def with_residuals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"({point}.{columns[number]} - effects[{number}][{point}.year - {FIRST_YEAR}])"
 
     country_effects = [
-        f"aggregate(points, 0D, (total, p) -> total + {without_year_effect('p', number)}) / size(points) AS own_{number}"
-        for number in range(len(columns))
+        f"aggregate(points, 0D, (total, p) -> total + {without_year_effect('p', n)}) / size(points) AS own_{n}"
+        for n in range(len(columns))
     ]
     return (
         lookup(series, pin(effects, "year-effects"), ["metric"], "inner")
@@ -104,7 +105,12 @@ def _equation_terms(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -
             amounts = np.column_stack([*[np.bincount(year, deviation) for deviation in deviations], links])
             terms = np.concatenate([np.arange(len(columns), dtype=years.dtype), years])
             row, term = np.nonzero((amounts != 0) | (terms < len(columns)))
-            yield {"metric": pa.repeat(metric, len(row)), "year": years[row], "term": terms[term], "amount": amounts[row, term]}
+            yield {
+                "metric": pa.repeat(metric, len(row)),
+                "year": years[row],
+                "term": terms[term],
+                "amount": amounts[row, term],
+            }
 
 
 def _solve(equations: pa.Table, column_count: int) -> Columns:

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators import registry
-from yearbook.operators.analytics import comparisons, effects, gaps, metric_pairs, revisions, summaries, target_links, trends
+from yearbook.operators.analytics import (
+    comparisons,
+    effects,
+    gaps,
+    metric_pairs,
+    revisions,
+    summaries,
+    target_links,
+    trends,
+)
 from yearbook.panel import SERIES
 from yearbook.sources.star import newest_runs
 from yearbook.sources.tables import Tables

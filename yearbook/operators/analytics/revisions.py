@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.rules import first_that_applies
 from yearbook.panel import OBSERVATION
 from yearbook.plans.joins import lookup
+from yearbook.plans.latest import latest_per_key
 from yearbook.sources.star import Run, loaded_runs
 
 
@@ -22,7 +23,7 @@ def run_revisions(old: Run, new: Run) -> DataFrame:
         withdrawn="old_value IS NOT NULL AND new_value IS NULL",
         revised="old_value != new_value",
     )
-    changed = lookup(before, after, OBSERVATION, "full").withColumn("change", change).where("change IS NOT NULL")
+    changed = before.join(after, OBSERVATION, "full").withColumn("change", change).where("change IS NOT NULL")
     return changed.select(
         *OBSERVATION,
         old.id_column().alias("old_run_id"),
@@ -68,8 +69,7 @@ def value_history(facts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def merge_observations(panel: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert ``changes`` into a panel. The newest change of a key wins, even with a null value; nothing is deleted."""
-    newest_first = Window.partitionBy(*OBSERVATION).orderBy(F.desc("loaded_at"), F.desc("run_id"))
-    newest = changes.withColumn("choice", F.row_number().over(newest_first)).where("choice = 1")
+    newest = latest_per_key(changes, OBSERVATION, "loaded_at", "run_id")
     merged = panel.selectExpr(*OBSERVATION, "value AS previous_value", "run_id AS previous_run_id").join(
         newest.select(*OBSERVATION, "value", "run_id"), OBSERVATION, "full"
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions.rules import first_that_applies
-from yearbook.functions.statistics import MIN_PAIRS, MIN_STUDY_PAIRS, pearson
+from yearbook.functions.statistics import MIN_STUDY_PAIRS, correlation_status, pearson
 from yearbook.functions.text import is_blank
 from yearbook.operators.analytics.comparisons import group_members
 from yearbook.operators.registry import Entry
@@ -39,7 +38,7 @@ def spearman_with_target(facts: DataFrame, target: Entry) -> DataFrame:
     coefficients = ranked.groupBy(*METRIC).agg(pearson("target_value", "value").alias("coefficient"))
 
     target_keys = facts.where(target.picks_fact()).agg(F.count("*")).scalar()
-    status = first_that_applies(too_few=f"sample_size < {MIN_PAIRS}", zero_variance="coefficient IS NULL", otherwise="ok")
+    status = correlation_status()
     return counts.join(coefficients, METRIC, "left").select(
         *METRIC,
         status.alias("status"),

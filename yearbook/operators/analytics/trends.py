@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.rules import all_that_apply
 from yearbook.functions.text import is_blank
-from yearbook.panel import METRIC, OBSERVATION, SERIES
+from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION, SERIES
 from yearbook.plans.bounds import pin
 from yearbook.plans.joins import lookup
 from yearbook.plans.ranking import largest_group, median_within
@@ -90,7 +90,8 @@ def growth_leaders(facts: DataFrame, countries: DataFrame, top: int = 10, min_ob
         f"cagr_percent IS NOT NULL AND observation_count >= {min_observations}"
     )
     placed = countries.where(~is_blank("region_name")).select("country_code", "country_name", "region_name")
-    fastest_first = Window.partitionBy(*METRIC, "region_name").orderBy(F.round("cagr_percent", 6).desc(), "country_code")
+    contest = Window.partitionBy(*METRIC, "region_name")
+    fastest_first = contest.orderBy(F.round("cagr_percent", 6).desc(), "country_code")
     ranked = candidates.join(placed, "country_code").withColumn("position", F.row_number().over(fastest_first))
     return ranked.where(F.col("position") <= top).select(
         *METRIC, "region_name", "position", "country_code", "country_name", "start_year", "end_year", "cagr_percent"
@@ -104,10 +105,11 @@ def change_outliers(facts: DataFrame, threshold: float = OUTLIER_SCORE, min_chan
     """
     changes = materialize(annualized_changes(facts).drop("previous_year", "previous_value"), "changes")
     largest = largest_group(changes, METRIC)
-    medians = median_within(changes, METRIC, "change_percent", largest).where(F.col("group_size") >= min_changes)
+    medians = median_within(changes, METRIC, "change_percent", COUNTRY_YEAR, largest)
+    medians = medians.where(F.col("group_size") >= min_changes)
     centred = lookup(changes, pin(medians.selectExpr(*METRIC, "median AS median_change"), "medians"), METRIC, "inner")
     deviations = centred.withColumn("deviation", F.expr("abs(change_percent - median_change)"))
-    spreads = median_within(deviations, METRIC, "deviation", largest).where("median >= 1e-9")
+    spreads = median_within(deviations, METRIC, "deviation", COUNTRY_YEAR, largest).where("median >= 1e-9")
     scored = lookup(centred, pin(spreads.selectExpr(*METRIC, "median AS mad"), "deviations"), METRIC, "inner")
     score = F.expr(f"try_divide({_MAD_FACTOR}D * (change_percent - median_change), mad)")
     return scored.withColumn("score", score).where(F.abs("score") > threshold)

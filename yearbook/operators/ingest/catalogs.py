@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, evaluate_once, field
+from yearbook.functions.documents import REF, with_fields
 from yearbook.functions.numbers import integer, number
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import code, concept_key, non_blank_items, optional_text, required_text, slug
 from yearbook.operators.registry import registered_indicators
 from yearbook.panel import INDICATOR
+from yearbook.plans.joins import lookup
 
 # The dimensions that every source has. Any other one makes a source multidimensional.
 CORE_CONCEPTS = ["country", "series", "time"]
@@ -16,10 +17,11 @@ CORE_CONCEPTS = ["country", "series", "time"]
 RUN_SOURCE = ["run_id", "source_id"]
 RUN_CONCEPT = [*RUN_SOURCE, "concept_key"]
 
-_COUNTRY = f"""struct<
+_REF_FIELDS = "id: string, value: string"
+_COUNTRY_FIELDS = f"""
     id: string, iso2Code: string, name: string, capitalCity: string, longitude: string, latitude: string,
     region: {REF}, adminregion: {REF}, incomeLevel: {REF}, lendingType: {REF}
->"""
+"""
 # The prefix of each classification's columns, and the record field that holds it.
 _CLASSIFICATIONS = {
     "region": "region",
@@ -27,15 +29,15 @@ _CLASSIFICATIONS = {
     "income_level": "incomeLevel",
     "lending_type": "lendingType",
 }
-_INDICATOR = f"""struct<
+_INDICATOR_FIELDS = f"""
     id: string, name: string, value: string, unit: string, source: {REF}, sourceNote: string,
     sourceOrganization: string, topics: array<{REF}>
->"""
+"""
 
 
 def normalize_countries(records: DataFrame) -> DataFrame:
     """Flatten country records and mark the roll-up entities, such as the world, as aggregates."""
-    flat = evaluate_once(records, raw=field("record", "$", _COUNTRY)).select(
+    return with_fields(records, "raw", "record", _COUNTRY_FIELDS).select(
         "page_id",
         "record_no",
         "run_id",
@@ -48,21 +50,24 @@ def normalize_countries(records: DataFrame) -> DataFrame:
             for part, suffix in (("id", "code"), ("value", "name"))
         ],
         required_text("raw.capitalCity").alias("capital_city"),
-        number("raw.longitude").alias("longitude"),
-        number("raw.latitude").alias("latitude"),
-    )
-    return flat.withColumn(
-        "is_aggregate", F.expr("upper(region_code) = 'NA' OR lower(region_name) IN ('aggregate', 'aggregates')")
+        number(F.col("raw.longitude")).alias("longitude"),
+        number(F.col("raw.latitude")).alias("latitude"),
+        is_aggregate("raw.region").alias("is_aggregate"),
     )
 
 
+def is_aggregate(region: str) -> Column:
+    """Whether the named (id, value) column is the region that the provider gives its roll-up entities."""
+    return (code(f"{region}.id") == "NA") | F.lower(required_text(f"{region}.value")).isin("aggregate", "aggregates")
+
+
 def normalize_indicators(records: DataFrame) -> DataFrame:
     """Flatten indicator records with their source and topics."""
-    return evaluate_once(records, raw=field("record", "$", _INDICATOR)).select(
+    return with_fields(records, "raw", "record", _INDICATOR_FIELDS).select(
         "page_id",
         "record_no",
         "run_id",
-        integer("raw.source.id", "bigint").alias("source_id"),
+        integer(F.col("raw.source.id"), "bigint").alias("source_id"),
         required_text("raw.source.value").alias("source_name"),
         code("raw.id").alias("indicator_code"),
         required_text(F.expr("if(raw.name != '', raw.name, raw.value)")).alias("indicator_name"),
@@ -99,15 +104,15 @@ def apply_registry(indicators: DataFrame, registry: DataFrame) -> DataFrame:
         "unit_source": unit_source,
         "is_registered": F.col("entry").isNotNull(),
     }
-    return indicators.join(entries, INDICATOR, "left").withColumns(meanings).drop("entry")
+    return lookup(indicators, entries, INDICATOR).withColumns(meanings).drop("entry")
 
 
 def source_concepts(concept_pages: DataFrame) -> DataFrame:
     """Per run and source: its dimensions, and whether it is classic, multidimensional or unusable."""
+    records = concept_pages.where("status = 'ok'").select(*RUN_SOURCE, F.explode_outer("records").alias("record"))
     names = (
-        concept_pages.where("status = 'ok'")
-        .select(*RUN_SOURCE, F.explode_outer("records").alias("record"))
-        .select(*RUN_SOURCE, optional_text(field("record", "$.id")).alias("name"))
+        with_fields(records, "raw", "record", _REF_FIELDS)
+        .select(*RUN_SOURCE, optional_text("raw.id").alias("name"))
         .withColumn("key", concept_key("name"))
     )
     sources = names.groupBy(*RUN_SOURCE).agg(
@@ -127,11 +132,11 @@ def source_concepts(concept_pages: DataFrame) -> DataFrame:
 
 def offered_members(variable_records: DataFrame) -> DataFrame:
     """One row per listing of a dimension's member; a member may be listed more than once."""
-    members = variable_records.select(
+    members = with_fields(variable_records, "raw", "record", _REF_FIELDS).select(
         *RUN_SOURCE,
         concept_key("subject").alias("concept_key"),
-        required_text(field("record", "$.id")).alias("member_id"),
-        required_text(field("record", "$.value")).alias("member_name"),
+        required_text("raw.id").alias("member_id"),
+        required_text("raw.value").alias("member_name"),
         F.struct("request_id", "requested_page", "record_no").alias("listed_at"),
     )
     return members.where("member_id != ''")

@@ -1,130 +1,58 @@
 """The landing zone read as ingest runs: how scopes, pages and the registry feed the operators."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.rules import first_that_applies
-from yearbook.operators.ingest import catalogs, observations, quality, scope
-from yearbook.operators.ingest.pages import (
-    CATALOG_ENDPOINTS,
-    DATA_ENDPOINTS,
-    SLOT,
-    best_pages,
-    page_records,
-    request_status,
-)
-from yearbook.plans.joins import lookup, union_all
-from yearbook.plans.parallel import concurrently
-from yearbook.plans.scratch import materialize
+from yearbook.operators.ingest import catalogs, observations, scope
+from yearbook.operators.ingest.pages import CATALOG_ENDPOINTS, DATA_ENDPOINTS, best_pages, page_records
+from yearbook.plans.joins import lookup
+from yearbook.plans.parallel import spread
+from yearbook.plans.scratch import materialize_all
 from yearbook.sources import schemas
-from yearbook.sources.star import StarTables
 from yearbook.sources.tables import Tables
 
-PUBLISHED = "published"
-
 
+@dataclass(frozen=True)
 class Landing:
-    """Every intermediate result of ingestion as a lazy frame.
+    """The requested runs with their resolved selectors, and the best fetch of every requested page.
 
-    A job that reads one of them several times calls `keep` first, so that no page is parsed twice.
+    The small catalog pages are kept apart from the pages of observations, since many steps read them.
     """
 
-    def __init__(self, scopes: DataFrame, pages: DataFrame, registry: DataFrame):
-        self.scopes = scope.clean_scopes(scopes)
-        self.pages = pages
-        self.registry = registry
+    scopes: DataFrame
+    selectors: DataFrame
+    catalog_pages: DataFrame
+    data_pages: DataFrame
+    registry: DataFrame
 
     @classmethod
-    def read(cls, tables: Tables, endpoints: Sequence[str] | None = None) -> Self:
+    def of(cls, scopes: DataFrame, pages: DataFrame, registry: DataFrame) -> Self:
+        """A landing zone from its tables as they are stored."""
+        scopes, best = scope.clean_scopes(scopes), best_pages(pages)
+        return cls(
+            scopes=scopes,
+            selectors=scope.resolve_indicator_selectors(scopes, registry),
+            catalog_pages=best.where(F.col("endpoint").isin(CATALOG_ENDPOINTS)),
+            data_pages=best.where(F.col("endpoint").isin(DATA_ENDPOINTS)),
+            registry=registry,
+        )
+
+    @classmethod
+    def read(cls, tables: Tables, *endpoints: str) -> Self:
         """The landing zone of a data folder, optionally with only some endpoints' pages."""
         pages = tables["api_pages"]
-        pages = pages if endpoints is None else pages.where(F.col("endpoint").isin(*endpoints))
-        return cls(tables["ingest_scopes"], pages, tables["indicator_registry"])
-
-    def keep(self, *names: str) -> Self:
-        """Compute the named results side by side and serve them from scratch tables from now on."""
-        frames = {name: getattr(self, name) for name in names}
-        actions = [lambda name=name: setattr(self, name, materialize(frames[name], name)) for name in names]
-        concurrently(self.pages.sparkSession, *actions)
-        return self
-
-    @cached_property
-    def catalog_pages(self) -> DataFrame:
-        """The best fetch of every requested page of countries, indicators, dimensions and members."""
-        return best_pages(self.pages.where(F.col("endpoint").isin(CATALOG_ENDPOINTS)))
-
-    @cached_property
-    def data_pages(self) -> DataFrame:
-        """The best fetch of every requested page of observations."""
-        return best_pages(self.pages.where(F.col("endpoint").isin(DATA_ENDPOINTS)))
-
-    @cached_property
-    def selectors(self) -> DataFrame:
-        """Every run's selectors with what they resolve to."""
-        return scope.resolve_indicator_selectors(self.scopes, self.registry)
-
-    @cached_property
-    def observations(self) -> DataFrame:
-        """The typed observations of all runs, requested or not."""
-        records = page_records(self.data_pages.select("page_id", "run_id", "endpoint", "source_id", "records"))
-        return observations.normalize_observations(records)
+        pages = pages.where(F.col("endpoint").isin(*endpoints)) if endpoints else pages
+        return cls.of(tables["ingest_scopes"], pages, tables["indicator_registry"])
 
-    @cached_property
-    def countries(self) -> DataFrame:
-        """The requested runs' Silver countries; aggregates stay only where a run allows them."""
-        rows = self._of_requested_runs(self._listed_countries, "exclude_aggregates")
-        return rows.where("NOT (is_aggregate AND exclude_aggregates)").select(*schemas.columns(schemas.DIM_COUNTRY))
-
-    @cached_property
-    def indicators(self) -> DataFrame:
-        """The requested runs' Silver indicators."""
-        listed = catalogs.normalize_indicators(self.records("indicators"))
-        described = catalogs.apply_registry(self._of_requested_runs(listed), self.registry)
-        return described.select(*schemas.columns(schemas.DIM_INDICATOR))
-
-    @cached_property
-    def concepts(self) -> DataFrame:
-        """The dimensions of every source that a run looked up."""
-        return catalogs.source_concepts(self.catalog_pages.where("endpoint = 'concepts'"))
-
-    @cached_property
-    def reports(self) -> DataFrame:
-        """One quality report per requested run."""
-        return quality.quality_reports(self.rule_results(), self.scopes)
-
-    @cached_property
-    def early_faults(self) -> DataFrame:
-        """Per requested run, the first ``fault`` that stops it before the quality gate, else null."""
-        slots = union_all(self.catalog_pages, self.data_pages).select(*SLOT, "pages")
-        unusable_sources = self.selected().join(self.concepts.where("status = 'ok'"), catalogs.RUN_SOURCE, "left_anti")
-        findings = {
-            "requested": [self.scopes],
-            "has_indicator": [self.selected()],
-            "invalid_scope": [self.scopes.where(~scope.is_valid_scope()), self.selectors.where("status != 'ok'")],
-            "fetch_failed": [request_status(slots).where("status != 'complete'")],
-            "unavailable": [self.unavailable(), self.slices().where("status != 'ok'"), unusable_sources],
-        }
-        found = union_all(
-            *[frame.selectExpr("run_id", f"'{name}' AS finding") for name in findings for frame in findings[name]]
-        )
-        runs = found.groupBy("run_id").agg(*[F.expr(f"bool_or(finding = '{name}') AS {name}") for name in findings])
-        fault = first_that_applies(
-            invalid_scope="invalid_scope OR NOT has_indicator", fetch_failed="fetch_failed", unavailable="unavailable"
-        )
-        return runs.where("requested").select("run_id", fault.alias("fault"))
-
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """Per requested run, its ``loaded_at`` and its ``outcome``: the first fault, else published."""
-        return self.reports.join(self.early_faults, "run_id").selectExpr(
-            "run_id",
-            "generated_at AS loaded_at",
-            f"coalesce(fault, if(summary.blocked, 'quality_failed', '{PUBLISHED}')) AS outcome",
-        )
+    def materialized(self, with_data: bool = False) -> Self:
+        """The same with selectors and catalog pages computed once, for work that reads them several times."""
+        reused = {"selectors": self.selectors, "catalog_pages": self.catalog_pages}
+        if with_data:
+            reused["data_pages"] = self.data_pages
+        return replace(self, **materialize_all(**reused))
 
     def records(self, endpoint: str) -> DataFrame:
         """The records of one catalog endpoint."""
@@ -134,58 +62,34 @@ class Landing:
         """One row per run and indicator that it selects."""
         return self.selectors.where("status = 'ok'").select(*observations.RUN_INDICATOR)
 
+    def concepts(self) -> DataFrame:
+        """The dimensions of every source that a run looked up."""
+        return catalogs.source_concepts(self.catalog_pages.where("endpoint = 'concepts'"))
+
     def slices(self) -> DataFrame:
         """The members of each extra dimension that a run ingests, or why that can't be decided."""
-        return scope.plan_dimension_slices(self.scopes, self.selected(), self.concepts, self._members)
+        members = catalogs.offered_members(self.records("variables"))
+        return scope.plan_dimension_slices(self.scopes, self.selected(), self.concepts(), members)
 
     def unavailable(self) -> DataFrame:
         """What a run requests and the provider doesn't offer."""
-        return scope.unavailable_scope(
-            self.scopes, self.selected(), self._listed_countries, self._members, self.records("indicators")
-        )
-
-    def rule_results(self) -> DataFrame:
-        """The result of every quality rule for every requested run."""
-        return union_all(
-            quality.check_countries(self.countries, self.scopes),
-            quality.check_indicators(self.indicators, self.scopes, self.selected()),
-            quality.check_observations(self.observations, self.scopes, self.selected()),
-        )
-
-    def silver(self, runs: DataFrame) -> StarTables:
-        """The Silver tables of the given (run_id, loaded_at), none of which may repeat an indicator."""
-        runs = runs.select("run_id", "loaded_at")
-        countries, indicators = (
-            lookup(table, runs.select("run_id"), ["run_id"], "left_semi") for table in (self.countries, self.indicators)
-        )
-        facts = observations.enrich_observations(lookup(self.observations, runs, ["run_id"], "inner"), indicators)
-        return StarTables(countries, indicators, facts.select(*schemas.columns(schemas.FACT_OBSERVATION)))
-
-    def parse(self) -> Self:
-        """First stage of a full ingestion: parse every page once and resolve the selectors."""
-        return self.keep("data_pages", "catalog_pages", "selectors")
-
-    def judge(self) -> Self:
-        """Second stage of a full ingestion: normalize the records and settle every run's outcome."""
-        concurrently(
-            self.pages.sparkSession,
-            lambda: self.keep("observations", "countries", "indicators").keep("reports"),
-            lambda: self.keep("early_faults"),
-        )
-        return self.keep("outcomes")
+        return scope.unavailable_scope(self.scopes, self.selected(), page_records(self.catalog_pages))
 
-    def published(self) -> StarTables:
-        """The Silver tables of the runs that nothing stopped."""
-        return self.silver(self.outcomes.where(F.col("outcome") == PUBLISHED))
+    def countries(self) -> DataFrame:
+        """The requested runs' Silver countries; aggregates stay only where a run allows them."""
+        rows = self._of_requested_runs(catalogs.normalize_countries(self.records("countries")))
+        return rows.where("NOT (is_aggregate AND exclude_aggregates)").select(*schemas.columns(schemas.DIM_COUNTRY))
 
-    @cached_property
-    def _listed_countries(self) -> DataFrame:
-        return catalogs.normalize_countries(self.records("countries"))
+    def indicators(self) -> DataFrame:
+        """The requested runs' Silver indicators."""
+        rows = self._of_requested_runs(catalogs.normalize_indicators(self.records("indicators")))
+        return catalogs.apply_registry(rows, self.registry).select(*schemas.columns(schemas.DIM_INDICATOR))
 
-    @cached_property
-    def _members(self) -> DataFrame:
-        return catalogs.offered_members(self.records("variables"))
+    def observations(self) -> DataFrame:
+        """The typed observations of all runs, requested or not."""
+        pages = self.data_pages.select("page_id", "run_id", "endpoint", "source_id", "records")
+        return observations.normalize_observations(page_records(spread(pages)))
 
-    def _of_requested_runs(self, rows: DataFrame, *settings: str) -> DataFrame:
-        runs = self.scopes.selectExpr("run_id", "started_at AS loaded_at", *settings)
+    def _of_requested_runs(self, rows: DataFrame) -> DataFrame:
+        runs = self.scopes.selectExpr("run_id", "started_at AS loaded_at", "exclude_aggregates")
         return lookup(rows, runs, ["run_id"], "inner")

@@ -1,9 +1,11 @@
 """Long observation rows from classic and multidimensional records."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, evaluate_once, field
+from yearbook.functions.documents import REF, with_fields
 from yearbook.functions.numbers import integer, number
 from yearbook.functions.text import code, concept_key, optional_text, required_text
 from yearbook.operators.ingest.catalogs import CORE_CONCEPTS
@@ -12,10 +14,12 @@ from yearbook.plans.joins import lookup
 
 RUN_INDICATOR = ["run_id", *INDICATOR]
 
-_RECORD = f"""struct<
+# The fields of a classic record, followed by the one that only a multidimensional record has.
+_RECORD_FIELDS = f"""
     value: string, indicator: {REF}, country: {REF}, countryiso3code: string, date: string, unit: string,
     obs_status: string, decimal: string, variable: array<struct<concept: string, id: string, value: string>>
->"""
+"""
+_IS_CLASSIC = "endpoint = 'observations'"
 
 # What a fact takes over from its indicator: the fact's column, and the indicator's.
 _MEANINGS = {
@@ -37,28 +41,17 @@ def normalize_observations(records: DataFrame) -> DataFrame:
     Nothing is dropped or merged: what can't be read becomes null or empty, for the quality gate to
     judge. The records keep the columns of their page.
     """
-    is_classic = F.col("endpoint") == "observations"
-    typed = evaluate_once(records, raw=field("record", "$", _RECORD))
-    tagged = evaluate_once(typed, variables=F.when(~is_classic, _clean_variables()))
-    classic, multidimensional = _classic_fields(), _multidimensional_fields()
-    unified = tagged.withColumns(
-        {name: F.when(is_classic, classic[name]).otherwise(multidimensional.get(name)) for name in classic}
-    )
-    cleaned = evaluate_once(
-        unified,
-        indicator_code=code("_indicator.id"),
-        indicator_name=required_text("_indicator.value"),
-        country_code=code("_country_code"),
-        country_name=required_text("_country_name"),
-        year=integer("_year"),
-        value=number("raw.value"),
-        dimensions_json=F.coalesce(F.to_json(F.map_from_entries("_slice")), F.lit(NO_SLICE)),
-        dimension_count=F.expr("coalesce(array_size(_slice), 0)"),
-        source_unit=optional_text("_unit"),
-        observation_status=required_text("_status"),
-        decimal_scale=integer("_decimal"),
+    page_columns = [name for name in records.columns if name != "record"]
+    typed = with_fields(records, "raw", "record", _RECORD_FIELDS)
+    members = typed.withColumn("variables", _clean_variables()).selectExpr(
+        *page_columns,
+        "raw",
+        f"if({_IS_CLASSIC}, raw.indicator, {_member_of('series')}) AS series",
+        f"if({_IS_CLASSIC}, struct(raw.countryiso3code AS id, raw.country.value), {_member_of('country')}) AS country",
+        f"{_member_of('time')} AS time",
+        f"{_extra_dimensions()} AS extras",
     )
-    return cleaned.withColumn("is_missing", F.col("value").isNull()).drop("record", "raw", "variables", *classic)
+    return members.select(*page_columns, *_typed_columns()).withColumn("is_missing", F.isnull("value"))
 
 
 def enrich_observations(observations: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -72,37 +65,30 @@ def repeated_indicators(indicators: DataFrame) -> DataFrame:
     return indicators.groupBy(*RUN_INDICATOR).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def _classic_fields() -> dict[str, Column]:
-    return {
-        "_indicator": F.col("raw.indicator"),
-        "_country_code": F.col("raw.countryiso3code"),
-        "_country_name": F.col("raw.country.value"),
-        "_year": F.col("raw.date"),
-        "_slice": F.lit(None),
-        "_unit": F.col("raw.unit"),
-        "_status": F.col("raw.obs_status"),
-        "_decimal": F.col("raw.decimal"),
-    }
-
-
-def _multidimensional_fields() -> dict[str, Column]:
-    def member_of(key: str) -> Column:
-        return F.expr(f"try_element_at(filter(variables, v -> v.key = '{key}'), -1).member")
-
-    time = member_of("time")
-    return {
-        "_indicator": member_of("series"),
-        "_country_code": member_of("country")["id"],
-        "_country_name": member_of("country")["value"],
-        "_year": F.coalesce(_year_digits(time["value"]), _year_digits(time["id"])),
-        "_slice": _extra_dimensions(),
-    }
+@cache
+def _typed_columns() -> tuple[Column, ...]:
+    is_classic = F.expr(_IS_CLASSIC)
+    timed_year = F.coalesce(_year_digits("time.value"), _year_digits("time.id")).try_cast("int")
+    return (
+        code("series.id").alias("indicator_code"),
+        required_text("series.value").alias("indicator_name"),
+        code("country.id").alias("country_code"),
+        required_text("country.value").alias("country_name"),
+        F.when(is_classic, integer(F.col("raw.date"))).otherwise(timed_year).alias("year"),
+        number(F.col("raw.value")).alias("value"),
+        F.coalesce(F.to_json(F.map_from_entries("extras")), F.lit(NO_SLICE)).alias("dimensions_json"),
+        F.expr("coalesce(array_size(extras), 0) AS dimension_count"),
+        F.when(is_classic, optional_text("raw.unit")).alias("source_unit"),
+        F.when(is_classic, required_text("raw.obs_status")).otherwise("").alias("observation_status"),
+        F.when(is_classic, integer(F.col("raw.decimal"))).alias("decimal_scale"),
+    )
 
 
+@cache
 def _clean_variables() -> Column:
     """The record's dimension entries as (concept, member, key), trimmed and without non-objects."""
     return F.transform(
-        F.array_compact("raw.variable"),
+        F.expr(f"array_compact(if({_IS_CLASSIC}, NULL, raw.variable))"),
         lambda entry: F.struct(
             required_text(entry["concept"]).alias("concept"),
             F.struct(*[required_text(entry[part]).alias(part) for part in ("id", "value")]).alias("member"),
@@ -111,17 +97,22 @@ def _clean_variables() -> Column:
     )
 
 
-def _extra_dimensions() -> Column:
-    """The last (concept, member) of every concept besides the core ones, sorted by concept."""
-    return F.expr(f"""
+def _member_of(key: str) -> str:
+    """Spark SQL for the last (id, value) among the variables with a concept key."""
+    return f"try_element_at(filter(variables, v -> v.key = '{key}'), -1).member"
+
+
+def _extra_dimensions() -> str:
+    """Spark SQL for the last (concept, member) of every concept besides the core ones, sorted by concept."""
+    return f"""
         sort_array(transform(
             filter(variables, (v, i) -> v.key NOT IN {tuple(CORE_CONCEPTS)}
                 AND NOT array_contains(slice(variables.concept, i + 2, size(variables)), v.concept)),
             v -> struct(v.concept, v.member)
         ))
-    """)
+    """
 
 
-def _year_digits(text: Column) -> Column:
+def _year_digits(name: str) -> Column:
     """The digits of a year written as 'YR2020' or '2020', else null."""
-    return F.regexp_substr(text, F.lit(r"(?<=\A[Yy][Rr])[0-9]+\z|\A[0-9]{4}\z"))
+    return F.regexp_substr(name, F.lit(r"(?<=\A[Yy][Rr])[0-9]+\z|\A[0-9]{4}\z"))

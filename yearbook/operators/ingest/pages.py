@@ -4,60 +4,53 @@ A *classic* body is ``[metadata, records]``. Every other body is an object with
 and ``source``, one block or a list of blocks, of which only the requested source's count.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import ROOT, evaluate_once, field, is_object, only_objects, with_document
+from yearbook.functions.documents import (
+    ANY_OBJECT,
+    evaluate_once,
+    extend,
+    field,
+    is_object,
+    object_paths,
+    object_texts,
+    with_document,
+)
 from yearbook.functions.numbers import integer
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import concept_key, required_text, trimmed
+from yearbook.plans.latest import latest_per_key
 from yearbook.plans.parallel import spread
 
 CLASSIC_ENDPOINTS = ["countries", "indicators", "observations"]
 CATALOG_ENDPOINTS = ["countries", "indicators", "concepts", "variables"]
 DATA_ENDPOINTS = ["observations", "series_data"]
 
+# A paged request, and one of its pages, which may have been fetched any number of times.
 REQUEST = ["request_id", "run_id", "endpoint"]
 SLOT = [*REQUEST, "requested_page"]
 
 _METADATA_FIELDS = ["page", "pages", "per_page", "total"]
-_METADATA = "struct<page: string, pages: string, per_page: string, total: string>"
-_BLOCK = "struct<id: string, data: array<variant>, concept: array<variant>>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's verdict and records, parsing its body once. Needs no shuffle and suits streams.
+    """Add each page's verdict and its ``records`` as JSON texts. Needs no shuffle and suits streams.
 
     ``status`` is ``ok`` or the first fault found. ``pages``, ``total`` and ``records`` are null
     unless the page is ok, and ``error_message`` unless the API answered with an error.
     """
-    classic = F.col("endpoint").isin(CLASSIC_ENDPOINTS)
     parsed = with_document(spread(pages), "_body", F.expr("if(http_status = 200, body, NULL)"))
-    opened = evaluate_once(
-        parsed,
-        _metadata=F.when(classic, field("_body", f"{ROOT}[0]", _METADATA)).otherwise(field("_body", ROOT, _METADATA)),
-        _items=F.when(classic, _classic_items()).otherwise(_source_items()),
-    )
-    counted = opened.withColumns(
-        {
-            "_records": only_objects("_items"),
-            **{f"_{name}": integer(f"_metadata.{name}", "bigint") for name in _METADATA_FIELDS},
-        }
-    )
-    status = first_that_applies(
-        http_error="http_status IS DISTINCT FROM 200",
-        invalid_json="_body IS NULL",
-        api_error=F.when(classic, is_object("_body", ROOT)).otherwise(_has("message") & ~_has("source")),
-        bad_envelope=F.col("_items").isNull() | (classic & F.expr("size(_records) < size(_items)")),
-        bad_metadata="(_page >= 1 AND _pages >= 0 AND _per_page >= 1 AND _total >= 0) IS NOT TRUE",
-        wrong_page="_page != requested_page",
-        otherwise="ok",
-    )
-    return evaluate_once(counted, status=status).select(
+    opened = evaluate_once(parsed, _lists=_record_lists(), _stated=_metadata())
+    return opened.withColumn("status", _status()).select(
         *pages.columns,
         "status",
-        *[F.expr(f"if(status = 'ok', _{name}, NULL) AS {name}") for name in ("pages", "total", "records")],
-        F.when(F.col("status") == "api_error", _error_message()).alias("error_message"),
+        F.expr("if(status = 'ok', _stated.pages, NULL) AS pages"),
+        F.expr("if(status = 'ok', _stated.total, NULL) AS total"),
+        _records().alias("records"),
+        _error_message().alias("error_message"),
     )
 
 
@@ -68,25 +61,21 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 
 def best_pages(pages: DataFrame) -> DataFrame:
-    """One parsed page per request and page number: the latest good fetch, or a failed one if none is good.
-
-    Spark keeps only each input partition's best fetch before it shuffles, so a page that was
-    delivered or retried any number of times overloads no task.
-    """
-    preference = Window.partitionBy(*SLOT).orderBy(F.expr("status != 'ok'"), F.desc("fetched_at"), F.desc("page_id"))
-    ranked = parse_pages(pages).withColumn("_choice", F.row_number().over(preference))
-    return ranked.where("_choice = 1").drop("_choice", "body", "http_status", "total", "error_message")
+    """One parsed page per request and page number: the latest good fetch, or a failed one if none is good."""
+    parsed = parse_pages(pages).drop("body", "http_status", "total", "error_message")
+    return latest_per_key(parsed, SLOT, F.col("status") == "ok", "fetched_at", "page_id")
 
 
 def page_records(parsed_pages: DataFrame) -> DataFrame:
-    """One row per record of the good pages, as the VARIANT ``record`` with its ``record_no`` from 1."""
-    flat = parsed_pages.select("*", F.posexplode("records").alias("record_no", "record"))
+    """One row per ``record`` of the good pages, with its ``record_no`` from 1."""
+    flat = parsed_pages.selectExpr("*", "posexplode(records) AS (record_no, record)")
     return flat.drop("records").withColumn("record_no", F.col("record_no") + 1)
 
 
-def fetch_slots(audited: DataFrame) -> DataFrame:
+def fetch_slots(pages: DataFrame) -> DataFrame:
     """Per request and page number: how often it was fetched, and the page count its accepted fetch states."""
-    return audited.groupBy(*SLOT).agg(
+    fetches = parse_pages(pages).select(*SLOT, "page_id", "fetched_at", "status", "pages").distinct()
+    return fetches.groupBy(*SLOT).agg(
         F.count("*").alias("fetch_count"),
         F.expr("count_if(status != 'ok')").alias("failed_count"),
         accepted_fetch()["pages"].alias("pages"),
@@ -101,79 +90,117 @@ def accepted_fetch() -> Column:
 def request_status(slots: DataFrame, *also: Column) -> DataFrame:
     """Tell whether each paged request is complete, from one row per request and page number.
 
-    ``slots`` is read several times; its ``pages`` is null where no fetch was accepted. ``also`` are
-    further aggregates over a request's slots. Only the numbers of missing pages are ever collected.
+    A slot's ``pages`` is null where no fetch was accepted. ``also`` are further aggregates over a
+    request's slots.
     """
-    totals = slots.groupBy(*REQUEST).agg(
+    stated = slots.groupBy(*REQUEST).agg(
         *also,
         F.count("pages").alias("accepted_count"),
         F.expr("max(if(requested_page = 1, pages, NULL)) AS expected_pages"),
         F.expr("min(pages) < max(pages) AS _count_changed"),
         F.expr("count_if(requested_page <= pages) AS _in_range"),
     )
-    missing = (
-        totals.where("expected_pages > 1 AND (_count_changed OR _in_range < expected_pages)")
-        .selectExpr("request_id", "explode(sequence(2, try_cast(expected_pages AS INT))) AS requested_page")
-        .join(slots.where("pages IS NOT NULL"), ["request_id", "requested_page"], "left_anti")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list("requested_page")).alias("missing_pages"))
-    )
     status = first_that_applies(
         no_first_page="expected_pages IS NULL",
         page_count_changed="_count_changed",
         missing_pages="_in_range < expected_pages",
         otherwise="complete",
     )
-    return (
-        totals.join(missing, "request_id", "left")
-        .withColumns({"missing_pages": F.expr("coalesce(missing_pages, array())"), "status": status})
-        .drop("_count_changed", "_in_range")
-    )
+    return stated.withColumn("status", status).drop("_count_changed", "_in_range")
 
 
-def _classic_items() -> Column:
-    """The second part of a classic body, null unless the body is an object followed by a list or null."""
-    parts = field("_body", ROOT, "array<struct<_: string>>")
-    is_empty_page = F.is_variant_null(field("_body", f"{ROOT}[1]", "variant"))
-    items = F.coalesce(field("_body", f"{ROOT}[1]", "array<variant>"), F.when(is_empty_page, F.array()))
-    return F.when((F.size(parts) == 2) & is_object("_body", f"{ROOT}[0]"), items)
-
-
-def _source_items() -> Column:
-    """What the requested source's blocks list for the page's endpoint, null without such a block."""
-    blocks = F.coalesce(
-        field("_body", f"{ROOT}.source", f"array<{_BLOCK}>"), F.array(field("_body", f"{ROOT}.source", _BLOCK))
+def with_missing_pages(requests: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add to each request's status the numbers of its ``missing_pages``. Complete requests cost nothing."""
+    missing = (
+        requests.where("status != 'complete' AND expected_pages > 1")
+        .selectExpr("request_id", "explode(sequence(2, try_cast(expected_pages AS INT))) AS requested_page")
+        .join(slots.where("pages IS NOT NULL"), ["request_id", "requested_page"], "left_anti")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list("requested_page")).alias("numbers"))
     )
-    own_blocks = F.filter(blocks, lambda block: trimmed(block["id"]) == F.col("source_id").cast("string"))
-    return F.aggregate(
-        own_blocks,
-        F.lit(None).cast("array<variant>"),
-        lambda items, block: F.concat(F.coalesce(items, F.array()), F.coalesce(_block_items(block), F.array())),
+    return requests.join(missing, "request_id", "left").selectExpr(
+        "* EXCEPT (status, numbers)", "coalesce(numbers, array()) AS missing_pages", "status"
     )
 
 
-def _block_items(block: Column) -> Column:
-    asked_for = F.filter(
-        block["concept"], lambda concept: concept_key(required_text(field(concept, "$.id"))) == concept_key("subject")
+@cache
+def _status() -> Column:
+    return first_that_applies(
+        http_error="http_status IS DISTINCT FROM 200",
+        invalid_json="_body IS NULL",
+        api_error=F.when(_is_classic(), is_object("_body")).otherwise(_has(".message") & ~_has(".source")),
+        bad_envelope="_lists IS NULL",
+        bad_metadata="""
+            (_stated.page >= 1 AND _stated.pages >= 0 AND _stated.per_page >= 1 AND _stated.total >= 0) IS NOT TRUE
+        """,
+        wrong_page="_stated.page != requested_page",
+        otherwise="ok",
     )
-    members = F.transform(asked_for, lambda concept: field(concept, "$.variable", "array<variant>"))
+
+
+@cache
+def _metadata() -> Column:
+    """The whole numbers that a body states about its paging, by name."""
+    holder, names = F.when(_is_classic(), "[0].").otherwise("."), F.lit(_METADATA_FIELDS)
+    texts = F.transform(names, lambda name: field("_body", extend(holder, name)))
+    return F.map_from_arrays(names, F.transform(texts, lambda text: integer(text, "bigint")))
+
+
+@cache
+def _records() -> Column:
+    texts = F.flatten(F.transform("_lists", lambda path: object_texts("_body", "body", path)))
+    return F.when(F.col("status") == "ok", texts)
+
+
+@cache
+def _record_lists() -> Column:
+    """The paths of the lists that hold a body's records; null if its envelope is malformed."""
+    return F.when(_is_classic(), _classic_lists()).otherwise(_source_lists())
+
+
+def _is_classic() -> Column:
+    return F.col("endpoint").isin(CLASSIC_ENDPOINTS)
+
+
+def _classic_lists() -> Column:
+    """The path of a classic body's records; null unless the body is an object followed by objects or null."""
+    items = field("_body", "[1]", f"array<{ANY_OBJECT}>")
+    has_two_parts = F.array_size(field("_body", "", f"array<{ANY_OBJECT}>")) == 2
+    holds_records = F.coalesce(F.forall(items, F.isnotnull), F.is_variant_null(field("_body", "[1]", "variant")))
+    return F.when(has_two_parts & is_object("_body", "[0]") & holds_records, F.lit(["[1]"]))
+
+
+def _source_lists() -> Column:
+    """The paths of the record lists in the requested source's blocks; null without such a block."""
+    candidates = F.array_prepend(object_paths("_body", ".source"), ".source")
+    blocks = F.filter(candidates, lambda block: trimmed(_id_at(block)) == F.col("source_id").cast("string"))
+    return F.when(F.size(blocks) > 0, F.flatten(F.transform(blocks, _block_lists)))
+
+
+def _block_lists(block: Column) -> Column:
+    concepts = object_paths("_body", extend(block, ".concept"))
+    asked_for = F.filter(concepts, lambda path: concept_key(required_text(_id_at(path))) == concept_key("subject"))
     return (
-        F.when(F.col("endpoint") == "series_data", block["data"])
-        .when(F.col("endpoint") == "concepts", block["concept"])
-        .otherwise(F.flatten(F.array_compact(members)))
+        F.when(F.col("endpoint") == "series_data", F.array(extend(block, ".data")))
+        .when(F.col("endpoint") == "concepts", F.array(extend(block, ".concept")))
+        .otherwise(F.transform(asked_for, lambda concept: extend(concept, ".variable")))
     )
 
 
-def _has(key: str) -> Column:
-    return field("_body", f"{ROOT}.{key}", "variant").isNotNull()
+def _id_at(path: Column) -> Column:
+    return field("_body", extend(path, ".id"))
+
 
+def _has(path: str) -> Column:
+    return field("_body", path, "variant").isNotNull()
 
+
+@cache
 def _error_message() -> Column:
     """An error body's text, or the value (else the key) of each of its message items."""
-    items = field("_body", f"{ROOT}.message", "array<struct<key: string, value: string>>")
+    items = field("_body", ".message", "array<struct<key: string, value: string>>")
     texts = F.transform(
         items, lambda item: F.when(item["value"] != "", item["value"]).when(item["key"] != "", item["key"])
     )
-    return F.when(items.isNull(), field("_body", f"{ROOT}.message")).otherwise(
-        F.nullif(F.array_join(texts, "; "), F.lit(""))
-    )
+    joined = F.nullif(F.array_join(texts, "; "), F.lit(""))
+    return F.when(F.col("status") == "api_error", F.when(items.isNull(), field("_body", ".message")).otherwise(joined))

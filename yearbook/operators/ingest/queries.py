@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import field
-from yearbook.operators.ingest import catalogs, observations, pages, quality, scope
+from yearbook.functions.documents import with_fields
+from yearbook.operators.ingest import catalogs, gate, observations, pages, quality, scope
 from yearbook.operators.ingest.landing import Landing
 from yearbook.panel import OBSERVATION
 from yearbook.plans.scratch import materialize
@@ -22,28 +22,22 @@ def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every paged request was fetched completely and that its page count never changed."""
-    parsed = pages.parse_pages(Tables(spark, data_dir)["api_pages"])
-    fetches = parsed.select(*pages.SLOT, "page_id", "fetched_at", "status", "pages").distinct()
-    slots = materialize(pages.fetch_slots(fetches), "fetch-slots")
-    return pages.request_status(slots, *[F.sum(name).alias(name) for name in ("fetch_count", "failed_count")])
+    slots = materialize(pages.fetch_slots(Tables(spark, data_dir)["api_pages"]), "fetch-slots")
+    requests = pages.request_status(slots, *[F.sum(name).alias(name) for name in ("fetch_count", "failed_count")])
+    return pages.with_missing_pages(requests, slots)
 
 
 def read_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted pages of every endpoint into one row per record, as JSON text."""
-    return pages.page_records(pages.best_pages(Tables(spark, data_dir)["api_pages"])).select(
-        *_RECORD,
-        "request_id",
-        "requested_page",
-        "endpoint",
-        "source_id",
-        field("record", "$.id").alias("record_id"),
-        field("record", "$").alias("record"),
+    records = pages.page_records(pages.best_pages(Tables(spark, data_dir)["api_pages"]))
+    return with_fields(records, "raw", "record", "id: string").selectExpr(
+        *_RECORD, "request_id", "requested_page", "endpoint", "source_id", "raw.id AS record_id", "record"
     )
 
 
 def source_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each source's dimensions and decide whether it is classic, multidimensional or unusable."""
-    return _landing(spark, data_dir).concepts
+    return _landing(spark, data_dir).concepts()
 
 
 def source_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +52,12 @@ def resolve_indicator_selectors(spark: SparkSession, data_dir: str) -> DataFrame
 
 def plan_dimension_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which members of each extra dimension a run ingests, applying defaults and rejecting unknown ones."""
-    return _landing(spark, data_dir, "concepts", "variables").keep("catalog_pages", "selectors").slices()
+    return _landing(spark, data_dir, "concepts", "variables").materialized().slices()
 
 
 def unavailable_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report requested countries and indicators that the provider doesn't offer, and forbidden aggregates."""
-    return _landing(spark, data_dir).keep("catalog_pages", "selectors").unavailable()
+    return _landing(spark, data_dir).unavailable()
 
 
 def normalize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,32 +72,31 @@ def normalize_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn classic observation records into typed long rows, keeping missing values null."""
-    rows = _landing(spark, data_dir, "observations").observations
+    rows = _landing(spark, data_dir, "observations").observations()
     return rows.select(*_RECORD, *_OBSERVED, "source_unit", "observation_status", "decimal_scale", "is_missing")
 
 
 def normalize_multidim_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn multidimensional records into long rows whose extra dimensions survive as a canonical slice."""
-    rows = _landing(spark, data_dir, "series_data").observations
+    rows = _landing(spark, data_dir, "series_data").observations()
     return rows.select(*_RECORD, *_OBSERVED, "dimensions_json", "dimension_count", "is_missing")
 
 
 def filter_run_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the observations inside a run's indicators, countries, years and slices from those outside."""
-    landing = _landing(spark, data_dir, "concepts", "variables", *pages.DATA_ENDPOINTS)
-    landing.keep("catalog_pages", "selectors")
-    judged = scope.filter_run_scope(landing.observations, landing.scopes, landing.selected(), landing.slices())
+    landing = _landing(spark, data_dir, "concepts", "variables", *pages.DATA_ENDPOINTS).materialized()
+    judged = scope.filter_run_scope(landing.observations(), landing.scopes, landing.selected(), landing.slices())
     return judged.select(*_RECORD, *OBSERVATION, "value", "verdict")
 
 
 def ingest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each requested run's Silver country table, before the quality gate."""
-    return _landing(spark, data_dir).countries
+    return _landing(spark, data_dir).countries()
 
 
 def ingest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each requested run's Silver indicator table, enriched from the registry, before the quality gate."""
-    return _landing(spark, data_dir).indicators
+    return _landing(spark, data_dir).indicators()
 
 
 def ingest_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,29 +104,30 @@ def ingest_observations(spark: SparkSession, data_dir: str, output_dir: str | No
 
     A run whose catalog repeats an indicator gives no rows. It is listed in the report ``refused_runs``.
     """
-    landing = _landing(spark, data_dir).keep("indicators")
-    refused = write_report(observations.repeated_indicators(landing.indicators), output_dir, "refused_runs")
-    runs = landing.scopes.selectExpr("run_id", "started_at AS loaded_at")
-    return landing.silver(runs.join(refused, "run_id", "left_anti")).facts
+    landing = _landing(spark, data_dir)
+    indicators = materialize(landing.indicators(), "indicators")
+    refused = write_report(observations.repeated_indicators(indicators), output_dir, "refused_runs")
+    runs = landing.scopes.selectExpr("run_id", "started_at AS loaded_at").join(refused, "run_id", "left_anti")
+    return gate.silver_observations(landing.observations(), indicators, runs)
 
 
 def check_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the country quality rules to every requested run."""
     landing = _landing(spark, data_dir)
-    return quality.check_countries(landing.countries, landing.scopes)
+    return quality.check_countries(landing.countries(), landing.scopes)
 
 
 def check_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the indicator catalog quality rules to every requested run."""
     landing = _landing(spark, data_dir)
-    return quality.check_indicators(landing.indicators, landing.scopes, landing.selected())
+    return quality.check_indicators(landing.indicators(), landing.scopes, landing.selected())
 
 
 def check_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the key, scope, period, completeness and coverage rules to every requested run's observations."""
     landing = _landing(spark, data_dir)
-    return quality.check_observations(landing.observations, landing.scopes, landing.selected())
+    return quality.check_observations(landing.observations(), landing.scopes, landing.selected())
 
 
 def _landing(spark: SparkSession, data_dir: str, *endpoints: str) -> Landing:
-    return Landing.read(Tables(spark, data_dir), endpoints or None)
+    return Landing.read(Tables(spark, data_dir), *endpoints)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, field
+from yearbook.functions.documents import REF, with_fields
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import code, concept_key, is_country_code, matches, metric_key, non_blank_items, trimmed
-from yearbook.operators.ingest.catalogs import RUN_CONCEPT, RUN_SOURCE
+from yearbook.operators.ingest.catalogs import CORE_CONCEPTS, RUN_CONCEPT, RUN_SOURCE, is_aggregate
 from yearbook.operators.ingest.observations import RUN_INDICATOR
 from yearbook.operators.registry import registered_indicators
 from yearbook.panel import DEFAULT_SOURCE_ID, FIRST_YEAR, INDICATOR, LAST_YEAR
@@ -84,7 +84,8 @@ def resolve_indicator_selectors(scopes: DataFrame, registry: DataFrame) -> DataF
         }
     )
     fault = first_that_applies(
-        invalid="source_id IS NULL OR indicator_code = '' OR indicator_code RLIKE '[;/: ]'", ambiguous="source_count > 1"
+        invalid="source_id IS NULL OR indicator_code = '' OR indicator_code RLIKE '[;/: ]'",
+        ambiguous="source_count > 1",
     )
     resolved = named.withColumn("fault", fault).withColumns(
         {name: F.expr(f"if(fault IS NULL, {name}, NULL)") for name in INDICATOR}
@@ -104,8 +105,9 @@ def plan_dimension_slices(scopes: DataFrame, selected: DataFrame, concepts: Data
     wanted = _wanted_dimensions(scopes, selected, concepts)
     is_chosen = "takes_all OR array_contains(asked, member_id)"
     is_default = f"concept_key = '{DEFAULTED_CONCEPT}' AND member_id = '{DEFAULT_MEMBER}'"
+    extra_members = members.where(~F.col("concept_key").isin(CORE_CONCEPTS)).select(*RUN_CONCEPT, "member_id")
     offered = (
-        wanted.join(members, RUN_CONCEPT, "left")
+        wanted.join(extra_members.distinct(), RUN_CONCEPT, "left")
         .groupBy(*wanted.columns)
         .agg(
             F.expr(f"sort_array(collect_set(if(is_extra AND ({is_chosen}), member_id, NULL))) AS chosen"),
@@ -131,32 +133,23 @@ def plan_dimension_slices(scopes: DataFrame, selected: DataFrame, concepts: Data
     )
 
 
-def unavailable_scope(
-    scopes: DataFrame, selected: DataFrame, countries: DataFrame, members: DataFrame, indicator_records: DataFrame
-) -> DataFrame:
+def unavailable_scope(scopes: DataFrame, selected: DataFrame, catalog_records: DataFrame) -> DataFrame:
     """Report the requested countries and indicators that a run's catalogs don't offer, or forbid."""
-    per_source = F.expr("concat(source_id, ':', country_code)")
     sources = selected.groupBy("run_id").agg(F.collect_set("source_id").alias("source_ids"))
-    requested = scopes.join(sources, "run_id", "left").withColumn("country_code", F.explode("country_codes"))
+    countries = scopes.selectExpr("run_id", "exclude_aggregates", "explode(country_codes) AS code")
+    source_countries = lookup(countries, sources, ["run_id"], "inner").withColumn("source_id", F.explode("source_ids"))
     asked = union_all(
-        _items(requested, "country", F.col("country_code"), "exclude_aggregates"),
-        _items(requested.withColumn("source_id", F.explode("source_ids")), "source_country", per_source),
-        _items(selected, "indicator", metric_key()),
-    )
-    source_countries = members.where("concept_key = 'country'").withColumn("country_code", F.upper("member_id"))
-    listed_indicators = indicator_records.withColumn("indicator_code", code(field("record", "$.id")))
-    offered = union_all(
-        _items(countries, "country", F.col("country_code"), "is_aggregate"),
-        _items(source_countries, "source_country", per_source),
-        _items(listed_indicators, "indicator", metric_key()),
+        countries.withColumn("kind", F.lit("country")),
+        source_countries.selectExpr("run_id", "'source_country' AS kind", "concat(source_id, ':', code) AS code"),
+        selected.select("run_id", F.lit("indicator").alias("kind"), metric_key().alias("code")),
     )
     reason = first_that_applies(
-        unknown="bool_and(is_asked) AND kind = 'country'",
-        not_in_source="bool_and(is_asked)",
+        unknown="count(is_offered) = 0 AND kind = 'country'",
+        not_in_source="count(is_offered) = 0",
         aggregate="bool_or(exclude_aggregates) AND bool_or(is_aggregate)",
     )
-    items = union_all(asked.withColumn("is_asked", F.lit(True)), offered.withColumn("is_asked", F.lit(False)))
-    return items.groupBy("run_id", "kind", "code").agg(reason.alias("reason")).where("reason IS NOT NULL")
+    items = union_all(asked, _offered_items(catalog_records)).groupBy("run_id", "kind", "code")
+    return items.agg(reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def filter_run_scope(observations: DataFrame, scopes: DataFrame, selected: DataFrame, slices: DataFrame) -> DataFrame:
@@ -217,5 +210,18 @@ def _wanted_dimensions(scopes: DataFrame, selected: DataFrame, concepts: DataFra
     )
 
 
-def _items(frame: DataFrame, kind: str, item_code: Column, *others: str) -> DataFrame:
-    return frame.select("run_id", F.lit(kind).alias("kind"), item_code.alias("code"), *others)
+def _offered_items(catalog_records: DataFrame) -> DataFrame:
+    """The ``kind`` and ``code`` of every country, source's country and indicator that the catalogs list."""
+    kind = first_that_applies(
+        country="endpoint = 'countries'",
+        indicator="endpoint = 'indicators'",
+        source_country=(F.col("endpoint") == "variables") & (concept_key("subject") == "country"),
+    )
+    listed = catalog_records.withColumn("kind", kind).where("kind IS NOT NULL")
+    return with_fields(listed, "raw", "record", f"id: string, region: {REF}").select(
+        "run_id",
+        "kind",
+        F.concat_ws(":", F.expr("if(kind = 'country', NULL, source_id)"), code("raw.id")).alias("code"),
+        is_aggregate("raw.region").alias("is_aggregate"),
+        F.lit(True).alias("is_offered"),
+    )

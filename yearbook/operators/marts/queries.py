@@ -65,7 +65,8 @@ def scoped_mart(spark: SparkSession, data_dir: str, start_year: int = 2010, end_
     run = tables.active_run()
     members = tables["country_groups"].selectExpr("explode(countries) AS country_code").distinct()
     selectors = selection.configured_selectors(tables["mart_settings"])
-    facts = selection.apply_scope(run, selection.MartScope(members, selectors, start_year, end_year), strict=False).facts
+    scope = selection.MartScope(members, selectors, start_year, end_year)
+    facts = selection.apply_scope(run, scope, strict=False).facts
     slices = pin(describe_slices(facts.select("dimensions_json").distinct()), "slices")
     if slices.isEmpty():
         raise MartError("no facts in scope")

@@ -39,7 +39,7 @@ def classify_income_level(profiles: Profiles, countries: DataFrame) -> DataFrame
     )
     rows = sorted(collect_bounded(per_level, "income levels", MAX_LEVELS))
     if not rows:
-        return labelled.selectExpr("country_code", "stated_level", "string(NULL) AS predicted_level", "double(NULL) AS confidence")
+        return labelled.selectExpr("* EXCEPT (point)", "string(NULL) AS predicted_level", "double(NULL) AS confidence")
     totals = {name: np.array([row[name] for row in rows], float) for name in ("sizes", *_TOTALS)}
     return map_batches(labelled, _predict, _SCHEMA, [row.stated_level for row in rows], totals)
 

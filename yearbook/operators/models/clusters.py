@@ -23,7 +23,9 @@ _MAX_PASSES = 100
 _UNSETTLED_SHARE = 0.002
 
 
-def country_clusters(profiles: Profiles, clusters: int = 4, coreset_size: int = CORESET_SIZE) -> tuple[DataFrame, DataFrame]:
+def country_clusters(
+    profiles: Profiles, clusters: int = 4, coreset_size: int = CORESET_SIZE
+) -> tuple[DataFrame, DataFrame]:
     """Cluster the complete profiles. Returns the members and the centres, numbered by the target's score."""
     points = profiles.complete()
     coreset, weights = _coreset(points, len(profiles.aliases), coreset_size)
@@ -109,5 +111,6 @@ def _refine(points: DataFrame, centres: list[list[float]]) -> tuple[Column, list
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    options = (f"struct({squared_distance('point', centre)} AS distance, {at} AS at)" for at, centre in enumerate(centres))
+    distances = [squared_distance("point", centre) for centre in centres]
+    options = (f"struct({distance} AS distance, {at} AS at)" for at, distance in enumerate(distances))
     return F.expr(f"array_min({array(options)}).at")

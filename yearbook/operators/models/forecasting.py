@@ -44,12 +44,17 @@ def forecast_series(facts: DataFrame, cutoff: int) -> DataFrame:
     ``last_value`` and standard ``deviation``, for judging the forecast.
     """
     trial_cutoff = cutoff - HORIZON
-    summaries = facts.where("value IS NOT NULL").groupBy(*SERIES).agg(_history(cutoff).alias("final"), _history(trial_cutoff).alias("trial"))
+    series = facts.where("value IS NOT NULL").groupBy(*SERIES)
+    summaries = series.agg(_history(cutoff).alias("final"), _history(trial_cutoff).alias("trial"))
     summaries = materialize(summaries.where(f"final.history_count >= {MIN_HISTORY}"), "histories")
     methods = pin(_choose_methods(summaries.select(*METRIC, "trial.*"), trial_cutoff), "forecast-methods")
 
-    years = lookup(summaries.select(*SERIES, "final.*"), methods, METRIC).fillna({"method": BASELINE})
-    years = years.selectExpr("*", "posexplode(actuals) AS (step, actual)").withColumn("year", F.col("step") + cutoff + 1)
+    years = (
+        lookup(summaries.select(*SERIES, "final.*"), methods, METRIC)
+        .fillna({"method": BASELINE})
+        .selectExpr("*", "posexplode(actuals) AS (step, actual)")
+        .withColumn("year", F.col("step") + cutoff + 1)
+    )
     chosen = F.expr(f"CASE method {' '.join(f'WHEN {name!r} THEN {method}' for name, method in METHODS.items())} END")
     forecast = F.coalesce(F.when(F.col("deviation").isNotNull(), finite(chosen)), "last_value")
     return years.select(
@@ -101,9 +106,7 @@ def _choose_methods(histories: DataFrame, cutoff: int) -> DataFrame:
 
     trials = histories.where(f"deviation > 0 AND history_count >= {MIN_HISTORY - HORIZON}")
     gains = trials.selectExpr(*METRIC, *[f"{gain(method)} AS {name}_gain" for name, method in METHODS.items()])
-    options = (
-        f"struct(avg({name}_gain) - {_EVIDENCE} * stddev({name}_gain) / sqrt(count(*)) AS gain, {-at} AS at, {name!r} AS name)"
-        for at, name in enumerate(METHODS)
-    )
-    best = gains.groupBy(*METRIC).agg(F.count("*").alias("trials"), F.expr(f"array_max({array(options)}).name AS method"))
+    cautious = {name: f"avg({name}_gain) - {_EVIDENCE} * stddev({name}_gain) / sqrt(count(*))" for name in METHODS}
+    options = array(f"struct({cautious[name]}, {-at}, {name!r} AS name)" for at, name in enumerate(METHODS))
+    best = gains.groupBy(*METRIC).agg(F.count("*").alias("trials"), F.expr(f"array_max({options}).name AS method"))
     return best.where(F.col("trials") >= _MIN_SERIES).drop("trials")

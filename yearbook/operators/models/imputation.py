@@ -33,7 +33,7 @@ _RIDGE = 0.1
 
 
 class Model(NamedTuple):
-    """Per indicator: the covariance of a series between years, and the mean, deviation and correlations of its level."""
+    """Per indicator: a series' covariance between years, and the mean, deviation and correlations of its level."""
 
     period: range
     covariances: np.ndarray
@@ -44,8 +44,8 @@ class Model(NamedTuple):
 
 def impute_panel(facts: DataFrame, study: Sequence[Entry], period: range) -> DataFrame:
     """One row per country and indicator with visible values and per year, each with an ``estimate``."""
-    aliases = F.lit([entry.alias for entry in study])
-    is_hidden = (F.col("year") + F.length(F.get(aliases, "position")) + F.expr("ascii(right(country_code, 1))")) % HIDE_ONE_IN == 0
+    alias = F.get(F.lit([entry.alias for entry in study]), "position")
+    is_hidden = (F.col("year") + F.length(alias) + F.expr("ascii(right(country_code, 1))")) % HIDE_ONE_IN == 0
     levels = array(f"avg(if(position = {at} AND NOT is_hidden, value, NULL))" for at in range(len(study)))
     countries = (
         study_facts(facts, study)
@@ -57,7 +57,7 @@ def impute_panel(facts: DataFrame, study: Sequence[Entry], period: range) -> Dat
     schema = "country_code STRING, position INT, year INT, is_visible BOOLEAN, actual DOUBLE, estimate DOUBLE"
     filled = map_batches(countries, _fill, schema, _learn(countries, len(study), period))
     kind = first_that_applies(observed="is_visible", hidden="actual IS NOT NULL", otherwise="missing")
-    return filled.select("country_code", F.get(aliases, "position").alias("alias"), "year", kind.alias("kind"), "actual", "estimate")
+    return filled.select("country_code", alias.alias("alias"), "year", kind.alias("kind"), "actual", "estimate")
 
 
 def imputation_report(panel: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def _learn(countries: DataFrame, size: int, period: range) -> Model:
         lambda: collect_bounded(drift.where("pairs > 0"), "lags"),
         lambda: Moments.of(countries, "levels", size),
     )
-    covariances = [_covariance(sorted(row[1:] for row in rows if row.position == at), len(period)) for at in range(size)]
+    drifts = [sorted(row[1:] for row in rows if row.position == at) for at in range(size)]
+    covariances = [_covariance(by_lag, len(period)) for by_lag in drifts]
     scaled = np.nan_to_num(levels.covariance) * np.outer(levels.unit_scale, levels.unit_scale)
     strengths, directions = np.linalg.eigh(scaled)
     correlation = (directions * strengths.clip(0)) @ directions.T
@@ -141,13 +142,14 @@ def _fill(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[Columns]:
             levels = _completed_levels(to_matrix(batch["levels"]), model)
             country, year = np.divmod(np.arange(len(batch) * len(model.period), dtype=np.int32), len(model.period))
             for position in np.flatnonzero(~np.isnan(model.mean)):
+                estimates = _krige(visible[:, position], levels[:, [position]], model.covariances[position])
                 yield {
                     "country_code": batch["country_code"].take(country),
                     "position": np.full_like(year, position),
                     "year": year + model.period.start,
                     "is_visible": ~np.isnan(visible[:, position].ravel()),
                     "actual": pa.array(actual[:, position].ravel(), from_pandas=True),
-                    "estimate": _krige(visible[:, position], levels[:, [position]], model.covariances[position]).ravel(),
+                    "estimate": estimates.ravel(),
                 }
 
 

@@ -39,7 +39,8 @@ def similar_countries(profiles: Profiles, peers: int = 5, cell_size: int = CELL_
         found = materialize(found, "own-cell-peers")
         radii = found.groupBy("country_code").agg(F.expr(f"if(count(*) >= {wanted}, max(distance), NULL) AS radius"))
         bounded = queries.join(radii, "country_code").withColumn("radius", F.coalesce("radius", "parent_diameter"))
-        found = union_all(found, _search_cells(union_all(residents.drop("is_query"), _visit(bounded, levels, size)), wanted))
+        visited = union_all(residents.drop("is_query"), _visit(bounded, levels, size))
+        found = union_all(found, _search_cells(visited, wanted))
 
     nearest = found.groupBy("country_code").agg(
         F.expr(f"slice(sort_array(collect_list(struct(distance, peer_code))), 1, {wanted}) AS nearest")
@@ -69,11 +70,8 @@ def _place_in_cells(points: DataFrame, size: int, cell_size: int) -> tuple[DataF
 
 def _split_cells(placed: DataFrame, size: int, cell_size: int) -> DataFrame:
     """For each overfull cell: its widest ``axis``, three ``cuts`` near the quartiles, and its ``diameter``."""
-    measures = {"low": "min", "high": "max", "mean": "avg", "deviation": "stddev_pop"}
-    axes = array(
-        f"struct({axis} AS axis, {', '.join(f'{measure}(point[{axis}]) AS {name}' for name, measure in measures.items())})"
-        for axis in range(size)
-    )
+    measures = "min({0}) AS low, max({0}) AS high, avg({0}) AS mean, stddev_pop({0}) AS deviation"
+    axes = array(f"struct({axis} AS axis, {measures.format(f'point[{axis}]')})" for axis in range(size))
     overfull = placed.groupBy("cell").agg(F.count("*").alias("points"), F.expr(axes).alias("axes"))
     widest = overfull.where(F.col("points") > cell_size).selectExpr(
         "cell",
@@ -97,7 +95,7 @@ def _visit(queries: DataFrame, levels: list[DataFrame], size: int) -> DataFrame:
         "gaps": F.expr(f"transform(gaps, (gap, at) -> if(at = axis, {gap_to_slab}, gap))"),
     }
     for splits in levels:
-        slabs = lookup(visits, splits, ["cell"]).withColumn("slab", F.expr("explode_outer(sequence(0, array_size(cuts)))"))
+        slabs = lookup(visits, splits, ["cell"]).selectExpr("*", "explode_outer(sequence(0, array_size(cuts))) AS slab")
         near = slabs.withColumns(entered).where(
             "sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap)) <= radius * (1 + 1e-9)"
         )

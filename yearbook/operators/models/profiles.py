@@ -36,7 +36,7 @@ class Profiles:
 
     @classmethod
     def of(cls, facts: DataFrame, study: Sequence[Entry]) -> Self:
-        """Take each country's latest usable values and standardize them as ``point``; the target's logarithm is used."""
+        """Standardize each country's latest usable values as its ``point``, using the target's logarithm."""
         positions = range(len(study))
         latest = (
             study_facts(facts, study)
@@ -51,7 +51,9 @@ class Profiles:
         latest = materialize(latest.withColumn("measured", F.expr(measured)), "latest-values")
         moments = Moments.of(latest, "measured", len(study), only_variances=True)
         # Adding zero turns the negative zero of a constant indicator into plain zero.
-        scores = (f"(measured[{at}] - {double(moments.mean[at])}) * {double(moments.unit_scale[at])} + 0D" for at in positions)
+        scores = (
+            f"(measured[{at}] - {double(moments.mean[at])}) * {double(moments.unit_scale[at])} + 0D" for at in positions
+        )
         countries = latest.selectExpr(
             "country_code",
             "years",

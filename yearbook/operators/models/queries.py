@@ -5,7 +5,15 @@ What a model learned, or how it did on held-out data, is written as a JSON repor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators.models import classification, clusters, forecasting, imputation, neighbours, profiles, regression
+from yearbook.operators.models import (
+    classification,
+    clusters,
+    forecasting,
+    imputation,
+    neighbours,
+    profiles,
+    regression,
+)
 from yearbook.operators.registry import Entry, study_indicators
 from yearbook.plans.scratch import materialize
 from yearbook.sources.reports import write_report

@@ -58,7 +58,8 @@ def study_cases(facts: DataFrame, study: Sequence[Entry]) -> DataFrame:
     features = [f"measured[{at}]" for at in range(1, len(study))]
     cases = study_facts(facts, study).groupBy(*COUNTRY_YEAR).agg(F.expr(values).alias("measured"))
     complete = cases.where(" AND ".join(["true", *[f"{feature} IS NOT NULL" for feature in features]]))
-    return complete.selectExpr(*COUNTRY_YEAR, "measured[0] AS actual", f"{array(['ln(measured[0])', *features])} AS entries")
+    entries = array(["ln(measured[0])", *features])
+    return complete.selectExpr(*COUNTRY_YEAR, "measured[0] AS actual", f"{entries} AS entries")
 
 
 def target_regression(facts: DataFrame, study: Sequence[Entry]) -> DataFrame:
@@ -66,7 +67,8 @@ def target_regression(facts: DataFrame, study: Sequence[Entry]) -> DataFrame:
     fit = LeastSquares.fit(study_cases(facts, study), len(study))
     moments, terms = fit.moments, ["(intercept)", *[entry.alias for entry in study[1:]]]
     if moments.count < max(MIN_CASES, len(terms) + 1) or not moments.varies[0] or not fit.has_full_rank:
-        return local_frame(facts.sparkSession, [(term, None, None, moments.count, None) for term in terms], _TERM_SCHEMA)
+        undetermined = [(term, None, None, moments.count, None) for term in terms]
+        return local_frame(facts.sparkSession, undetermined, _TERM_SCHEMA)
 
     total, feature_means = moments.covariance[0, 0], moments.mean[1:]
     unexplained = max(total - fit.slopes @ moments.covariance[1:, 0], 0)

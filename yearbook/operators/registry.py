@@ -9,6 +9,9 @@ from yearbook.errors import ConfigurationError
 from yearbook.panel import DEFAULT_SOURCE_ID, NO_SLICE
 from yearbook.plans.bounds import collect_bounded
 
+# What an indicator is to the study: what it explains, what it explains that with, or only background.
+ROLES = ("target", "feature", "context")
+
 
 @dataclass(frozen=True)
 class Entry:

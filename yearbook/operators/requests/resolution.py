@@ -1,9 +1,12 @@
 """Resolving what a request calls a metric to exactly one stored slice of a run."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.rules import first_that_applies
+from yearbook.functions.slices import is_unstated
 from yearbook.functions.text import matches, required_text
 from yearbook.operators.marts.catalog import name_metrics
 from yearbook.operators.serving.catalogs import indicator_catalog
@@ -24,7 +27,10 @@ _SLICE_FITS = """
 
 
 def metric_names(run: Run, settings: DataFrame) -> DataFrame:
-    """One row per stored metric and name that it answers to: metric key, code, alias and wide column."""
+    """One row per stored metric and name that it answers to: metric key, code, alias and wide column.
+
+    A metric whose slice text isn't a JSON object has no ``members``, so no request ever fits it.
+    """
     metrics = indicator_catalog(run).select(
         *INDICATOR, F.explode("slices").alias("dimensions_json"), F.col("alias").alias("known_alias")
     )
@@ -36,14 +42,16 @@ def metric_names(run: Run, settings: DataFrame) -> DataFrame:
             struct(false AS is_key, if(dimension_signature = dimensions_json, wide_column, NULL) AS name)
         )))
     """)
-    return pin(name_metrics(metrics, run.indicators, settings).select(names, *METRIC, "members"), "metric-names")
+    members = F.when(~is_unstated(), F.col("members")).alias("members")
+    return pin(name_metrics(metrics, run.indicators, settings).select(names, *METRIC, members), "metric-names")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. Copies are dropped within each partition before the shuffle."""
-    return requests.distinct()
+    return requests.dropDuplicates(["request_id"])
 
 
+@cache
 def cleaned_metrics() -> Column:
     """A request's ``metrics`` with all text trimmed, and empty text or lists in place of nulls."""
 

@@ -1,20 +1,26 @@
 """One JSON response per request, with its evidence, provenance and warnings, or with a stable error.
 
 Every response is ``{request_id, tool, status, run_id, ...}``. A refused request goes on with
-``error``; an answered one with its ``countries``, the ``metrics`` that its selectors resolved to,
-the tool's ``data`` and ``warnings``. The request limits bound every list in it.
+``error``; an answered one with ``warnings``, its ``countries``, the ``metrics`` that its selectors
+resolved to, and the tool's ``data``. The request limits bound every list in it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.documents import append_member
 from yearbook.functions.rules import all_that_apply, first_that_applies
 from yearbook.functions.statistics import distances_from_centre
 from yearbook.operators.analytics.trends import TREND_COLUMNS
 from yearbook.operators.requests import snapshots, statistics, timeseries
 from yearbook.operators.requests.batch import SERIES_ORDER, Batch, within_period
 from yearbook.operators.requests.validation import MAX_ROWS, TOOLS
-from yearbook.operators.serving.views import INDICATOR_LABELS, QUALITY_COLUMNS, with_country_labels, with_indicator_labels
+from yearbook.operators.serving.views import (
+    INDICATOR_LABELS,
+    QUALITY_COLUMNS,
+    with_country_labels,
+    with_indicator_labels,
+)
 from yearbook.panel import METRIC
 from yearbook.plans.joins import union_all
 from yearbook.plans.scratch import materialize
@@ -52,8 +58,8 @@ def respond(batch: Batch, max_rows: int = MAX_ROWS) -> DataFrame:
     )
     answered = batch.requests.drop("metrics").join(answers, "request_id", "left").withColumn("status", status)
     head = ["request_id", "tool", "status", run.id_column()]
-    success = F.struct(*head, "countries", "metrics", F.parse_json("data").alias("data"), "warnings")
-    response = F.when(F.col("status") == "ok", _json(success)).otherwise(_json(F.struct(*head, _error())))
+    success = append_member(_json(F.struct(*head, "warnings", "countries", "metrics")), "data", "data")
+    response = F.when(F.col("status") == "ok", success).otherwise(_json(F.struct(*head, _error())))
     return answered.join(_provenance(batch), "request_id", "left").select(response.alias("response"))
 
 
@@ -92,7 +98,7 @@ def _snapshot(asked: DataFrame) -> DataFrame:
 
 
 def _trend(asked: DataFrame, run: Run) -> DataFrame:
-    evidence = F.expr("zip_with(evidence_years, evidence_values, (year, value) -> struct(year AS year, value AS value))")
+    evidence = F.expr("zip_with(evidence_years, evidence_values, (y, v) -> struct(y AS year, v AS value))")
     shown = [name for name in TREND_COLUMNS if name != "warnings"]
     trends = statistics.trends(asked, run).withColumn("evidence", evidence)
     return _answer(trends, [*shown, "evidence"], F.col("warnings"), F.expr("nullif(status, 'ok')"))

@@ -3,6 +3,8 @@
 The limits also bound all later work: one request is at most 1,000 series, so it fits in one task.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ LATEST_YEAR = 2200
 MIN_OBSERVATIONS = 3
 
 OPTIONS = ["start_year", "end_year", "year", "mode", "method", "min_observations", "descending"]
+DEFAULT_OPTIONS = {"mode": "common_year", "method": "pearson", "min_observations": MIN_OBSERVATIONS, "descending": True}
 
 
 def validate_requests(requests: DataFrame, run: Run, names: DataFrame) -> DataFrame:
@@ -56,8 +59,8 @@ def validate_requests(requests: DataFrame, run: Run, names: DataFrame) -> DataFr
         country_not_found="missing_countries IS NOT NULL",
         otherwise=F.expr("coalesce(unresolved.status, 'ok')"),
     )
-    judged = checked.join(missing, "request_id", "left").join(resolved, "request_id", "left").withColumn("status", status)
-    return judged.selectExpr(
+    judged = checked.join(missing, "request_id", "left").join(resolved, "request_id", "left")
+    validated = judged.withColumn("status", status).selectExpr(
         "request_id",
         "tool",
         "status",
@@ -67,9 +70,11 @@ def validate_requests(requests: DataFrame, run: Run, names: DataFrame) -> DataFr
         "sort_array(array_distinct(countries)) AS countries",
         "array_distinct(resolved.metric) AS metrics",
         *OPTIONS,
-    ).fillna({"mode": "common_year", "method": "pearson", "min_observations": MIN_OBSERVATIONS, "descending": True})
+    )
+    return validated.fillna(DEFAULT_OPTIONS)
 
 
+@cache
 def _broken_rule() -> Column:
     """The first rule of form that a request breaks, else null. Options that are null pass."""
     return first_that_applies(

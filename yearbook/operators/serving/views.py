@@ -64,13 +64,10 @@ def coverage(period: range) -> dict[str, Column]:
 
 def indicator_timeseries(run: Run) -> DataFrame:
     """Every fact with its labels. Only the alias falls back to the fact's own."""
-    facts = run.facts.selectExpr(
-        "run_id", *OBSERVATION, "value", "dimension_count", "is_missing", "loaded_at", "indicator_alias AS own_alias"
-    )
+    details = ["dimension_count", "is_missing", "loaded_at"]
+    facts = run.facts.selectExpr("run_id", *OBSERVATION, "value", *details, "indicator_alias AS own_alias")
     labelled = with_labels(facts, run).withColumn("indicator_alias", F.coalesce("indicator_alias", "own_alias"))
-    return labelled.select(
-        "run_id", *OBSERVATION, "value", *INDICATOR_LABELS, *COUNTRY_LABELS, "dimension_count", "is_missing", "loaded_at"
-    )
+    return labelled.select("run_id", *OBSERVATION, "value", *INDICATOR_LABELS, *COUNTRY_LABELS, *details)
 
 
 def country_year(run: Run) -> DataFrame:

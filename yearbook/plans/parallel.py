@@ -23,11 +23,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly row-by-row work. Large inputs are left alone."""
-    spark = frame.sparkSession
+def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores before costly row-by-row work. Large inputs are left alone.
+
+    A stream has no size, so it is spread only if the table that it is ``sized_like`` is small.
+    """
+    spark, table = frame.sparkSession, frame if sized_like is None else sized_like
     cores = spark.sparkContext.defaultParallelism
-    paths = [] if frame.isStreaming else frame.inputFiles()
+    paths = [] if table.isStreaming else table.inputFiles()
     if 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
         return frame.repartition(cores)
     return frame

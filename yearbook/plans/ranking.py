@@ -1,8 +1,8 @@
 """Exact ranks and medians within groups of any size.
 
 A window puts each group into one task. That is the cheapest plan while all groups are small, so
-their sizes are measured first. Larger groups are cut at their quantiles, which decide only where
-the work is done: the results are exact either way.
+their sizes are measured first. Larger groups are cut into *bands* of values. The cuts decide only
+where the work is done: the results are exact either way.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,13 @@ from yearbook.plans.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.yearbook.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-_MAX_BANDS = 20_000
-_BRACKET_STEPS = 256
+# Bands grow beyond that setting only if it would take more cuts than this, over all groups.
+_MAX_CUTS = 500_000
+# How many probed values lie between two cuts. With 16, the size of a band varies by about a quarter.
+_PROBES_PER_BAND = 16
+
+# The places of a group's two middle values, counted from 0. They are one if its size is odd.
+_MIDDLE_PLACES = ("(group_size - 1) div 2", "group_size div 2")
 
 
 def rank_within(
@@ -34,31 +39,23 @@ def rank_within(
     The ``identity`` columns tell a group's rows apart. ``largest`` is an upper bound on the size of
     a group, if the caller knows one; otherwise it is measured.
     """
-    limit = rows_per_task(frame)
-    largest = largest_group(frame, group) if largest is None else largest
-    if largest <= limit:
+    if _fits_one_task(frame, group, largest):
         return _rank_in_one_window(frame, group, value)
-    return _rank_in_bands(frame, group, value, identity, limit, bands=min(2 * -(-largest // limit), _MAX_BANDS))
+    return _rank_in_bands(_with_bands(frame, group, value, identity), group, value)
 
 
-def median_within(frame: DataFrame, group: Sequence[str], value: str, largest: int | None = None) -> DataFrame:
+def median_within(
+    frame: DataFrame, group: Sequence[str], value: str, identity: Sequence[str], largest: int | None = None
+) -> DataFrame:
     """One row per group with its ``group_size`` and the exact ``median`` of a non-null ``value``.
 
-    No row is shuffled or sorted. Spark's exact median holds a group's distinct values in memory, so
-    large groups are first clamped to a narrow bracket around their middle, which leaves the median
-    as it is and few distinct values. Each pass over ``frame`` narrows a bracket some fifty times.
+    Spark's exact median holds a group's distinct values in memory. So large groups are first clamped
+    to the bands around their middle, which leaves the median as it is and few distinct values.
     """
-    limit = rows_per_task(frame)
-    largest = largest_group(frame, group) if largest is None else largest
-    values = frame.select(*group, F.col(value).alias("_value"))
-    bracketed = values.withColumns({"_low": F.lit(float("-inf")), "_high": F.lit(float("inf"))})
-    while largest > limit:
-        brackets = pin(_narrower_brackets(bracketed, group), "median-brackets")
-        bracketed = lookup(values, brackets, group, "inner")
-        largest = largest_group(bracketed.where("_value > _low AND _value < _high"), group)
-    return bracketed.groupBy(*group).agg(
-        F.count("*").alias("group_size"), F.median(F.expr("least(greatest(_value, _low), _high)")).alias("median")
-    )
+    if not _fits_one_task(frame, group, largest):
+        brackets = pin(_middle_brackets(_with_bands(frame, group, value, identity), group, value), "median-brackets")
+        frame = lookup(frame, brackets, group).withColumn(value, F.expr(f"least(greatest({value}, _low), _high)"))
+    return frame.groupBy(*group).agg(F.count("*").alias("group_size"), F.median(value).alias("median"))
 
 
 def largest_group(frame: DataFrame, group: Sequence[str]) -> int:
@@ -66,16 +63,49 @@ def largest_group(frame: DataFrame, group: Sequence[str]) -> int:
     return frame.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
 
 
-def rows_per_task(frame: DataFrame) -> int:
-    """How many rows of one group a single task may be given."""
+def _rows_per_task(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def _fits_one_task(frame: DataFrame, group: Sequence[str], largest: int | None) -> bool:
+    return (largest_group(frame, group) if largest is None else largest) <= _rows_per_task(frame)
+
+
+def _with_bands(frame: DataFrame, group: Sequence[str], value: str, identity: Sequence[str]) -> DataFrame:
+    """Add the ``_band`` of each row's value, and a ``_salt`` that splits the bands which may still be large.
+
+    Even bands lie between two cuts. Odd bands hold the rows that equal a cut, as every frequent
+    value does; these need no order among themselves, so they are salted over many tasks.
+    """
+    band_rows = max(_rows_per_task(frame) // 2, frame.count() // _MAX_CUTS, _PROBES_PER_BAND)
+    probes = frame.where(F.pmod(F.xxhash64(*group, *identity), F.lit(band_rows // _PROBES_PER_BAND)) == 0)
+    cuts = (
+        probes.select(*group, value, F.row_number().over(Window.partitionBy(*group).orderBy(value)).alias("_probe"))
+        .where(F.col("_probe") % _PROBES_PER_BAND == 0)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(value)).alias("_cuts"))
+    )
+    cuts = pin(cuts, "rank-cuts")
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+
+    # A binary search for the number of cuts below the value, unrolled into one projection per step.
+    searched = lookup(frame, cuts, group).withColumn("_passed", F.lit(0))
+    for step in [2**power for power in reversed(range(most_cuts.bit_length()))]:
+        passed = f"if(get(_cuts, _passed + {step - 1}) < {value}, _passed + {step}, _passed)"
+        searched = searched.withColumn("_passed", F.expr(passed))
+    is_cut = f"get(_cuts, _passed) = {value}"
+    return searched.selectExpr(
+        *frame.columns,
+        f"2 * _passed + if({is_cut}, 1, 0) AS _band",
+        f"if({is_cut}, pmod(xxhash64({', '.join(identity)}), size(_cuts)), 0) AS _salt",
+    )
+
+
 def _rank_in_one_window(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     ascending = Window.partitionBy(*group).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = _local_standing(frame, group, value).withColumns(
-        {"group_size": F.count("*").over(whole), "mean": F.avg(value).over(whole)}
+    ranked = frame.withColumns(
+        {**_standing(group, value), "group_size": F.count("*").over(whole), "mean": F.avg(value).over(whole)}
     )
     lower, upper = _middle_values(value)
     return ranked.withColumns(
@@ -86,41 +116,18 @@ def _rank_in_one_window(frame: DataFrame, group: Sequence[str], value: str) -> D
     ).drop("_distinct_so_far")
 
 
-def _rank_in_bands(
-    frame: DataFrame, group: Sequence[str], value: str, identity: Sequence[str], limit: int, bands: int
-) -> DataFrame:
-    """Rank within bands of values, then shift each band by the totals of the bands below it.
-
-    Even bands lie between two cuts. Odd bands hold the rows that equal a cut, as every frequent
-    value does; these need no order among themselves, so they are salted over many tasks.
-    """
-    fractions = [step / bands for step in range(1, bands)]
-    cuts = frame.groupBy(*group).agg(
-        F.count("*").alias("_size"),
-        F.array_distinct(F.percentile_approx(value, _literals(fractions), 10 * bands)).alias("_cuts"),
-    )
-    cuts = pin(cuts.where(F.col("_size") > limit).drop("_size"), "rank-cuts")
-    banded = _with_band(lookup(frame, cuts, group), value, bands).withColumn(
-        "_salt", F.when(F.expr("_band % 2 = 1"), F.pmod(F.xxhash64(*identity), F.lit(bands))).otherwise(0)
-    )
-    local = materialize(_local_standing(banded, [*group, "_band", "_salt"], value).drop("_salt"), "rank-bands")
-
+def _rank_in_bands(banded: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Rank within each band, then shift the bands by the totals of those below them."""
+    local = materialize(banded.withColumns(_standing([*group, "_band", "_salt"], value)).drop("_salt"), "rank-bands")
     whole = Window.partitionBy(*group)
-    earlier = whole.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = whole.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = local.groupBy(*group, "_band").agg(
-        F.count("*").alias("_rows"), F.max("_distinct_so_far").alias("_distinct"), F.sum(value).alias("_sum")
-    )
-    offsets = totals.select(
-        *group,
-        "_band",
-        "_rows",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.sum("_distinct").over(from_here).alias("_distinct_from_here"),
-        F.sum("_rows").over(whole).alias("group_size"),
-        (F.sum("_sum").over(whole) / F.sum("_rows").over(whole)).alias("mean"),
-    )
-    ranked = lookup(local, pin(offsets, "rank-offsets"), [*group, "_band"], "inner").withColumns(
+    bands = _band_totals(local, group, F.max("_distinct_so_far").alias("_distinct"), F.sum(value).alias("_sum"))
+    offsets = bands.withColumns(
+        {
+            "_distinct_from_here": F.sum("_distinct").over(whole.orderBy(F.desc("_band"))),
+            "mean": F.sum("_sum").over(whole) / F.col("group_size"),
+        }
+    ).drop("_distinct", "_sum")
+    ranked = lookup(local, pin(offsets, "rank-offsets"), [*group, "_band"]).withColumns(
         {
             "rows_below": F.expr("rows_below + _rows_before"),
             "rows_tied": F.expr("if(_band % 2 = 1, _rows, rows_tied)"),
@@ -130,67 +137,40 @@ def _rank_in_bands(
     lower, upper = _middle_values(value)
     medians = pin(ranked.groupBy(*group).agg((lower / 2 + upper / 2).alias("median")), "rank-medians")
     helpers = ["_band", "_rows", "_rows_before", "_distinct_from_here", "_distinct_so_far"]
-    return lookup(ranked.drop(*helpers), medians, group, "inner")
+    return lookup(ranked.drop(*helpers), medians, group)
 
 
-def _with_band(frame: DataFrame, value: str, bands: int) -> DataFrame:
-    """Replace the sorted ``_cuts`` by the value's ``_band``, found by binary search."""
-    frame = frame.withColumn("_passed", F.lit(0))
-    for power in reversed(range(bands.bit_length())):
-        step = 2**power
-        frame = frame.withColumn("_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) < {value}, {step}, 0)"))
-    return frame.withColumn("_band", F.expr(f"2 * _passed + if(get(_cuts, _passed) = {value}, 1, 0)")).drop(
-        "_cuts", "_passed"
+def _middle_brackets(banded: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``_low`` and ``_high`` end of the bands that hold its middle values."""
+    bands = _band_totals(banded, group, F.min(value).alias("_low"), F.max(value).alias("_high"))
+    ends = zip(("_low", "_high"), _MIDDLE_PLACES)
+    return bands.groupBy(*group).agg(
+        *[F.expr(f"max(if(_rows_before <= {place}, {end}, NULL)) AS {end}") for end, place in ends]
     )
 
 
-def _local_standing(frame: DataFrame, partition: Sequence[str], value: str) -> DataFrame:
-    ascending = Window.partitionBy(*partition).orderBy(value)
-    below = F.rank().over(ascending).cast("long") - 1
-    return frame.withColumns(
+def _band_totals(banded: DataFrame, group: Sequence[str], *also: Column) -> DataFrame:
+    """One row per band with its ``_rows``, the ``_rows_before`` it and its ``group_size``."""
+    whole = Window.partitionBy(*group)
+    bands = banded.groupBy(*group, "_band").agg(F.count("*").alias("_rows"), *also)
+    return bands.withColumns(
         {
-            "rows_below": below,
-            "rows_tied": F.count("*").over(ascending) - below,
-            "_distinct_so_far": F.dense_rank().over(ascending).cast("long"),
+            "_rows_before": F.sum("_rows").over(whole.orderBy("_band")) - F.col("_rows"),
+            "group_size": F.sum("_rows").over(whole),
         }
     )
 
 
-def _middle_values(value: str) -> tuple[Column, Column]:
-    """Aggregates for the two values in the middle of a ranked group, which are one if its size is odd."""
-    lower, upper = (
-        F.max(F.expr(f"if(rows_below <= {place}, {value}, NULL)"))
-        for place in ("(group_size - 1) div 2", "group_size div 2")
-    )
-    return lower, upper
-
-
-def _narrower_brackets(bracketed: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Tighter ``_low`` and ``_high`` per group that still enclose the middle values.
-
-    They are picked from a grid of quantiles of the values strictly inside the old bracket, one step
-    further out than the middle needs, which is many times the sketch's error.
-    """
-    inside = F.expr("if(_value > _low AND _value < _high, _value, NULL)")
-    grid = _literals([step / _BRACKET_STEPS for step in range(_BRACKET_STEPS + 1)])
-    summary = bracketed.groupBy(*group, "_low", "_high").agg(
-        F.count("*").alias("_size"),
-        F.expr("count_if(_value <= _low)").alias("_under"),
-        F.count(inside).alias("_inside"),
-        F.percentile_approx(inside, grid, 16 * _BRACKET_STEPS).alias("_grid"),
-    )
-    # The places of the two middle values among the values inside, counted from 1.
-    placed = summary.withColumns(
-        {"_first": F.expr("(_size + 1) div 2 - _under"), "_last": F.expr("_size div 2 + 1 - _under")}
-    )
-    low_step = f"greatest(floor(_first / _inside * {_BRACKET_STEPS}) - 1, 0)"
-    high_step = f"least(ceil(_last / _inside * {_BRACKET_STEPS}) + 1, {_BRACKET_STEPS})"
-    return placed.selectExpr(
-        *group,
-        f"CASE WHEN _first < 1 THEN _low WHEN _first > _inside THEN _high ELSE _grid[int({low_step})] END AS _low",
-        f"CASE WHEN _last < 1 THEN _low WHEN _last > _inside THEN _high ELSE _grid[int({high_step})] END AS _high",
-    )
+def _standing(partition: Sequence[str], value: str) -> dict[str, Column]:
+    ascending = Window.partitionBy(*partition).orderBy(value)
+    below = F.rank().over(ascending).cast("long") - 1
+    return {
+        "rows_below": below,
+        "rows_tied": F.count("*").over(ascending) - below,
+        "_distinct_so_far": F.dense_rank().over(ascending).cast("long"),
+    }
 
 
-def _literals(numbers: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
+def _middle_values(value: str) -> list[Column]:
+    """Aggregates for the two values in the middle of a ranked group."""
+    return [F.max(F.expr(f"if(rows_below <= {place}, {value}, NULL)")) for place in _MIDDLE_PLACES]

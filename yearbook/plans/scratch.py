@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.errors import ConfigurationError
+from yearbook.plans.parallel import concurrently
 from yearbook.sources import files
 
 
@@ -16,25 +16,37 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     That folder is made here and goes when the application ends.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = shared_folder(configured, spark.sparkContext.master)
     return f"{_application_folder(spark, shared)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def shared_folder(configured: str | None, master: str) -> str:
+    """The configured folder. Only a session that runs on one machine may do without, and uses a local one."""
+    if configured:
+        return configured
+    if not master.startswith("local"):
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute the frame once into a scratch table and return that table.
 
     This cuts the lineage like a checkpoint, and its readers also get column pruning and a true size
     to choose their joins by.
     """
     path = scratch_path(frame.sparkSession, label)
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
+    """Materialize independent frames side by side, and return the tables under the same names."""
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, concurrently(spark, *[partial(materialize, frames[name], name) for name in frames])))
+
+
 @cache
-def _application_folder(spark: SparkSession, shared: str | None) -> str:
-    if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
+def _application_folder(spark: SparkSession, shared: str) -> str:
     return files.make_temporary_folder(spark, shared, "yearbook")

@@ -24,8 +24,10 @@ def map_batches(frame: DataFrame, work: Callable[..., Iterator[Columns]], schema
     return frame.mapInArrow(task, schema)
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[..., Columns], schema: str, *arguments) -> DataFrame:
-    """Call ``work(table, *arguments)`` on each group, which the caller must have bounded. It returns columns by name."""
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], work: Callable[..., Columns], schema: str, *arguments
+) -> DataFrame:
+    """Call ``work(table, *arguments)`` on each group, which must be of bounded size. It returns columns by name."""
 
     def task(table: pa.Table) -> pa.Table:
         return pa.table(work(table, *arguments))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.sources.star import STAR_SCHEMAS, Run, StarTables
+from yearbook.sources.star import ROW_COUNTS, STAR_SCHEMAS, Run, StarTables
 from yearbook.sources.versions import Versions
 
 RUNS_SCHEMA = """
@@ -12,6 +12,11 @@ RUNS_SCHEMA = """
 """
 
 
+def read_run_folder(spark: SparkSession, folder: str) -> StarTables:
+    """A run that another tool processed: ``countries.parquet``, ``indicators.parquet`` and ``observations.parquet``."""
+    return StarTables(*[spark.read.parquet(f"{folder}/{name}.parquet") for name in ROW_COUNTS]).conformed()
+
+
 class SilverStore:
     """The Silver runs stored under one location. A batch of runs appears whole or not at all."""
 
@@ -32,10 +37,10 @@ class SilverStore:
         batches = self.batches() if batches is None else batches
         return StarTables(*[self._batches.read(table, schema, batches) for table, schema in STAR_SCHEMAS.items()])
 
-    def run(self, run_id: str) -> Run:
-        """One run, read from the one batch that holds it; without rows if it isn't stored."""
+    def run(self, run_id: str) -> Run | None:
+        """One run, read from the one batch that holds it; ``None`` if it isn't stored."""
         found = self.runs().where(F.col("run_id") == run_id).first()
-        return self.star([found.batch] if found else []).run(run_id)
+        return self.star([found.batch]).run(run_id) if found else None
 
     def append(self, new_runs: StarTables, after: list[str]) -> None:
         """Store runs that the batches ``after`` don't hold. Refused if the store has changed since."""

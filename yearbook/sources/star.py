@@ -46,6 +46,13 @@ class StarTables:
         chosen = F.col("run_id") == F.lit(run_id)
         return Run(self.countries.where(chosen), self.indicators.where(chosen), self.facts.where(chosen), run_id)
 
+    def only_run(self) -> "Run":
+        """The one run that the tables hold. None, or rows of several, are refused."""
+        found = union_all(*[table.select("run_id") for table in self]).distinct().limit(2).collect()
+        if len(found) != 1:
+            raise StoreError(f"a load needs exactly one run id, but found {'several' if found else 'none'}")
+        return Run(*self, found[0].run_id)
+
     def without_runs(self, runs: DataFrame) -> "StarTables":
         """The rows of all runs but those with a ``run_id`` in ``runs``."""
         return StarTables(*[lookup(table, runs.select("run_id"), ["run_id"], "left_anti") for table in self])

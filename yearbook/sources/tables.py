@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.sources import schemas
+from yearbook.sources.silver_store import SilverStore
 from yearbook.sources.star import Run, StarTables, active_run_id
 from yearbook.sources.warehouse import Warehouse
 
@@ -44,6 +45,10 @@ class Tables:
             return self._warehouse.star()
         return StarTables(self["dim_country"], self["dim_indicator"], self["fact_observation"])
 
+    def run(self, run_id: str) -> Run:
+        """The named run: from the folder's ``silver`` store if that holds it, else from the star tables."""
+        return SilverStore(self.spark, f"{self.root}/silver").run(run_id) or self.star().run(run_id)
+
     def active_run(self) -> Run:
         """The newest loaded run, fixed now so that every later step sees the same snapshot."""
         return self._warehouse.active_run() if self._warehouse else self.star().run(active_run_id(self.ledger()))

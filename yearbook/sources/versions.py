@@ -22,6 +22,16 @@ from yearbook.sources.local import local_frame
 _MARKERS = "_committed"
 
 
+def number_of(version: str) -> int:
+    """A version's place in the order of commits, from 1."""
+    return int(version.partition("-")[0])
+
+
+def last_number(versions: Sequence[str]) -> int:
+    """The number of the newest of the versions; 0 without any."""
+    return max(map(number_of, versions), default=0)
+
+
 class Versions:
     """The committed folders under one root. One job writes to a root at a time."""
 
@@ -31,7 +41,7 @@ class Versions:
 
     def committed(self) -> list[str]:
         """The names of the committed versions, oldest first."""
-        return sorted(files.names(self.spark, f"{self.root}/{_MARKERS}"), key=lambda name: (len(name), name))
+        return sorted(files.names(self.spark, f"{self.root}/{_MARKERS}"), key=number_of)
 
     def latest(self) -> str:
         """The name of the newest committed version."""
@@ -40,8 +50,14 @@ class Versions:
         return versions[-1]
 
     def unused(self, live: Sequence[str]) -> list[str]:
-        """The folders besides the ``live`` versions, which a retention policy may clear between writes."""
-        return [self.path(name) for name in files.names(self.spark, self.root) if name not in {*live, _MARKERS}]
+        """The markers and then the folders of all versions but the ``live`` ones and the newest.
+
+        A retention policy may clear them in this order, while no job writes and once no reader needs them.
+        """
+        committed = self.committed()
+        kept = {*live, *committed[-1:], _MARKERS}
+        markers = [self.path(_MARKERS, name) for name in committed if name not in kept]
+        return markers + [self.path(name) for name in files.names(self.spark, self.root) if name not in kept]
 
     def path(self, *parts: str) -> str:
         """The location of a version, or of a table in it."""
@@ -55,7 +71,7 @@ class Versions:
         The commit is refused if another writer has added one since.
         """
         after = self.committed() if after is None else list(after)
-        version = f"{len(after) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        version = f"{last_number(after) + 1:06d}-{uuid.uuid4().hex[:8]}"
         yield version
         if self.committed() != after:
             raise StoreError(f"another job wrote to {self.root} meanwhile; run this one again")

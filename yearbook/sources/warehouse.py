@@ -6,6 +6,8 @@ it at the instant of the commit, other runs' files are never touched, and what a
 load wrote is in no table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from yearbook.sources.versions import Versions
 LEDGER = "etl_run"
 LEDGER_SCHEMA = f"""
     {schemas.ETL_RUN}, countries BIGINT, indicators BIGINT, observations BIGINT, missing_values BIGINT,
-    load_id STRING
+    wide_rows BIGINT, load_id STRING
 """
 _COUNTS = [*ROW_COUNTS, "missing_values"]
 
@@ -43,10 +45,8 @@ class Warehouse:
     def star(self) -> StarTables:
         """The current rows of all runs."""
         holdings = self._holdings()
-        loads = collect_bounded(
-            holdings.groupBy("load_id").agg(F.bool_or("is_current").alias("any"), F.bool_and("is_current").alias("all")),
-            "loads",
-        )
+        currency = [F.bool_or("is_current").alias("any"), F.bool_and("is_current").alias("all")]
+        loads = collect_bounded(holdings.groupBy("load_id").agg(*currency), "loads")
         parts = [self._read([load.load_id for load in loads if load.all])]
         for load in loads:
             if load.any and not load.all:
@@ -59,32 +59,38 @@ class Warehouse:
         newest = newest_runs(self.ledger()).select("run_id", "load_id").collect()
         return self._read([row.load_id for row in newest]).run(newest[0].run_id if newest else None)
 
-    def load_run(self, silver: StarTables, source_path: str) -> None:
-        """Store or replace exactly one Silver run."""
-        silver = silver.conformed()
-        run_ids = union_all(*[table.select("run_id") for table in silver]).distinct().limit(2).collect()
-        if len(run_ids) != 1:
-            raise StoreError(f"a load needs exactly one run id, but {source_path} holds {'several' if run_ids else 'none'}")
-        self.load_runs(silver, source_path)
+    def load_run(self, silver: StarTables, source_path: str, wide_rows: int | None = None) -> None:
+        """Store or replace exactly one Silver run. ``wide_rows`` is the size of its exported wide mart, if any."""
+        self._load_silver(silver.conformed().only_run(), source_path, wide_rows)
 
     def load_runs(self, silver: StarTables, source_path: str) -> None:
-        """Store or replace any number of Silver runs in one commit. A run's time is that of its newest row."""
-        self._load(silver, lambda runs: runs.withColumns({"source_path": F.lit(source_path), "status": F.lit(LOADED)}))
+        """Store or replace any number of Silver runs in one commit."""
+        self._load_silver(silver, source_path, None)
 
     def adopt(self, star: StarTables, ledger: DataFrame) -> None:
         """Store or replace runs together with their given ledger rows.
 
         A run may have rows but no ledger row, or the reverse; both are kept as they are.
         """
-        given = ledger.select(*schemas.columns(schemas.ETL_RUN))
+        given = ledger.selectExpr(*schemas.columns(schemas.ETL_RUN), "bigint(NULL) AS wide_rows")
         self._load(star, lambda runs: runs.drop("loaded_at").join(given, "run_id", "full").fillna(0, _COUNTS))
 
-    def unused_folders(self) -> list[str]:
-        """The folders of stopped and wholly replaced loads, for a retention policy to clear."""
+    def unused_paths(self) -> list[str]:
+        """What stopped and wholly replaced loads left, for a retention policy to clear."""
         live = collect_bounded(self._holdings().where("is_current").select("load_id").distinct(), "loads")
         return self._loads.unused([row.load_id for row in live])
 
-    def _load(self, star: StarTables, register) -> None:
+    def _load_silver(self, silver: StarTables, source_path: str, wide_rows: int | None) -> None:
+        """A run's time is that of its newest row, so loading an old run doesn't make it the active one."""
+        entry = {
+            "loaded_at": F.coalesce("loaded_at", F.current_timestamp()),
+            "source_path": F.lit(source_path),
+            "status": F.lit(LOADED),
+            "wide_rows": F.lit(wide_rows).cast("bigint"),
+        }
+        self._load(silver, lambda runs: runs.withColumns(entry))
+
+    def _load(self, star: StarTables, register: Callable[[DataFrame], DataFrame]) -> None:
         """Write the data, then the ledger rows that ``register`` makes of what was stored, then commit."""
         tables = star.conformed()
         is_safe = matches(F.col("run_id"), "[A-Za-z0-9._=-]+")

@@ -23,14 +23,17 @@ class ObservationUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        newest_by = ["fetched_at", "page_id", "record_no"]
+        place = ["page_id", "record_no"]
+        newest_by = ["fetched_at", *place]
         self._values = UpsertTable(spark, f"{root}/values", _FETCHED_VALUE, OBSERVATION, newest_by)
-        self._rejected = UpsertTable(spark, f"{root}/quarantine", f"{_FETCHED_VALUE}, fault STRING", ["page_id", "record_no"])
+        self._rejected = UpsertTable(spark, f"{root}/quarantine", f"{_FETCHED_VALUE}, fault STRING", place, newest_by)
 
     def changes(self, rows: DataFrame) -> DataFrame:
         pages = parse_pages(rows.where(F.col("endpoint").isin(DATA_ENDPOINTS)))
         records = page_records(pages.select("page_id", "run_id", "endpoint", "source_id", "fetched_at", "records"))
-        fault = first_that_applies(no_indicator="indicator_code = ''", no_country="country_code = ''", no_year="year IS NULL")
+        fault = first_that_applies(
+            no_indicator="indicator_code = ''", no_country="country_code = ''", no_year="year IS NULL"
+        )
         return normalize_observations(records).select(*columns(_FETCHED_VALUE), fault.alias("fault"))
 
     def write(self, batch: DataFrame) -> None:

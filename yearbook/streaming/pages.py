@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.times import utc_date
 from yearbook.operators.ingest.pages import SLOT, accepted_fetch, parse_pages, request_status
+from yearbook.plans.bounds import collect_bounded
 from yearbook.plans.joins import lookup
-from yearbook.sources import schemas
-from yearbook.sources.versions import Versions
+from yearbook.sources import files, schemas
 from yearbook.streaming.sinks import StreamJob, UpsertTable
 
 # The HTTP statuses after which a fetch is worth repeating. A timeout, which has no status, is too.
@@ -16,39 +16,51 @@ RETRYABLE_STATUSES = (408, 425, 429, 500, 502, 503, 504)
 # Over how many tasks the copies of one page are spread before they are counted once.
 _COPY_LANES = 32
 
+_SLOT_SCHEMA = """
+    request_id BIGINT, run_id STRING, endpoint STRING, requested_page INT, pages BIGINT, fetched_at TIMESTAMP
+"""
+_READINESS_SCHEMA = """
+    run_id STRING, request_count BIGINT, complete_count BIGINT, missing_page_count BIGINT,
+    open_requests ARRAY<BIGINT>, is_ready BOOLEAN, ready_at TIMESTAMP
+"""
+_HEALTH_SCHEMA = """
+    source_id BIGINT, window_start TIMESTAMP, fetch_count BIGINT, ok_count BIGINT, http_error_count BIGINT,
+    api_error_count BIGINT, malformed_count BIGINT, retryable_count BIGINT, failure_ratio DOUBLE
+"""
+
 
 class PageLanding(StreamJob):
-    """Stores each distinct page once, unchanged: good ones as ``raw`` and the rest in the ``quarantine``.
+    """Stores each distinct page once, unchanged, under ``pages/destination=.../load_date=...``.
 
-    Copies are dropped against the store itself, so none gets in even if the checkpoint is lost. They
-    share their fetch time, so only stored ids from the time span of the batch are read for that.
+    Copies are dropped against the store itself. So there is no state that grows for ever, and a
+    batch that was stopped halfway adds only what it still lacks. Copies share their fetch time, so
+    only the days of the batch are read for that.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._landings = Versions(spark, f"{root}/pages")
-
     def changes(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def write(self, batch: DataFrame) -> None:
-        earlier = self._landings.committed()
-        pages = batch.dropDuplicates(["page_id"])
-        if earlier:
-            first, last = batch.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
-            span = F.col("fetched_at").between(*[F.timestamp_micros(F.lit(end)) for end in (first, last)])
-            pages = pages.join(self._stored(earlier).where(span), "page_id", "left_anti")
+        days = collect_bounded(batch.select(utc_date("fetched_at").cast("string")).distinct(), "days in one batch")
+        stored = self._stored({f"load_date={day}" for (day,) in days})
+        new_pages = batch.dropDuplicates(["page_id"]).join(stored, "page_id", "left_anti")
+        judged = _addressed(parse_pages(new_pages).select(*batch.columns, "status"))
         folders = ["destination", "load_date"]
-        judged = _addressed(parse_pages(pages).select(*batch.columns, "status"))
-        with self._landings.draft(earlier) as version:
-            judged.hint("rebalance", *folders).write.partitionBy(*folders).parquet(self._landings.path(version, "rows"))
+        judged.hint("rebalance", *folders).write.partitionBy(*folders).parquet(f"{self.root}/pages", mode="append")
 
     def result(self) -> DataFrame:
-        """Every stored page with its ``status``, ``destination`` and ``load_date``."""
-        return _addressed(self._stored(self._landings.committed()))
+        """Every stored page with its ``status``, its ``destination`` (raw or quarantine) and its ``load_date``."""
+        return _addressed(self._stored())
 
-    def _stored(self, versions: list[str]) -> DataFrame:
-        return self._landings.read("rows", f"{schemas.API_PAGES}, status STRING", versions)
+    def _stored(self, days: set[str] | None = None) -> DataFrame:
+        destinations = [f"{self.root}/pages/destination={name}" for name in ("raw", "quarantine")]
+        paths = [
+            f"{destination}/{day}"
+            for destination in destinations
+            for day in files.names(self.spark, destination)
+            if days is None or day in days
+        ]
+        return self.spark.read.schema(f"{schemas.API_PAGES}, status STRING").parquet(*paths)
 
 
 class RequestCompletion(StreamJob):
@@ -59,13 +71,8 @@ class RequestCompletion(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        slots = "request_id BIGINT, run_id STRING, endpoint STRING, requested_page INT, pages BIGINT, fetched_at TIMESTAMP"
-        readiness = """
-            run_id STRING, request_count BIGINT, complete_count BIGINT, missing_page_count BIGINT,
-            open_requests ARRAY<BIGINT>, is_ready BOOLEAN, ready_at TIMESTAMP
-        """
-        self._slots = UpsertTable(spark, f"{root}/slots", slots, SLOT)
-        self._readiness = UpsertTable(spark, f"{root}/readiness", readiness, ["run_id"])
+        self._slots = UpsertTable(spark, f"{root}/slots", _SLOT_SCHEMA, SLOT)
+        self._readiness = UpsertTable(spark, f"{root}/readiness", _READINESS_SCHEMA, ["run_id"])
 
     def changes(self, rows: DataFrame) -> DataFrame:
         slots = parse_pages(rows).groupBy(*SLOT).agg(accepted_fetch().alias("accepted"))
@@ -73,12 +80,17 @@ class RequestCompletion(StreamJob):
 
     def write(self, batch: DataFrame) -> None:
         touched_runs = self._slots.upsert(batch).select("run_id").distinct()
-        slots = lookup(self._slots.read(), touched_runs, ["run_id"], "left_semi")
-        runs = request_status(slots, F.max("fetched_at").alias("fetched_at")).groupBy("run_id")
-        readiness = runs.agg(
+        slots = self._slots.read(matching=touched_runs)
+        first_pages = slots.where("requested_page = 1").selectExpr("request_id", "pages AS announced")
+        requests = request_status(
+            lookup(slots, first_pages, ["request_id"]),
+            F.max("fetched_at").alias("fetched_at"),
+            F.expr("count_if(pages IS NOT NULL AND requested_page <= announced) AS arrived"),
+        )
+        readiness = requests.groupBy("run_id").agg(
             F.count("*").alias("request_count"),
             F.expr("count_if(status = 'complete') AS complete_count"),
-            F.expr("sum(size(missing_pages)) AS missing_page_count"),
+            F.expr("sum(coalesce(expected_pages, 0) - arrived) AS missing_page_count"),
             F.expr("sort_array(collect_list(if(status = 'complete', NULL, request_id))) AS open_requests"),
             F.expr("bool_and(status = 'complete') AS is_ready"),
             F.expr("if(bool_and(status = 'complete'), max(fetched_at), NULL) AS ready_at"),
@@ -94,11 +106,7 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = """
-            source_id BIGINT, window_start TIMESTAMP, fetch_count BIGINT, ok_count BIGINT, http_error_count BIGINT,
-            api_error_count BIGINT, malformed_count BIGINT, retryable_count BIGINT, failure_ratio DOUBLE
-        """
-        self._hours = UpsertTable(spark, f"{root}/hours", schema, ["source_id", "window_start"])
+        self._hours = UpsertTable(spark, f"{root}/hours", _HEALTH_SCHEMA, ["source_id", "window_start"])
 
     def changes(self, rows: DataFrame) -> DataFrame:
         verdicts = parse_pages(rows).select("page_id", "source_id", "fetched_at", "http_status", "status")

@@ -1,48 +1,63 @@
-"""Each stream run over what has arrived in ``data_dir``. Called again with the same ``output_dir``, it resumes."""
+"""Each stream run over the tables in ``data_dir``. Called again with the same ``output_dir``, it resumes.
+
+By default a stream works off what has arrived and stops. With ``every``, such as '1 minute', it
+keeps looking for new files until it is stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearbook.plans.parallel import spread
 from yearbook.sources.reports import output_folder
 from yearbook.sources.tables import Tables
 from yearbook.streaming.observations import LatestSnapshot, ObservationUpsert
 from yearbook.streaming.pages import FetchHealth, PageLanding, RequestCompletion
-from yearbook.streaming.sinks import StreamJob
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
 
 
-def stream_land_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_land_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append good pages to the raw store and bad ones to a quarantine, each exactly once."""
-    stored = _catch_up(spark, PageLanding, "api_pages", data_dir, output_dir, "landed_pages")
-    return stored.selectExpr(
-        "page_id", "run_id", "endpoint", "status", "destination", "load_date", "bigint(octet_length(body)) AS body_bytes"
-    )
+    job = PageLanding(spark, f"{output_folder(spark, output_dir)}/landed_pages")
+    stored = job.run(Tables(spark, data_dir).stream("api_pages", FILES_PER_BATCH), every)
+    shown = ["page_id", "run_id", "endpoint", "status", "destination", "load_date"]
+    return stored.selectExpr(*shown, "bigint(octet_length(body)) AS body_bytes")
 
 
-def stream_request_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_completion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track paged requests as pages arrive out of order, and show which runs are ready to be ingested."""
-    return _catch_up(spark, RequestCompletion, "api_pages", data_dir, output_dir, "request_completion")
+    job = RequestCompletion(spark, f"{output_folder(spark, output_dir)}/request_completion")
+    return job.run(_arriving_pages(spark, data_dir), every)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor each source's failed and malformed responses hour by hour."""
-    return _catch_up(spark, FetchHealth, "api_pages", data_dir, output_dir, "fetch_health")
+    job = FetchHealth(spark, f"{output_folder(spark, output_dir)}/fetch_health")
+    return job.run(_arriving_pages(spark, data_dir), every)
 
 
-def stream_observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_observation_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a provisional table of the most recently fetched value of every observation."""
-    return _catch_up(spark, ObservationUpsert, "api_pages", data_dir, output_dir, "provisional_values")
+    job = ObservationUpsert(spark, f"{output_folder(spark, output_dir)}/provisional_values")
+    return job.run(_arriving_pages(spark, data_dir), every)
 
 
-def stream_latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Maintain every run's latest values and completeness counts while its facts are still being loaded."""
-    return _catch_up(spark, LatestSnapshot, "fact_observation", data_dir, output_dir, "latest_snapshot")
+    job = LatestSnapshot(spark, f"{output_folder(spark, output_dir)}/latest_snapshot")
+    return job.run(Tables(spark, data_dir).stream("fact_observation", FILES_PER_BATCH), every)
 
 
-def _catch_up(
-    spark: SparkSession, kind: type[StreamJob], table: str, data_dir: str, output_dir: str | None, name: str
-) -> DataFrame:
-    job = kind(spark, f"{output_folder(spark, output_dir)}/{name}")
-    job.start(Tables(spark, data_dir).stream(table, FILES_PER_BATCH)).awaitTermination()
-    return job.result()
+def _arriving_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return spread(tables.stream("api_pages", FILES_PER_BATCH), sized_like=tables["api_pages"])

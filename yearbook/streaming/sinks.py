@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearbook.sources.versions import Versions
+from yearbook.plans.joins import lookup
+from yearbook.plans.latest import latest_per_key
+from yearbook.sources.versions import Versions, last_number, number_of
 
 
 class StreamJob(ABC):
@@ -23,6 +25,11 @@ class StreamJob(ABC):
         writer = self.changes(rows).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.write(batch))
         return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
+    def run(self, rows: DataFrame, every: str | None = None) -> DataFrame:
+        """Start, wait until the stream stops, and return the result."""
+        self.start(rows, every).awaitTermination()
+        return self.result()
+
     @abstractmethod
     def changes(self, rows: DataFrame) -> DataFrame:
         """The stream of what is to be written."""
@@ -48,38 +55,42 @@ class UpsertTable:
         self._versions = Versions(spark, root)
         self._schema = f"{schema}, _upsert_no INT"
         self._key = key
-        self._newest_by = [*newest_by, "_upsert_no"]
+        self._newest_by = newest_by
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, which may repeat a key. Returns those of them that were stored."""
+        """Insert or replace rows, and return those that were stored. A key may repeat only with ``newest_by``."""
         committed = self._versions.committed()
-        number = len(committed) + 1
-        absorbed = [committed[live - 1] for live in _live_numbers(number - 1) if live not in _live_numbers(number)]
+        number = last_number(committed) + 1
+        absorbed = [version for version in _live(committed) if number_of(version) not in _live_numbers(number)]
         rows = self._read(absorbed).unionByName(rows.withColumn("_upsert_no", F.lit(number)))
+        if absorbed or self._newest_by:
+            rows = self._newest(rows)
         with self._versions.draft(committed) as version:
-            self._newest(rows).write.parquet(self._versions.path(version, "rows"))
+            rows.write.parquet(self._versions.path(version, "rows"))
         return self._read([version]).where(F.col("_upsert_no") == number).drop("_upsert_no")
 
-    def read(self) -> DataFrame:
-        """The rows that stand."""
-        live = self._live()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows that stand; optionally only those whose key columns agree with a row of ``matching``."""
+        live = _live(self._versions.committed())
         rows = self._read(live)
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
         return (self._newest(rows) if len(live) > 1 else rows).drop("_upsert_no")
 
-    def unused_folders(self) -> list[str]:
-        """The folders of absorbed and stopped upserts, for a retention policy to clear."""
-        return self._versions.unused(self._live())
-
-    def _live(self) -> list[str]:
-        committed = self._versions.committed()
-        return [committed[number - 1] for number in _live_numbers(len(committed))]
+    def unused_paths(self) -> list[str]:
+        """What absorbed and stopped upserts left, for a retention policy to clear."""
+        return self._versions.unused(_live(self._versions.committed()))
 
     def _read(self, versions: list[str]) -> DataFrame:
         return self._versions.read("rows", self._schema, versions)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, self._newest_by))
-        return rows.withColumn("_choice", F.row_number().over(newest_first)).where("_choice = 1").drop("_choice")
+        return latest_per_key(rows, self._key, *self._newest_by, "_upsert_no")
+
+
+def _live(committed: list[str]) -> list[str]:
+    numbers = _live_numbers(last_number(committed))
+    return [version for version in committed if number_of(version) in numbers]
 
 
 def _live_numbers(count: int) -> list[int]:

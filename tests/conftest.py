@@ -14,6 +14,9 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests plan far more than they compute, so quick compilation and few tasks serve them best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -30,7 +30,7 @@ def peer_benchmark(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Compare each series' latest value with that year's values in the same region and income level.
 
     Countries are never paired with their peers: the percentile follows from a rank, and the peers'
-    mean from the group's mean without the country itself.
+    mean from the group's total without the country itself.
     """
     placed = countries.where(~is_blank("region_name") & ~is_blank("income_level_name"))
     placed = placed.select("country_code", *_PEER_GROUP)
@@ -49,7 +49,7 @@ def peer_benchmark(facts: DataFrame, countries: DataFrame) -> DataFrame:
         "year",
         "value",
         "group_size - 1 AS peer_count",
-        "mean + try_divide(mean - value, group_size - 1) AS peer_mean",
+        "others_mean AS peer_mean",
         "try_divide(100 * (rows_below + (rows_tied - 1) / 2), group_size - 1) AS percentile",
     )
 

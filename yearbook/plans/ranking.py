@@ -35,13 +35,32 @@ def rank_within(
     - ``rows_below`` and ``rows_tied``: the rows with a smaller and an equal value, itself included
     - ``rank``: 1 plus the number of distinct greater values
     - ``group_size``, ``mean`` and ``median``: of the whole group
+    - ``others_mean``: of the group without the row itself; null if it is alone
 
     The ``identity`` columns tell a group's rows apart. ``largest`` is an upper bound on the size of
     a group, if the caller knows one; otherwise it is measured.
     """
     if _fits_one_task(frame, group, largest):
-        return _rank_in_one_window(frame, group, value)
-    return _rank_in_bands(_with_bands(frame, group, value, identity), group, value)
+        ranked = _rank_in_one_window(frame, group, value)
+    else:
+        ranked = _rank_in_bands(_with_bands(frame, group, value, identity), group, value)
+    # Taking a huge value out of a total would leave only rounding errors. A value can dwarf all
+    # others only at either end of its group, so the totals without those are summed afresh.
+    others_total = f"""
+        CASE WHEN rows_tied = 1 AND rows_below = 0 THEN _without_least
+             WHEN rows_tied = 1 AND rank = 1 THEN _without_greatest
+             ELSE _total - {value} END
+    """
+    return ranked.selectExpr(
+        *frame.columns,
+        "rows_below",
+        "rows_tied",
+        "rank",
+        "group_size",
+        "_total / group_size AS mean",
+        "_lower_middle / 2 + _upper_middle / 2 AS median",
+        f"try_divide({others_total}, group_size - 1) AS others_mean",
+    )
 
 
 def median_within(
@@ -102,31 +121,18 @@ def _with_bands(frame: DataFrame, group: Sequence[str], value: str, identity: Se
 
 
 def _rank_in_one_window(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    ascending = Window.partitionBy(*group).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = frame.withColumns(
-        {**_standing(group, value), "group_size": F.count("*").over(whole), "mean": F.avg(value).over(whole)}
-    )
-    lower, upper = _middle_values(value)
-    return ranked.withColumns(
-        {
-            "rank": F.max("_distinct_so_far").over(whole) - F.col("_distinct_so_far") + 1,
-            "median": lower.over(whole) / 2 + upper.over(whole) / 2,
-        }
-    ).drop("_distinct_so_far")
+    whole = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = frame.withColumns({**_standing(group, value), "group_size": F.count("*").over(whole)})
+    totals = {name: aggregate.over(whole) for name, aggregate in _group_totals(value).items()}
+    return ranked.withColumns({**totals, "rank": F.max("_distinct_so_far").over(whole) - F.col("_distinct_so_far") + 1})
 
 
 def _rank_in_bands(banded: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Rank within each band, then shift the bands by the totals of those below them."""
+    """Rank within each band, then shift the bands by the sizes of those below them."""
     local = materialize(banded.withColumns(_standing([*group, "_band", "_salt"], value)).drop("_salt"), "rank-bands")
-    whole = Window.partitionBy(*group)
-    bands = _band_totals(local, group, F.max("_distinct_so_far").alias("_distinct"), F.sum(value).alias("_sum"))
-    offsets = bands.withColumns(
-        {
-            "_distinct_from_here": F.sum("_distinct").over(whole.orderBy(F.desc("_band"))),
-            "mean": F.sum("_sum").over(whole) / F.col("group_size"),
-        }
-    ).drop("_distinct", "_sum")
+    from_the_top = Window.partitionBy(*group).orderBy(F.desc("_band"))
+    bands = _band_totals(local, group, F.max("_distinct_so_far").alias("_distinct"))
+    offsets = bands.withColumn("_distinct_from_here", F.sum("_distinct").over(from_the_top))
     ranked = lookup(local, pin(offsets, "rank-offsets"), [*group, "_band"]).withColumns(
         {
             "rows_below": F.expr("rows_below + _rows_before"),
@@ -134,10 +140,8 @@ def _rank_in_bands(banded: DataFrame, group: Sequence[str], value: str) -> DataF
             "rank": F.expr("_distinct_from_here - _distinct_so_far + 1"),
         }
     )
-    lower, upper = _middle_values(value)
-    medians = pin(ranked.groupBy(*group).agg((lower / 2 + upper / 2).alias("median")), "rank-medians")
-    helpers = ["_band", "_rows", "_rows_before", "_distinct_from_here", "_distinct_so_far"]
-    return lookup(ranked.drop(*helpers), medians, group)
+    totals = ranked.groupBy(*group).agg(*[aggregate.alias(name) for name, aggregate in _group_totals(value).items()])
+    return lookup(ranked, pin(totals, "rank-totals"), group)
 
 
 def _middle_brackets(banded: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -171,6 +175,13 @@ def _standing(partition: Sequence[str], value: str) -> dict[str, Column]:
     }
 
 
-def _middle_values(value: str) -> list[Column]:
-    """Aggregates for the two values in the middle of a ranked group."""
-    return [F.max(F.expr(f"if(rows_below <= {place}, {value}, NULL)")) for place in _MIDDLE_PLACES]
+def _group_totals(value: str) -> dict[str, Column]:
+    """Aggregates over a whole group whose rows know their standing."""
+    lower, upper = _MIDDLE_PLACES
+    return {
+        "_lower_middle": F.expr(f"max(if(rows_below <= {lower}, {value}, NULL))"),
+        "_upper_middle": F.expr(f"max(if(rows_below <= {upper}, {value}, NULL))"),
+        "_total": F.sum(value),
+        "_without_least": F.expr(f"sum(if(rows_below > 0, {value}, 0))"),
+        "_without_greatest": F.expr(f"sum(if(rows_below + rows_tied < group_size, {value}, 0))"),
+    }

@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.study import odd_study_tables
+from tests.support.tables import write_tables
 from yearbook.session import build_session
 
 
@@ -30,3 +32,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def study_dir(request, spark, data_dir, tmp_path_factory):
+    """The sample tables, and then a small study that the tests build."""
+    if request.param == "sample":
+        return data_dir
+    return write_tables(tmp_path_factory.mktemp("study"), **odd_study_tables())

@@ -6,6 +6,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,24 +45,21 @@ def assert_matches_sql(
 def assert_same_rows(actual: pa.Table, expected: pa.Table, read_as: Mapping[str, Callable] | None = None) -> None:
     """Require the same rows in any order. Doubles may differ by rounding; ``read_as`` parses text columns first."""
     assert actual.column_names == expected.column_names
-    inexact = [field.name for field in actual.schema if "double" in str(field.type)]
-    exact = [name for name in actual.column_names if name not in inexact]
-    rows, expected_rows = (_sorted_rows(table, [*exact, *inexact], read_as or {}) for table in (actual, expected))
-    for row, expected_row in zip(rows, expected_rows):
-        if row != expected_row:
-            # A difference of two large numbers is only as exact as those numbers are.
-            size = max((abs(value) for value in expected_row.values() if isinstance(value, float)), default=0)
-            differing = {name for name in row if not _is_close(row[name], expected_row[name], size)}
-            assert not differing, f"{sorted(differing)} differ:\n     got {row}\nexpected {expected_row}"
-    assert len(rows) == len(expected_rows)
-
-
-def _sorted_rows(table: pa.Table, order: Sequence[str], read_as: Mapping[str, Callable]) -> list[dict]:
-    rows = table.to_pylist()
-    for name, read in read_as.items():
-        for row in rows:
-            row[name] = read(row[name])
-    return sorted(rows, key=lambda row: [str(row[name]) for name in order])
+    assert actual.num_rows == expected.num_rows
+    read_as = read_as or {}
+    sortable = [field for field in actual.schema if not pa.types.is_list(field.type) and field.name not in read_as]
+    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: field.type == pa.float64())]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    # A difference of two large numbers is only as exact as the largest number in its row.
+    doubles = [column.to_numpy() for column in expected.columns if column.type == pa.float64()]
+    sizes = np.abs(np.nan_to_num([np.zeros(len(expected)), *doubles])).max(axis=0)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name].cast(actual[name].type)):
+            read = read_as.get(name, lambda value: value)
+            for row, (value, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _is_close(read(value), read(wanted), sizes[row]), (
+                    f"{name} differs:\n{actual.slice(row, 1).to_pylist()}\n{expected.slice(row, 1).to_pylist()}"
+                )
 
 
 def _is_close(value, expected, size: float) -> bool:

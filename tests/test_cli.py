@@ -23,6 +23,11 @@ def test_a_result_is_written_whole(small_dir, tmp_path):
     assert pq.read_table(tmp_path / "result")["percent_change"].to_pylist() == [200.0]
 
 
+def test_a_search_can_be_typed_in(small_dir, capsys):
+    assert main(["search_indicators", small_dir, "--query-text", "ou"]) == 0
+    assert "|OUT " in capsys.readouterr().out
+
+
 def test_options_reach_the_job_and_a_refusal_is_explained(small_dir, capsys):
     assert main(["export_marts", small_dir, "--countries", "aaa", "zzz", "--end-year", "2001", "--no-complete-grid"])
     assert "export_marts: unknown country: ZZZ" in capsys.readouterr().err

@@ -15,7 +15,7 @@ def assert_gives(spark, function, expected: dict):
 
 
 def test_trimming_removes_all_unicode_white_space_but_only_outside(spark):
-    assert_gives(spark, text.trimmed, {" a b \n": "a b", "​x": "​x", "\t": "", None: None})
+    assert_gives(spark, text.trimmed, {"\u00a0a b\u2003\n": "a b", "\u200bx": "\u200bx", "\t": "", None: None})
 
 
 def test_blank_means_null_or_only_white_space(spark):
@@ -32,7 +32,7 @@ def test_a_country_code_has_no_final_line_break(spark):
 
 
 def test_only_decimal_and_exponent_notation_is_a_number(spark):
-    good = {"1.5": 1.5, " -2e3 ": -2000.0, ".5": 0.5, "+7.": 7.0, "0": 0.0}
+    good = {"1.5": 1.5, "\u00a0-2e3 ": -2000.0, ".5": 0.5, "+7.": 7.0, "0": 0.0}
     bad = ["..", "NaN", "Infinity", "1e999", "1,5", "1d", "0x1p3", "1_0", "١٢", "", None]
     assert_gives(spark, numbers.number, good | dict.fromkeys(bad))
 
@@ -65,7 +65,7 @@ def test_year_sets_hold_the_whole_span_across_their_words(spark):
 # The broken texts among these are made up for the test.
 SLICES = [
     ("{}", "ok", "{}", ""),
-    (" ", "ok", "{}", ""),
+    ("\u00a0", "ok", "{}", ""),
     (" null", "ok", "{}", ""),
     ('{"Sex": {"value": "Girls", "id": "F"}}', "ok", '{"Sex":{"id":"F","value":"Girls"}}', "__sex_f"),
     ('{"b":"x y","Age Band":"Y1"}', "ok", '{"Age Band":"Y1","b":"x y"}', "__age_band_y1__b_x_y"),
@@ -74,7 +74,7 @@ SLICES = [
     ('{"a":"\\u0424\\/\\""}', "ok", '{"a":"Ф/\\""}', "__a_metric"),
     ('{"a":1,"a":2}', "ok", '{"a":2}', "__a_2"),
     ('{"a":{"z":[{"y":1,"x":null}]}}', "ok", '{"a":{"z":[{"x":null,"y":1}]}}', "__a_unknown"),
-    ('{"\U0001f600":1,"Ａ":2}', "ok", '{"Ａ":2,"\U0001f600":1}', "__metric_2__metric_1"),
+    ('{"\U0001f600":1,"\uff21":2}', "ok", '{"\uff21":2,"\U0001f600":1}', "__metric_2__metric_1"),
     ("[]", "not_object", None, None),
     ('"{}"', "not_object", None, None),
     ('{"a":', "invalid_json", None, None),

@@ -7,7 +7,7 @@ import pytest
 from tests.support.tables import country, fact, frame, indicator, keyed, pick, run_of, setting_lines
 from yearbook.errors import MartError
 from yearbook.operators.marts.builder import WIDE_PREFIX, Marts
-from yearbook.operators.marts.selection import MartScope, apply_scope, select_metrics
+from yearbook.operators.marts.selection import MartScope, apply_scope, check_scope, select_metrics
 from yearbook.sources.star import Run
 
 LISTED, UNLISTED = '{"Lender":{"id":"B-1"}}', '{"Lender":{"id":"B.1"}}'
@@ -119,4 +119,4 @@ def test_a_scope_keeps_every_slice_of_its_indicators_once(spark, marts):
 )
 def test_a_scope_that_names_nothing_is_refused(spark, marts, options, reason):
     with pytest.raises(MartError, match=reason):
-        apply_scope(marts.run, MartScope.from_lists(spark, **options))
+        check_scope(marts.run, MartScope.from_lists(spark, **options))

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import run_sql
-from tests.support.tables import country, fact, frame, keyed, pick, rows_of, series
+from tests.support.tables import country, frame, keyed, pick, rows_of, series
 from yearbook.operators.analytics.sql import VALUES
 from yearbook.operators.models import (
     classification,
@@ -42,8 +42,8 @@ def profiles_of(spark, points):
 
 
 @pytest.fixture(scope="module")
-def study_values(data_dir):
-    return run_sql(sql.STUDY_VALUES, data_dir).to_pandas()
+def study_values(study_dir):
+    return run_sql(sql.STUDY_VALUES, study_dir).to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +52,8 @@ def aliases(study_values):
 
 
 @pytest.fixture(scope="module")
-def points(data_dir, aliases):
-    scores = run_sql(sql.COUNTRY_PROFILES, data_dir).to_pandas()
+def points(study_dir, aliases):
+    scores = run_sql(sql.COUNTRY_PROFILES, study_dir).to_pandas()
     return scores.pivot(index="country_code", columns="alias", values="z_score")[aliases].dropna()
 
 
@@ -73,8 +73,8 @@ def assert_nearest(result, points: pd.DataFrame):
             assert pick(peers[code, position], "peer_code", "distance") == (peer, pytest.approx(distance))
 
 
-def test_peers_are_the_exact_nearest_on_the_sample_tables(spark, data_dir, points):
-    assert_nearest(queries.similar_countries(spark, data_dir), points)
+def test_peers_are_the_exact_nearest(spark, study_dir, points):
+    assert_nearest(queries.similar_countries(spark, study_dir), points)
 
 
 def test_peers_are_exact_across_cells_with_copies_and_outliers(spark):
@@ -83,8 +83,8 @@ def test_peers_are_exact_across_cells_with_copies_and_outliers(spark):
     assert_nearest(result, pd.DataFrame(scattered, [f"C{no:03d}" for no in range(len(scattered))]))
 
 
-def test_the_index_is_the_first_principal_component(spark, data_dir, points, tmp_path):
-    scores = queries.development_index(spark, data_dir, tmp_path).toPandas().set_index("country_code").sort_index()
+def test_the_index_is_the_first_principal_component(spark, study_dir, points, tmp_path):
+    scores = queries.development_index(spark, study_dir, tmp_path).toPandas().set_index("country_code").sort_index()
     centred = (points - points.mean()).to_numpy()
     _, strengths, directions = np.linalg.svd(centred, full_matrices=False)
     loadings = directions[0] * np.sign(directions[0, 0])
@@ -116,8 +116,8 @@ def assert_good_clusters(result, points: np.ndarray):
     assert (members.distance**2).sum() <= 1.05 * min(k_means_cost(points, random) for _ in range(20)) + 1e-9
 
 
-def test_clusters_are_as_good_as_restarted_k_means(spark, data_dir, points, tmp_path):
-    assert_good_clusters(queries.country_clusters(spark, data_dir, tmp_path), points.to_numpy())
+def test_clusters_are_as_good_as_restarted_k_means(spark, study_dir, points, tmp_path):
+    assert_good_clusters(queries.country_clusters(spark, study_dir, tmp_path), points.to_numpy())
     assert len(report(tmp_path, "cluster_centres")) == 4 * points.shape[1]
 
 
@@ -133,8 +133,8 @@ def test_equal_points_share_a_cluster_and_give_no_index(spark):
     assert profiles.development_index(profiles_of(spark, [[0.1, 0.0]] * 3))[0].isEmpty()
 
 
-def test_income_levels_are_predicted_far_better_than_by_the_most_common(spark, data_dir, tmp_path):
-    rows = queries.classify_income_level(spark, data_dir, tmp_path).toPandas()
+def test_income_levels_are_predicted_far_better_than_by_the_most_common(spark, study_dir, tmp_path):
+    rows = queries.classify_income_level(spark, study_dir, tmp_path).toPandas()
     stated = rows.dropna(subset="stated_level")
     accuracy = (stated.predicted_level == stated.stated_level).mean()
     assert 1 - accuracy <= 0.7 * (1 - stated.stated_level.value_counts(normalize=True).max())
@@ -151,11 +151,11 @@ def test_a_country_never_learns_from_its_own_label(spark):
     }
 
 
-def test_the_regression_equals_least_squares(spark, data_dir, cases):
+def test_the_regression_equals_least_squares(spark, study_dir, cases):
     design, target = cases[0][cases[1].notna()], cases[1].dropna()
     coefficients, (unexplained,), *_ = np.linalg.lstsq(design, target)
     errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * unexplained / np.subtract(*design.shape))
-    terms = queries.target_regression(spark, data_dir).toPandas()
+    terms = queries.target_regression(spark, study_dir).toPandas()
     assert list(terms.term) == ["(intercept)", *design.columns[1:]] and set(terms.sample_size) == {len(target)}
     assert terms.coefficient.to_numpy() == pytest.approx(coefficients, rel=1e-8)
     assert terms.standard_error.to_numpy() == pytest.approx(errors, rel=1e-8)
@@ -175,8 +175,8 @@ def test_dependent_features_leave_the_regression_undetermined(spark):
     assert {pick(term, "coefficient", "r_squared", "sample_size") for term in terms} == {(None, None, 84)}
 
 
-def test_the_nowcast_beats_pooled_least_squares_on_held_out_years(spark, data_dir, cases, tmp_path):
-    predicted = queries.target_nowcast(spark, data_dir, tmp_path).toPandas().set_index(["country_code", "year"])
+def test_the_nowcast_beats_pooled_least_squares_on_held_out_years(spark, study_dir, cases, tmp_path):
+    predicted = queries.target_nowcast(spark, study_dir, tmp_path).toPandas().set_index(["country_code", "year"])
     design, target = cases
     is_held_out = design.index.get_level_values("year") >= predicted.index.get_level_values("year").min()
     assert set(predicted.index) == set(design.index[is_held_out]) and (predicted.predicted > 0).all()
@@ -187,14 +187,14 @@ def test_the_nowcast_beats_pooled_least_squares_on_held_out_years(spark, data_di
     assert pick(report(tmp_path, "nowcast_error")[0], "log_error", "baseline_log_error") == pytest.approx(errors)
 
 
-def test_forecasts_beat_repeating_the_last_value(spark, data_dir, tmp_path):
-    forecasts = queries.forecast_series(spark, data_dir, tmp_path).toPandas()
+def test_forecasts_beat_repeating_the_last_value(spark, study_dir, tmp_path):
+    forecasts = queries.forecast_series(spark, study_dir, tmp_path).toPandas()
     histories = f"""
         SELECT {", ".join(SERIES)}, count(*) AS points, arg_max(value, year) AS last_value,
                if(min(value) < max(value), stddev_pop(value), NULL) AS deviation
         FROM ({VALUES}) WHERE year < {forecasts.year.min()} GROUP BY ALL HAVING points >= 8
     """
-    rows = forecasts.merge(run_sql(histories, data_dir).to_pandas(), "outer", SERIES)
+    rows = forecasts.merge(run_sql(histories, study_dir).to_pandas(), "outer", SERIES)
     assert (rows.history_count == rows.points).all() and np.isfinite(rows.forecast).all()
     assert (rows.forecast == rows.last_value)[rows.deviation.isna()].all()
     errors = [((guess - rows.actual).abs() / rows.deviation).mean() for guess in (rows.forecast, rows.last_value)]
@@ -202,8 +202,8 @@ def test_forecasts_beat_repeating_the_last_value(spark, data_dir, tmp_path):
     assert pick(report(tmp_path, "forecast_error")[0], "scaled_error", "baseline_scaled_error") == pytest.approx(errors)
 
 
-def test_imputation_beats_the_series_mean_on_hidden_values(spark, data_dir, study_values, tmp_path):
-    panel = queries.impute_panel(spark, data_dir, tmp_path).toPandas().set_index(["country_code", "alias", "year"])
+def test_imputation_beats_the_series_mean_on_hidden_values(spark, study_dir, study_values, tmp_path):
+    panel = queries.impute_panel(spark, study_dir, tmp_path).toPandas().set_index(["country_code", "alias", "year"])
     assert len(panel) == np.prod(panel.index.levshape) and np.isfinite(panel.estimate).all()
     rows = study_values.join(panel, ["country_code", "alias", "year"], "inner")
     is_hidden = (rows.year + rows.alias.str.len() + rows.country_code.str[-1].map(ord)) % 10 == 0

@@ -27,7 +27,7 @@ def entry(concept, member_id, label=None):
 
 def test_countries_are_flattened_and_aggregates_marked(spark):
     raw = [
-        {"id": " aaa ", "iso2Code": "a1", "region": {"id": "Rx", "value": " North"}, "longitude": "12.5"},
+        {"id": " aaa\u00a0", "iso2Code": "a1", "region": {"id": "Rx", "value": " North"}, "longitude": "12.5"},
         {"id": "ALL", "region": {"id": "na"}, "longitude": "", "incomeLevel": "not an object"},
         {"id": 42, "region": {"value": "AGGREGATES "}, "longitude": -3, "name": None},
     ]

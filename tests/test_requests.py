@@ -44,6 +44,7 @@ REFUSED = {
     "101 years": (ask("timeseries", start_year=1900, end_year=2000), "invalid_request"),
     "year without mode": (ask("snapshot", year=2020), "invalid_request"),
     "unknown method": (ask("timeseries", method="kendall"), "invalid_request"),
+    "text for a year": (ask("trend", start_year="soon"), "invalid_request"),
     "unknown country": (ask("timeseries", "zzz,AAA,YYY", "unknown"), "country_not_found"),
     "other case": (ask("trend", "AAA", "Output"), "metric_not_found"),
     "unknown member": (ask("trend", "AAA", "pupils", sliced=[("Sex", "X")]), "metric_not_found"),
@@ -78,8 +79,10 @@ def responses(spark, tmp_path_factory):
     data_dir = write_tables(folder, etl_run=[ledger_row()], fact_observation=FACTS, dim_indicator=INDICATORS)
     asked = {name: request for name, (request, _) in REFUSED.items()} | ANSWERED
     lines = [json.dumps(request | {"request_id": number}) for number, request in enumerate(asked.values())]
-    (folder / "requests.jsonl").write_text("\n".join(lines * 2))
+    # Every request is sent twice, after a corrupted line that is made up for the test.
+    (folder / "requests.jsonl").write_text("\n".join(["{cut off", *lines * 2]))
     rows = keyed(answer_tool_requests(spark, data_dir, requests_json=f"{folder}/requests.jsonl"), "request_id")
+    assert rows[None]["status"] == "invalid_request"
     return {name: json.loads(rows[number]["response"]) for number, name in enumerate(asked)}
 
 

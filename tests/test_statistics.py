@@ -129,9 +129,9 @@ def test_effects_equal_least_squares_on_dummies_even_if_the_panel_falls_apart(sp
         assert metric.residual.to_numpy() == pytest.approx(dummy_residuals(metric, "value"), abs=1e-9)
 
 
-def test_within_correlation_equals_brute_force_on_the_sample_tables(spark, data_dir):
-    rows = keyed(queries.within_correlation(spark, data_dir), *METRIC)
-    for metric, pairs in run_sql(sql.TARGET_PAIRS, data_dir).to_pandas().groupby(METRIC):
+def test_within_correlation_equals_brute_force(spark, study_dir):
+    rows = keyed(queries.within_correlation(spark, study_dir), *METRIC)
+    for metric, pairs in run_sql(sql.TARGET_PAIRS, study_dir).to_pandas().groupby(METRIC):
         spans = (len(pairs), pairs.country_code.nunique(), pairs.year.nunique())
         if spans[0] >= 20 and min(spans) >= 3:
             row = rows.pop(metric)
@@ -144,10 +144,10 @@ def test_within_correlation_equals_brute_force_on_the_sample_tables(spark, data_
     assert not rows
 
 
-def test_approximate_spearman_stays_near_the_exact_one(spark, data_dir):
-    rows = keyed(queries.approx_spearman_matrix(spark, data_dir), *metric_pairs.PAIR_KEY)
+def test_approximate_spearman_stays_near_the_exact_one(spark, study_dir):
+    rows = keyed(queries.approx_spearman_matrix(spark, study_dir), *metric_pairs.PAIR_KEY)
     is_near = []
-    for exact in run_sql(sql.EXACT_SPEARMAN_MATRIX, data_dir).to_pylist():
+    for exact in run_sql(sql.EXACT_SPEARMAN_MATRIX, study_dir).to_pylist():
         size, coefficient = pick(rows.pop(pick(exact, *metric_pairs.PAIR_KEY)), "sample_size", "coefficient")
         assert (size, coefficient is None) == (exact["sample_size"], exact["coefficient"] is None)
         is_near.append(coefficient is None or abs(coefficient - exact["coefficient"]) <= 0.02 + size**-0.5)
@@ -163,9 +163,9 @@ def test_approximate_spearman_in_blocks_sees_monotonic_links_and_rare_values(spa
     assert rows["B", "C"]["coefficient"] == pytest.approx(-0.086, abs=0.02)
 
 
-def test_estimated_quantiles_are_values_near_their_rank(spark, data_dir):
-    groups = run_sql(sql.VALUES, data_dir).to_pandas().groupby([*METRIC, "year"]).value
-    rows = keyed(queries.approx_value_quantiles(spark, data_dir), *METRIC, "year")
+def test_estimated_quantiles_are_values_near_their_rank(spark, study_dir):
+    groups = run_sql(sql.VALUES, study_dir).to_pandas().groupby([*METRIC, "year"]).value
+    rows = keyed(queries.approx_value_quantiles(spark, study_dir), *METRIC, "year")
     assert len(rows) == groups.ngroups
     for key, group in groups:
         values, row = np.sort(group), rows[key]
@@ -175,10 +175,10 @@ def test_estimated_quantiles_are_values_near_their_rank(spark, data_dir):
             assert np.abs(places - percent / 100 * len(values)).min() <= 0.01 * len(values) + 1
 
 
-def test_estimated_counts_are_near_the_exact_ones(spark, data_dir):
+def test_estimated_counts_are_near_the_exact_ones(spark, study_dir):
     key = ["level", "run_id", "source_id", "row_count"]
-    exact = {pick(row, *key): row for row in run_sql(sql.EXACT_RUN_PROFILE, data_dir).to_pylist()}
-    for row in rows_of(queries.approx_run_profile(spark, data_dir)):
+    exact = {pick(row, *key): row for row in run_sql(sql.EXACT_RUN_PROFILE, study_dir).to_pylist()}
+    for row in rows_of(queries.approx_run_profile(spark, study_dir)):
         counts = exact.pop(pick(row, *key))
         for name in ("country_count", "series_count", "country_year_count"):
             assert abs(row[name] - counts[name]) <= 0.05 * counts[name] + 2

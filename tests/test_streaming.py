@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql
 from tests.support.pages import classic, observation, page
-from tests.support.tables import add_file, frame, keyed, series, write_tables
+from tests.support.tables import add_file, arrow_table, frame, keyed, series, write_tables
 from yearbook.sources.tables import Tables
 from yearbook.streaming import queries, sql
 from yearbook.streaming.observations import LatestSnapshot, ObservationUpsert
@@ -66,6 +67,14 @@ def test_a_stream_stopped_between_write_and_commit_resumes_without_loss_or_repea
     assert_matches_sql(query(spark, data_dir, output_dir), statement, data_dir)
 
 
+def test_task_output_that_a_crash_left_uncommitted_is_not_landed(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", api_pages=[EARLY])
+    task = tmp_path / "out/landed_pages/pages/_temporary/0/task_1_0001_m_000000/destination=raw/load_date=2026-03-01"
+    task.mkdir(parents=True)
+    pq.write_table(arrow_table("api_pages", [EARLY]), task / "part-0.parquet")
+    assert queries.stream_land_pages(spark, data_dir, str(tmp_path / "out")).count() == 1
+
+
 def test_rejected_records_are_quarantined_once(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", api_pages=[EARLY, EARLY])
     add_file(data_dir, "api_pages", [EARLY])

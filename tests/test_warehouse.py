@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.tables import arrow_table, at, country, fact, frame, keyed, ledger_row, pick, run_of, series
-from yearbook.errors import StoreError
-from yearbook.jobs.warehouse import load_silver_run, resume_load
+from yearbook.errors import MartError, StoreError
+from yearbook.jobs.marts import export_marts
+from yearbook.jobs.warehouse import load_silver_run, load_warehouse, resume_load
 from yearbook.operators.serving.views import register_views
 from yearbook.sources.star import StarTables, active_run_id
 from yearbook.sources.versions import Versions
@@ -82,6 +83,16 @@ def test_a_run_folder_from_another_tool_is_loaded(spark, tmp_path):
     assert pick(entry, "loaded_at", "status", "countries", "indicators", "wide_rows") == (at(3), "loaded", 1, 0, None)
 
 
+def test_a_column_that_the_files_lack_is_not_loaded_as_null(spark, tmp_path):
+    for name in ("dim_country", "dim_indicator"):
+        pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")
+    pq.write_table(arrow_table("fact_observation", []).drop_columns("value"), tmp_path / "fact_observation.parquet")
+    with pytest.raises(StoreError, match="fact_observation lacks the columns value"):
+        load_warehouse(spark, str(tmp_path))
+    with pytest.raises(MartError, match="facts lack the columns value"):
+        export_marts(spark, str(tmp_path), run_id="r1")
+
+
 def test_a_commit_is_refused_if_another_writer_came_first(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(StoreError, match="another job"), versions.draft():

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from yearbook.errors import YearbookError
@@ -59,20 +60,20 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the library refuses the work, and 2 for wrong arguments."""
+    """Run one command. The exit status is 1 if the work is refused, and 2 for wrong arguments."""
     options = vars(_parser().parse_args(arguments))
     function, result_dir = options.pop("function"), options.pop("result_dir")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("yearbook").setLevel(logging.INFO)
     try:
         result = function(build_session(), **options)
-    except YearbookError as refusal:
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(truncate=False)
+    except (YearbookError, AnalysisException) as refusal:
         print(f"{function.__name__}: {refusal}", file=sys.stderr)
         return 1
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=False)
     return 0
 
 
@@ -81,7 +82,12 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, function in commands().items():
         description = inspect.getdoc(function).replace("``", "")
-        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        command = subparsers.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result-dir", help="a new folder for the whole result; by default its start is shown")

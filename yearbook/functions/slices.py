@@ -10,8 +10,8 @@ from yearbook.panel import NO_SLICE
 
 # Spark orders an object's keys by UTF-16 unit, which puts U+E000..U+FFFF after the characters above
 # U+FFFF. With the last character before the surrogates in front of them, they sort by code point.
-_SHIFT = "퟿"
-_NEEDS_SHIFT = "([퟿-￿])"
+_SHIFT = "\ud7ff"
+_NEEDS_SHIFT = "([\ud7ff\ue000-\uffff])"
 
 
 def describe_slices(frame: DataFrame) -> DataFrame:

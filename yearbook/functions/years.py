@@ -19,6 +19,11 @@ def year_range(first: str, last: str) -> Column:
     return F.expr(f"if({first} <= {last}, sequence({first}, {last}), array())")
 
 
+def values_by_year() -> Column:
+    """Aggregate: the facts of one series as a map from ``year`` to ``value``."""
+    return F.expr("map_from_entries(collect_list(struct(year, value)))")
+
+
 def collect_years(condition: str = "true") -> Column:
     """Aggregate: the set of the ``year`` values of the rows that meet ``condition`` (Spark SQL)."""
     offset = f"(year - {FIRST_YEAR})"

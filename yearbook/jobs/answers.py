@@ -22,13 +22,17 @@ def answer_tool_requests(
     All are answered from the same run. A bad request gets an error response and affects no other.
     """
     tables = Tables(spark, data_dir)
-    if requests_json is None:
-        requests = tables["tool_requests"]
-    else:
-        requests = spark.read.schema(schemas.TOOL_REQUESTS).json(requests_json, mode="FAILFAST")
+    requests = tables["tool_requests"] if requests_json is None else _read_requests(spark, requests_json)
     batch = Batch.prepare(tables.active_run(), requests, tables["mart_settings"])
     responses = Versions(spark, f"{output_folder(spark, output_dir)}/responses")
     with responses.draft() as version:
         respond(batch).write.text(responses.path(version))
     written = spark.read.text(responses.path(version)).withColumn("head", F.from_json("value", _HEAD))
     return written.selectExpr("head.*", "value AS response")
+
+
+def _read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """A line that doesn't fit the schema loses its tool, and so is refused. Lines without an id share one response."""
+    reader = spark.read.schema(f"{schemas.TOOL_REQUESTS}, misfit STRING").option("columnNameOfCorruptRecord", "misfit")
+    tool = F.expr("if(misfit IS NULL AND request_id IS NOT NULL, tool, NULL)")
+    return reader.json(path).withColumn("tool", tool).drop("misfit")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from yearbook.errors import MartError
 from yearbook.operators.marts.builder import LONG_COLUMNS, WIDE_PREFIX, Marts
 from yearbook.operators.marts.catalog import CATALOG_SCHEMA, COLUMN_NAME
-from yearbook.operators.marts.selection import MartScope, apply_scope
+from yearbook.operators.marts.selection import MartScope, apply_scope, check_scope
+from yearbook.plans.joins import lookup
 from yearbook.plans.parallel import concurrently
 from yearbook.sources.exports import GoldStore, csv_columns, read_csv, write_csv
 from yearbook.sources.local import local_frame
@@ -50,9 +51,10 @@ def export_marts(
     ``indicators`` are metric keys, aliases or codes. Every check comes before the first write, and an
     export counts only once its manifest is written.
     """
-    tables = Tables(spark, data_dir)
-    run = tables.active_run() if run_id is None else tables.run(run_id)
+    tables, stored = Tables(spark, data_dir), Tables(spark, data_dir, only_stored_columns=True)
+    run = stored.active_run() if run_id is None else stored.run(run_id)
     scope = MartScope.from_lists(spark, countries, indicators, start_year, end_year)
+    check_scope(run, scope)
     marts = Marts(apply_scope(run, scope), tables["mart_settings"], tables["country_labels"])
     wide = _checked_wide(marts, complete_grid)
     if refuse_slices:
@@ -113,7 +115,7 @@ def gold_cells(gold: GoldStore, label_column: str = LABEL) -> DataFrame:
     cells = wide.select(*key, *labels, F.array(*names).alias("cells")).select("*", F.posexplode("cells"))
     filled = cells.where("col IS NOT NULL").withColumn("column_name", F.get(F.lit(names), "pos"))
     metric_keys = gold[CATALOG].selectExpr("wide_column AS column_name", "metric_key")
-    return filled.join(metric_keys, "column_name", "left").selectExpr(
+    return lookup(filled, metric_keys, ["column_name"]).selectExpr(
         *key, "column_name", "metric_key", *labels, "col AS value"
     )
 

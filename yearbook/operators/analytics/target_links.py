@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.statistics import MIN_STUDY_PAIRS, correlation_status, pearson
 from yearbook.functions.text import is_blank
+from yearbook.functions.years import values_by_year
 from yearbook.operators.analytics.comparisons import group_members
 from yearbook.operators.registry import Entry
 from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION
 from yearbook.plans.bounds import pin
-from yearbook.plans.joins import lookup, union_all
+from yearbook.plans.joins import union_all
 from yearbook.plans.ranking import rank_within
 
 
 def target_pairs(facts: DataFrame, target: Entry) -> DataFrame:
     """Every other metric's ``value`` beside the ``target_value`` of the same country and year, where both exist."""
-    return _beside_target(facts.where("value IS NOT NULL"), target, "inner").drop("has_target")
+    beside = _beside_target(facts.where("value IS NOT NULL"), target, "inner")
+    return beside.where("has_target").drop("has_target")
 
 
 def spearman_with_target(facts: DataFrame, target: Entry) -> DataFrame:
@@ -26,7 +28,7 @@ def spearman_with_target(facts: DataFrame, target: Entry) -> DataFrame:
     counts = (
         _beside_target(facts, target, "left")
         .groupBy(*METRIC)
-        .agg(F.expr("count(value, target_value) AS sample_size"), F.expr("count_if(has_target IS NULL) AS own_keys"))
+        .agg(F.expr("count(value, target_value) AS sample_size"), F.expr("count_if(NOT has_target) AS own_keys"))
     )
     counts = pin(counts, "pair-counts")
     largest = counts.agg(F.max("sample_size")).first()[0] or 0
@@ -63,7 +65,7 @@ def correlation_by_group(pairs: DataFrame, countries: DataFrame, groups: DataFra
     custom = group_members(groups).selectExpr("country_code", "'custom' AS group_kind", "group_key AS group_name")
     memberships = union_all(classes.where(~is_blank("group_name")), custom)
     return (
-        lookup(pairs, memberships, ["country_code"], "inner")
+        pairs.join(memberships, "country_code")
         .groupBy("group_kind", "group_name", *METRIC)
         .agg(
             F.count("*").alias("sample_size"),
@@ -74,10 +76,16 @@ def correlation_by_group(pairs: DataFrame, countries: DataFrame, groups: DataFra
 
 
 def _beside_target(facts: DataFrame, target: Entry, how: str) -> DataFrame:
+    """The other metrics' facts with the target's. Joining by country alone lets later steps reuse the shuffle."""
     is_target = target.picks_fact()
-    targets = facts.where(is_target).selectExpr(*COUNTRY_YEAR, "value AS target_value", "true AS has_target")
-    others = facts.where(~is_target).select(*OBSERVATION, "value")
-    return others.join(targets, COUNTRY_YEAR, how).select(*OBSERVATION, "target_value", "value", "has_target")
+    targets = facts.where(is_target).groupBy("country_code").agg(values_by_year().alias("targets"))
+    others = facts.where(~is_target)
+    return others.join(targets, "country_code", how).selectExpr(
+        *OBSERVATION,
+        "try_element_at(targets, year) AS target_value",
+        "value",
+        "map_contains_key(targets, year) IS TRUE AS has_target",
+    )
 
 
 def _study_coefficient() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.documents import REF, with_fields
 from yearbook.functions.numbers import integer, number
-from yearbook.functions.text import code, concept_key, optional_text, required_text
+from yearbook.functions.text import code, concept_key, optional_text, required_text, trimmed
 from yearbook.operators.ingest.catalogs import CORE_CONCEPTS
 from yearbook.panel import INDICATOR, NO_SLICE
 from yearbook.plans.joins import lookup
@@ -20,6 +20,9 @@ _RECORD_FIELDS = f"""
     obs_status: string, decimal: string, variable: array<struct<concept: string, id: string, value: string>>
 """
 _IS_CLASSIC = "endpoint = 'observations'"
+_LAST_OF_EACH_EXTRA = """
+    filter(extras, (extra, i) -> NOT array_contains(slice(extras.concept, i + 2, size(extras)), extra.concept))
+"""
 
 # What a fact takes over from its indicator: the fact's column, and the indicator's.
 _MEANINGS = {
@@ -43,13 +46,14 @@ def normalize_observations(records: DataFrame) -> DataFrame:
     """
     page_columns = [name for name in records.columns if name != "record"]
     typed = with_fields(records, "raw", "record", _RECORD_FIELDS)
-    members = typed.withColumn("variables", _clean_variables()).selectExpr(
+    keyed = typed.withColumn("variables", _keyed_variables())
+    members = keyed.withColumn("extras", _extra_dimensions()).selectExpr(
         *page_columns,
         "raw",
         f"if({_IS_CLASSIC}, raw.indicator, {_member_of('series')}) AS series",
         f"if({_IS_CLASSIC}, struct(raw.countryiso3code AS id, raw.country.value), {_member_of('country')}) AS country",
         f"{_member_of('time')} AS time",
-        f"{_extra_dimensions()} AS extras",
+        f"sort_array({_LAST_OF_EACH_EXTRA}) AS extras",
     )
     return members.select(*page_columns, *_typed_columns()).withColumn("is_missing", F.isnull("value"))
 
@@ -85,16 +89,16 @@ def _typed_columns() -> tuple[Column, ...]:
 
 
 @cache
-def _clean_variables() -> Column:
-    """The record's dimension entries as (concept, member, key), trimmed and without non-objects."""
-    return F.transform(
-        F.expr(f"array_compact(if({_IS_CLASSIC}, NULL, raw.variable))"),
-        lambda entry: F.struct(
-            required_text(entry["concept"]).alias("concept"),
-            F.struct(*[required_text(entry[part]).alias(part) for part in ("id", "value")]).alias("member"),
-            F.coalesce(concept_key(entry["concept"]), F.lit("")).alias("key"),
-        ),
-    )
+def _keyed_variables() -> Column:
+    """A multidimensional record's entries as (key, concept, member), without non-objects."""
+
+    def keyed(entry: Column) -> Column:
+        concept, lowered = F.coalesce(entry["concept"], F.lit("")), F.lower(entry["concept"])
+        # Most entries name a core concept plainly, which spares them the pattern matching.
+        key = F.when(lowered.isin(CORE_CONCEPTS), lowered).otherwise(concept_key(concept))
+        return F.struct(key.alias("key"), concept.alias("concept"), entry.dropFields("concept").alias("member"))
+
+    return F.transform(F.expr(f"array_compact(if({_IS_CLASSIC}, NULL, raw.variable))"), keyed)
 
 
 def _member_of(key: str) -> str:
@@ -102,17 +106,17 @@ def _member_of(key: str) -> str:
     return f"try_element_at(filter(variables, v -> v.key = '{key}'), -1).member"
 
 
-def _extra_dimensions() -> str:
-    """Spark SQL for the last (concept, member) of every concept besides the core ones, sorted by concept."""
-    return f"""
-        sort_array(transform(
-            filter(variables, (v, i) -> v.key NOT IN {tuple(CORE_CONCEPTS)}
-                AND NOT array_contains(slice(variables.concept, i + 2, size(variables)), v.concept)),
-            v -> struct(v.concept, v.member)
-        ))
-    """
+@cache
+def _extra_dimensions() -> Column:
+    """The trimmed (concept, member) of the variables besides the core ones."""
+
+    def cleaned(variable: Column) -> Column:
+        member = F.struct(*[required_text(variable["member"][part]).alias(part) for part in ("id", "value")])
+        return F.struct(required_text(variable["concept"]).alias("concept"), member.alias("member"))
+
+    return F.transform(F.expr(f"filter(variables, v -> v.key NOT IN {tuple(CORE_CONCEPTS)})"), cleaned)
 
 
 def _year_digits(name: str) -> Column:
     """The digits of a year written as 'YR2020' or '2020', else null."""
-    return F.regexp_substr(name, F.lit(r"(?<=\A[Yy][Rr])[0-9]+\z|\A[0-9]{4}\z"))
+    return F.regexp_substr(trimmed(name), F.lit(r"(?<=\A[Yy][Rr])[0-9]+\z|\A[0-9]{4}\z"))

@@ -1,5 +1,8 @@
 """The marts of the active run of the warehouse in ``data_dir``."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +59,29 @@ def select_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.select_metrics(tables.active_run(), selection.configured_selectors(tables["mart_settings"]))
 
 
-def scoped_mart(spark: SparkSession, data_dir: str, start_year: int = 2010, end_year: int = 2020) -> DataFrame:
-    """Cut the run down to a period, the countries of the comparison groups and the configured selectors.
+def scoped_mart(
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int = 2010,
+    end_year: int = 2020,
+    countries: Sequence[str] | None = None,
+    indicators: Sequence[str] | None = None,
+) -> DataFrame:
+    """Cut the run down to a period, some countries and some indicators, for a focused mart.
 
-    Group members without facts and selectors that don't resolve are passed over. An empty result is refused.
+    Given ``countries`` and ``indicators`` must all be known. By default they are the members of the
+    comparison groups and the configured selectors, as far as these are. An empty result is refused.
     """
     tables = Tables(spark, data_dir)
     run = tables.active_run()
-    members = tables["country_groups"].selectExpr("explode(countries) AS country_code").distinct()
-    selectors = selection.configured_selectors(tables["mart_settings"])
-    scope = selection.MartScope(members, selectors, start_year, end_year)
-    facts = selection.apply_scope(run, scope, strict=False).facts
+    scope = selection.MartScope.from_lists(spark, countries, indicators, start_year, end_year)
+    selection.check_scope(run, scope)
+    if not countries:
+        members = tables["country_groups"].selectExpr("explode(countries) AS country_code")
+        scope = replace(scope, countries=members.distinct())
+    if not indicators:
+        scope = replace(scope, selectors=selection.configured_selectors(tables["mart_settings"]))
+    facts = selection.apply_scope(run, scope).facts
     slices = pin(describe_slices(facts.select("dimensions_json").distinct()), "slices")
     if slices.isEmpty():
         raise MartError("no facts in scope")

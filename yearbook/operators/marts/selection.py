@@ -12,8 +12,7 @@ from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import code, metric_key, trimmed
 from yearbook.operators.marts.guards import refuse
 from yearbook.panel import INDICATOR, METRIC
-from yearbook.plans.bounds import pin
-from yearbook.plans.joins import lookup
+from yearbook.plans.bounds import collect_bounded
 from yearbook.sources.local import local_frame
 from yearbook.sources.star import Run
 
@@ -89,27 +88,33 @@ def select_metrics(run: Run, selectors: DataFrame) -> DataFrame:
     )
 
 
-def apply_scope(run: Run, scope: MartScope, strict: bool = True) -> Run:
-    """The run with only the facts in scope; an indicator keeps all its slices.
-
-    A reversed period is refused. If ``strict``, so are countries without facts in the run and
-    selectors that don't resolve; otherwise they pick nothing.
-    """
+def check_scope(run: Run, scope: MartScope) -> None:
+    """Refuse a reversed period, countries without facts in the run, and selectors that don't resolve."""
     if scope.start_year is not None and scope.end_year is not None and scope.start_year > scope.end_year:
         raise MartError(f"reversed period: {scope.start_year} to {scope.end_year}")
-    facts, problems = run.facts, []
+    problems = []
+    if scope.selectors is not None:
+        unresolved = select_metrics(run, scope.selectors).where("status != 'ok'")
+        problems.append(unresolved.selectExpr("concat('selector ', selector, ': ', status)"))
+    if scope.countries is not None:
+        unknown = scope.countries.join(run.facts.select("country_code").distinct(), "country_code", "left_anti")
+        problems.append(unknown.selectExpr("concat('unknown country: ', country_code)"))
+    refuse(*problems)
+
+
+def apply_scope(run: Run, scope: MartScope) -> Run:
+    """The run with only the facts in scope. An indicator keeps all its slices, and an unknown name picks nothing."""
+    facts = run.facts
     if scope.start_year is not None:
         facts = facts.where(F.col("year") >= scope.start_year)
     if scope.end_year is not None:
         facts = facts.where(F.col("year") <= scope.end_year)
     if scope.selectors is not None:
-        picks = pin(select_metrics(run, scope.selectors), "selectors")
-        problems.append(picks.where("status != 'ok'").selectExpr("concat('selector ', selector, ': ', status)"))
-        facts = lookup(facts.withColumn("metric_key", metric_key()), picks, ["metric_key"], "left_semi")
+        picked = select_metrics(run, scope.selectors).where("status = 'ok'").select("metric_key")
+        keys = sorted({row.metric_key for row in collect_bounded(picked, "selectors")})
+        # The condition on the codes says nothing new, but it reaches the scan.
+        codes = [key.partition(":")[2] for key in keys]
+        facts = facts.where(F.col("indicator_code").isin(codes) & metric_key().isin(keys))
     if scope.countries is not None:
-        unknown = scope.countries.join(run.facts.select("country_code").distinct(), "country_code", "left_anti")
-        problems.append(unknown.selectExpr("concat('unknown country: ', country_code)"))
-        facts = lookup(facts, scope.countries, ["country_code"], "left_semi")
-    if strict:
-        refuse(*problems)
-    return replace(run, facts=facts.select(*run.facts.columns))
+        facts = facts.join(scope.countries, "country_code", "left_semi")
+    return replace(run, facts=facts)

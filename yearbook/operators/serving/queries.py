@@ -1,8 +1,12 @@
 """Views, catalogs and searches over the active run of the warehouse in ``data_dir``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.serving import catalogs, search, views
+from yearbook.sources import schemas
+from yearbook.sources.local import local_frame
 from yearbook.sources.tables import Tables
 
 
@@ -43,11 +47,34 @@ def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.indicator_catalog(Tables(spark, data_dir).active_run())
 
 
-def search_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved country searches, best matches first."""
-    return search.search_countries(country_catalog(spark, data_dir), Tables(spark, data_dir)["saved_searches"])
-
-
-def search_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved indicator searches, best matches first."""
-    return search.search_indicators(indicator_catalog(spark, data_dir), Tables(spark, data_dir)["saved_searches"])
+def search_countries(
+    spark: SparkSession,
+    data_dir: str,
+    query_text: str | None = None,
+    region: str | None = None,
+    income_level: str | None = None,
+    max_results: int | None = None,
+) -> DataFrame:
+    """Find countries by code, name or translated label, best first: for the given search, else for all saved ones."""
+    given = {"query_text": query_text, "region": region, "income_level": income_level, "max_results": max_results}
+    return search.search_countries(country_catalog(spark, data_dir), _searches(spark, data_dir, "countries", given))
+
+
+def search_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    query_text: str | None = None,
+    categories: Sequence[str] | None = None,
+    max_results: int | None = None,
+) -> DataFrame:
+    """Find indicators by code, alias or name, best first: for the given search, else for all saved ones."""
+    given = {"query_text": query_text, "categories": categories, "max_results": max_results}
+    return search.search_indicators(indicator_catalog(spark, data_dir), _searches(spark, data_dir, "indicators", given))
+
+
+def _searches(spark: SparkSession, data_dir: str, kind: str, given: dict) -> DataFrame:
+    if all(value is None for value in given.values()):
+        return Tables(spark, data_dir)["saved_searches"]
+    fields = {"search_id": 1, "kind": kind, **given}
+    row = [fields.get(name) for name in schemas.columns(schemas.SAVED_SEARCHES)]
+    return local_frame(spark, [row], schemas.SAVED_SEARCHES)

@@ -4,25 +4,43 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.sources import schemas
+from yearbook.sources import files, schemas
+from yearbook.sources.local import local_frame
 from yearbook.sources.silver_store import SilverStore
 from yearbook.sources.star import Run, StarTables, active_run_id
 from yearbook.sources.warehouse import Warehouse
 
+# Settings that a folder may do without. They are then read as empty.
+OPTIONAL_TABLES = ("mart_settings", "country_labels", "country_groups")
+
 
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files.
 
     If the folder also holds a ``warehouse`` written by this library, the ledger and the star tables
     are read from there.
+
+    Spark reads a declared column that the files lack as null. Jobs that must refuse such a table ask
+    for ``only_stored_columns``, at the price of a look at one file's footer.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, only_stored_columns: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._only_stored_columns = only_stored_columns
+
+    def __contains__(self, name: str) -> bool:
+        return f"{name}.parquet" in files.names(self.spark, self.root)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self.path(name))
+        if name in OPTIONAL_TABLES and name not in self:
+            return local_frame(self.spark, [], schemas.BY_TABLE[name])
+        path = f"{self.root}/{name}.parquet"
+        table = self.spark.read.schema(schemas.BY_TABLE[name]).parquet(path)
+        if self._only_stored_columns:
+            stored = self.spark.read.parquet(path).columns
+            return table.selectExpr(*[column for column in table.columns if column in stored])
+        return table
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The named table as a stream of its files, present and future."""
@@ -31,10 +49,6 @@ class Tables:
         # A plain path must be a folder, while a pattern may also match a single file.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.root}/{{{name}.parquet}}")
 
-    def path(self, name: str) -> str:
-        """Where the named table lies."""
-        return f"{self.root}/{name}.parquet"
-
     def ledger(self) -> DataFrame:
         """One row per registered run."""
         return self._warehouse.ledger() if self._warehouse else self["etl_run"]

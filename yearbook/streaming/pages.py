@@ -1,5 +1,7 @@
 """Streams over arriving API pages: landing them, tracking their requests and watching their sources."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,9 @@ class PageLanding(StreamJob):
         new_pages = batch.dropDuplicates(["page_id"]).join(stored, "page_id", "left_anti")
         judged = _addressed(parse_pages(new_pages).select(*batch.columns, "status"))
         folders = ["destination", "load_date"]
-        judged.hint("rebalance", *folders).write.partitionBy(*folders).parquet(f"{self.root}/pages", mode="append")
+        writer = judged.hint("rebalance", *folders).write.partitionBy(*folders).mode("append")
+        # Under the default attempt id, the commit would also publish the task files of a crashed write.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(f"{self.root}/pages")
 
     def result(self) -> DataFrame:
         """Every stored page with its ``status``, its ``destination`` (raw or quarantine) and its ``load_date``."""

@@ -141,7 +141,7 @@ def _write_and_measure(frame: DataFrame, path: str, measures: dict[str, Column])
 def _describe(marts: Marts, complete_grid: bool) -> dict:
     """The manifest's entries about the scope and the settings."""
     counted = {
-        "countries": marts.run.facts.select("country_code").distinct(),
+        "countries": marts.countries(),
         "source_indicator_pairs": marts.catalog().select("metric_key").distinct(),
         "configured_column_aliases": marts.settings.where("kind = 'column_alias'"),
         "configured_country_labels": marts.labels,

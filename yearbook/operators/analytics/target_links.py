@@ -12,6 +12,7 @@ from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION
 from yearbook.plans.bounds import pin
 from yearbook.plans.joins import union_all
 from yearbook.plans.ranking import rank_within
+from yearbook.plans.scratch import materialize
 
 
 def target_pairs(facts: DataFrame, target: Entry) -> DataFrame:
@@ -25,15 +26,14 @@ def spearman_with_target(facts: DataFrame, target: Entry) -> DataFrame:
 
     Both sides are ranked within the metric's own pairs, equal values sharing their mean rank.
     """
-    counts = (
-        _beside_target(facts, target, "left")
-        .groupBy(*METRIC)
-        .agg(F.expr("count(value, target_value) AS sample_size"), F.expr("count_if(NOT has_target) AS own_keys"))
+    beside = materialize(_beside_target(facts, target, "left"), "beside-target")
+    counts = beside.groupBy(*METRIC).agg(
+        F.expr("count(value, target_value) AS sample_size"), F.expr("count_if(NOT has_target) AS own_keys")
     )
     counts = pin(counts, "pair-counts")
     largest = counts.agg(F.max("sample_size")).first()[0] or 0
 
-    ranked = target_pairs(facts, target)
+    ranked = beside.where("value IS NOT NULL AND target_value IS NOT NULL").drop("has_target")
     for side in ("target_value", "value"):
         standing = rank_within(ranked, METRIC, side, COUNTRY_YEAR, largest)
         ranked = standing.withColumn(side, F.expr("rows_below + (rows_tied + 1) / 2")).select(*ranked.columns)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from yearbook.errors import MartError
 from yearbook.functions.text import unless_blank
-from yearbook.functions.years import year_range
+from yearbook.functions.years import collect_years, year_range
 from yearbook.operators.marts import formulas, guards
-from yearbook.operators.marts.catalog import CATALOG_ORDER, CATALOG_SCHEMA, name_metrics, stored_metrics
-from yearbook.panel import COUNTRY_YEAR, INDICATOR, METRIC, OBSERVATION
-from yearbook.plans.bounds import collect_bounded, pin
+from yearbook.operators.marts.catalog import CATALOG_ORDER, metric_catalog, stored_metrics
+from yearbook.panel import COUNTRY_YEAR, FIRST_YEAR, INDICATOR, LAST_YEAR, METRIC, OBSERVATION, SERIES
+from yearbook.plans.bounds import collect_bounded
 from yearbook.plans.joins import lookup, union_all
+from yearbook.plans.scratch import materialize
 from yearbook.sources import schemas
 from yearbook.sources.star import Run
 
@@ -40,6 +41,9 @@ _BACKFILLED = ["indicator_name", "unit", "display_unit"]
 class Marts:
     """The marts of one run, which share one metric catalog.
 
+    One pass over the facts summarizes each series. The catalog, the period, the countries and all
+    checks come from that summary, and each mart then reads the facts once more.
+
     Only the key columns and ``value`` are required; descriptive columns that a table lacks are null.
     """
 
@@ -55,7 +59,11 @@ class Marts:
 
     def catalog(self) -> DataFrame:
         """One row per metric slice with its wide column name. Unusable slice text is refused."""
-        return self._metrics.select(*schemas.columns(CATALOG_SCHEMA)).distinct()
+        return metric_catalog(self._metrics)
+
+    def countries(self) -> DataFrame:
+        """The codes of the countries with facts."""
+        return self._series.select("country_code").distinct()
 
     def long(self) -> DataFrame:
         """One row per fact with its country, its indicator's meaning and its wide column."""
@@ -74,7 +82,7 @@ class Marts:
         facts = self._checked_facts
         if complete_grid:
             years = F.explode(year_range(str(self.period.start), str(self.period.stop - 1)))
-            rows = facts.select("country_code").distinct().withColumn("year", years)
+            rows = self.countries().withColumn("year", years)
         else:
             rows = facts.select(*COUNTRY_YEAR).distinct()
         if columns:
@@ -107,7 +115,8 @@ class Marts:
     @cached_property
     def period(self) -> range:
         """The years that the facts span."""
-        return self.run.period()
+        first, last = self._series.agg(F.min("first_year"), F.max("last_year")).first()
+        return range(0) if first is None else range(first, last + 1)
 
     @cached_property
     def derived(self) -> list[formulas.DerivedMetric]:
@@ -123,12 +132,21 @@ class Marts:
             raise MartError(f"column names used twice: {', '.join(taken)}; configure other aliases")
         return names
 
+    @cached_property
+    def _series(self) -> DataFrame:
+        summary = self.run.facts.groupBy(*SERIES).agg(
+            F.count("*").alias("fact_count"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.expr(f"count_if(year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}) = count(*) AS is_dated"),
+            collect_years().alias("years"),
+        )
+        return materialize(summary, "series")
+
     @cached_property
     def _metrics(self) -> DataFrame:
         """The catalog with one row per stored spelling, which is how facts find their entry."""
-        metrics = pin(name_metrics(stored_metrics(self.run.facts), self.run.indicators, self.settings), "metrics")
-        guards.refuse(guards.unusable_slices(metrics))
-        return metrics
+        return stored_metrics(self._series, self.run.indicators, self.settings)
 
     @cached_property
     def _checked_facts(self) -> DataFrame:
@@ -136,7 +154,7 @@ class Marts:
         guards.refuse(
             guards.repeated_keys(self.run.countries, ["country_code"], "country"),
             guards.repeated_keys(self.run.indicators, INDICATOR, "indicator"),
-            guards.contested_cells(lookup(self.run.facts.select(*OBSERVATION), self._metrics, METRIC)),
+            guards.contested_cells(lookup(self._series, self._metrics, METRIC)),
         )
         return self.run.facts
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.slices import column_suffix, describe_slices
 from yearbook.functions.text import matches, metric_key, slug, trimmed
+from yearbook.operators.marts import guards
 from yearbook.panel import INDICATOR, METRIC
+from yearbook.plans.bounds import pin
+from yearbook.sources import schemas
 
 COLUMN_NAME = "[a-z][a-z0-9_]*"
 
@@ -34,9 +37,16 @@ def dimension_signatures(facts: DataFrame) -> DataFrame:
     )
 
 
-def stored_metrics(facts: DataFrame) -> DataFrame:
-    """The distinct metrics of the facts, each slice as it is spelled there."""
-    return facts.select(*METRIC).distinct()
+def stored_metrics(rows: DataFrame, indicators: DataFrame, settings: DataFrame) -> DataFrame:
+    """The named metrics of facts or series, one row per spelling of a slice. Unusable slice text is refused."""
+    metrics = pin(name_metrics(rows.select(*METRIC).distinct(), indicators, settings), "metrics")
+    guards.refuse(guards.unusable_slices(metrics))
+    return metrics
+
+
+def metric_catalog(metrics: DataFrame) -> DataFrame:
+    """One row per metric slice of the `stored_metrics`, however it is spelled."""
+    return metrics.select(*schemas.columns(CATALOG_SCHEMA)).distinct()
 
 
 def name_metrics(metrics: DataFrame, indicators: DataFrame, settings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import MartError
-from yearbook.functions.years import collect_years, year_count
+from yearbook.functions.years import united_years, year_count
 from yearbook.panel import FIRST_YEAR, LAST_YEAR
 from yearbook.plans.joins import union_all
 from yearbook.sources import schemas
@@ -36,20 +36,20 @@ def repeated_keys(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return repeated.select(F.concat(F.lit(f"repeated {name}: "), F.concat_ws(":", *key)))
 
 
-def contested_cells(cells: DataFrame) -> DataFrame:
-    """A message for each country and wide column that has more facts than years.
+def contested_cells(series: DataFrame) -> DataFrame:
+    """A message for each country and wide column whose series have more facts than distinct ``years``.
 
-    Comparing a count with a set of years shuffles one row per series rather than one per fact.
+    Comparing a count with a set of years takes one row per series rather than one per fact.
     """
-    series = cells.groupBy("country_code", "wide_column").agg(
-        F.count("*").alias("facts"),
-        F.expr(f"count_if(year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}) AS dated_facts"),
-        collect_years().alias("years"),
+    columns = series.groupBy("country_code", "wide_column").agg(
+        F.sum("fact_count").alias("fact_count"),
+        F.bool_and("is_dated").alias("is_dated"),
+        united_years("years").alias("years"),
     )
-    problem = F.when(F.expr("dated_facts < facts"), f"a year outside {FIRST_YEAR}-{LAST_YEAR}:").when(
-        year_count("years") < F.col("facts"), "two values for one cell:"
+    problem = F.when(~F.col("is_dated"), f"no year within {FIRST_YEAR}-{LAST_YEAR}:").when(
+        year_count("years") < F.col("fact_count"), "two values for one cell:"
     )
-    return series.where(problem.isNotNull()).select(F.concat_ws(" ", problem, "country_code", "wide_column"))
+    return columns.where(problem.isNotNull()).select(F.concat_ws(" ", problem, "country_code", "wide_column"))
 
 
 def unusable_slices(described: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def dimension_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog every metric slice and give it a stable, collision-free wide column name."""
-    return _marts(spark, data_dir).catalog()
+    tables = Tables(spark, data_dir)
+    run = tables.active_run()
+    return catalog.metric_catalog(catalog.stored_metrics(run.facts, run.indicators, tables["mart_settings"]))
 
 
 def mart_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.documents import evaluate_once
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.slices import is_unstated
 from yearbook.functions.text import matches, required_text
@@ -18,16 +19,18 @@ from yearbook.sources.star import Run
 _METRIC_KEY = "[0-9]+:[A-Za-z0-9._-]+"
 
 # A slice fits if it has exactly the requested concepts, each member named by its id or its label.
-_SLICE_FITS = """
-    size(members) = size(array_distinct(dimensions.concept))
-    AND forall(dimensions, asked -> exists(
-        members, stored -> stored.concept = asked.concept AND asked.member IN (stored.id, stored.value, stored.flat)
-    ))
+_FITTING_METRICS = """
+    filter(candidates, candidate -> size(candidate.members) = concept_count AND forall(
+        dimensions, asked -> exists(
+            candidate.members,
+            stored -> stored.concept = asked.concept AND asked.member IN (stored.id, stored.value, stored.flat)
+        )
+    )).metric
 """
 
 
 def metric_names(run: Run, settings: DataFrame) -> DataFrame:
-    """One row per stored metric and name that it answers to: metric key, code, alias and wide column.
+    """One row per metric key, code, alias and wide column, with the sorted ``candidates`` that answer to it.
 
     A metric whose slice text isn't a JSON object has no ``members``, so no request ever fits it.
     """
@@ -42,8 +45,15 @@ def metric_names(run: Run, settings: DataFrame) -> DataFrame:
             struct(false AS is_key, if(dimension_signature = dimensions_json, wide_column, NULL) AS name)
         )))
     """)
-    members = F.when(~is_unstated(), F.col("members")).alias("members")
-    return pin(name_metrics(metrics, run.indicators, settings).select(names, *METRIC, members), "metric-names")
+    candidate = F.struct(F.struct(*METRIC).alias("metric"), F.when(~is_unstated(), F.col("members")).alias("members"))
+    by_name = (
+        name_metrics(metrics, run.indicators, settings)
+        .select(names, candidate.alias("candidate"))
+        .where("name IS NOT NULL")
+        .groupBy("is_key", "name")
+        .agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
+    )
+    return pin(by_name, "metric-names")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -81,21 +91,16 @@ def resolve_metrics(requests: DataFrame, names: DataFrame) -> DataFrame:
             {
                 "is_key": is_key,
                 "name": F.when(is_key, F.regexp_replace(selector, "^0+(?=[0-9])", "")).otherwise(selector),
-                "is_sliced": F.size("dimensions") > 0,
+                "concept_count": F.expr("size(array_distinct(dimensions.concept))"),
             }
         )
     )
-    fitting = F.when(F.expr(_SLICE_FITS), F.struct(*METRIC))
-    found = (
-        lookup(asked, names, ["is_key", "name"])
-        .groupBy("request_id", "metric_no", "selector", "is_sliced")
-        .agg(F.count("source_id").alias("candidates"), F.min(fitting).alias("least"), F.max(fitting).alias("greatest"))
-    )
+    found = evaluate_once(lookup(asked, names, ["is_key", "name"]), fitting=F.expr(_FITTING_METRICS))
     status = first_that_applies(
-        dimension_required="least IS NULL AND candidates > 0 AND NOT is_sliced",
-        metric_not_found="least IS NULL",
-        ambiguous_metric="least.source_id != greatest.source_id OR least.indicator_code != greatest.indicator_code",
+        dimension_required="array_size(fitting) = 0 AND concept_count = 0",
+        metric_not_found="coalesce(array_size(fitting), 0) = 0",
+        ambiguous_metric="size(array_distinct(arrays_zip(fitting.source_id, fitting.indicator_code))) > 1",
         otherwise="ok",
     )
-    judged = found.withColumns({"status": status, "metric": F.when(status == "ok", F.col("least"))})
+    judged = found.withColumn("status", status).withColumn("metric", F.expr("if(status = 'ok', get(fitting, 0), NULL)"))
     return judged.select("request_id", "metric_no", "selector", "status", "metric.*")

@@ -23,7 +23,7 @@ from yearbook.operators.serving.views import (
 )
 from yearbook.panel import METRIC
 from yearbook.plans.joins import union_all
-from yearbook.plans.scratch import materialize
+from yearbook.plans.scratch import materialize, materialize_all
 from yearbook.sources.star import Run
 
 ERROR_MESSAGES = {
@@ -44,23 +44,28 @@ def respond(batch: Batch, max_rows: int = MAX_ROWS) -> DataFrame:
     run = batch.run
     asked = materialize(with_country_labels(batch.asked_series(), run), "asked-series")
     by_tool = {tool: asked.where(F.col("tool") == tool) for tool in TOOLS}
-    answers = union_all(
-        _timeseries(by_tool["timeseries"], max_rows),
-        _snapshot(by_tool["snapshot"]),
-        _trend(by_tool["trend"], run),
-        _comparison(by_tool["compare"]),
-        _correlation(by_tool["correlation"]),
-        _data_quality(by_tool["data_quality"], run.period()),
+    answers = materialize_all(
+        timeseries=_timeseries(by_tool["timeseries"], max_rows),
+        snapshots=_snapshot(by_tool["snapshot"]),
+        trends=_trend(by_tool["trend"], run),
+        comparisons=_comparison(by_tool["compare"]),
+        correlations=_correlation(by_tool["correlation"]),
+        quality=_data_quality(by_tool["data_quality"], run.period()),
     )
     status = first_that_applies(
         no_active_run=run.id_column().isNull() & (F.col("status") != "invalid_request"),
         otherwise=F.coalesce("fault", "status"),
     )
-    answered = batch.requests.drop("metrics").join(answers, "request_id", "left").withColumn("status", status)
+    answered = (
+        batch.requests.drop("metrics")
+        .join(union_all(*answers.values()), "request_id", "left")
+        .join(_provenance(batch), "request_id", "left")
+        .withColumn("status", status)
+    )
     head = ["request_id", "tool", "status", run.id_column()]
     success = append_member(_json(F.struct(*head, "warnings", "countries", "metrics")), "data", "data")
     response = F.when(F.col("status") == "ok", success).otherwise(_json(F.struct(*head, _error())))
-    return answered.join(_provenance(batch), "request_id", "left").select(response.alias("response"))
+    return answered.select(response.alias("response"))
 
 
 def _provenance(batch: Batch) -> DataFrame:

@@ -162,7 +162,7 @@ def filter_run_scope(observations: DataFrame, scopes: DataFrame, selected: DataF
     indicators = selected.join(allowed, RUN_SOURCE, "left").withColumn("is_selected", F.lit(True))
     countries = requested_countries(scopes).withColumn("is_requested", F.lit(True))
     judged = lookup(observations, scopes.select("run_id", "start_year", "end_year"), ["run_id"], "inner")
-    judged = lookup(lookup(judged, indicators, RUN_INDICATOR), countries, ["run_id", "country_code"])
+    judged = lookup(lookup(judged, countries, ["run_id", "country_code"]), indicators, RUN_INDICATOR)
 
     def is_foreign(dimension: Column) -> Column:
         members = F.try_element_at("allowed", concept_key(dimension["key"]))

@@ -31,7 +31,7 @@ WITH stored AS (
     LEFT JOIN (SELECT *, dimension_signature AS dimensions_json FROM ({METRIC_CATALOG})) USING ({METRIC})
 ), candidates AS (
     SELECT *, concepts = list_sort(list_distinct(list_transform(asked, lambda d: d.concept)))
-              AND list_has_all(names, asked) AS fits
+              AND list_has_all(names, asked) AND json_type(try_cast(dimensions_json AS JSON)) = 'OBJECT' AS fits
     FROM ({_ASKED_METRICS}) LEFT JOIN stored ON if(
         regexp_full_match(selector, '[0-9]+:[A-Za-z0-9._-]+'),
         try_cast(split_part(selector, ':', 1) AS BIGINT) = source_id AND split_part(selector, ':', 2) = indicator_code,

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # Facts compress to a few bytes a row, so a small file or shuffle block is already a full task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A page may be 400 KB, and a task holds a whole batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams keep their state for ever, because nothing may be dropped as late.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,6 +11,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The one full spelling of a location, with its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by a URI, as `DataFrame.inputFiles` gives it."""
     system, path = _locate(spark, spark._jvm.java.net.URI(uri))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.sources import files
 from yearbook.sources.star import ROW_COUNTS, STAR_SCHEMAS, Run, StarTables
 from yearbook.sources.versions import Versions
 
@@ -21,7 +22,7 @@ class SilverStore:
     """The Silver runs stored under one location. A batch of runs appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
+        self.root = files.absolute(spark, root)
         self._batches = Versions(spark, root)
 
     def batches(self) -> list[str]:

@@ -1,7 +1,7 @@
 """Comparing a query's result with the DuckDB SQL that states it."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import cache
 from pathlib import Path
 
@@ -31,15 +31,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     return database(data_dir).sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(
-    result: DataFrame,
-    sql: str,
-    data_dir: str,
-    unstated: Sequence[str] = (),
-    read_as: Mapping[str, Callable] | None = None,
-) -> None:
-    """Require the same columns and rows, apart from the ``unstated`` columns that the SQL leaves out."""
-    assert_same_rows(result.toArrow().drop_columns(list(unstated)), run_sql(sql, data_dir), read_as)
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """Require the same columns and rows as the statement gives."""
+    assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, read_as: Mapping[str, Callable] | None = None) -> None:

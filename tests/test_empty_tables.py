@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.ahead import run_ahead
 from tests.support.tables import registry_entry, write_tables
 from yearbook.cli import commands
 from yearbook.errors import MartError
@@ -13,17 +14,18 @@ OTHER_INPUT = ["load_silver_run"]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def results(request, spark, tmp_path_factory):
     registry = [registry_entry("output", "OUT", "target"), registry_entry("residents", "POP")]
-    return write_tables(tmp_path_factory.mktemp("tables"), indicator_registry=registry)
+    empty_dir = write_tables(tmp_path_factory.mktemp("tables"), indicator_registry=registry)
+    yield from run_ahead(request, "name", lambda name: commands()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", [name for name in commands() if name not in REFUSING + OTHER_INPUT])
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert len(commands()[name](spark, empty_dir).collect()) == ROW_COUNTS.get(name, 0)
+def test_empty_tables_give_an_empty_result(results, name):
+    assert len(results[name].result()) == ROW_COUNTS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", REFUSING)
-def test_an_empty_mart_is_refused(spark, empty_dir, name):
+def test_an_empty_mart_is_refused(results, name):
     with pytest.raises(MartError, match="no facts"):
-        commands()[name](spark, empty_dir)
+        results[name].result()

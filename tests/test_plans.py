@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_matches_sql
 from yearbook.errors import ConfigurationError, LimitError
-from yearbook.operators.analytics.queries import series_trends
+from yearbook.operators.analytics import queries, sql
 from yearbook.operators.ingest.queries import normalize_observations
 from yearbook.plans import ranking
 from yearbook.plans.bounds import collect_bounded, pin
@@ -72,6 +73,20 @@ def test_ranks_and_medians_are_exact(spark, uneven, rows_per_task):
     assert list(medians["median"]) == pytest.approx(list(groups.median()))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.peer_benchmark, sql.PEER_BENCHMARK),
+        (queries.change_outliers, sql.CHANGE_OUTLIERS),
+        (queries.correlation_spearman, sql.TARGET_SPEARMAN),
+    ],
+    ids=["peers", "outliers", "spearman"],
+)
+def test_whole_queries_give_the_same_result_in_bands(spark, data_dir, query, statement):
+    with settings(spark, {ranking.ROWS_PER_TASK_SETTING: "2"}):
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+
 def test_no_band_exceeds_the_limit_even_for_a_frequent_value(spark, uneven):
     with settings(spark, {ranking.ROWS_PER_TASK_SETTING: "100"}):
         banded = ranking._with_bands(spark.createDataFrame(uneven), ["key"], "value", ["index"])
@@ -118,7 +133,7 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
 
 
 def test_trends_read_only_their_run_and_columns_and_shuffle_once(spark, data_dir, plan_of):
-    trends = series_trends(spark, data_dir)
+    trends = queries.series_trends(spark, data_dir)
     assert plan_of(trends).count("Exchange") == 1
     details = plan_of(trends, "formatted")
     assert "EqualTo(run_id," in details and "country_name" not in details

@@ -2,7 +2,8 @@
 
 The model is only counts and sums, so each country's own share can be taken out again when it is
 scored: every prediction is leave-one-out, at the cost of a single fit. Indicators that a country
-lacks simply don't vote.
+lacks simply don't vote. Correlated indicators each cast a full vote, so the confidence runs high:
+it is for ranking doubtful cases, not a calibrated probability.
 """
 
 from collections.abc import Iterator

@@ -40,3 +40,12 @@ def study_dir(request, spark, data_dir, tmp_path_factory):
     if request.param == "sample":
         return data_dir
     return write_tables(tmp_path_factory.mktemp("study"), **odd_study_tables())
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame, mode="simple"):
+        frame.explain(mode=mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -1,13 +1,12 @@
 """The plan shapes that large and skewed data rely on, forced here by small limits."""
 
-from contextlib import contextmanager
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
+from tests.support.session import NO_BROADCASTS, settings
 from yearbook.errors import ConfigurationError, LimitError
 from yearbook.operators.analytics import queries, sql
 from yearbook.operators.ingest.queries import normalize_observations
@@ -15,32 +14,8 @@ from yearbook.plans import ranking
 from yearbook.plans.bounds import collect_bounded, pin
 from yearbook.plans.joins import lookup
 from yearbook.plans.latest import latest_per_key
-from yearbook.plans.scratch import materialize, shared_folder
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@contextmanager
-def settings(spark, changed):
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name)
-            if value is not None:
-                spark.conf.set(name, value)
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame, mode="simple"):
-        frame.explain(mode=mode)
-        return capsys.readouterr().out
-
-    return explain
+from yearbook.plans.scratch import fallback_folder, materialize, workspace
+from yearbook.sources import files
 
 
 @pytest.fixture(scope="module")
@@ -127,9 +102,19 @@ def test_copies_are_dropped_before_the_shuffle(spark, plan_of):
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(1), "one").inputFiles()[0]
-    assert shared_folder("hdfs:///shared", "yarn") == "hdfs:///shared"
+    assert fallback_folder("hdfs:///warehouse", "yarn") == "hdfs:///warehouse"
     with pytest.raises(ConfigurationError):
-        shared_folder(None, "yarn")
+        fallback_folder("file:/home/spark-warehouse", "yarn")
+
+
+def test_a_workspace_frees_its_own_tables_and_nothing_else(spark):
+    with workspace(spark, "steps") as keep:
+        step = keep(spark.range(3), "step")
+        result = materialize(step, "result")
+        folder = step.inputFiles()[0].rpartition("/")[0]
+        assert files.names(spark, folder)
+    assert not files.names(spark, folder)
+    assert result.count() == 3
 
 
 def test_trends_read_only_their_run_and_columns_and_shuffle_once(spark, data_dir, plan_of):

@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.errors import AnalysisException
@@ -42,16 +42,17 @@ _MODULES = [
 _OPTION_STYLES = {
     str: {},
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of (spark, data_dir), by name."""
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions of (spark, data_dir), by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -59,9 +60,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
     """Run one command. The exit status is 1 if the work is refused, and 2 for wrong arguments."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     function, result_dir = options.pop("function"), options.pop("result_dir")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("yearbook").setLevel(logging.INFO)
@@ -77,10 +78,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yearbook", description="Country x indicator x year statistics on Spark.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(
             name,

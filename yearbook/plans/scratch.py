@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,25 @@ from yearbook.errors import ConfigurationError
 from yearbook.plans.parallel import concurrently
 from yearbook.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes a frame as a table with the given label, and returns that table.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this application's own folder under ``spark.checkpoint.dir``.
 
     That folder is made here and goes when the application ends.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    shared = shared_folder(configured, spark.sparkContext.master)
-    return f"{_application_folder(spark, shared)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def shared_folder(configured: str | None, master: str) -> str:
-    """The configured folder. Only a session that runs on one machine may do without, and uses a local one."""
-    if configured:
-        return configured
-    if not master.startswith("local"):
+def fallback_folder(warehouse: str, master: str) -> str:
+    """Without a checkpoint folder, Spark's SQL warehouse serves, unless on a cluster it is one machine's disk."""
+    if warehouse.startswith("file:") and not master.startswith("local"):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.gettempdir()
+    return warehouse
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -36,9 +38,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint, and its readers also get column pruning and a true size
     to choose their joins by.
     """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_table(frame, scratch_path(frame.sparkSession, label))
 
 
 def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
@@ -47,6 +47,35 @@ def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(frames, concurrently(spark, *[partial(materialize, frames[name], name) for name in frames])))
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """A `materialize` for jobs of many steps, which holds disk no longer than it must.
+
+    Each step's shuffle files go as soon as its table is written, and the tables go at the end of the
+    block. Whatever is to outlive the block must be written elsewhere.
+    """
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with files.temporary_folder(spark, _scratch_folder(spark), label) as folder:
+            yield lambda frame, name: _write_table(frame, f"{folder}/{name}-{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+
+
+def _write_table(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        warehouse = files.absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        shared = fallback_folder(warehouse, spark.sparkContext.master)
+    return _application_folder(spark, shared)
+
+
 @cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
     return files.make_temporary_folder(spark, shared, "yearbook")

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.compare import run_sql
 from tests.support.tables import country, frame, keyed, pick, rows_of, series
+from yearbook.errors import ConvergenceError
 from yearbook.operators.analytics.sql import VALUES
 from yearbook.operators.models import (
     classification,
@@ -83,6 +84,13 @@ def test_peers_are_exact_across_cells_with_copies_and_outliers(spark):
     assert_nearest(result, pd.DataFrame(scattered, [f"C{no:03d}" for no in range(len(scattered))]))
 
 
+def test_a_much_visited_cell_is_split_into_shifts_that_each_have_all_residents(spark):
+    residents = spark.range(3).selectExpr("string(id) AS country_code", "'hub' AS cell", "true AS is_resident")
+    visitors = spark.range(1000).selectExpr("string(id) AS country_code", "'hub' AS cell", "true AS is_query")
+    shifts = neighbours._in_shifts(residents, visitors, 100).toPandas().groupby("shift").count()
+    assert set(shifts.is_resident) == {3} and shifts.is_query.sum() == 1000 and shifts.is_query.max() < 150
+
+
 def test_the_index_is_the_first_principal_component(spark, study_dir, points, tmp_path):
     scores = queries.development_index(spark, study_dir, tmp_path).toPandas().set_index("country_code").sort_index()
     centred = (points - points.mean()).to_numpy()
@@ -121,10 +129,23 @@ def test_clusters_are_as_good_as_restarted_k_means(spark, study_dir, points, tmp
     assert len(report(tmp_path, "cluster_centres")) == 4 * points.shape[1]
 
 
-def test_clusters_started_from_a_small_coreset_are_refined_on_all_points(spark):
+def test_thousands_of_points_are_clustered_well_and_alike_under_any_partitioning(spark, monkeypatch):
     random = np.random.default_rng(5)
-    blobs = random.normal(size=(300, 2)) + 4 * random.integers(0, 2, (300, 2))
-    assert_good_clusters(clusters.country_clusters(profiles_of(spark, blobs), coreset_size=40)[0], blobs)
+    blobs = np.vstack([random.normal(size=(2990, 2)) + 3 * random.integers(0, 2, (2990, 2)), [[90.0, 90.0]] * 10])
+    given = profiles_of(spark, blobs)
+    members = clusters.country_clusters(given)[0]
+    assert_good_clusters(members, blobs[np.argsort([f"C{no:03d}" for no in range(len(blobs))])])
+
+    reshuffled = given.complete().repartition(7)
+    monkeypatch.setattr(profiles.Profiles, "complete", lambda _: reshuffled)
+    again = clusters.country_clusters(given)[0]
+    assert set(keyed(again, "country_code", "cluster")) == set(keyed(members, "country_code", "cluster"))
+
+
+def test_clusters_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        clusters.country_clusters(profiles_of(spark, [[0.0, 0.0], [1.0, 1.0]]), clusters=1)
 
 
 def test_equal_points_share_a_cluster_and_give_no_index(spark):

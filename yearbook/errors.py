@@ -13,6 +13,10 @@ class LimitError(YearbookError):
     """A result is larger than its bound. It is refused rather than truncated."""
 
 
+class ConvergenceError(YearbookError):
+    """An iteration didn't settle. Its last state is not passed off as a result."""
+
+
 class MartError(YearbookError):
     """A mart can't be built without guessing or merging values."""
 

@@ -1,116 +1,122 @@
 """Comparison groups by k-means.
 
-Restarts guard against poor local optima but would multiply the passes over the data. So they only
-choose the starting centres, on a small weighted coreset, and the clusters themselves are then
-refined on all points. Nothing depends on chance or on the order of rows.
+Restarts guard against poor local optima. They all advance together, so that each step is one aggregate
+over all points, and only centres leave the executors. Draws are hashes of the country codes, so
+nothing depends on chance or on how the rows are partitioned.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.errors import ConvergenceError
 from yearbook.operators.models.profiles import Profiles
-from yearbook.operators.models.vectors import array, squared_distance
+from yearbook.operators.models.vectors import array
+from yearbook.plans.scratch import materialize
 from yearbook.sources.local import local_frame
 
-CORESET_SIZE = 2_000
-
 _RESTARTS = 24
-_MAX_PASSES = 100
-# Refinement ends once no more than this share of the points would change cluster.
-_UNSETTLED_SHARE = 0.002
+_MAX_PASSES = 300
+# A clustering is settled once no more than this share of the points has a nearer centre than its own.
+_UNSETTLED_SHARE = 0.01
+
+_CLUSTERINGS = "ARRAY<STRUCT<restart INT, anchors ARRAY<ARRAY<DOUBLE>>, means ARRAY<ARRAY<DOUBLE>>>>"
+
 
+class _Clustering(NamedTuple):
+    """Each point belongs to the nearest of ``anchors``, and those clusters have these ``means`` and ``sizes``."""
 
-def country_clusters(
-    profiles: Profiles, clusters: int = 4, coreset_size: int = CORESET_SIZE
-) -> tuple[DataFrame, DataFrame]:
+    restart: int
+    anchors: list[list[float]]
+    means: list[list[float]]
+    sizes: Sequence[int] = ()
+
+
+def country_clusters(profiles: Profiles, clusters: int = 4) -> tuple[DataFrame, DataFrame]:
     """Cluster the complete profiles. Returns the members and the centres, numbered by the target's score."""
-    points = profiles.complete()
-    coreset, weights = _coreset(points, len(profiles.aliases), coreset_size)
-    if len(coreset):
-        assignment, centres, sizes = _refine(points, _starting_centres(coreset, weights, min(clusters, len(coreset))))
-    else:
-        assignment, centres, sizes = F.lit(0), [], []
-
-    numbers = [1 + sorted(centres).index(centre) for centre in centres]
-    members = points.withColumn("own", assignment).selectExpr(
+    points = materialize(profiles.complete(), "points")
+    starts = _seed(points, clusters)
+    best = _settle(points, starts) if starts[0].anchors else starts[0]
+
+    numbers = [1 + sorted(best.means).index(mean) for mean in best.means]
+    members = _measured(points, [best]).selectExpr(
         "country_code",
         f"int(get({array(map(str, numbers))}, own)) AS cluster",
-        f"bigint(get({array(map(str, sizes))}, own)) AS cluster_size",
-        f"sqrt(get({array(squared_distance('point', centre) for centre in centres)}, own)) AS distance",
+        f"bigint(get({array(map(str, best.sizes))}, own)) AS cluster_size",
+        "sqrt(get(to_means, own)) AS distance",
     )
-    rows = [(number, *entry) for number, centre in zip(numbers, centres) for entry in zip(profiles.aliases, centre)]
+    rows = [(number, *entry) for number, mean in zip(numbers, best.means) for entry in zip(profiles.aliases, mean)]
     return members, local_frame(points.sparkSession, sorted(rows), "cluster INT, alias STRING, z_score DOUBLE")
 
 
-def _coreset(points: DataFrame, size: int, coreset_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points with weights that stand for all, by priority sampling that favours outlying points."""
-    importance = f"copies * ({size} + {squared_distance('point', [0] * size)})"
-    luck = f"(pmod(xxhash64(country_code), {2**31}) + 1) / {2**31}"
-    rows = (
-        points.groupBy("point")
-        .agg(F.count("*").alias("copies"), F.min("country_code").alias("country_code"))
-        .selectExpr("point", "copies", f"{importance} AS importance", f"{importance} / ({luck}) AS priority")
-        .orderBy(F.desc("priority"), "point")
-        .limit(coreset_size + 1)
-        .collect()
-    )
-    threshold = rows.pop().priority if len(rows) > coreset_size else 0
-    weights = [row.copies * max(1, threshold / row.importance) for row in rows]
-    return np.array([row.point for row in rows]), np.array(weights, float)
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
-    """The best of several weighted k-means runs from k-means++ starts."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def restart() -> tuple[float, list[list[float]]]:
-        centres, odds = points[:0], weights
-        while len(centres) < clusters and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            shares = weights * (nearest == np.arange(len(centres))[:, None])
-            means = shares @ points / shares.sum(axis=1, keepdims=True)
-            moved = distances(means).argmin(axis=1)
-            if len(np.unique(moved)) < len(centres):
-                break
-            centres, nearest, is_settled = means, moved, (moved == nearest).all()
-            if is_settled:
-                break
-        return weights @ distances(centres).min(axis=1), sorted(centres.tolist())
-
-    return min(restart() for _ in range(_RESTARTS))[1]
-
-
-def _refine(points: DataFrame, centres: list[list[float]]) -> tuple[Column, list[list[float]], list[int]]:
-    """Lloyd's passes over all points. Returns an assignment without empty clusters, its means and its sizes."""
-    means = F.expr(array(f"avg(point[{axis}])" for axis in range(len(centres[0]))))
-    assignment, sizes = F.lit(-1), []
+def _seed(points: DataFrame, clusters: int) -> list[_Clustering]:
+    """k-means++ starts: each next anchor is drawn with odds that are its squared distance from those before it.
+
+    The least of exponential draws, each divided by its odds, is such a pick. With fewer distinct points
+    than clusters, the odds run out first.
+    """
+    starts = [_Clustering(restart, [], []) for restart in range(_RESTARTS)]
+    draw = f"-ln((pmod(xxhash64(restart, size(to_anchors), country_code), {2**52}) + 0.5D) / {2**52})"
+    pick = F.expr(f"min(struct({draw} / odds, point)).point")
+    for _ in range(clusters):
+        weighted = _measured(points, starts).withColumn("odds", F.expr("coalesce(array_min(to_anchors), 1)"))
+        for restart, point in weighted.where("odds > 0").groupBy("restart").agg(pick).collect():
+            starts[restart].anchors.append(point)
+    return starts
+
+
+def _settle(points: DataFrame, starts: list[_Clustering]) -> _Clustering:
+    """Lloyd's passes, until the restart with the least squared distances is settled.
+
+    One pass both judges each clustering and forms the next, whose anchors are the present means.
+    """
+    clusterings = [start._replace(means=start.anchors) for start in starts]
+    clusters, axes = len(starts[0].anchors), range(len(starts[0].anchors[0]))
+    measures = [
+        F.count("*").alias("size"),
+        F.expr(f"{array(f'avg(point[{axis}])' for axis in axes)} AS mean"),
+        F.expr("sum(to_means[own]) AS cost"),
+        F.expr("count_if(own != nearest) AS misplaced"),
+    ]
     for _ in range(_MAX_PASSES):
-        nearest = _nearest(centres)
-        totals = sorted(
-            points.withColumns({"own": nearest, "previous": assignment})
-            .groupBy("own")
-            .agg(F.count("*").alias("size"), F.expr("count_if(own != previous) AS moved"), means.alias("mean"))
-            .collect()
-        )
-        if sizes and len(totals) < len(centres):
-            break
-        is_settled = len(totals) == len(centres) and np.allclose([row.mean for row in totals], centres, 0, 1e-12)
-        assignment, centres, sizes = nearest, [row.mean for row in totals], [row.size for row in totals]
-        if is_settled or sum(row.moved for row in totals) <= _UNSETTLED_SHARE * sum(sizes):
+        rows = sorted(_measured(points, clusterings).groupBy("restart", "nearest").agg(*measures).collect())
+        totals = {restart: list(own) for restart, own in groupby(rows, lambda row: row.restart)}
+        # Costs are rounded, so that the order of summation can't decide between equal ones.
+        best = min(clusterings, key=lambda each: float(f"{sum(row.cost for row in totals[each.restart]):.9g}"))
+        if best.sizes and sum(row.misplaced for row in totals[best.restart]) <= _UNSETTLED_SHARE * sum(best.sizes):
+            return best
+        # A restart that would empty a cluster is given up.
+        clusterings = [
+            _Clustering(each.restart, each.means, [row.mean for row in own], [row.size for row in own])
+            for each in clusterings
+            if len(own := totals[each.restart]) == clusters
+        ]
+        if not clusterings:
             break
-    return assignment, centres, sizes
+    raise ConvergenceError(f"no restart settled into {clusters} clusters within {_MAX_PASSES} passes")
+
 
+def _measured(points: DataFrame, clusterings: list[_Clustering]) -> DataFrame:
+    """A row per point and clustering, with its squared distances, its ``own`` cluster and the ``nearest`` mean.
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    distances = [squared_distance("point", centre) for centre in centres]
-    options = (f"struct({distance} AS distance, {at} AS at)" for at, distance in enumerate(distances))
-    return F.expr(f"array_min({array(options)}).at")
+    The centres enter as data rather than as code, so that every pass reuses the same compiled stage.
+    """
+
+    def distances(name: str) -> str:
+        squares = [
+            " + ".join(f"pow(point[{axis}] - {name}[{number}][{axis}], 2)" for axis in range(len(centre)))
+            for number, centre in enumerate(getattr(clusterings[0], name))
+        ]
+        return f"CAST({array(squares)} AS ARRAY<DOUBLE>) AS to_{name}"
+
+    listed = F.from_json(F.lit(json.dumps([each._asdict() for each in clusterings])), _CLUSTERINGS)
+    paired = points.select("country_code", "point", F.inline(listed))
+    return paired.selectExpr("country_code", "point", "restart", distances("anchors"), distances("means")).selectExpr(
+        "*",
+        "int(array_position(to_anchors, array_min(to_anchors))) - 1 AS own",
+        "int(array_position(to_means, array_min(to_means))) - 1 AS nearest",
+    )

@@ -34,12 +34,12 @@ def similar_countries(profiles: Profiles, peers: int = 5, cell_size: int = CELL_
     residents, levels = _place_in_cells(residents, size, max(cell_size, wanted))
     queries = residents.where("is_query")
 
-    found = _search_cells(residents, wanted)
+    found = _search_cells(residents.withColumn("shift", F.lit(0)), wanted)
     if levels:
         found = materialize(found, "own-cell-peers")
         radii = found.groupBy("country_code").agg(F.expr(f"if(count(*) >= {wanted}, max(distance), NULL) AS radius"))
         bounded = queries.join(radii, "country_code").withColumn("radius", F.coalesce("radius", "parent_diameter"))
-        visited = union_all(residents.drop("is_query"), _visit(bounded, levels, size))
+        visited = _in_shifts(residents.drop("is_query"), _visit(bounded, levels, size), cell_size)
         found = union_all(found, _search_cells(visited, wanted))
 
     nearest = found.groupBy("country_code").agg(
@@ -103,9 +103,20 @@ def _visit(queries: DataFrame, levels: list[DataFrame], size: int) -> DataFrame:
     return visits.where("cell != own_cell").selectExpr("country_code", "point", "cell", "true AS is_query")
 
 
+def _in_shifts(residents: DataFrame, visitors: DataFrame, shift_size: int) -> DataFrame:
+    """Deal each cell's visitors, of whom there may be any number, into shifts that each meet all its residents."""
+    shifts = visitors.groupBy("cell").agg(F.ceil(F.count("*") / shift_size).alias("shifts"))
+    hosts, guests = (lookup(rows, shifts, ["cell"], "inner") for rows in (residents, visitors))
+    return union_all(
+        hosts.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))")),
+        guests.withColumn("shift", F.expr("pmod(xxhash64(country_code), shifts)")),
+    )
+
+
 def _search_cells(rows: DataFrame, wanted: int) -> DataFrame:
-    roles = rows.select("cell", "country_code", "point", "is_query", "is_resident").fillna(False)
-    return map_groups(roles, ["cell"], _search_cell, "country_code STRING, peer_code STRING, distance DOUBLE", wanted)
+    roles = rows.select("cell", "shift", "country_code", "point", "is_query", "is_resident").fillna(False)
+    found = "country_code STRING, peer_code STRING, distance DOUBLE"
+    return map_groups(roles, ["cell", "shift"], _search_cell, found, wanted)
 
 
 def _search_cell(cell: pa.Table, wanted: int) -> Columns:

@@ -39,7 +39,10 @@ def test_ranks_and_medians_are_exact(spark, uneven, rows_per_task):
     with settings(spark, {ranking.ROWS_PER_TASK_SETTING: str(rows_per_task)}):
         ranked = ranking.rank_within(rows, ["key"], "value", ["index"]).toPandas().set_index("index").sort_index()
         medians = ranking.median_within(rows, ["key"], "value", ["index"]).toPandas().set_index("key").sort_index()
+        both = rows.selectExpr("*", "double(index) AS place")
+        mean_ranks = ranking.mean_ranks(both, ["key"], ["place", "value"], ["index"], 2100, len(uneven)).collect()
     groups = uneven.groupby("key").value
+    assert sorted(mean_ranks) == sorted(zip(uneven.key, groups.cumcount() + 1, groups.rank()))
     assert list(ranked["rank"]) == list(groups.rank(method="dense", ascending=False))
     assert list(ranked.rows_below) == list(groups.rank(method="min") - 1)
     assert list(ranked.rows_below + ranked.rows_tied) == list(groups.rank(method="max"))

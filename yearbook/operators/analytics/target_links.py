@@ -11,7 +11,7 @@ from yearbook.operators.registry import Entry
 from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION
 from yearbook.plans.bounds import pin
 from yearbook.plans.joins import union_all
-from yearbook.plans.ranking import rank_within
+from yearbook.plans.ranking import mean_ranks
 from yearbook.plans.scratch import materialize
 
 
@@ -31,12 +31,10 @@ def spearman_with_target(facts: DataFrame, target: Entry) -> DataFrame:
         F.expr("count(value, target_value) AS sample_size"), F.expr("count_if(NOT has_target) AS own_keys")
     )
     counts = pin(counts, "pair-counts")
-    largest = counts.agg(F.max("sample_size")).first()[0] or 0
+    largest, rows = (size or 0 for size in counts.agg(F.max("sample_size"), F.sum("sample_size")).first())
 
-    ranked = beside.where("value IS NOT NULL AND target_value IS NOT NULL").drop("has_target")
-    for side in ("target_value", "value"):
-        standing = rank_within(ranked, METRIC, side, COUNTRY_YEAR, largest)
-        ranked = standing.withColumn(side, F.expr("rows_below + (rows_tied + 1) / 2")).select(*ranked.columns)
+    pairs = beside.where("value IS NOT NULL AND target_value IS NOT NULL")
+    ranked = mean_ranks(pairs, METRIC, ["target_value", "value"], COUNTRY_YEAR, largest, rows)
     coefficients = ranked.groupBy(*METRIC).agg(pearson("target_value", "value").alias("coefficient"))
 
     target_keys = facts.where(target.picks_fact()).agg(F.count("*")).scalar()

@@ -63,6 +63,27 @@ def rank_within(
     )
 
 
+def mean_ranks(
+    frame: DataFrame, group: Sequence[str], values: Sequence[str], identity: Sequence[str], largest: int, rows: int
+) -> DataFrame:
+    """The ``group`` columns, and each of the non-null ``values`` as its rank there, ties sharing their mean rank.
+
+    ``largest`` and ``rows`` are the sizes of the largest group and of the frame. All values share the pass that
+    finds the cuts and the pass that counts the bands, and nothing is written out.
+    """
+    if _fits_one_task(frame, group, largest):
+        return frame.select(*group, *[_mean_rank(group, value).alias(value) for value in values])
+    banded = _with_bands_of_each(frame, group, values, identity, rows).select(*group, *values, "_bands", "_salts")
+    sides = banded.select(*group, F.posexplode("_bands").alias("_side", "_band"))
+    offsets = pin(_band_totals(sides, [*group, "_side"]), "rank-offsets")
+    for side, value in enumerate(values):
+        own = banded.selectExpr("*", f"{side} AS _side", f"_bands[{side}] AS _band", f"_salts[{side}] AS _salt")
+        local = own.withColumn(value, _mean_rank([*group, "_band", "_salt"], value))
+        rank = F.expr(f"_rows_before + if(_band % 2 = 1, (_rows + 1) / 2, {value})")
+        banded = lookup(local, offsets, [*group, "_side", "_band"]).withColumn(value, rank).select(*banded.columns)
+    return banded.select(*group, *values)
+
+
 def median_within(
     frame: DataFrame, group: Sequence[str], value: str, identity: Sequence[str], largest: int | None = None
 ) -> DataFrame:
@@ -91,33 +112,47 @@ def _fits_one_task(frame: DataFrame, group: Sequence[str], largest: int | None)
 
 
 def _with_bands(frame: DataFrame, group: Sequence[str], value: str, identity: Sequence[str]) -> DataFrame:
-    """Add the ``_band`` of each row's value, and a ``_salt`` that splits the bands which may still be large.
+    """Add the ``_band`` and the ``_salt`` of one value; see `_with_bands_of_each`."""
+    banded = _with_bands_of_each(frame, group, [value], identity, frame.count())
+    return banded.selectExpr(*frame.columns, "_bands[0] AS _band", "_salts[0] AS _salt")
+
+
+def _with_bands_of_each(
+    frame: DataFrame, group: Sequence[str], values: Sequence[str], identity: Sequence[str], rows: int
+) -> DataFrame:
+    """Add the ``_bands`` of each row's values, and ``_salts`` that split the bands which may still be large.
 
     Even bands lie between two cuts. Odd bands hold the rows that equal a cut, as every frequent
     value does; these need no order among themselves, so they are salted over many tasks.
     """
-    band_rows = max(_rows_per_task(frame) // 2, frame.count() // _MAX_CUTS, _PROBES_PER_BAND)
+    band_rows = max(_rows_per_task(frame) // 2, rows // _MAX_CUTS, _PROBES_PER_BAND)
     probes = frame.where(F.pmod(F.xxhash64(*group, *identity), F.lit(band_rows // _PROBES_PER_BAND)) == 0)
-    cuts = (
-        probes.select(*group, value, F.row_number().over(Window.partitionBy(*group).orderBy(value)).alias("_probe"))
-        .where(F.col("_probe") % _PROBES_PER_BAND == 0)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(value)).alias("_cuts"))
-    )
-    cuts = pin(cuts, "rank-cuts")
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-
-    # A binary search for the number of cuts below the value, unrolled into one projection per step.
-    searched = lookup(frame, cuts, group).withColumn("_passed", F.lit(0))
+    places = [F.row_number().over(Window.partitionBy(*group).orderBy(value)) for value in values]
+    chosen = [F.when(place % _PROBES_PER_BAND == 0, F.col(value)).alias(value) for value, place in zip(values, places)]
+    lists = F.array(*[F.sort_array(F.collect_list(value)) for value in values])
+    cuts = pin(probes.select(*group, *chosen).groupBy(*group).agg(lists.alias("_cuts")), "rank-cuts")
+    most_cuts = cuts.agg(F.expr("max(array_max(transform(_cuts, own -> size(own))))")).first()[0] or 0
+
+    # A binary search for the number of cuts below each value, unrolled into one projection per step.
+    sides = [(value, f"_cuts[{side}]", f"_passed_{side}") for side, value in enumerate(values)]
+    searched = lookup(frame, cuts, group).withColumns({passed: F.lit(0) for *_, passed in sides})
     for step in [2**power for power in reversed(range(most_cuts.bit_length()))]:
-        passed = f"if(get(_cuts, _passed + {step - 1}) < {value}, _passed + {step}, _passed)"
-        searched = searched.withColumn("_passed", F.expr(passed))
-    is_cut = f"get(_cuts, _passed) = {value}"
-    return searched.selectExpr(
-        *frame.columns,
-        f"2 * _passed + if({is_cut}, 1, 0) AS _band",
-        f"if({is_cut}, pmod(xxhash64({', '.join(identity)}), size(_cuts)), 0) AS _salt",
-    )
+        advanced = {
+            passed: F.expr(f"if(get({own}, {passed} + {step - 1}) < {value}, {passed} + {step}, {passed})")
+            for value, own, passed in sides
+        }
+        searched = searched.withColumns(advanced)
+    bands, salts = [], []
+    for value, own, passed in sides:
+        is_cut = f"get({own}, {passed}) = {value}"
+        bands.append(F.expr(f"2 * {passed} + if({is_cut}, 1, 0)"))
+        salts.append(F.expr(f"if({is_cut}, pmod(xxhash64({', '.join(identity)}), size({own})), 0)"))
+    return searched.select(*frame.columns, F.array(*bands).alias("_bands"), F.array(*salts).alias("_salts"))
+
+
+def _mean_rank(partition: Sequence[str], value: str) -> Column:
+    ascending = Window.partitionBy(*partition).orderBy(value)
+    return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
 
 
 def _rank_in_one_window(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:

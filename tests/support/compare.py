@@ -1,7 +1,9 @@
 """Comparing a query's result with the DuckDB SQL that states it."""
 
+import json
 import math
 from collections.abc import Callable, Mapping
+from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
@@ -56,6 +58,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, read_as: Mapping[str,
                 )
 
 
+def exact_json(text: str):
+    """The value of JSON text, with every digit of its numbers."""
+    return json.loads(text, parse_float=Decimal)
+
+
 def _is_close(value, expected, size: float) -> bool:
     if isinstance(value, list) and isinstance(expected, list):
         return len(value) == len(expected) and all(_is_close(*pair, size) for pair in zip(value, expected))

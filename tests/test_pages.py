@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from tests.support.compare import exact_json
 from tests.support.pages import classic, page, paging, sourced
 from tests.support.tables import frame, keyed, pick
+from yearbook.functions.documents import with_fields
 from yearbook.operators.ingest import pages
 
 A, B = {"id": "A", "note": 'a "quoted" }] текст', "size": 1.5e300}, {"id": 7}
@@ -25,6 +27,10 @@ CASES = {
     "message beside data": (page("series_data", sourced(OWN, message="late")), "ok", [A]),
     "concepts": (page("concepts", sourced({"id": "2", "concept": [A], "data": [B]})), "ok", [A]),
     "members": (page("variables", sourced({"id": "2", "concept": LISTED}), subject="Age Band"), "ok", [A, B]),
+    "repeated data": (page("series_data", sourced(OWN)[:-2] + ', "data": [{"id": 7}]}}'), "ok", [B]),
+    "repeated source": (page("series_data", '{"source": {"id": 2, "data": [{}]}, ' + sourced(OWN)[1:]), "ok", [A]),
+    "number for a key": (page("countries", classic([{"x": 1}]).replace('"x"', "1.5")), "invalid_json", None),
+    "leading zero": (page("countries", classic([{"x": 1.5}]).replace("1.5", "01.5")), "invalid_json", None),
     "timeout": (page("countries", classic([A]), http_status=None), "http_error", None),
     "server error": (page("countries", "<html>", http_status=503), "http_error", None),
     "no body": (page("countries", None), "invalid_json", None),
@@ -68,16 +74,35 @@ def test_only_api_errors_have_a_message(parsed):
     assert messages == {"text message": " Try later", "listed messages": "A; B"}
 
 
+@pytest.mark.parametrize("endpoint", ["countries", "series_data", "concepts"])
+def test_numbers_keep_their_digits(spark, endpoint):
+    numbers = ["12345678901234567.891", "1e400", "20000000.5", "-0.000010", "1" * 50, "7.0", "0." + "3" * 60]
+    records = [f'{{"id": {number}, "all": [{number}], "note": "a\\":{number}, \\\\"}}' for number in numbers]
+    body = classic("?") if endpoint == "countries" else sourced({"id": "2", "data": "?", "concept": "?"})
+    delivered = frame(spark, "api_pages", [page(endpoint, body.replace('"?"', f"[{', '.join(records)}]"))])
+    rows = with_fields(pages.page_records(pages.parse_pages(delivered)), "raw", "record", "id: string, note: string")
+    assert [(exact_json(row.record), *row.raw[:2]) for row in rows.collect()] == [
+        (exact_json(record), number, f'a":{number}, \\') for record, number in zip(records, numbers)
+    ]
+
+
 def fetch(request_id, number, of, hours=0, **others):
     body = classic([{"fetched": hours}], page=number, pages=of)
     return page("observations", body, hours, request_id=request_id, requested_page=number, **others)
 
 
-def test_the_latest_good_fetch_is_read_once(spark):
+@pytest.mark.parametrize("choose", [pages.best_pages, pages.best_large_pages])
+def test_the_latest_good_fetch_is_read_once(spark, choose):
     tied = [fetch(1, 1, 1, hours=2), fetch(1, 1, 1, hours=2)]
-    rows = [fetch(1, 1, 1, hours=3, http_status=500), *tied, tied[1], fetch(1, 1, 1, hours=1)]
-    records = keyed(pages.page_records(pages.best_pages(frame(spark, "api_pages", rows))), "page_id", "record_no")
-    assert list(records) == [(tied[1]["page_id"], 1)]
+    rows = [fetch(1, 1, 1, hours=3, http_status=500), *tied, tied[1], fetch(1, 1, 1, hours=1), fetch(2, 1, 1)]
+    records = keyed(pages.page_records(choose(frame(spark, "api_pages", rows))), "page_id", "record_no")
+    assert sorted(records) == [(tied[1]["page_id"], 1), (rows[-1]["page_id"], 1)]
+
+
+def test_only_refetched_pages_are_shuffled(spark, plan_of):
+    plan = plan_of(pages.best_large_pages(frame(spark, "api_pages", [fetch(1, 1, 1)])))
+    above_single_fetches, _, rest = plan.partition("LeftAnti")
+    assert "Exchange" not in above_single_fetches and "WindowGroupLimit" in rest.partition("LeftSemi")[0]
 
 
 def test_a_request_is_complete_only_with_all_its_pages(spark):
@@ -88,13 +113,15 @@ def test_a_request_is_complete_only_with_all_its_pages(spark):
         *[fetch(3, 1, 3), fetch(3, 2, 2)],
         *[fetch(4, 1, 2, http_status=None), fetch(4, 2, 2)],
         fetch(5, 1, 0),
+        *[fetch(6, 1, 3_000_000_000), fetch(7, 1, 10**9)],
     ]
-    slots = pages.fetch_slots(frame(spark, "api_pages", rows))
-    requests = keyed(pages.with_missing_pages(pages.request_status(slots), slots), "request_id")
+    requests = keyed(pages.audit_requests(pages.fetch_slots(frame(spark, "api_pages", rows))), "request_id")
     assert {key: pick(row, "status", "accepted_count", "missing_pages") for key, row in requests.items()} == {
         1: ("complete", 2, []),
         2: ("missing_pages", 3, [2, 4]),
         3: ("page_count_changed", 2, [3]),
         4: ("no_first_page", 1, []),
         5: ("complete", 1, []),
+        6: ("too_many_pages", 1, None),
+        7: ("too_many_pages", 1, None),
     }

@@ -3,6 +3,8 @@
 Spark has two JSON readers. ``from_json`` is fast but gives up on a value of an unexpected shape,
 while the VARIANT type knows the type of every value but is slow to convert. So VARIANT answers the
 questions of shape here, and ``from_json`` does the bulk of the reading.
+
+Both readers would round a long fraction and respell others. So numbers pass through them as strings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,26 @@ ANY_OBJECT = "struct<>"
 # Where the parsed value lies inside a column made by `with_document`.
 _ROOT = "$[0]"
 
+# Two control characters that are set aside for private use. They mark a string that stands for a number.
+_NUMBER_MARK = "\x91\x92"
+# All up to the next number that isn't a short integer, passing over strings whole, and then that number.
+_UP_TO_FRACTION = (
+    r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]{1,18}+(?![0-9.eE]))*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+# A number that is a member's value in compact JSON. A quote after a word character always ends a string.
+_MEMBER_NUMBER = r'":(?<=\w":)(-?[0-9][-+.0-9eE]*+)'
+
+
+def mark_fractions(text: Column) -> Column:
+    """The JSON text with its fractions and huge integers as marked strings. Invalid JSON stays invalid."""
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unmarked(text: Column) -> Column:
+    """Text read from a document with marked fractions, each of which gives its digits."""
+    return F.replace(text, F.lit(_NUMBER_MARK))
+
 
 def with_document(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed once as the column ``name``: null unless the text is exactly one JSON value.
@@ -53,28 +75,42 @@ def object_paths(document: str, path: Column | str) -> Column:
     return F.coalesce(F.array_compact(paths), F.array())
 
 
-def object_texts(document: str, text: str, path: Column) -> Column:
-    """The objects in the list at ``path``, each cut from the document's ``text``; none if there is no list."""
+def object_texts(document: str, text: str, path: Column, has_unique_keys: Column) -> Column:
+    """The objects in the list at ``path``, with their marked fractions as numbers again; none if there is no list.
+
+    It is quickest to cut them from the document's ``text``. But that would find the first value of a
+    repeated key, so it is done only where the keys along the path are known to be unique.
+    """
     items = field(document, path, f"array<{ANY_OBJECT}>")
-    texts = F.from_json(F.call_function("get_json_object", F.col(text), extend("$", path)), "array<string>")
-    objects = F.zip_with(items, texts, lambda item, item_text: F.when(item.isNotNull(), item_text))
-    return F.coalesce(F.array_compact(objects), F.array())
+    cut = F.call_function("get_json_object", F.col(text), extend("$", path))
+    texts = F.from_json(F.when(has_unique_keys, cut).otherwise(field(document, path)), "array<string>")
+
+    def restored(item: Column, item_text: Column) -> Column:
+        return F.when(item.isNotNull(), F.regexp_replace(item_text, f'"{_NUMBER_MARK}([-+.0-9eE]++)"', "$1"))
+
+    return F.coalesce(F.array_compact(F.zip_with(items, texts, restored)), F.array())
 
 
 def with_fields(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
-    """Add the declared ``fields`` of the JSON object in column ``text`` as the struct ``name``.
+    """Add the declared ``fields`` of the compact JSON object in column ``text`` as the struct ``name``.
 
     A part of another shape than declared is null and harms no other part. Only the objects that
-    have such a part take the slow reader.
+    have such a part take the slow reader. A number that is read as text gives its digits as written.
     """
     _allow_repeated_keys(frame)
     schema = f"struct<{fields}, _misfit: string>"
-    quick = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_misfit"})
-    careful = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    quoted = F.regexp_replace(text, _MEMBER_NUMBER, '":"$1"')
+    quick = F.from_json(quoted, schema, {"columnNameOfCorruptRecord": "_misfit"})
+    careful = F.try_variant_get(F.try_parse_json(quoted), "$", schema)
     chosen = F.transform(F.array(quick), lambda read: F.when(read["_misfit"].isNull(), read).otherwise(careful))
     return frame.withColumn(name, F.explode(chosen))
 
 
+def json_with_nulls(*columns: Column | str) -> Column:
+    """The columns as a compact JSON object in which nulls are written out."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
 def append_member(json_object: Column, key: str, json_value: Column | str) -> Column:
     """A non-empty, compact JSON object with one more member, whose value is already JSON text."""
     # Compact JSON holds no line break, so this finds the closing brace and no other.

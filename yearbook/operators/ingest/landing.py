@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators.ingest import catalogs, observations, scope
-from yearbook.operators.ingest.pages import CATALOG_ENDPOINTS, DATA_ENDPOINTS, best_pages, page_records
+from yearbook.operators.ingest.pages import (
+    CATALOG_ENDPOINTS,
+    DATA_ENDPOINTS,
+    best_large_pages,
+    best_pages,
+    page_records,
+)
 from yearbook.plans.joins import lookup
 from yearbook.plans.parallel import spread
 from yearbook.plans.scratch import materialize_all
@@ -31,12 +37,12 @@ class Landing:
     @classmethod
     def of(cls, scopes: DataFrame, pages: DataFrame, registry: DataFrame) -> Self:
         """A landing zone from its tables as they are stored."""
-        scopes, best = scope.clean_scopes(scopes), best_pages(pages)
+        scopes = scope.clean_scopes(scopes)
         return cls(
             scopes=scopes,
             selectors=scope.resolve_indicator_selectors(scopes, registry),
-            catalog_pages=best.where(F.col("endpoint").isin(CATALOG_ENDPOINTS)),
-            data_pages=best.where(F.col("endpoint").isin(DATA_ENDPOINTS)),
+            catalog_pages=best_pages(pages.where(F.col("endpoint").isin(CATALOG_ENDPOINTS))),
+            data_pages=best_large_pages(pages.where(F.col("endpoint").isin(DATA_ENDPOINTS))),
             registry=registry,
         )
 

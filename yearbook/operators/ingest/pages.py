@@ -15,8 +15,10 @@ from yearbook.functions.documents import (
     extend,
     field,
     is_object,
+    mark_fractions,
     object_paths,
     object_texts,
+    unmarked,
     with_document,
 )
 from yearbook.functions.numbers import integer
@@ -33,6 +35,11 @@ DATA_ENDPOINTS = ["observations", "series_data"]
 REQUEST = ["request_id", "run_id", "endpoint"]
 SLOT = [*REQUEST, "requested_page"]
 
+# A list of so many page numbers is 4 MB, and about the most that one row should hold.
+MAX_LISTED_PAGES = 1_000_000
+
+# Slots are hashed into so many buckets, which bounds any list of buckets at 16 MB.
+_SLOT_BUCKETS = 2**21
 _METADATA_FIELDS = ["page", "pages", "per_page", "total"]
 
 
@@ -42,7 +49,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``status`` is ``ok`` or the first fault found. ``pages``, ``total`` and ``records`` are null
     unless the page is ok, and ``error_message`` unless the API answered with an error.
     """
-    parsed = with_document(spread(pages), "_body", F.expr("if(http_status = 200, body, NULL)"))
+    marked = evaluate_once(spread(pages), _text=mark_fractions(F.expr("if(http_status = 200, body, NULL)")))
+    parsed = with_document(marked, "_body", F.col("_text"))
     opened = evaluate_once(parsed, _lists=_record_lists(), _stated=_metadata())
     return opened.withColumn("status", _status()).select(
         *pages.columns,
@@ -62,8 +70,19 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 def best_pages(pages: DataFrame) -> DataFrame:
     """One parsed page per request and page number: the latest good fetch, or a failed one if none is good."""
-    parsed = parse_pages(pages).drop("body", "http_status", "total", "error_message")
-    return latest_per_key(parsed, SLOT, F.col("status") == "ok", "fetched_at", "page_id")
+    return latest_per_key(_without_bodies(pages), SLOT, F.col("status") == "ok", "fetched_at", "page_id")
+
+
+def best_large_pages(pages: DataFrame) -> DataFrame:
+    """`best_pages` for large bodies. Most pages are fetched once, and those are parsed where they lie.
+
+    A pass over the keys finds the buckets of the slots with several rows, and only their pages are shuffled.
+    """
+    bucket = F.pmod(F.xxhash64("request_id", "requested_page"), F.lit(_SLOT_BUCKETS))
+    refetched = pages.groupBy("request_id", "requested_page").count().where("count > 1")
+    contested = F.broadcast(refetched.select(bucket.alias("contested")).distinct())
+    alone, rivals = (pages.join(contested, bucket == F.col("contested"), how) for how in ("left_anti", "left_semi"))
+    return _without_bodies(alone).unionByName(best_pages(rivals))
 
 
 def page_records(parsed_pages: DataFrame) -> DataFrame:
@@ -109,20 +128,28 @@ def request_status(slots: DataFrame, *also: Column) -> DataFrame:
     return stated.withColumn("status", status).drop("_count_changed", "_in_range")
 
 
-def with_missing_pages(requests: DataFrame, slots: DataFrame) -> DataFrame:
-    """Add to each request's status the numbers of its ``missing_pages``. Complete requests cost nothing."""
-    missing = (
-        requests.where("status != 'complete' AND expected_pages > 1")
-        .selectExpr("request_id", "explode(sequence(2, try_cast(expected_pages AS INT))) AS requested_page")
-        .join(slots.where("pages IS NOT NULL"), ["request_id", "requested_page"], "left_anti")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list("requested_page")).alias("numbers"))
-    )
-    return requests.join(missing, "request_id", "left").selectExpr(
-        "* EXCEPT (status, numbers)", "coalesce(numbers, array()) AS missing_pages", "status"
+def audit_requests(slots: DataFrame) -> DataFrame:
+    """Each request's status, with its fetches and the numbers of its ``missing_pages``.
+
+    The page count is the provider's claim. Beyond `MAX_LISTED_PAGES` the list is null, never empty or
+    cut short, and the status ``missing_pages`` becomes ``too_many_pages``.
+    """
+    listed = f"if(pages IS NOT NULL AND requested_page <= {MAX_LISTED_PAGES}, requested_page, NULL)"
+    counts = [F.sum(name).alias(name) for name in ("fetch_count", "failed_count")]
+    is_too_many = f"expected_pages > {MAX_LISTED_PAGES}"
+    return request_status(slots, *counts, F.expr(f"collect_list({listed}) AS accepted")).selectExpr(
+        "* EXCEPT (status, accepted)",
+        f"""CASE WHEN status = 'complete' OR coalesce(expected_pages, 0) = 0 THEN array()
+                 WHEN NOT {is_too_many} THEN array_except(sequence(1, int(expected_pages)), accepted)
+            END AS missing_pages""",
+        f"if(status = 'missing_pages' AND {is_too_many}, 'too_many_pages', status) AS status",
     )
 
 
+def _without_bodies(pages: DataFrame) -> DataFrame:
+    return parse_pages(pages).drop("body", "http_status", "total", "error_message")
+
+
 @cache
 def _status() -> Column:
     return first_that_applies(
@@ -142,13 +169,15 @@ def _status() -> Column:
 def _metadata() -> Column:
     """The whole numbers that a body states about its paging, by name."""
     holder, names = F.when(_is_classic(), "[0].").otherwise("."), F.lit(_METADATA_FIELDS)
-    texts = F.transform(names, lambda name: field("_body", extend(holder, name)))
+    texts = F.transform(names, lambda name: unmarked(field("_body", extend(holder, name))))
     return F.map_from_arrays(names, F.transform(texts, lambda text: integer(text, "bigint")))
 
 
 @cache
 def _records() -> Column:
-    texts = F.flatten(F.transform("_lists", lambda path: object_texts("_body", "body", path)))
+    has_one_block = F.regexp_count("_text", F.lit(r'"(?:source|data)"\s*+:')) == 2
+    has_unique_keys = _is_classic() | (F.col("endpoint") == "series_data") & has_one_block
+    texts = F.flatten(F.transform("_lists", lambda path: object_texts("_body", "_text", path, has_unique_keys)))
     return F.when(F.col("status") == "ok", texts)
 
 
@@ -188,7 +217,7 @@ def _block_lists(block: Column) -> Column:
 
 
 def _id_at(path: Column) -> Column:
-    return field("_body", extend(path, ".id"))
+    return unmarked(field("_body", extend(path, ".id")))
 
 
 def _has(path: str) -> Column:
@@ -203,4 +232,5 @@ def _error_message() -> Column:
         items, lambda item: F.when(item["value"] != "", item["value"]).when(item["key"] != "", item["key"])
     )
     joined = F.nullif(F.array_join(texts, "; "), F.lit(""))
-    return F.when(F.col("status") == "api_error", F.when(items.isNull(), field("_body", ".message")).otherwise(joined))
+    message = F.when(items.isNull(), field("_body", ".message")).otherwise(joined)
+    return F.when(F.col("status") == "api_error", unmarked(message))

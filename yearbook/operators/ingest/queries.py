@@ -1,7 +1,6 @@
 """Each step of ingestion as a query over the landing zone in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yearbook.functions.documents import with_fields
 from yearbook.operators.ingest import catalogs, gate, observations, pages, quality, scope
@@ -22,9 +21,7 @@ def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every paged request was fetched completely and that its page count never changed."""
-    slots = materialize(pages.fetch_slots(Tables(spark, data_dir)["api_pages"]), "fetch-slots")
-    requests = pages.request_status(slots, *[F.sum(name).alias(name) for name in ("fetch_count", "failed_count")])
-    return pages.with_missing_pages(requests, slots)
+    return pages.audit_requests(pages.fetch_slots(Tables(spark, data_dir)["api_pages"]))
 
 
 def read_page_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yearbook.functions.times import utc_date
 from yearbook.operators.ingest.pages import SLOT, accepted_fetch, parse_pages, request_status
 from yearbook.plans.bounds import collect_bounded
-from yearbook.plans.joins import lookup
+from yearbook.plans.joins import lookup, union_all
+from yearbook.plans.latest import latest_per_key
 from yearbook.sources import files, schemas
 from yearbook.streaming.sinks import StreamJob, UpsertTable
 
@@ -45,10 +46,11 @@ class PageLanding(StreamJob):
     def write(self, batch: DataFrame) -> None:
         days = collect_bounded(batch.select(utc_date("fetched_at").cast("string")).distinct(), "days in one batch")
         stored = self._stored({f"load_date={day}" for (day,) in days})
-        new_pages = batch.dropDuplicates(["page_id"]).join(stored, "page_id", "left_anti")
+        # The stored ids join the batch's rows, so that a single shuffle drops both kinds of copies.
+        rows = union_all(batch, stored.selectExpr("page_id", "true AS is_stored"))
+        new_pages = latest_per_key(rows, ["page_id"], "is_stored").where("is_stored IS NULL")
         judged = _addressed(parse_pages(new_pages).select(*batch.columns, "status"))
-        folders = ["destination", "load_date"]
-        writer = judged.hint("rebalance", *folders).write.partitionBy(*folders).mode("append")
+        writer = judged.write.partitionBy("destination", "load_date").mode("append")
         # Under the default attempt id, the commit would also publish the task files of a crashed write.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(f"{self.root}/pages")
 

@@ -99,6 +99,23 @@ def test_an_error_names_its_cause(responses):
     assert responses["code in two sources"]["error"]["details"]["unresolved_selector"] == "POP"
 
 
+def test_an_unresolved_metric_comes_with_its_choices(responses):
+    choices = {name: responses[name]["error"]["details"]["choices"] for name in REFUSED}
+    assert {name: listed for name, listed in choices.items() if listed} == {
+        "code in two sources": ["2:POP", "6:POP"],
+        "unknown member": ['{"Sex": "M"}', GIRLS],
+        "needless slice": ["{}"],
+        "slice by column name": [GIRLS],
+        "blank slice text": [" "],
+    }
+
+
+def test_an_oversized_request_is_refused_before_it_is_taken_apart(spark):
+    oversized = frame(spark, "tool_requests", [{"request_id": 1} | ask("timeseries", "AAA", *["output"] * 5000)])
+    row = Batch.prepare(run_of(spark, FACTS, (), INDICATORS), oversized, frame(spark, "mart_settings")).requests.first()
+    assert (row.status, row.broken_rule, row.metrics) == ("invalid_request", "metric_count", None)
+
+
 def test_a_time_series_has_provenance_and_invents_no_year(responses):
     response = responses["series"]
     assert (response["run_id"], [metric["unit"] for metric in response["metrics"]]) == (RUN, ["money"])

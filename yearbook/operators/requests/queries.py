@@ -23,10 +23,12 @@ def validate_tool_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every requested selector and choice of dimensions to one metric slice, or say why not."""
-    tables = Tables(spark, data_dir)
-    names = resolution.metric_names(tables.active_run(), tables["mart_settings"])
-    requests = resolution.distinct_requests(tables["tool_requests"].select("request_id", "metrics"))
-    return resolution.resolve_metrics(requests, names)
+    return _resolved(spark, data_dir).drop("choice_kind", "choices")
+
+
+def metric_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the sender of every unresolved metric which indicators or slices can be asked for instead."""
+    return _resolved(spark, data_dir).where("status != 'ok'").drop(*METRIC)
 
 
 def timeseries_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,3 +91,10 @@ def _batch(spark: SparkSession, data_dir: str, tool: str) -> Batch:
     tables = Tables(spark, data_dir)
     requests = tables["tool_requests"].where(F.col("tool") == tool)
     return Batch.prepare(tables.active_run(), requests, tables["mart_settings"])
+
+
+def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    names = resolution.metric_names(tables.active_run(), tables["mart_settings"])
+    requests = resolution.distinct_requests(tables["tool_requests"].select("request_id", "metrics"))
+    return resolution.resolve_metrics(requests, names)

@@ -27,6 +27,13 @@ _FITTING_METRICS = """
         )
     )).metric
 """
+# The candidates are sorted by source and code already.
+_CHOICES = """
+    array_distinct(CASE choice_kind
+        WHEN 'indicator' THEN transform(fitting, fit -> concat(fit.source_id, ':', fit.indicator_code))
+        WHEN 'slice' THEN sort_array(candidates.metric.dimensions_json)
+        ELSE array() END)
+"""
 
 
 def metric_names(run: Run, settings: DataFrame) -> DataFrame:
@@ -81,6 +88,7 @@ def resolve_metrics(requests: DataFrame, names: DataFrame) -> DataFrame:
     """One row per metric of the distinct requests, with its stored slice or the ``status`` that says why not.
 
     A sliced indicator is never resolved without its dimensions, not even by a slice's own column name.
+    ``choices`` lists what could be asked for instead, and ``choice_kind`` says whether these are indicators or slices.
     """
     selector = F.col("selector")
     is_key = matches(selector, _METRIC_KEY)
@@ -103,4 +111,7 @@ def resolve_metrics(requests: DataFrame, names: DataFrame) -> DataFrame:
         otherwise="ok",
     )
     judged = found.withColumn("status", status).withColumn("metric", F.expr("if(status = 'ok', get(fitting, 0), NULL)"))
-    return judged.select("request_id", "metric_no", "selector", "status", "metric.*")
+    choice_kind = first_that_applies(indicator="status = 'ambiguous_metric'", slice="array_size(fitting) = 0")
+    return judged.withColumn("choice_kind", choice_kind).selectExpr(
+        "request_id", "metric_no", "selector", "status", "metric.*", "choice_kind", f"{_CHOICES} AS choices"
+    )

@@ -8,7 +8,7 @@ resolved to, and the tool's ``data``. The request limits bound every list in it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import append_member
+from yearbook.functions.documents import append_member, json_with_nulls
 from yearbook.functions.rules import all_that_apply, first_that_applies
 from yearbook.functions.statistics import distances_from_centre
 from yearbook.operators.analytics.trends import TREND_COLUMNS
@@ -31,8 +31,8 @@ ERROR_MESSAGES = {
     "no_active_run": "No run has been loaded.",
     "country_not_found": "The active run has no facts for a requested country.",
     "metric_not_found": "The active run has no such metric or slice.",
-    "dimension_required": "The indicator is stored in slices; say which one is meant.",
-    "ambiguous_metric": "The selector fits several indicators; use SOURCE:CODE.",
+    "dimension_required": "The indicator is stored in slices; name one of the choices.",
+    "ambiguous_metric": "The selector fits several indicators; name one of the choices.",
     "result_limit_exceeded": "The result has too many rows; ask for less.",
     "same_metric": "A correlation needs two different metrics.",
     "no_data": "A requested series has no facts in the period.",
@@ -63,8 +63,8 @@ def respond(batch: Batch, max_rows: int = MAX_ROWS) -> DataFrame:
         .withColumn("status", status)
     )
     head = ["request_id", "tool", "status", run.id_column()]
-    success = append_member(_json(F.struct(*head, "warnings", "countries", "metrics")), "data", "data")
-    response = F.when(F.col("status") == "ok", success).otherwise(_json(F.struct(*head, _error())))
+    success = append_member(json_with_nulls(*head, "warnings", "countries", "metrics"), "data", "data")
+    response = F.when(F.col("status") == "ok", success).otherwise(json_with_nulls(*head, _error()))
     return answered.select(response.alias("response"))
 
 
@@ -149,7 +149,7 @@ def _answer(requests: DataFrame, shown: list[str], warnings: Column, fault: Colu
     """The shape that all tools share. A ``fault`` turns the answer into an error."""
     return requests.select(
         "request_id",
-        _json(F.struct(*shown)).alias("data"),
+        json_with_nulls(*shown).alias("data"),
         warnings.alias("warnings"),
         F.lit(fault).cast("string").alias("fault"),
     )
@@ -160,14 +160,10 @@ def _error() -> Column:
     return F.struct(
         F.col("status").alias("code"),
         F.element_at(messages, F.col("status")).alias("message"),
-        F.struct("broken_rule", "missing_countries", "unresolved_selector").alias("details"),
+        F.struct("broken_rule", "missing_countries", "unresolved_selector", "choices").alias("details"),
     ).alias("error")
 
 
 def _listed(*columns: str, where: str = "true") -> Column:
     """Aggregate: the given columns of a request's rows as a sorted list."""
     return F.expr(f"sort_array(collect_list(if({where}, struct({', '.join(columns)}), NULL)))")
-
-
-def _json(struct: Column) -> Column:
-    return F.to_json(struct, {"ignoreNullFields": "false"})

@@ -19,7 +19,7 @@ FROM (
 )
 """
 
-RESOLVED_METRICS = f"""
+_JUDGED_METRICS = f"""
 WITH stored AS (
     SELECT {METRIC}, i.alias, wide_column, list_transform(entries, lambda e: e.key) AS concepts,
            flatten(list_transform(entries, lambda e: list_transform(
@@ -42,10 +42,22 @@ WITH stored AS (
            CASE count(DISTINCT (source_id, indicator_code)) FILTER (fits)
                WHEN 0 THEN if(count(source_id) > 0 AND len(asked) = 0, 'dimension_required', 'metric_not_found')
                WHEN 1 THEN 'ok' ELSE 'ambiguous_metric' END AS status,
-           if(status = 'ok', min(struct_pack({METRIC})) FILTER (fits), NULL) AS metric
+           if(status = 'ok', min(struct_pack({METRIC})) FILTER (fits), NULL) AS metric,
+           list_sort(list(DISTINCT struct_pack(source_id, indicator_code)) FILTER (fits)) AS indicators,
+           list_sort(list(DISTINCT dimensions_json) FILTER (source_id IS NOT NULL)) AS slices
     FROM candidates GROUP BY request_id, metric_no, selector, asked
 )
-SELECT request_id, metric_no, selector, status, metric.* FROM judged
+FROM judged
+"""
+
+RESOLVED_METRICS = f"SELECT request_id, metric_no, selector, status, metric.* FROM ({_JUDGED_METRICS})"
+
+METRIC_CHOICES = f"""
+SELECT request_id, metric_no, selector, status,
+       CASE WHEN status = 'ambiguous_metric' THEN 'indicator' WHEN slices IS NOT NULL THEN 'slice' END AS choice_kind,
+       if(choice_kind = 'indicator', [i.source_id || ':' || i.indicator_code FOR i IN indicators],
+          coalesce(slices, [])) AS choices
+FROM ({_JUDGED_METRICS}) WHERE status != 'ok'
 """
 
 _REQUESTS = f"""

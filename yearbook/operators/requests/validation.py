@@ -36,24 +36,27 @@ def validate_requests(requests: DataFrame, run: Run, names: DataFrame) -> DataFr
     """One row per distinct request with its ``status``, ready to be answered if that is ``ok``.
 
     ``countries`` and ``metrics`` are distinct and as stored, and options have their defaults.
-    ``broken_rule`` and ``missing_countries`` explain ``invalid_request`` and ``country_not_found``.
+    ``broken_rule`` and ``missing_countries`` explain ``invalid_request`` and ``country_not_found``,
+    and ``choices`` lists what could be asked for in place of the ``unresolved_selector``.
     """
     requests = distinct_requests(requests).withColumn("countries", F.transform("countries", code))
-    asked_countries = requests.selectExpr("request_id", "explode(array_distinct(countries)) AS country_code")
+    checked = requests.withColumn("broken_rule", _broken_rule())
+    # Only requests within the limits are taken apart, so the limits bound every list that is collected here.
+    well_formed = checked.where("broken_rule IS NULL")
+    asked_countries = well_formed.selectExpr("request_id", "explode(array_distinct(countries)) AS country_code")
     missing = (
         lookup(asked_countries, run.facts.select("country_code").distinct(), ["country_code"], "left_anti")
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list("country_code")).alias("missing_countries"))
     )
     resolved = (
-        resolve_metrics(requests, names)
+        resolve_metrics(well_formed, names)
         .groupBy("request_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("metric_no", F.struct(*METRIC).alias("metric")))).alias("resolved"),
-            F.expr("min(if(status = 'ok', NULL, struct(metric_no, selector, status))) AS unresolved"),
+            F.expr("min(if(status = 'ok', NULL, struct(metric_no, selector, status, choices))) AS unresolved"),
         )
     )
-    checked = requests.withColumn("broken_rule", _broken_rule())
     status = first_that_applies(
         invalid_request="broken_rule IS NOT NULL",
         country_not_found="missing_countries IS NOT NULL",
@@ -67,6 +70,7 @@ def validate_requests(requests: DataFrame, run: Run, names: DataFrame) -> DataFr
         "broken_rule",
         "if(status = 'country_not_found', missing_countries, array()) AS missing_countries",
         "if(status = unresolved.status, unresolved.selector, NULL) AS unresolved_selector",
+        "if(status = unresolved.status, unresolved.choices, array()) AS choices",
         "sort_array(array_distinct(countries)) AS countries",
         "array_distinct(resolved.metric) AS metrics",
         *OPTIONS,

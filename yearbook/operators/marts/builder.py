@@ -1,7 +1,6 @@
 """Building the marts of one run."""
 
 from collections import Counter
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,6 +26,8 @@ WIDE_PREFIX_SCHEMA = """
     lending_type_name STRING, capital_city STRING, longitude DOUBLE, latitude DOUBLE, year INT
 """
 WIDE_PREFIX = schemas.columns(WIDE_PREFIX_SCHEMA)
+# No metric may take these names. The Gold tables put the run's id in front of the wide mart.
+RESERVED_COLUMNS = ["run_id", *WIDE_PREFIX]
 
 LONG_COLUMNS = """
     country_code country_name country_label region_name income_level_name latitude longitude year source_id
@@ -73,39 +74,24 @@ class Marts:
         backfilled = {name: F.coalesce(unless_blank(name), f"fallback.{name}") for name in _BACKFILLED}
         return self._with_country(described.withColumns(backfilled)).select(*LONG_COLUMNS)
 
-    def wide(self, complete_grid: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
-        """One row per country and year, with a column per metric slice or only the given ``columns``.
+    def wide(self, complete_grid: bool = True) -> DataFrame:
+        """One row per country and year, with a column per metric slice.
 
         The complete grid has every year of the run's period for every country with facts.
         """
-        columns = self.metric_columns if columns is None else columns
-        facts = self._checked_facts
-        if complete_grid:
-            years = F.explode(year_range(str(self.period.start), str(self.period.stop - 1)))
-            rows = self.countries().withColumn("year", years)
-        else:
-            rows = facts.select(*COUNTRY_YEAR).distinct()
-        if columns:
-            numbered = self._metrics.select(*METRIC, F.array_position(F.lit(columns), F.col("wide_column")).alias("no"))
-            cells = lookup(facts.select(*OBSERVATION, "value"), numbered.where("no > 0"), METRIC, "inner")
-            # One shuffle by country serves both steps of the pivot and the country join.
-            rows = (
-                union_all(cells.select(*COUNTRY_YEAR, "no", "value").where("value IS NOT NULL"), rows)
-                .repartition("country_code")
-                .groupBy(*COUNTRY_YEAR)
-                .pivot("no", list(range(1, len(columns) + 1)))
-                .agg(F.max("value"))
-                .toDF(*COUNTRY_YEAR, *columns)
-            )
-        return self._with_country(rows).select(*WIDE_PREFIX, *columns)
+        cells = self._pivot(self.metric_columns, complete_grid)
+        return self._with_country(cells).select(*WIDE_PREFIX, *self.metric_columns)
+
+    def wide_with_derived(self, complete_grid: bool = True) -> DataFrame:
+        """The wide mart followed by the derived metrics."""
+        derived = self.derived
+        return formulas.add_derived_metrics(self.wide(complete_grid), derived)
 
-    def wide_with_derived(self, complete_grid: bool = True, only_inputs: bool = False) -> DataFrame:
-        """The wide mart followed by the derived metrics, optionally with only the columns that they need."""
-        numeric = [*self.metric_columns, *[name for name, kind in WIDE_PREFIX.items() if kind != "STRING"]]
-        formulas.validate(self.derived, numeric, WIDE_PREFIX)
+    def only_derived(self) -> DataFrame:
+        """The derived metrics by country and year, after just the columns that they need."""
         inputs = {name for metric in self.derived for name in metric.inputs()}
-        columns = [name for name in self.metric_columns if name in inputs or not only_inputs]
-        return formulas.add_derived_metrics(self.wide(complete_grid, columns), self.derived)
+        cells = self._pivot([name for name in self.metric_columns if name in inputs], complete_grid=True)
+        return formulas.add_derived_metrics(cells, self.derived)
 
     def refuse_slices(self) -> None:
         """Raise if any metric has extra dimensions."""
@@ -120,8 +106,10 @@ class Marts:
 
     @cached_property
     def derived(self) -> list[formulas.DerivedMetric]:
-        """The configured derived metrics."""
-        return formulas.configured_metrics(self.settings)
+        """The configured derived metrics. Their syntax is checked before any fact is read, and then their names."""
+        metrics = formulas.configured_metrics(self.settings)
+        formulas.validate(metrics, self.metric_columns, RESERVED_COLUMNS)
+        return metrics
 
     @cached_property
     def metric_columns(self) -> list[str]:
@@ -158,6 +146,27 @@ class Marts:
         )
         return self.run.facts
 
+    def _pivot(self, columns: list[str], complete_grid: bool) -> DataFrame:
+        facts = self._checked_facts
+        if complete_grid:
+            years = F.explode(year_range(str(self.period.start), str(self.period.stop - 1)))
+            rows = self.countries().withColumn("year", years)
+        else:
+            rows = facts.select(*COUNTRY_YEAR).distinct()
+        if columns:
+            numbered = self._metrics.select(*METRIC, F.array_position(F.lit(columns), F.col("wide_column")).alias("no"))
+            cells = lookup(facts.select(*OBSERVATION, "value"), numbered.where("no > 0"), METRIC, "inner")
+            # One shuffle by country serves both steps of the pivot and the country join.
+            rows = (
+                union_all(cells.select(*COUNTRY_YEAR, "no", "value").where("value IS NOT NULL"), rows)
+                .repartition("country_code")
+                .groupBy(*COUNTRY_YEAR)
+                .pivot("no", list(range(1, len(columns) + 1)))
+                .agg(F.max("value"))
+                .toDF(*COUNTRY_YEAR, *columns)
+            )
+        return rows
+
     def _with_country(self, rows: DataFrame) -> DataFrame:
         fields = [name for name in WIDE_PREFIX if name not in ("country_label", "year")]
         return rows.join(self.run.countries.select(*fields), "country_code", "left").join(

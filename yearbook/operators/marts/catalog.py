@@ -1,5 +1,7 @@
 """The metrics of a run, and the stable column name that each slice gets in the wide mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,27 +51,29 @@ def metric_catalog(metrics: DataFrame) -> DataFrame:
     return metrics.select(*schemas.columns(CATALOG_SCHEMA)).distinct()
 
 
-def name_metrics(metrics: DataFrame, indicators: DataFrame, settings: DataFrame) -> DataFrame:
+def name_metrics(
+    metrics: DataFrame, indicators: DataFrame, settings: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Describe distinct stored metrics: their slice, their indicator's meaning and their ``wide_column``.
 
-    Spellings of one slice share a column. When different slices would get the same name, the first
+    Spellings of one slice share a column. When different slices have the same ``plain_name``, the first
     in catalog order keeps it and the others add a hash of what they are. A metric with unusable
-    slice text has no column.
+    slice text has no column. The columns ``within`` keep several versions of the settings apart.
     """
-    aliases = settings.where("kind = 'column_alias'").selectExpr("name AS metric_key", "content AS column_alias")
+    aliases = settings.where("kind = 'column_alias'").selectExpr(*within, "name metric_key", "content column_alias")
     meanings = indicators.select(*INDICATOR, "source_name", "alias", "name_ru", "category", "role")
     described = (
         describe_slices(metrics)
         .withColumn("metric_key", metric_key())
         .join(meanings, INDICATOR, "left")
-        .join(aliases, "metric_key", "left")
+        .join(aliases, [*within, "metric_key"], "left")
         .withColumn("base_column", _base_column())
         .withColumn("plain_name", F.concat("base_column", column_suffix("members")))
     )
-    is_first = F.rank().over(Window.partitionBy("plain_name").orderBy(*CATALOG_ORDER)) == 1
+    is_first = F.rank().over(Window.partitionBy(*within, "plain_name").orderBy(*CATALOG_ORDER)) == 1
     hashed_name = F.expr("concat(plain_name, '__', left(sha1(concat(metric_key, '|', dimension_signature)), 8))")
     named = described.withColumn("wide_column", F.when(is_first, F.col("plain_name")).otherwise(hashed_name))
-    return named.drop("column_alias", "plain_name")
+    return named.drop("column_alias")
 
 
 def _base_column() -> Column:

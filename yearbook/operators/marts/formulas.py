@@ -7,7 +7,7 @@ and only numbers, known columns and the operators below are turned into column e
 import ast
 import operator
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -56,7 +56,7 @@ class DerivedMetric:
         quoted = " ".join(_OPERAND.sub(r" ('\g<0>') ", self.formula).split())
         try:
             tree = ast.parse(quoted, mode="eval").body
-        except SyntaxError:
+        except (SyntaxError, RecursionError, MemoryError):
             tree = None
         allowed = (ast.BinOp, ast.UnaryOp, ast.Constant, ast.UAdd, ast.USub, *_OPERATORS)
         is_plain = _BETWEEN_OPERANDS.fullmatch(_OPERAND.sub("", self.formula))
@@ -66,25 +66,42 @@ class DerivedMetric:
 
 
 def configured_metrics(settings: DataFrame) -> list[DerivedMetric]:
-    """The derived metrics of the mart settings, in the order in which they apply."""
-    lines = settings.where("kind = 'derived_metric'").select("line_no", "name", "content", "round_digits")
-    return [DerivedMetric(*line[1:]) for line in sorted(collect_bounded(lines, "derived metrics"))]
+    """The derived metrics of the mart settings, in the order in which they apply. Bad syntax is refused here."""
+    lines = settings.where("kind = 'derived_metric'").select("line_no", "name", "content", "round_digits").fillna("")
+    metrics = [DerivedMetric(*line[1:]) for line in sorted(collect_bounded(lines, "derived metrics"))]
+    for metric in metrics:
+        metric.syntax()
+    return metrics
 
 
-def validate(metrics: Sequence[DerivedMetric], numeric: Collection[str], other: Collection[str] = ()) -> None:
-    """Refuse bad syntax, names that are neither ``numeric`` columns nor earlier metrics, and overwriting."""
+def problems(
+    metrics: Sequence[DerivedMetric], numeric: Collection[str], other: Collection[str] = ()
+) -> Iterator[tuple[DerivedMetric, str, str]]:
+    """Each metric's faults as a code and a message: bad syntax, a name that is taken or malformed, or unknown inputs.
+
+    Only the ``numeric`` columns and earlier metrics may be inputs, and the ``other`` names are taken too.
+    """
     known = set(numeric)
     for metric in metrics:
-        metric.syntax()
-        if unknown := metric.inputs() - known:
-            raise FormulaError(f"{metric.name} names unknown columns: {', '.join(sorted(unknown))}")
+        try:
+            metric.syntax()
+            if unknown := metric.inputs() - known:
+                yield metric, "unknown_name", f"{metric.name} names unknown columns: {', '.join(sorted(unknown))}"
+        except FormulaError as error:
+            yield metric, "bad_formula", str(error)
         if not re.fullmatch(COLUMN_NAME, metric.name):
-            raise FormulaError(f"{metric.name!r} is not a valid column name")
+            yield metric, "bad_column_name", f"{metric.name!r} is not a valid column name"
         if metric.name in known or metric.name in other:
-            raise FormulaError(f"{metric.name} would overwrite a column")
+            yield metric, "taken_name", f"{metric.name} would overwrite a column"
         known.add(metric.name)
 
 
+def validate(metrics: Sequence[DerivedMetric], numeric: Collection[str], other: Collection[str] = ()) -> None:
+    """Refuse the first of the `problems`."""
+    for _, _, message in problems(metrics, numeric, other):
+        raise FormulaError(message)
+
+
 def add_derived_metrics(wide: DataFrame, metrics: Sequence[DerivedMetric]) -> DataFrame:
     """Append validated metrics. A null operand, or an operation without a finite result, gives null."""
     # Each operation becomes a column of its own, since checking its result mentions it twice.

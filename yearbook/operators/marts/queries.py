@@ -50,7 +50,7 @@ def mart_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def derived_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the configured formulas for every row of the wide mart, as one row per formula."""
     marts = _marts(spark, data_dir)
-    wide = marts.wide_with_derived(only_inputs=True)
+    wide = marts.only_derived()
     values = F.create_map(*[part for metric in marts.derived for part in (F.lit(metric.name), F.col(metric.name))])
     return wide.select(*COUNTRY_YEAR, F.explode(values.cast("map<string, double>")).alias("name", "value"))
 

@@ -12,6 +12,7 @@ from tests.support.tables import (
     write_tables,
 )
 from yearbook.operators.audits.queries import audit_warehouse, check_settings
+from yearbook.operators.marts.queries import select_metrics
 
 
 def test_malformed_and_unused_settings_are_listed(spark, tmp_path):
@@ -25,8 +26,11 @@ def test_malformed_and_unused_settings_are_listed(spark, tmp_path):
             registry_entry("gone", "lower"),
         ],
         mart_settings=setting_lines(("column_alias", "2:OUT", "1st"), ("column_alias", "6:OUT", "a"), ("x", "y", "z")),
-        country_labels=[{"country_code": code} for code in ("AAA", "zz")],
-        country_groups=[{"group_key": "twins", "countries": ["AAA", "AAA", "ZZZ"]}, {"group_key": "void"}],
+        country_labels=[{"country_code": code, "country_label": "Имя"} for code in ("AAA", "zz")],
+        country_groups=[
+            {"group_key": "twins", "name_ru": "Имя", "countries": ["AAA", "AAA", "ZZZ"]},
+            {"group_key": "void"},
+        ],
     )
     assert set(keyed(check_settings(spark, data_dir), "setting", "entry", "severity", "problem")) == {
         ("indicator_registry", "Again", "error", "bad_alias"),
@@ -44,11 +48,41 @@ def test_malformed_and_unused_settings_are_listed(spark, tmp_path):
         ("country_groups", "twins AAA", "error", "repeated"),
         ("country_groups", "twins ZZZ", "warning", "no_facts"),
         ("country_groups", "void", "error", "no_members"),
+        ("country_groups", "void", "error", "blank_name"),
+    }
+
+
+def test_formulas_selectors_and_aliases_are_held_against_the_run(spark, tmp_path):
+    lines = {
+        ("column_alias", "2:OUT", "size"): ("warning", "colliding_column"),
+        ("column_alias", "2:POP", "size"): ("warning", "colliding_column"),
+        ("column_alias", "6:POP", "year"): ("error", "taken_name"),
+        ("derived_metric", "broken", "size +* open(1)"): ("error", "bad_formula"),
+        ("derived_metric", "absent", None): ("error", "bad_formula"),
+        ("derived_metric", "early", "fine * 2"): ("error", "unknown_name"),
+        ("derived_metric", "fine", "size * 2"): None,
+        ("derived_metric", "placed", "fine + latitude"): ("error", "unknown_name"),
+        ("derived_metric", "run_id", "1"): ("error", "taken_name"),
+        ("selector", "known", "OUT"): None,
+        ("selector", "unknown", "nosuch"): ("warning", "not_found"),
+        ("selector", "twofold", "POP"): ("warning", "ambiguous"),
     }
+    stored = [(2, "OUT"), (2, "POP"), (6, "POP")]
+    data_dir = write_tables(
+        tmp_path,
+        etl_run=[ledger_row()],
+        fact_observation=[fact(code, "AAA", 2000, 1.0, source_id=source) for source, code in stored],
+        mart_settings=setting_lines(*lines),
+    )
+    found = keyed(check_settings(spark, data_dir).where("setting = 'mart_settings'"), "entry", "severity", "problem")
+    assert set(found) == {(f"{kind} {name}", *finding) for (kind, name, _), finding in lines.items() if finding}
 
 
-def test_the_sample_settings_have_no_errors(spark, data_dir):
-    assert check_settings(spark, data_dir).where("severity = 'error'").collect() == []
+def test_the_sample_settings_have_no_errors_but_their_bad_selectors_are_listed(spark, data_dir):
+    findings = check_settings(spark, data_dir).where("draft_id IS NULL").collect()
+    assert {row.severity for row in findings} == {"warning"}
+    unresolved = sorted(row.status for row in select_metrics(spark, data_dir).where("status != 'ok'").collect())
+    assert unresolved and sorted(row.problem for row in findings if row.entry.startswith("selector")) == unresolved
 
 
 def test_the_ledger_is_reconciled_with_the_tables(spark, tmp_path):

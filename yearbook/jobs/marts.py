@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.errors import MartError
+from yearbook.operators.audits.settings import refuse_malformed
 from yearbook.operators.marts.builder import LONG_COLUMNS, WIDE_PREFIX, Marts
 from yearbook.operators.marts.catalog import CATALOG_SCHEMA, COLUMN_NAME
 from yearbook.operators.marts.selection import MartScope, apply_scope, check_scope
@@ -126,8 +127,9 @@ def _metric_columns(wide_columns: list[str]) -> list[str]:
 
 
 def _checked_wide(marts: Marts, complete_grid: bool = True) -> DataFrame:
-    if not marts.period:
+    if marts.run.facts.isEmpty():
         raise MartError(f"run {marts.run.run_id} has no facts to export")
+    refuse_malformed(mart_settings=marts.settings, country_labels=marts.labels)
     return marts.wide_with_derived(complete_grid)
 
 

@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.audits import settings, warehouse
 from yearbook.plans.joins import union_all
+from yearbook.plans.parallel import concurrently
+from yearbook.sources.settings import DRAFT_LISTS, draft_tables
 from yearbook.sources.tables import Tables
 
 
 def check_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what is malformed in the registry, mart settings, labels and groups, or matches no fact of the run."""
+    """List what is malformed in the registry, mart settings, labels and groups, or doesn't fit the active run.
+
+    Every draft is checked under its ``draft_id``, and the current settings under null.
+    """
     tables = Tables(spark, data_dir)
-    run = tables.active_run()
-    return union_all(
-        settings.check_registry(tables["indicator_registry"], run),
-        settings.check_mart_settings(tables["mart_settings"], run),
-        settings.check_country_labels(tables["country_labels"], run),
-        settings.check_country_groups(tables["country_groups"], run),
+    run, drafts = tables.active_run(), tables["settings_drafts"]
+    current = {name: settings.as_draft(tables[name]) for name in DRAFT_LISTS}
+    of_drafts, of_current = concurrently(
+        spark,
+        lambda: settings.check_settings(drafts, draft_tables(drafts), run),
+        lambda: settings.check_settings(settings.as_draft(spark.range(1)), current, run),
     )
+    unlabelled = settings.unlabelled_countries(tables["country_labels"], run)
+    return union_all(of_drafts, union_all(of_current, unlabelled).drop("draft_id"))
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ COUNTRY_LABELS = "country_code STRING, country_label STRING"
 
 COUNTRY_GROUPS = "group_key STRING, name_ru STRING, description STRING, countries ARRAY<STRING>"
 
+SETTINGS_DRAFTS = f"""
+    draft_id BIGINT, saved_at TIMESTAMP, registry_entries ARRAY<STRUCT<{INDICATOR_REGISTRY}>>,
+    mart_entries ARRAY<STRUCT<kind: STRING, name: STRING, content: STRING, round_digits: INT>>,
+    label_entries ARRAY<STRUCT<{COUNTRY_LABELS}>>, group_entries ARRAY<STRUCT<{COUNTRY_GROUPS}>>
+"""
+
 ETL_RUN = "run_id STRING, loaded_at TIMESTAMP, source_path STRING, status STRING"
 
 DIM_COUNTRY = """
@@ -64,6 +70,7 @@ BY_TABLE = {
     "mart_settings": MART_SETTINGS,
     "country_labels": COUNTRY_LABELS,
     "country_groups": COUNTRY_GROUPS,
+    "settings_drafts": SETTINGS_DRAFTS,
     "etl_run": ETL_RUN,
     "dim_country": DIM_COUNTRY,
     "dim_indicator": DIM_INDICATOR,

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.sources import files, schemas
 from yearbook.sources.local import local_frame
+from yearbook.sources.settings import DRAFT_LISTS, SettingsStore
 from yearbook.sources.silver_store import SilverStore
 from yearbook.sources.star import Run, StarTables, active_run_id
 from yearbook.sources.warehouse import Warehouse
 
 # Settings that a folder may do without. They are then read as empty.
-OPTIONAL_TABLES = ("mart_settings", "country_labels", "country_groups")
+OPTIONAL_TABLES = ("mart_settings", "country_labels", "country_groups", "settings_drafts")
 
 
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files.
 
     If the folder also holds a ``warehouse`` written by this library, the ledger and the star tables
-    are read from there.
+    are read from there. Likewise, the current draft in its ``settings`` replaces the four settings tables.
 
     Spark reads a declared column that the files lack as null. Jobs that must refuse such a table ask
     for ``only_stored_columns``, at the price of a look at one file's footer.
@@ -33,6 +34,8 @@ class Tables:
         return f"{name}.parquet" in files.names(self.spark, self.root)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in DRAFT_LISTS and self._published_settings:
+            return self._published_settings[name]
         if name in OPTIONAL_TABLES and name not in self:
             return local_frame(self.spark, [], schemas.BY_TABLE[name])
         path = f"{self.root}/{name}.parquet"
@@ -67,6 +70,10 @@ class Tables:
         """The newest loaded run, fixed now so that every later step sees the same snapshot."""
         return self._warehouse.active_run() if self._warehouse else self.star().run(active_run_id(self.ledger()))
 
+    @cached_property
+    def _published_settings(self) -> dict[str, DataFrame]:
+        return SettingsStore(self.spark, f"{self.root}/settings").current()
+
     @cached_property
     def _warehouse(self) -> Warehouse | None:
         warehouse = Warehouse(self.spark, f"{self.root}/warehouse")

@@ -412,3 +412,60 @@ WITH scopes AS ({SCOPES}), requested AS ({REQUESTED_COUNTRIES}), selected AS ({S
 {_rule("observations.value_completeness", "SELECT run_id, 1 FROM checked WHERE value IS NULL", "warning")} UNION ALL
 {_rule("observations.key_coverage", _UNCOVERED_KEYS, "warning")}
 """
+
+
+def _offenders(
+    name: str, key: str, rows: str, affected: str = "1", status: str = "failed", having: str = "true"
+) -> str:
+    return f"""(SELECT run_id, '{name}' AS name, '{status}' AS status, {key}, {affected}::BIGINT AS affected
+                FROM {rows} GROUP BY run_id, {key} HAVING {having})"""
+
+
+_DESCRIBED = f"indicators SEMI JOIN selected USING (run_id, {_INDICATOR})"
+_EXPECTED = """
+(SELECT *, unnest(generate_series(greatest(start_year, 1960), least(end_year, 2100)))::INT AS year
+ FROM scopes JOIN requested USING (run_id) JOIN selected USING (run_id))
+"""
+_OFFENDERS_BY_RULE = [
+    _offenders("countries.unique_key", "country_code", "countries", "count(*)", having="count(*) > 1"),
+    _offenders("countries.scope_present", "country_code", "requested ANTI JOIN countries USING (run_id, country_code)"),
+    _offenders(
+        "countries.no_aggregates",
+        "country_code",
+        "countries JOIN scopes USING (run_id) WHERE is_aggregate AND exclude_aggregates",
+        "count(*)",
+    ),
+    _offenders("indicators.unique_key", _INDICATOR, "indicators", "count(*)", having="count(*) > 1"),
+    _offenders("indicators.scope_present", _INDICATOR, f"selected ANTI JOIN indicators USING (run_id, {_INDICATOR})"),
+    _offenders("indicators.selected_units", _INDICATOR, f"{_DESCRIBED} WHERE {clean('unit')} = ''", status="warning"),
+    _offenders(
+        "indicators.selected_categories",
+        _INDICATOR,
+        f"{_DESCRIBED} WHERE {clean('category')} IN ('', 'uncategorized')",
+        status="warning",
+    ),
+    _offenders("observations.unique_key", OBSERVATION, "facts", "count(*)", having="count(*) > 1"),
+    _offenders("observations.country_scope", "country_code", "facts ANTI JOIN requested USING (run_id, country_code)"),
+    _offenders("observations.indicator_scope", _INDICATOR, f"facts ANTI JOIN selected USING (run_id, {_INDICATOR})"),
+    _offenders(
+        "observations.year_range",
+        OBSERVATION,
+        "facts JOIN scopes USING (run_id) WHERE year IS NULL OR year < start_year OR year > end_year",
+        "count(*)",
+    ),
+    _offenders("observations.value_completeness", OBSERVATION, "facts WHERE value IS NULL", "count(*)", "warning"),
+    _offenders(
+        "observations.key_coverage",
+        f"{_INDICATOR}, country_code, year",
+        f"{_EXPECTED} ANTI JOIN facts USING (run_id, {_INDICATOR}, country_code, year)",
+        status="warning",
+    ),
+]
+
+QUALITY_OFFENDERS = f"""
+WITH scopes AS ({SCOPES}), requested AS ({REQUESTED_COUNTRIES}), selected AS ({SELECTED}),
+     countries AS ({SILVER_COUNTRIES}), indicators AS ({SILVER_INDICATORS}),
+     facts AS (FROM ({OBSERVATIONS}) SEMI JOIN scopes USING (run_id))
+SELECT run_id, name, status, {_INDICATOR}, country_code, year, dimensions_json, affected
+FROM ({" UNION ALL BY NAME ".join(_OFFENDERS_BY_RULE)})
+"""

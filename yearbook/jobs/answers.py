@@ -1,12 +1,15 @@
-"""Answering a mixed batch of analytical requests end to end."""
+"""Answering batches of analytical requests and catalog searches end to end."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.audits.settings import refuse_malformed
 from yearbook.operators.requests.batch import Batch
 from yearbook.operators.requests.responses import respond
+from yearbook.operators.serving.catalogs import country_catalog, indicator_catalog
+from yearbook.operators.serving.responses import respond_to_searches
 from yearbook.sources import schemas
-from yearbook.sources.reports import output_folder
+from yearbook.sources.reports import output_folder, write_report
 from yearbook.sources.tables import Tables
 from yearbook.sources.versions import Versions
 
@@ -22,6 +25,7 @@ def answer_tool_requests(
     All are answered from the same run. A bad request gets an error response and affects no other.
     """
     tables = Tables(spark, data_dir)
+    refuse_malformed(mart_settings=tables["mart_settings"])
     requests = tables["tool_requests"] if requests_json is None else _read_requests(spark, requests_json)
     batch = Batch.prepare(tables.active_run(), requests, tables["mart_settings"])
     responses = Versions(spark, f"{output_folder(spark, output_dir)}/responses")
@@ -31,6 +35,18 @@ def answer_tool_requests(
     return written.selectExpr("head.*", "value AS response")
 
 
+def answer_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one JSON response per saved search to ``output_dir/search_responses``, and return them as written.
+
+    All are answered from the same run. A bad search gets an error response and affects no other.
+    """
+    tables = Tables(spark, data_dir)
+    refuse_malformed(country_labels=tables["country_labels"])
+    run = tables.active_run()
+    catalogs = country_catalog(run, tables["country_labels"]), indicator_catalog(run)
+    return write_report(respond_to_searches(tables["saved_searches"], *catalogs), output_dir, "search_responses")
+
+
 def _read_requests(spark: SparkSession, path: str) -> DataFrame:
     """A line that doesn't fit the schema loses its tool, and so is refused. Lines without an id share one response."""
     reader = spark.read.schema(f"{schemas.TOOL_REQUESTS}, misfit STRING").option("columnNameOfCorruptRecord", "misfit")

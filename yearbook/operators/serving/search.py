@@ -17,9 +17,11 @@ DEFAULT_RESULTS = 20
 MAX_RESULTS = 100
 
 _GRAM_LENGTH = 3
+_COUNTRY_COLUMNS = ("country_code", "country_name", "region_name", "income_level_name", "country_label")
+_INDICATOR_COLUMNS = (*INDICATOR, "alias", "indicator_name", "indicator_name_ru", "category", "unit", "slices")
 
 
-def search_countries(catalog: DataFrame, searches: DataFrame) -> DataFrame:
+def search_countries(catalog: DataFrame, searches: DataFrame, shown: Sequence[str] = _COUNTRY_COLUMNS) -> DataFrame:
     """Match by code, name or translated label, optionally within a region and an income level.
 
     Best first: the exact code, the exact name, names that start with the query, the rest. A blank
@@ -38,11 +40,10 @@ def search_countries(catalog: DataFrame, searches: DataFrame) -> DataFrame:
              WHEN startswith(lower(country_name), query) THEN 2
              ELSE 3 END
     """)
-    shown = ["country_code", "country_name", "region_name", "income_level_name", "country_label"]
     return _best(found, tier, [F.asc_nulls_last("country_name"), "country_code"], shown)
 
 
-def search_indicators(catalog: DataFrame, searches: DataFrame) -> DataFrame:
+def search_indicators(catalog: DataFrame, searches: DataFrame, shown: Sequence[str] = _INDICATOR_COLUMNS) -> DataFrame:
     """Match by code, alias, name or translated name, optionally within categories.
 
     Best first: the exact code, the exact alias, the rest. A blank query finds nothing.
@@ -53,7 +54,6 @@ def search_indicators(catalog: DataFrame, searches: DataFrame) -> DataFrame:
         "size(categories) = 0 OR array_contains(categories, lower(category))"
     )
     tier = F.expr("CASE query WHEN lower(indicator_code) THEN 0 WHEN lower(alias) THEN 1 ELSE 2 END")
-    shown = [*INDICATOR, "alias", "indicator_name", "indicator_name_ru", "category", "unit", "slices"]
     return _best(found, tier, [F.asc_nulls_last("indicator_name"), *INDICATOR], shown)
 
 

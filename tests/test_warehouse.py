@@ -5,13 +5,16 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.session import settings
+from tests.support.stores import rows_in_use
 from tests.support.tables import arrow_table, at, country, fact, frame, keyed, ledger_row, pick, run_of, series
 from yearbook.errors import MartError, StoreError
 from yearbook.jobs.marts import export_marts
 from yearbook.jobs.warehouse import load_silver_run, load_warehouse, resume_load
 from yearbook.operators.serving.views import register_views
+from yearbook.sources.silver_store import SilverStore
 from yearbook.sources.star import StarTables, active_run_id
-from yearbook.sources.versions import Versions
+from yearbook.sources.versions import Versions, number_of
 from yearbook.sources.warehouse import Warehouse
 
 
@@ -58,21 +61,49 @@ def test_a_refused_load_leaves_no_trace(spark, warehouse):
     for reason, run in refused.items():
         with pytest.raises(StoreError, match=reason):
             warehouse.load_run(run, "silver")
-    assert not warehouse.exists()
-    assert len(warehouse.unused_paths()) == 1
+    with pytest.raises(StoreError, match="unsafe run id"):
+        warehouse.load_runs(replace(good, facts=refused["unsafe run id"].facts), "silver")
+    assert not warehouse.exists() and warehouse.unused_paths() == []
 
 
-def test_a_restart_replaces_what_a_stopped_load_left(spark, warehouse):
+def test_a_restart_replaces_and_frees_what_a_stopped_load_left(spark, warehouse, tmp_path):
     ledger = frame(spark, "etl_run", [ledger_row("old"), ledger_row("new", 1)])
     leftovers = [fact("OUT", "AAA", 2000, 1.0, run_id="old"), *[fact("OUT", "AAA", 2099, 7.0, run_id="new")] * 2]
-    warehouse.adopt(star_of(spark, leftovers), ledger.where("run_id = 'old'"))
+    doubled = frame(spark, "dim_country", [country("AAA", run_id="new")] * 2)
+    warehouse.adopt(replace(star_of(spark, leftovers), countries=doubled), ledger.where("run_id = 'old'"))
     assert warehouse.active_run().run_id == "old"
 
-    whole = run_of(spark, series("OUT", "AAA", 2000, [2.0, 3.0]), run_id="new")
+    whole = run_of(spark, series("OUT", "AAA", 2000, [2.0, 3.0]), [country("AAA")], run_id="new")
     assert resume_load(warehouse, whole, ledger)
     assert not resume_load(warehouse, whole, ledger)
     assert warehouse.active_run().run_id == "new"
     assert stored(warehouse) == {("old", 2000, 1.0), ("new", 2000, 2.0), ("new", 2001, 3.0)}
+    assert sorted(row["year"] for row in rows_in_use(warehouse, tmp_path, "fact_observation")) == [2000, 2000, 2001]
+    assert len(rows_in_use(warehouse, tmp_path, "dim_country")) == 1
+
+
+def test_a_small_run_lies_within_two_files_and_a_large_one_is_split(spark, warehouse, tmp_path):
+    runs = ["large" if number % 3 == 0 else f"small{number % 100:02d}" for number in range(6000)]
+    facts = [fact("OUT", f"C{number}", 2000, 1.0, run_id=run) for number, run in enumerate(runs)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        silver = SilverStore(spark, str(tmp_path / "silver"))
+        silver.append(star_of(spark, facts), [])
+        warehouse.load_runs(silver.star(), silver.root)
+    for store in ("silver", "warehouse"):
+        footers = [pq.read_metadata(path) for path in (tmp_path / store).glob("*/fact_observation/*.parquet")]
+        ranges = [footer.row_group(0).column(0).statistics for footer in footers]
+        files = {run: sum(ids.min <= run <= ids.max for ids in ranges) for run in set(runs)}
+        assert len(footers) == 8 and files.pop("large") >= 3 and max(files.values()) <= 2
+
+
+def test_many_small_loads_are_merged_without_changing_a_row(spark, warehouse, tmp_path):
+    for size in (3, 1, 2):
+        warehouse.load_run(run_of(spark, series("OUT", "AAA", 2000, [1.0] * size), run_id=f"r{size}"), "silver", size)
+    before = stored(warehouse), keyed(warehouse.ledger().drop("load_id"), "run_id")
+    warehouse.compact(max_loads=2)
+    assert (stored(warehouse), keyed(warehouse.ledger().drop("load_id"), "run_id")) == before
+    loads = {row.run_id: number_of(row.load_id) for row in warehouse.ledger().collect()}
+    assert loads == {"r3": 1, "r1": 4, "r2": 4} and len(rows_in_use(warehouse, tmp_path, "fact_observation")) == 6
 
 
 def test_a_run_folder_from_another_tool_is_loaded(spark, tmp_path):

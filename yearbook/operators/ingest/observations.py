@@ -25,7 +25,7 @@ _LAST_OF_EACH_EXTRA = """
 """
 
 # What a fact takes over from its indicator: the fact's column, and the indicator's.
-_MEANINGS = {
+MEANINGS = {
     "indicator_alias": "alias",
     "indicator_name_ru": "name_ru",
     "indicator_category": "category",
@@ -60,7 +60,7 @@ def normalize_observations(records: DataFrame) -> DataFrame:
 
 def enrich_observations(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     """Copy each indicator's meaning onto its observations. ``indicators`` must be unique by run and key."""
-    meanings = indicators.selectExpr(*RUN_INDICATOR, *[f"{source} AS {name}" for name, source in _MEANINGS.items()])
+    meanings = indicators.selectExpr(*RUN_INDICATOR, *[f"{source} AS {name}" for name, source in MEANINGS.items()])
     return lookup(observations, meanings, RUN_INDICATOR)
 
 

@@ -46,6 +46,6 @@ class SilverStore:
     def append(self, new_runs: StarTables, after: list[str]) -> None:
         """Store runs that the batches ``after`` don't hold. Refused if the store has changed since."""
         with self._batches.draft(after) as batch:
-            new_runs.write(self._batches.path(batch), sort=True)
+            new_runs.write(self._batches.path(batch))
             counts = self.star([batch]).row_counts().withColumn("batch", F.lit(batch))
             counts.write.parquet(self._batches.path(batch, "runs"))

@@ -46,9 +46,13 @@ class StarTables:
         chosen = F.col("run_id") == F.lit(run_id)
         return Run(self.countries.where(chosen), self.indicators.where(chosen), self.facts.where(chosen), run_id)
 
+    def run_ids(self) -> DataFrame:
+        """The distinct ``run_id`` values of the three tables."""
+        return union_all(*[table.select("run_id") for table in self]).distinct()
+
     def only_run(self) -> "Run":
         """The one run that the tables hold. None, or rows of several, are refused."""
-        found = union_all(*[table.select("run_id") for table in self]).distinct().limit(2).collect()
+        found = self.run_ids().limit(2).collect()
         if len(found) != 1:
             raise StoreError(f"a load needs exactly one run id, but found {'several' if found else 'none'}")
         return Run(*self, found[0].run_id)
@@ -86,15 +90,15 @@ class StarTables:
             F.count_if("is_missing").alias("missing_values"),
         )
 
-    def write(self, folder: str, sort: bool = False) -> None:
-        """Write the tables side by side as Parquet, optionally with each file sorted by its key.
+    def write(self, folder: str) -> None:
+        """Write the tables side by side as Parquet, each file holding one sorted range of the table's key.
 
         There is no folder per run, since runs may be many and small. Parquet's statistics let a
-        reader skip the other runs and indicators of sorted files instead.
+        reader skip the files of other runs and indicators instead, and a large run spans many files.
         """
         writes = []
         for table, (name, key) in zip(self, STAR_KEYS.items()):
-            ordered = table.sortWithinPartitions(*key) if sort else table
+            ordered = table.repartitionByRange(*key).sortWithinPartitions(*key)
             writes.append(partial(ordered.write.parquet, f"{folder}/{name}"))
         concurrently(self.facts.sparkSession, *writes)
 

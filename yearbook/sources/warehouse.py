@@ -3,29 +3,34 @@
 A *load* is one committed version with the three star tables of one or more runs, followed by their
 ledger rows. A run's rows are those of the latest load that holds it. So loading a run again replaces
 it at the instant of the commit, other runs' files are never touched, and what a stopped or replaced
-load wrote is in no table.
+load wrote is in no table. A load may also just record that a run has expired.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yearbook.errors import StoreError
 from yearbook.functions.text import matches
-from yearbook.plans.bounds import collect_bounded
 from yearbook.plans.joins import union_all
+from yearbook.plans.scratch import materialize
 from yearbook.sources import schemas
+from yearbook.sources.local import local_frame
 from yearbook.sources.star import LOADED, ROW_COUNTS, STAR_SCHEMAS, Run, StarTables, newest_runs
 from yearbook.sources.versions import Versions
 
 LEDGER = "etl_run"
 LEDGER_SCHEMA = f"""
     {schemas.ETL_RUN}, countries BIGINT, indicators BIGINT, observations BIGINT, missing_values BIGINT,
-    wide_rows BIGINT, load_id STRING
+    wide_rows BIGINT, load_id STRING, is_expired BOOLEAN
 """
 _COUNTS = [*ROW_COUNTS, "missing_values"]
 
+# Every reader lists the files of all loads in use, so compaction merges the smallest beyond this number.
+MAX_LIVE_LOADS = 64
+
 
 class Warehouse:
     """The runs stored under one location."""
@@ -40,19 +45,16 @@ class Warehouse:
 
     def ledger(self) -> DataFrame:
         """One row per registered run, with the number of rows stored for it."""
-        return self._holdings().where("is_current AND status IS NOT NULL").drop("is_current")
+        return self._holdings().where("is_current AND status IS NOT NULL").drop("is_current", "is_expired")
+
+    def expired_runs(self) -> DataFrame:
+        """The ids of the runs that have expired and weren't loaded again since."""
+        return self._holdings().where("is_current AND is_expired").select("run_id")
 
     def star(self) -> StarTables:
         """The current rows of all runs."""
         holdings = self._holdings()
-        currency = [F.bool_or("is_current").alias("any"), F.bool_and("is_current").alias("all")]
-        loads = collect_bounded(holdings.groupBy("load_id").agg(*currency), "loads")
-        parts = [self._read([load.load_id for load in loads if load.all])]
-        for load in loads:
-            if load.any and not load.all:
-                replaced = holdings.where((F.col("load_id") == load.load_id) & ~F.col("is_current"))
-                parts.append(self._read([load.load_id]).without_runs(replaced))
-        return StarTables(*[union_all(*frames) for frames in zip(*parts)])
+        return self._current_rows(self._live_loads(holdings), holdings)
 
     def active_run(self) -> Run:
         """The newest loaded run, read from the one load that holds it."""
@@ -61,10 +63,13 @@ class Warehouse:
 
     def load_run(self, silver: StarTables, source_path: str, wide_rows: int | None = None) -> None:
         """Store or replace exactly one Silver run. ``wide_rows`` is the size of its exported wide mart, if any."""
-        self._load_silver(silver.conformed().only_run(), source_path, wide_rows)
+        run = silver.conformed().only_run()
+        _refuse_unsafe(local_frame(self.spark, [[run.run_id]], "run_id STRING"))
+        self._load_silver(run, source_path, wide_rows)
 
     def load_runs(self, silver: StarTables, source_path: str) -> None:
         """Store or replace any number of Silver runs in one commit."""
+        _refuse_unsafe(silver.conformed().run_ids())
         self._load_silver(silver, source_path, None)
 
     def adopt(self, star: StarTables, ledger: DataFrame) -> None:
@@ -72,13 +77,38 @@ class Warehouse:
 
         A run may have rows but no ledger row, or the reverse; both are kept as they are.
         """
-        given = ledger.selectExpr(*schemas.columns(schemas.ETL_RUN), "bigint(NULL) AS wide_rows")
+        _refuse_unsafe(union_all(star.run_ids(), ledger.select("run_id")))
+        given = ledger.select(*schemas.columns(schemas.ETL_RUN))
         self._load(star, lambda runs: runs.drop("loaded_at").join(given, "run_id", "full").fillna(0, _COUNTS))
 
+    def rewrite(self, star: StarTables) -> None:
+        """Replace the rows of all runs by corrected ones with the same keys, in one commit. The ledger stays."""
+        self._load(star, lambda _: self._holdings().where("is_current"))
+
+    def expire(self, runs: DataFrame) -> None:
+        """Take the runs with a ``run_id`` in ``runs`` out of all tables, and out of every file that stays in use."""
+        expired = materialize(runs.select("run_id", F.lit(True).alias("is_expired")), "expired")
+        if not expired.isEmpty():
+            marked = self._holdings().join(expired.toDF("run_id", "is_due"), "run_id", "left")
+            holdings = marked.withColumn("is_current", F.expr("is_current AND is_due IS NULL"))
+            self._move([load for load in self._live_loads(holdings) if not load.is_whole], holdings, expired)
+
+    def compact(self, free_replaced: bool = True, max_loads: int = MAX_LIVE_LOADS) -> None:
+        """Move current rows, unchanged, into one new load, so that their old loads become `unused_paths`.
+
+        These are the loads that also hold replaced runs, if ``free_replaced``, and the smaller half of all
+        loads if more than ``max_loads`` are in use.
+        """
+        if free_replaced or len(self._loads.committed()) > max_loads:
+            holdings = self._holdings()
+            loads = sorted(self._live_loads(holdings), key=lambda load: load.size)
+            merged = len(loads) - max_loads // 2 if len(loads) > max_loads else 0
+            if moved := loads[:merged] + [load for load in loads[merged:] if free_replaced and not load.is_whole]:
+                self._move(moved, holdings)
+
     def unused_paths(self) -> list[str]:
-        """What stopped and wholly replaced loads left, for a retention policy to clear."""
-        live = collect_bounded(self._holdings().where("is_current").select("load_id").distinct(), "loads")
-        return self._loads.unused([row.load_id for row in live])
+        """What stopped, expired and wholly replaced loads left, for a retention policy to clear."""
+        return self._loads.unused([load.load_id for load in self._live_loads(self._holdings())])
 
     def _load_silver(self, silver: StarTables, source_path: str, wide_rows: int | None) -> None:
         """A run's time is that of its newest row, so loading an old run doesn't make it the active one."""
@@ -93,19 +123,38 @@ class Warehouse:
     def _load(self, star: StarTables, register: Callable[[DataFrame], DataFrame]) -> None:
         """Write the data, then the ledger rows that ``register`` makes of what was stored, then commit."""
         tables = star.conformed()
-        is_safe = matches(F.col("run_id"), "[A-Za-z0-9._=-]+")
         with self._loads.draft() as load_id:
             tables.write(self._loads.path(load_id))
             runs = register(self._read([load_id]).row_counts()).withColumn("load_id", F.lit(load_id))
-            runs.select(*schemas.columns(LEDGER_SCHEMA)).write.parquet(self._loads.path(load_id, LEDGER))
-            unsafe = self._loads.read(LEDGER, LEDGER_SCHEMA, [load_id]).where(~is_safe.eqNullSafe(True)).first()
-            if unsafe:
-                raise StoreError(f"unsafe run id: {unsafe.run_id!r}")
+            runs.to(StructType.fromDDL(LEDGER_SCHEMA)).write.parquet(self._loads.path(load_id, LEDGER))
+
+    def _move(self, loads: list[Row], holdings: DataFrame, *also: DataFrame) -> None:
+        """Commit the current rows of some loads as a new one, with their ledger rows and ``also`` these."""
+        entries = holdings.where(F.col("is_current") & F.col("load_id").isin([load.load_id for load in loads]))
+        self._load(self._current_rows(loads, holdings), lambda _: union_all(entries, *also))
 
     def _holdings(self) -> DataFrame:
         """One row per load and run in it; ``is_current`` marks the run's latest load."""
         latest_first = Window.partitionBy("run_id").orderBy(F.length("load_id").desc(), F.desc("load_id"))
         return self._loads.read(LEDGER, LEDGER_SCHEMA).withColumn("is_current", F.row_number().over(latest_first) == 1)
 
+    def _live_loads(self, holdings: DataFrame) -> list[Row]:
+        """The loads with a current run. They are no more than the commits, whose names are listed here anyway."""
+        measures = "sum(if(is_current, coalesce(observations, 0), NULL)) AS size", "bool_and(is_current) AS is_whole"
+        return holdings.groupBy("load_id").agg(*map(F.expr, measures)).where("size IS NOT NULL").collect()
+
+    def _current_rows(self, loads: list[Row], holdings: DataFrame) -> StarTables:
+        parts = [self._read([load.load_id for load in loads if load.is_whole])]
+        for load in loads:
+            if not load.is_whole:
+                replaced = holdings.where((F.col("load_id") == load.load_id) & ~F.col("is_current"))
+                parts.append(self._read([load.load_id]).without_runs(replaced))
+        return StarTables(*[union_all(*frames) for frames in zip(*parts)])
+
     def _read(self, load_ids: list[str]) -> StarTables:
         return StarTables(*[self._loads.read(table, schema, load_ids) for table, schema in STAR_SCHEMAS.items()])
+
+
+def _refuse_unsafe(runs: DataFrame) -> None:
+    if unsafe := runs.where(~matches(F.col("run_id"), "[A-Za-z0-9._=-]+").eqNullSafe(True)).first():
+        raise StoreError(f"unsafe run id: {unsafe.run_id!r}")

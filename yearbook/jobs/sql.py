@@ -112,3 +112,27 @@ SELECT run_id, count(*) AS long_rows, count(DISTINCT country_code) * (max(year)
            AS derived_metrics
 FROM ({LONG_MART}) GROUP BY run_id
 """
+
+EXPIRED_RUNS = """
+WITH stored AS (
+    SELECT run_id, max(loaded_at) AS newest_row, count(*) FILTER (kind = 'country') AS country_rows,
+           count(*) FILTER (kind = 'indicator') AS indicator_rows, count(*) FILTER (kind = 'fact') AS fact_rows
+    FROM (SELECT run_id, loaded_at, 'country' AS kind FROM dim_country
+          UNION ALL SELECT run_id, loaded_at, 'indicator' FROM dim_indicator
+          UNION ALL SELECT run_id, loaded_at, 'fact' FROM fact_observation)
+    GROUP BY run_id
+), runs AS (
+    SELECT *, coalesce(loaded_at, newest_row) AS run_time,
+           count(*) FILTER (status = 'loaded') OVER (
+               ORDER BY coalesce(loaded_at, newest_row), run_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+           ) AS later_loads
+    FROM etl_run FULL JOIN stored USING (run_id)
+)
+SELECT run_id, status, run_time, if(later_loads < 2, 'kept', 'expired') AS action,
+       coalesce(fact_rows, 0) AS observations_before, (later_loads < 2 AND status IS NOT NULL)::BIGINT AS ledger_rows,
+       if(later_loads < 2, coalesce(country_rows, 0), 0) AS countries,
+       if(later_loads < 2, coalesce(indicator_rows, 0), 0) AS indicators,
+       if(later_loads < 2, coalesce(fact_rows, 0), 0) AS observations,
+       later_loads = 0 AND status IS NOT DISTINCT FROM 'loaded' AS is_active
+FROM runs
+"""

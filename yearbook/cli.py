@@ -51,12 +51,13 @@ _OPTION_STYLES = {
 
 
 def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """The modules' public functions of (spark, data_dir), by name."""
+    """The modules' own public functions of (spark, data_dir), by name."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

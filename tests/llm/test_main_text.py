@@ -64,12 +64,23 @@ def test_repeats_count_only_within_a_host(spark):
     assert counted(result, "page_id", "repeated_blocks") == {(1, 0): 1, (2, 1): 1, (3, 1): 1}
 
 
-def test_a_declared_article_loses_the_template_but_keeps_quotes(spark):
-    articles = [article(number) + [prose(60, "quote")] * (number % 2) for number in range(20)]
-    pages = [f"<article>{markup(blocks)}<p>{prose(20, 'plea')}</p></article>" for blocks in articles]
+def test_a_declared_article_loses_the_template_and_rotating_adverts_but_keeps_quotes(spark):
+    articles = [article(number) + [prose(30, "quote")] * (number % 2) for number in range(20)]
+    pages = [
+        f"<article>{markup(blocks)}<div>{prose(12, number % 5)}</div><p>{prose(20, 'plea')}</p></article>"
+        for number, blocks in enumerate(articles)
+    ]
     assert texts_of(spark, pages) == articles
 
 
+def test_the_hosts_other_pages_tell_a_short_article_from_its_long_discussion(spark):
+    def page(number):
+        discussion = "".join(f"<p>{prose(20, (number, 'reply', reply))}" for reply in range(2 if number else 40))
+        return f'<h1>Site</h1>{MENU}<div class="a">{markup(article(number))}</div><div class="b">{discussion}</div>'
+
+    assert texts_of(spark, map(page, range(10))) == [*map(article, range(10))]
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_an_article_survives_its_copies(spark, tag):
     pages = [f"{MENU}<{tag}>{markup(article(0))}</{tag}>"] * 12

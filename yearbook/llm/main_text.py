@@ -4,8 +4,8 @@ The token streams of a host's pages are concatenated, and a suffix array marks t
 occur on several pages. The article is where a page's unique runs lie, and what the repeats cover is removed.
 
 Repetition alone can't be right: a reader's comment is unique, a host may have a single page, and an article
-may quote or copy another. So markup has two says. Blocks that it marks as furniture go too, and an element
-that it declares to be the article loses only what nearly all of the host's pages repeat.
+may quote or copy another. So markup has two says. Blocks that it marks as furniture go too, and it may declare
+which element is the article. An article's own paragraphs go only if nearly all of the host's pages repeat them.
 """
 
 from typing import NamedTuple
@@ -109,7 +109,9 @@ def _find_repeats(words: Words, slots: np.ndarray, owners: np.ndarray, n_pages:
     """For each block, how far repeats cover it, and which share of the text in its slot is unique on this host.
 
     In the stream a block's words stand between two tokens for its slot, so that a repeat is the same text
-    in the same place.
+    in the same place. A page's blocks in one slot together weigh as many unique words as that slot holds on
+    a typical page, so a short article isn't outweighed by its long discussion. Repeated words still weigh a
+    little, so that an article is found even among its copies.
     """
     slot_codes = np.unique(slots, return_inverse=True)[1]
     sizes = words.lengths + 2
@@ -123,8 +125,12 @@ def _find_repeats(words: Words, slots: np.ndarray, owners: np.ndarray, n_pages:
 
     covered = covered_on(2)
     unique_share = np.bincount(slot_codes, sizes * ~covered) / np.bincount(slot_codes, sizes)
+    uses, use_of_block = np.unique(slot_codes * n_pages + owners, return_inverse=True)
+    typical_words = np.bincount(slot_codes, words.lengths) / np.bincount(uses // n_pages)
+    own_part = words.lengths / np.bincount(use_of_block, words.lengths)[use_of_block]
     return {
         "words": words.lengths,
+        "weight": (typical_words * (unique_share + 0.01))[slot_codes] * own_part,
         "covered": covered,
         "in_template": covered_on(max(repeats.template_pages, repeats.template_share * n_pages)),
         "unique_share": unique_share[slot_codes],
@@ -136,17 +142,21 @@ def _article_blocks(blocks: np.ndarray, containers: np.ndarray) -> np.ndarray:
     eligible = ~blocks["is_furniture"]
     if not eligible.any():
         return eligible
-    # Repeated text still weighs a little, so that an article is found even among its copies.
-    weights = blocks["words"] * (blocks["unique_share"] + 0.01) * (eligible & ~blocks["is_links"] & ~blocks["is_title"])
-    titles = np.flatnonzero(eligible & blocks["is_title"])
-    title = titles[np.argsort(-blocks["unique_share"][titles], kind="stable")[:1]]
+    weights = blocks["weight"] * (eligible & ~blocks["is_links"] & ~blocks["is_title"])
+    # A heading that is repeated far more than the page's prose is the site's name, not the article's title.
+    is_distinctive = 2 * blocks["unique_share"] >= blocks["unique_share"][np.argmax(weights)]
+    title = np.flatnonzero(eligible & blocks["is_title"] & is_distinctive)[:1]
     start, end, is_declared = _main_container(containers, weights, title)
 
     kept = np.zeros(len(blocks), bool)
     kept[start:end] = eligible[start:end]
-    if not is_declared:
-        in_body = weights.any() & (blocks["slot"] == blocks["slot"][np.argmax(weights * kept)])
-        kept &= in_body | ~(blocks["is_links"] | (blocks["covered"] & (blocks["unique_share"] < 0.5)))
+    core = blocks[np.argmax(weights * kept)]
+    is_boilerplate = blocks["covered"] & (blocks["unique_share"] < 0.5)
+    if is_declared:
+        is_boilerplate &= ~blocks["is_title"] & ~core["covered"]
+    else:
+        is_boilerplate |= blocks["is_links"]
+    kept &= ~is_boilerplate | (weights.any() & (blocks["slot"] == core["slot"]))
     kept[title] = True
     return kept
 

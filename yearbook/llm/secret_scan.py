@@ -76,12 +76,12 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def fit_filter(findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, max_examples: int = 50_000) -> Forest:
-    """Learn from candidates that were reviewed and given the boolean ``is_secret``, or from ``max_examples`` of them.
+    """Learn from candidates that are labelled with the boolean ``is_secret``, or from ``max_examples`` of them.
 
-    Rows without a verdict or a value are ignored. If none is left, the filter removes nothing.
+    Rows without a label or a value are ignored. If none is left, the filter removes nothing.
     """
-    reviewed = findings.where("is_secret IS NOT NULL AND value != ''")
-    examples = reviewed.select("value", _features(dictionary).alias("features"), F.col("is_secret").alias("label"))
+    labelled = findings.where("is_secret IS NOT NULL AND value != ''")
+    examples = labelled.select("value", _features(dictionary).alias("features"), F.col("is_secret").alias("label"))
     return Forest.fit(examples, max_examples=max_examples)
 
 

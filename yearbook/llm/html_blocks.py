@@ -37,6 +37,8 @@ _FURNITURE_WORDS = set(
     related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The number in a class such as "post-17", which differs between the pages of one template.
+_SERIAL = re.compile(r"[-_][0-9]+\b")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -137,11 +139,10 @@ class _BlockReader(HTMLParser):
         in_link = parent.in_link or tag == "a"
         element = _Element(tag, len(self._blocks), parent.block_depth, parent.slot, hidden, in_link)
         if tag in _BLOCKS:
-            classes = _name_words(attributes, "class")
             element.block_depth = len(self._open)
-            element.slot = zlib.crc32(" ".join([tag, *classes]).encode(), parent.slot)
+            element.slot = zlib.crc32(f"{tag} {_SERIAL.sub('', attributes.get('class', ''))}".encode(), parent.slot)
             element.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-            names = [] if tag in _NEVER_FURNITURE else classes + _name_words(attributes, "id", "role")
+            names = [] if tag in _NEVER_FURNITURE else _name_words(attributes, "class", "id", "role")
             # In HTML, an article inside another one is a comment on it.
             nested = ["comment"] if tag == "article" and self._depths[tag] else []
             element.marks = _FURNITURE_WORDS.intersection(names + nested) | _FURNITURE.intersection([tag])

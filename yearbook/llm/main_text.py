@@ -29,6 +29,8 @@ _BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.bool_(), pa.b
 _CONTAINER = pa.struct(zip(Container._fields, [pa.int32(), pa.int32(), pa.bool_()]))
 _LAYOUT = pa.struct({"blocks": pa.list_(_BLOCK), "containers": pa.list_(_CONTAINER)})
 _RESULT = "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT, other_blocks BIGINT"
+# Repeated words still weigh a little, so that an article is found even among its copies.
+_REPEATED_WEIGHT = 0.01
 
 
 class Repeats(NamedTuple):
@@ -110,8 +112,7 @@ def _find_repeats(words: Words, slots: np.ndarray, owners: np.ndarray, n_pages:
 
     In the stream a block's words stand between two tokens for its slot, so that a repeat is the same text
     in the same place. A page's blocks in one slot together weigh as many unique words as that slot holds on
-    a typical page, so a short article isn't outweighed by its long discussion. Repeated words still weigh a
-    little, so that an article is found even among its copies.
+    a typical page, so a short article isn't outweighed by its long discussion.
     """
     slot_codes = np.unique(slots, return_inverse=True)[1]
     sizes = words.lengths + 2
@@ -127,10 +128,11 @@ def _find_repeats(words: Words, slots: np.ndarray, owners: np.ndarray, n_pages:
     unique_share = np.bincount(slot_codes, sizes * ~covered) / np.bincount(slot_codes, sizes)
     uses, use_of_block = np.unique(slot_codes * n_pages + owners, return_inverse=True)
     typical_words = np.bincount(slot_codes, words.lengths) / np.bincount(uses // n_pages)
-    own_part = words.lengths / np.bincount(use_of_block, words.lengths)[use_of_block]
+    own_words = words.lengths * np.where(covered, _REPEATED_WEIGHT, 1)
+    own_part = own_words / np.bincount(use_of_block, own_words)[use_of_block]
     return {
         "words": words.lengths,
-        "weight": (typical_words * (unique_share + 0.01))[slot_codes] * own_part,
+        "weight": (typical_words * (unique_share + _REPEATED_WEIGHT))[slot_codes] * own_part,
         "covered": covered,
         "in_template": covered_on(max(repeats.template_pages, repeats.template_share * n_pages)),
         "unique_share": unique_share[slot_codes],
@@ -146,7 +148,7 @@ def _article_blocks(blocks: np.ndarray, containers: np.ndarray) -> np.ndarray:
     # A heading that is repeated far more than the page's prose is the site's name, not the article's title.
     is_distinctive = 2 * blocks["unique_share"] >= blocks["unique_share"][np.argmax(weights)]
     title = np.flatnonzero(eligible & blocks["is_title"] & is_distinctive)[:1]
-    start, end, is_declared = _main_container(containers, weights, title)
+    start, end, is_declared = _main_container(containers, weights, blocks["slot"], title)
 
     kept = np.zeros(len(blocks), bool)
     kept[start:end] = eligible[start:end]
@@ -161,17 +163,34 @@ def _article_blocks(blocks: np.ndarray, containers: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _main_container(containers: np.ndarray, weights: np.ndarray, title: np.ndarray) -> tuple[int, int, bool]:
-    """A declared article with the title or a third of the weight, else the smallest element with both.
+def _main_container(
+    containers: np.ndarray, weights: np.ndarray, slots: np.ndarray, title: np.ndarray
+) -> tuple[int, int, bool]:
+    """A declared article with the title or with enough weight, else the smallest element with both.
 
-    On a page without a title, that element must hold two thirds of the weight.
+    Enough is a third of the most that any element holds directly, which a list of comments spreads over many.
+    Without a title, the article is the smallest element around that heaviest one and most of the text like it.
     """
     starts, ends = containers["start"], containers["end"]
-    totals = np.concatenate([[0], np.cumsum(weights)])
-    held = totals[ends] - totals[starts]
-    has_title = ((starts[:, None] <= title) & (title < ends[:, None])).any(axis=1)
-    declared = np.flatnonzero(containers["is_article"] & (has_title | (3 * held > totals[-1])))
+
+    def held(values: np.ndarray) -> np.ndarray:
+        totals = np.concatenate([[0], np.cumsum(values)])
+        return totals[ends] - totals[starts]
+
+    # Containers are listed as they close, so the inner ones come first.
+    homes = np.zeros(len(weights), np.int64)
+    for index in reversed(range(len(containers))):
+        homes[starts[index] : ends[index]] = index
+    direct = np.bincount(homes, weights)
+    weight, has_title = held(weights), ((starts[:, None] <= title) & (title < ends[:, None])).any(axis=1)
+
+    declared = np.flatnonzero(containers["is_article"] & (has_title | (3 * weight > direct.max())))
     if len(declared):
-        return containers[max(declared, key=lambda index: (has_title[index], held[index]))].item()
-    enough = has_title & (3 * held >= totals[-1]) if len(title) else 3 * held >= 2 * totals[-1]
-    return containers[enough][np.argmin((ends - starts)[enough])].item()
+        return containers[max(declared, key=lambda index: (has_title[index], weight[index]))].item()
+    if len(title):
+        fits = has_title & (3 * weight >= direct.max())
+    else:
+        at_home = homes == direct.argmax()
+        alike = weights * (slots == slots[np.argmax(weights * at_home)])
+        fits = (held(at_home) == at_home.sum()) & (held(alike) >= 0.8 * alike.sum())
+    return containers[fits][np.argmin((ends - starts)[fits])].item()

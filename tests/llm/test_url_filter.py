@@ -5,7 +5,6 @@ import random
 import pytest
 
 from tests.llm.support import assert_matches_sql, counted, table
-from yearbook.errors import LimitError
 from yearbook.llm import queries, sql
 from yearbook.llm.recipes import URL_RULES
 from yearbook.llm.url_filter import ALLOW, BLOCK, Rule, RuleTrie, judge_urls
@@ -28,10 +27,12 @@ CASES = {
 }
 
 
-def test_odd_urls_get_their_verdicts_and_other_columns_stay(spark):
+@pytest.mark.parametrize("block_characters", [1000, 1], ids=["one trie", "a trie per rule"])
+def test_odd_urls_get_their_verdicts_and_other_columns_stay(spark, block_characters):
     pages = table(spark, "url STRING", [(url,) for url in 2 * list(CASES)], clashing=["host", "verdict", "note"])
-    judged = counted(judge_urls(pages, URL_RULES), "url", "note", "host", "path", "rule", "verdict")
-    assert judged == {(url, "extra", *expected): 2 for url, expected in CASES.items()}
+    judged = judge_urls(pages, reversed(URL_RULES), block_characters=block_characters)
+    shown = counted(judged, "url", "note", "host", "path", "rule", "verdict")
+    assert shown == {(url, "extra", *expected): 2 for url, expected in CASES.items()}
 
 
 def test_the_trie_finds_what_a_scan_of_all_rules_finds():
@@ -57,12 +58,10 @@ def test_without_rules_the_default_holds_and_an_empty_table_stays_empty(spark):
     assert judge_urls(table(spark, "url STRING"), URL_RULES).isEmpty()
 
 
-def test_malformed_rules_and_too_many_to_broadcast_are_refused():
+def test_malformed_rules_are_refused():
     for rule in (Rule("maybe", "com/"), Rule(BLOCK, "/path"), Rule(BLOCK, None)):
         with pytest.raises(ValueError, match="a rule needs"):
             RuleTrie([rule])
-    with pytest.raises(LimitError):
-        RuleTrie(URL_RULES, max_characters=20)
 
 
 def test_the_query_matches_its_sql_without_a_shuffle(spark, data_dir, plan_of):

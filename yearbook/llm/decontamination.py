@@ -17,7 +17,7 @@ from yearbook.llm.tasks import map_texts, share
 from yearbook.plans.joins import union_all
 from yearbook.plans.scratch import materialize
 
-# The index of so much benchmark text takes about 60 MB.
+# The index of so much benchmark text takes some tens of MB.
 BLOCK_BYTES = 2 * 2**20
 # Hashing has a fixed cost for each item length, which larger slices share among more windows.
 _SLICE_BYTES = 8 * 2**20

@@ -1,19 +1,19 @@
 """Allowing and blocking URLs by the longest matching rule, found in a broadcast trie."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.errors import LimitError
 from yearbook.llm.tasks import share
+from yearbook.plans.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# The trie is broadcast, so its rules may have this many characters in all: about half a million rules.
-MAX_RULE_CHARACTERS = 10_000_000
+# The trie of rules with so many characters, about 100,000 rules, takes some 80 MB in a worker.
+BLOCK_CHARACTERS = 2_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -25,26 +25,20 @@ class Rule(NamedTuple):
     pattern: str
 
 
-@dataclass(slots=True)
-class _Node:
-    """``rules`` end here. Each is filed under the text with which the next path segment must start."""
-
-    children: dict[str, "_Node"] = field(default_factory=dict)
-    rules: dict[str, Rule] = field(default_factory=dict)
-
-
 class RuleTrie:
-    """A trie over a host's labels from right to left, then over the segments of the path."""
+    """A trie over a host's labels from right to left, then over the segments of the path.
+
+    Nodes are numbers, the root 0. A rule is filed at its last node under the text with which the next
+    segment must start.
+    """
 
     # The edge from a host to its paths. No label can equal it.
     _PATHS = "/"
 
-    def __init__(self, rules: Iterable[Rule], max_characters: int = MAX_RULE_CHARACTERS):
-        self._root, characters = _Node(), 0
-        for rule in map(Rule._make, rules):
-            characters += len(rule.pattern or "")
-            if characters > max_characters:
-                raise LimitError(f"URL rules of more than {max_characters} characters")
+    def __init__(self, rules: Iterable[Rule]):
+        self._children: dict[tuple[int, str], int] = {}
+        self._rules: dict[int, dict[str, Rule]] = {}
+        for rule in rules:
             self._insert(rule)
 
     def longest_match(self, host: str, path: str) -> Rule | None:
@@ -57,42 +51,44 @@ class RuleTrie:
             raise ValueError(f"a rule needs a host and the verdict {ALLOW} or {BLOCK}: {rule}")
         labels = host.translate(str.maketrans(_UPPER, _LOWER)).split(".")
         *segments, start = (slash + path).split("/")
-        node = self._root
+        node = 0
         for step in (*reversed(labels), self._PATHS, *segments):
-            node = node.children.setdefault(step, _Node())
-        node.rules[start] = max(rule, node.rules.get(start, rule), key=_precedence)
+            node = self._children.setdefault((node, step), len(self._children) + 1)
+        filed = self._rules.setdefault(node, {})
+        filed[start] = max(rule, filed.get(start, rule), key=_precedence)
 
     def _matches(self, host: str, segments: list[str]) -> Iterator[Rule]:
-        domain = self._root
+        domain = 0
         for label in reversed(host.split(".")):
-            if not (domain := domain.children.get(label)):
+            if not (domain := self._children.get((domain, label))):
                 return
-            node = domain.children.get(self._PATHS)
+            node = self._children.get((domain, self._PATHS))
             for segment in segments:
                 if not node:
                     break
-                yield from _starting(segment, node.rules)
-                node = node.children.get(segment)
+                yield from _starting(segment, self._rules.get(node, {}))
+                node = self._children.get((node, segment))
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW, block_characters: int = BLOCK_CHARACTERS
+) -> DataFrame:
     """Add host, path, rule and verdict to rows with a ``url``. Where no rule fits, the verdict is ``default``.
 
+    One trie is broadcast for each ``block_characters`` of rules, and the rows pass through one after another.
+
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path
     runs from there up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``, and then no rule
     fits. URLs of any length are read whole, and repeated rows are each judged. Columns with the four new
     names are replaced and the others kept. An empty table gives no rows.
     """
-    trie = share(pages.sparkSession, RuleTrie(rules))
-    unmatched = Rule(default, None)
-
-    def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [rule or unmatched for rule in map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist())]
-        return pa.array(found, pa.struct({name: pa.string() for name in Rule._fields}))
-
-    host, path = host_of("url"), _url_part("url", 2)
-    match = F.arrow_udf(longest_match, "verdict STRING, pattern STRING")(host, path)
-    return pages.withColumns({"host": host, "path": path, "rule": match["pattern"], "verdict": match["verdict"]})
+    unjudged = {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
+    judged = pages.withColumns({"host": host_of("url"), "path": _url_part("url", 2), **unjudged})
+    for number, block in enumerate(_blocks(rules, block_characters)):
+        best = _best_rule(share(pages.sparkSession, RuleTrie(block)))
+        judged = materialize(judged, "judged") if number else judged
+        judged = judged.withColumns({"rule": best["pattern"], "verdict": best["verdict"]})
+    return judged
 
 
 def host_of(url: Column | str) -> Column:
@@ -100,6 +96,31 @@ def host_of(url: Column | str) -> Column:
     return F.translate(_url_part(url, 1), _UPPER, _LOWER)
 
 
+def _blocks(rules: Iterable[Rule], max_characters: int) -> Iterator[list[Rule]]:
+    block, characters = [], 0
+    for rule in map(Rule._make, rules):
+        if characters >= max_characters:
+            yield block
+            block, characters = [], 0
+        block.append(rule)
+        characters += len(rule.pattern or "")
+    yield block
+
+
+def _best_rule(trie: Broadcast) -> Column:
+    """The trie's match for each row, unless the rule that the row already has takes precedence."""
+
+    def better(host: str, path: str, verdict: str, pattern: str | None) -> Rule:
+        found, earlier = trie.value.longest_match(host, path), Rule(verdict, pattern)
+        return max(found, earlier, key=_precedence) if found and pattern else found or earlier
+
+    def longest_match(hosts: pa.Array, paths: pa.Array, verdicts: pa.Array, patterns: pa.Array) -> pa.Array:
+        best = map(better, *(column.to_pylist() for column in (hosts, paths, verdicts, patterns)))
+        return pa.array(best, pa.struct(dict.fromkeys(Rule._fields, pa.string())))
+
+    return F.arrow_udf(longest_match, "verdict STRING, pattern STRING")("host", "path", "verdict", "rule")
+
+
 def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
 

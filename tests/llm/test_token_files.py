@@ -56,7 +56,7 @@ def test_a_full_cache_stops_growing_and_changes_no_id(monkeypatch):
     monkeypatch.setattr(text_encoder, "_CACHE_BYTES", 1000)
     encoder, texts = TextEncoder(tokenizer_file()), [prose(100, seed) for seed in range(5)]
     assert [[*encoder.encode(pa.array([text]))[0], 0] for text in texts] == ids_of(texts)
-    assert len(encoder._known) <= 101
+    assert len(encoder._cache) <= 101
 
 
 def test_odd_documents_come_back_in_order_from_several_shards(spark, tmp_path):

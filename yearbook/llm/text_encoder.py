@@ -1,19 +1,21 @@
 """Turning texts into token ids with the tokenizers library, without encoding the same word again and again."""
 
 import json
+import os
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from yearbook.llm.words import offsets_of, ranges
+from yearbook.llm.words import hash_strings, offsets_of
 
-# Pieces are remembered until they take this much memory; by then the common ones are among them.
-_CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 120
+# Pieces are remembered until they and their ids take this much memory; by then the common ones are among them.
+_CACHE_BYTES = 64 * 2**20
+_PIECES_AT_ONCE = 2048
+_IDS = pa.list_(pa.uint32())
 # The first bytes of all Unicode white space in UTF-8.
 _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -29,56 +31,106 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._starts_word, self._ends_word = _cutting_rules(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._cache = _PieceCache()
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, none of them null, one text after another, and how many each has."""
+        pieces, first_pieces = self._cut(texts)
+        numbered = pieces.dictionary_encode()
+        distinct, hashes = numbered.dictionary, hash_strings(numbered.dictionary)
+        known, known_ids = self._cache.find(distinct, hashes)
+        new = np.delete(np.arange(len(distinct)), known)
+        parts = np.array_split(new, len(new) // _PIECES_AT_ONCE + 1)
+        new_ids = pa.concat_arrays([self._tokenize(distinct.take(part)) for part in parts])
+        self._cache.add(distinct.take(new), hashes[new], new_ids)
+
+        rows = np.argsort(np.concatenate([known, new]))[numbered.indices.to_numpy()]
+        ids = pa.concat_arrays([known_ids, new_ids]).take(rows)
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[first_pieces])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, while the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, none of them null, one text after another, and how many each has."""
-        pieces, first_pieces = self._cut(texts)
-        encoded = pieces.dictionary_encode()
-        known = self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes, codes = np.fromiter(map(len, known), np.int64, len(known)) // 4, encoded.indices.to_numpy()
-        piece_sizes = sizes[codes]
-        ids = np.frombuffer(b"".join(known), np.uint32)[ranges(offsets_of(sizes)[codes], piece_sizes)]
-        return ids, np.diff(offsets_of(piece_sizes)[first_pieces])
-
-    def _cut(self, texts: pa.StringArray) -> tuple[pa.Array, np.ndarray]:
-        """The pieces, which are new offsets into the texts' own bytes, and the number of each text's first piece."""
-        _, offset_buffer, data = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
-        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-        content = np.frombuffer(data, np.uint8)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """By id. In a byte-level vocabulary, a token has one character for each byte that it stands for."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _cut(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """The pieces of all texts, and the number of each text's first piece."""
+        content, offsets = _bytes_of(texts)
         # Spaces, digits and the usual punctuation all come before the letters in ASCII.
         places = np.flatnonzero(content[1:-1] < ord("A")) + 1
-        previous, current, following = (content[places + shift] for shift in (-1, 0, 1))
+        after_word = _IS_LETTER[content[places - 1]] & self._ends_word[content[places]]
         is_cut = np.zeros(len(content) + 1, bool)
-        before_word = (current == ord(" ")) & self._starts_word[following]
-        is_cut[places] = before_word | (_IS_LETTER[previous] & self._ends_word[current])
+        is_cut[places] = self._is_before_word(content, places) | after_word
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-        return pieces, np.searchsorted(cuts, offsets)
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each of the distinct pieces, as bytes."""
-        found = list(map(self._known.get, pieces))
-        new = [piece for piece, ids in zip(pieces, found) if ids is None]
-        encoding = self._tokenizer.encode([*map(bytes.decode, new)], is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, np.uint32).tobytes()
-        offsets = 4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        new_ids = [content[start:end] for start, end in pairwise(offsets.tolist())]
-        if self._known_bytes < _CACHE_BYTES:
-            self._known.update(zip(new, new_ids))
-            self._known_bytes += len(content) + sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        remaining = iter(new_ids)
-        return [next(remaining) if ids is None else ids for ids in found]
+        cuts = np.flatnonzero(is_cut)
+        return _strings_of(content, cuts), np.searchsorted(cuts, offsets)
+
+    def _tokenize(self, pieces: pa.StringArray) -> pa.ListArray:
+        """Each input costs the library more than a word does, so pieces are joined where they could be cut again."""
+        content, offsets = _bytes_of(pieces)
+        inner = 1 + np.flatnonzero(np.diff(offsets[1:]) > 1)
+        joints = inner[self._is_before_word(content, offsets[inner])]
+        if len(joints):
+            ids = self._tokenize_each(_strings_of(content, np.delete(offsets, joints))).values
+            token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+            if token_offsets[-1] == len(content):
+                return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets).astype(np.int32), ids)
+        return self._tokenize_each(pieces)
+
+    def _tokenize_each(self, texts: pa.StringArray) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+    def _is_before_word(self, content: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return (content[places] == ord(" ")) & self._starts_word[content[places + 1]]
+
+
+class _PieceCache:
+    """Pieces with their ids, found through their sorted hashes."""
+
+    def __init__(self):
+        self._pieces, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._hashes, self._rows = hash_strings(self._pieces), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._pieces)
+
+    def find(self, pieces: pa.StringArray, hashes: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """The positions of the pieces that are known, and their ids. A hash only says where to compare."""
+        order = np.argsort(hashes)
+        rows = self._rows.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        is_known = pc.equal(self._pieces.take(rows), pieces.take(order)).to_numpy(zero_copy_only=False)
+        return order[is_known], self._ids.take(rows[is_known])
+
+    def add(self, pieces: pa.StringArray, hashes: np.ndarray, ids: pa.ListArray) -> None:
+        """Remember new pieces, if there is room."""
+        if self._pieces.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            order = np.argsort(hashes)
+            places = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, places, hashes[order])
+            self._rows = np.insert(self._rows, places, len(self) + order)
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, ids])
+
+
+def _bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts and the offsets between them, without a copy."""
+    _, offset_buffer, data = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _strings_of(content: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content))
 
 
 def _cutting_rules(definition: dict) -> tuple[np.ndarray, np.ndarray]:

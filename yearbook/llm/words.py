@@ -44,9 +44,14 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, which is the same in every task."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        """A hash of every word; see `hash_strings`."""
+        return hash_strings(self.vocabulary)[self.codes]
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, which is the same in every task."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def combine_hashes(first: np.ndarray, *others: np.ndarray) -> np.ndarray:

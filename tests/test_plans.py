@@ -14,7 +14,7 @@ from yearbook.plans import ranking
 from yearbook.plans.bounds import collect_bounded, pin
 from yearbook.plans.joins import lookup
 from yearbook.plans.latest import latest_per_key
-from yearbook.plans.scratch import fallback_folder, materialize, workspace
+from yearbook.plans.scratch import fallback_folder, materialize, release, workspace
 from yearbook.sources import files
 
 
@@ -105,9 +105,9 @@ def test_copies_are_dropped_before_the_shuffle(spark, plan_of):
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(1), "one").inputFiles()[0]
-    assert fallback_folder("hdfs:///warehouse", "yarn") == "hdfs:///warehouse"
+    assert fallback_folder("hdfs:///work", "yarn") == "hdfs:///work"
     with pytest.raises(ConfigurationError):
-        fallback_folder("file:/home/spark-warehouse", "yarn")
+        fallback_folder("file:/work", "yarn")
 
 
 def test_a_workspace_frees_its_own_tables_and_nothing_else(spark):
@@ -120,6 +120,16 @@ def test_a_workspace_frees_its_own_tables_and_nothing_else(spark):
     assert result.count() == 3
 
 
+def test_only_a_scratch_table_can_be_released(spark, tmp_path):
+    table = materialize(spark.range(3), "spent")
+    folder = table.inputFiles()[0].rpartition("/")[0]
+    release(table)
+    assert not files.names(spark, folder)
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{tmp_path}/given"))
+
+
 def test_trends_read_only_their_run_and_columns_and_shuffle_once(spark, data_dir, plan_of):
     trends = queries.series_trends(spark, data_dir)
     assert plan_of(trends).count("Exchange") == 1

@@ -124,5 +124,5 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _allow_repeated_keys(frame: DataFrame) -> None:
-    """JSON allows a repeated key, whose last value wins. This is the one session setting that the library changes."""
+    """JSON allows a repeated key, whose last value wins. Spark accepts one only through a session setting."""
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

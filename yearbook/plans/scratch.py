@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from yearbook.plans.parallel import concurrently
 from yearbook.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # Writes a frame as a table with the given label, and returns that table.
 Keep = Callable[[DataFrame, str], DataFrame]
@@ -25,11 +27,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def fallback_folder(warehouse: str, master: str) -> str:
-    """Without a checkpoint folder, Spark's SQL warehouse serves, unless on a cluster it is one machine's disk."""
-    if warehouse.startswith("file:") and not master.startswith("local"):
+def fallback_folder(offered: str, master: str) -> str:
+    """Without a checkpoint folder, one on Spark's default file system serves, unless a cluster doesn't share that."""
+    if offered.startswith("file:") and not master.startswith("local"):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-    return warehouse
+    return offered
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -38,7 +40,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint, and its readers also get column pruning and a true size
     to choose their joins by.
     """
-    return _write_table(frame, scratch_path(frame.sparkSession, label))
+    path = scratch_path(frame.sparkSession, label)
+    table = _write_table(frame, path)
+    _PATHS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned, once nothing reads them, so that a long session doesn't pile them up."""
+    for table in tables:
+        files.remove_own_folder(table.sparkSession, _PATHS.pop(table))
 
 
 def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
@@ -70,10 +81,7 @@ def _write_table(frame: DataFrame, path: str) -> DataFrame:
 
 def _scratch_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        warehouse = files.absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
-        shared = fallback_folder(warehouse, spark.sparkContext.master)
-    return _application_folder(spark, shared)
+    return _application_folder(spark, shared or fallback_folder(files.work_folder(spark), spark.sparkContext.master))
 
 
 @cache

@@ -19,6 +19,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def work_folder(spark: SparkSession) -> str:
+    """The folder that the Hadoop configuration sets aside for working files, on the default file system."""
+    return absolute(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by a URI, as `DataFrame.inputFiles` gives it."""
     system, path = _locate(spark, spark._jvm.java.net.URI(uri))
@@ -47,8 +52,13 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     try:
         yield folder
     finally:
-        system, path = _locate(spark, folder)
-        system.delete(path, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made under a new, unique name."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
 
 
 def _locate(spark: SparkSession, location):

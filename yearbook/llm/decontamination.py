@@ -19,8 +19,6 @@ from yearbook.plans.scratch import materialize
 
 # The index of so much benchmark text takes some tens of MB.
 BLOCK_BYTES = 2 * 2**20
-# Hashing has a fixed cost for each item length, which larger slices share among more windows.
-_SLICE_BYTES = 8 * 2**20
 
 
 def find_leaks(
@@ -59,7 +57,7 @@ def _leak_lists(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) ->
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = ItemIndex(own["item_id"].combine_chunks(), own["text"].combine_chunks(), tolerance)
-        yield map_texts("text", _leaks, LEAKS_TYPE, share(benchmark.sparkSession, index), slice_bytes=_SLICE_BYTES)
+        yield map_texts("text", _leaks, LEAKS_TYPE, share(benchmark.sparkSession, index))
 
 
 def _leaks(texts: pa.Array, index: Broadcast) -> pa.Array:

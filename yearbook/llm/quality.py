@@ -102,7 +102,7 @@ def score_quality(
     0 and 1 are ignored, and of conflicting labels 0 holds. If only one label occurs it is every score, and
     without labels every score is 0.5. Other columns are ignored, and no documents give no rows.
     """
-    statistics = materialize(_statistics(documents), "text-statistics")
+    statistics = _statistics(documents)
     model = Discriminant.fit(_examples(statistics, labels), shrinkage)
     scores = statistics.select("doc_id", model.probability("features").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -117,7 +117,8 @@ def drop_low_quality(
 
 
 def _statistics(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", text_statistics("text").alias("features"))
+    """Written out, so that no later stage runs a second Python worker beside the one that reads the texts."""
+    return materialize(documents.select("doc_id", text_statistics("text").alias("features")), "text-statistics")
 
 
 def _examples(statistics: DataFrame, labels: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from yearbook.sources import files
 # Task functions travel with their code, so the library needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(yearbook)
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -31,21 +32,29 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return starmap(slice, pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The texts in consecutive slices of about ``slice_bytes``, with null as the empty text. No text is cut."""
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in consecutive slices of about `SLICE_BYTES`, with null as the empty text. No text is cut."""
     texts = texts.cast(pa.string()).fill_null("")
-    return (texts[span] for span in spans(pc.binary_length(texts).to_numpy(), slice_bytes))
+    for span in spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        yield texts[span]
+        # Workers outlive their tasks, and Arrow would hold on to the most that any of them ever used.
+        pa.default_memory_pool().release_unused()
 
 
-def map_texts(
-    text: Column | str, work: Callable[..., pa.Array], result_type: str, *arguments, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python one slice at a time, unless the session names a batch size of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
+
+def map_texts(text: Column | str, work: Callable[..., pa.Array], result_type: str, *arguments) -> Column:
     """The column that ``work(texts, *arguments)`` computes slice by slice, which bounds its working memory."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part, *arguments) for part in text_slices(texts, slice_bytes)])
+        return pa.concat_arrays([work(part, *arguments) for part in text_slices(texts)])
 
     apply.__name__ = work.__name__
+    send_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(text)
 
 

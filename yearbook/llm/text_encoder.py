@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from yearbook.llm.words import hash_strings, offsets_of
 
 # Pieces are remembered until they and their ids take this much memory; by then the common ones are among them.
-_CACHE_BYTES = 64 * 2**20
+_CACHE_BYTES = 48 * 2**20
 _PIECES_AT_ONCE = 2048
 _IDS = pa.list_(pa.uint32())
 # The first bytes of all Unicode white space in UTF-8.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.llm import stream_vbyte
-from yearbook.llm.tasks import new_folder, open_input, open_output, share, spans, text_slices
+from yearbook.llm.tasks import new_folder, open_input, open_output, send_small_batches, share, spans, text_slices
 from yearbook.llm.text_encoder import TextEncoder
 from yearbook.llm.words import offsets_of
 from yearbook.plans.scratch import workspace
@@ -31,7 +31,6 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("tokens", "<i8"), ("data_bytes", "<i
 
 _MANIFEST = "shard BIGINT, documents BIGINT, tokens BIGINT, start BIGINT"
 _DRAFT = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.uint32())})
-_SLICE_BYTES = 4 * 2**20
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -48,6 +47,7 @@ def write_token_files(
     columns are ignored, and an empty table gives a folder without shards.
     """
     spark = documents.sparkSession
+    send_small_batches(spark)
     folder, encoder = new_folder(spark, folder), share(spark, TextEncoder(tokenizer_file))
     n_shards = max(math.ceil(documents.count() / shard_documents), spark.sparkContext.defaultParallelism)
     keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
@@ -91,7 +91,7 @@ def _write_draft(batches: Iterator[pa.RecordBatch], drafts: str, encoder: Broadc
     with open_output(f"{drafts}/{shard}") as file, pa.ipc.new_stream(file, _DRAFT, options=options) as draft:
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in text_slices(batch["text"], _SLICE_BYTES):
+            for texts in text_slices(batch["text"]):
                 ids, lengths = encoder.value.encode(texts)
                 lists = pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), ids)
                 draft.write(pa.record_batch([doc_ids[: len(texts)], lists], _DRAFT))

@@ -9,6 +9,7 @@ from tests.support.pages import classic, page, paging, sourced
 from tests.support.tables import frame, keyed, pick
 from yearbook.functions.documents import with_fields
 from yearbook.operators.ingest import pages
+from yearbook.streaming.pages import PageLanding
 
 A, B = {"id": "A", "note": 'a "quoted" }] текст', "size": 1.5e300}, {"id": 7}
 OWN, OTHER = {"id": "2", "data": [A]}, {"id": "9", "data": [B]}
@@ -105,6 +106,11 @@ def test_only_refetched_pages_are_shuffled(spark, plan_of):
     assert "Exchange" not in above_single_fetches and "WindowGroupLimit" in rest.partition("LeftSemi")[0]
 
 
+def test_a_stream_shuffles_its_bodies_once(spark, tmp_path, plan_of):
+    new_pages = PageLanding(spark, str(tmp_path)).new_pages(frame(spark, "api_pages", [fetch(1, 1, 1)] * 2))
+    assert plan_of(new_pages).count("Exchange") == 1 and new_pages.count() == 1
+
+
 def test_a_request_is_complete_only_with_all_its_pages(spark):
     repeated = fetch(1, 2, 2)
     rows = [

@@ -43,14 +43,17 @@ class PageLanding(StreamJob):
     def changes(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def write(self, batch: DataFrame) -> None:
+    def new_pages(self, batch: DataFrame) -> DataFrame:
+        """The batch's distinct pages that aren't stored yet, as `result` would show them."""
         days = collect_bounded(batch.select(utc_date("fetched_at").cast("string")).distinct(), "days in one batch")
         stored = self._stored({f"load_date={day}" for (day,) in days})
         # The stored ids join the batch's rows, so that a single shuffle drops both kinds of copies.
         rows = union_all(batch, stored.selectExpr("page_id", "true AS is_stored"))
-        new_pages = latest_per_key(rows, ["page_id"], "is_stored").where("is_stored IS NULL")
-        judged = _addressed(parse_pages(new_pages).select(*batch.columns, "status"))
-        writer = judged.write.partitionBy("destination", "load_date").mode("append")
+        unseen = latest_per_key(rows, ["page_id"], "is_stored").where("is_stored IS NULL")
+        return _addressed(parse_pages(unseen).select(*batch.columns, "status"))
+
+    def write(self, batch: DataFrame) -> None:
+        writer = self.new_pages(batch).write.partitionBy("destination", "load_date").mode("append")
         # Under the default attempt id, the commit would also publish the task files of a crashed write.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(f"{self.root}/pages")
 

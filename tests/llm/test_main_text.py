@@ -4,17 +4,19 @@ import html
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import PAGES, counted, prose, table
-from yearbook.llm import queries
+from yearbook.llm import main_text, queries
 from yearbook.llm.html_blocks import read_blocks
 from yearbook.llm.main_text import Repeats, extract_main_text
 from yearbook.llm.suffix_array import repeat_spread, suffix_array
 from yearbook.llm.tables import read_table
 
+SOUP = "< > / <! <![ <? -- &# ; = ' x <p> </p> <a> </a> <nav> <h1> <svg> <div> </div> <article> </article>".split()
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About")) + "</ul>"
 
 
@@ -106,10 +108,12 @@ def test_blocks_are_decoded_and_tidied():
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("< > / <! <![ <? -- &# ; = ' x <p> </p> <a> </a> <nav> <h1> <svg> </div>".split())))
-def test_any_tag_soup_is_read(pieces):
-    blocks, containers = read_blocks("".join(pieces))
-    assert all(block.text for block in blocks) and containers[-1][:2] == (0, len(blocks))
+@given(st.lists(st.lists(st.sampled_from(SOUP)).map("".join), min_size=1, max_size=4))
+def test_any_tag_soup_gives_some_of_its_blocks(soups):
+    layouts = main_text._read_layouts(pa.array(soups))
+    pages = pa.Table.from_struct_array(layouts).append_column("url", [soups]).append_column("page_id", [soups])
+    for soup, text in zip(soups, main_text._extract_batch(pages, Repeats())["text"], strict=True):
+        assert set(text.splitlines()) <= {block.text for block in read_blocks(soup)[0]}
 
 
 def test_odd_pages_have_their_defined_texts(spark):

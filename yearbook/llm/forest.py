@@ -14,6 +14,15 @@ from yearbook.plans.scratch import materialize, scratch_path
 _TREES = "ARRAY<ARRAY<STRUCT<feature INT, threshold DOUBLE, low INT, high INT, share DOUBLE>>>"
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """The ``size`` rows whose ``key`` hashes lowest, in that order, however the rows are partitioned.
+
+    A plain top-k would send ``size`` rows from every partition to one task, so a generous threshold comes first.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*key), 11) / 2.0**53
+    return rows.where(lot * rows.count() < 2 * size + 100).orderBy(lot).limit(size)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Each tree is a list of nodes, the root first. A node sends a row to ``low`` or ``high``; a leaf, to itself."""
@@ -25,10 +34,9 @@ class Forest:
     def fit(cls, examples: DataFrame, trees: int = 40, depth: int = 10, max_examples: int = 50_000) -> Self:
         """Learn from (features, label), where features is an array of numbers and label is a boolean.
 
-        The sample is the ``max_examples`` rows whose columns hash lowest, so the forest doesn't depend on how
-        they are partitioned. Without examples it gives 1 for every row.
+        At most ``max_examples`` rows are used; see `bounded_sample`. Without any, the forest gives 1 for every row.
         """
-        sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples)
+        sample = bounded_sample(materialize(examples, "labelled"), max_examples, *examples.columns)
         sample = materialize(sample.select("features", F.col("label").cast("double")), "examples").coalesce(1)
         labels = [row.label for row in sample.select("label").distinct().collect()]
         if len(labels) < 2:

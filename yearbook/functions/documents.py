@@ -21,25 +21,16 @@ _ROOT = "$[0]"
 
 # Two control characters that are set aside for private use. They mark a string that stands for a number.
 _NUMBER_MARK = "\x91\x92"
-# All up to the next number that isn't a short integer, passing over strings whole, and then that number.
+# In valid JSON: all up to the next number that isn't a short integer, and then that number. Strings are
+# passed over whole, and the first two alternatives only hasten the usual cases.
 _UP_TO_FRACTION = (
-    r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]{1,18}+(?![0-9.eE]))*+)"""
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+    r'\G((?:"[^"]*(?<!\\)"|[ ,:\[\]{}]+|"(?:[^"\\]++|\\.)*+"|[^"0-9-]|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?[0-9][-+.0-9eE]*+)"
 )
 # A number that is a member's value in compact JSON. A quote after a word character always ends a string.
 _MEMBER_NUMBER = r'":(?<=\w":)(-?[0-9][-+.0-9eE]*+)'
 
 
-def mark_fractions(text: Column) -> Column:
-    """The JSON text with its fractions and huge integers as marked strings. Invalid JSON stays invalid."""
-    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
-
-
-def unmarked(text: Column) -> Column:
-    """Text read from a document with marked fractions, each of which gives its digits."""
-    return F.replace(text, F.lit(_NUMBER_MARK))
-
-
 def with_document(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed once as the column ``name``: null unless the text is exactly one JSON value.
 
@@ -76,14 +67,16 @@ def object_paths(document: str, path: Column | str) -> Column:
 
 
 def object_texts(document: str, text: str, path: Column, has_unique_keys: Column) -> Column:
-    """The objects in the list at ``path``, with their marked fractions as numbers again; none if there is no list.
+    """The objects in the list at ``path`` of the document's ``text``, with their numbers as written.
 
-    It is quickest to cut them from the document's ``text``. But that would find the first value of a
-    repeated key, so it is done only where the keys along the path are known to be unique.
+    There are none if there is no list. It is quickest to cut them out by their path. But that would find
+    the first value of a repeated key, so it is done only where the keys along the path are known to be unique.
     """
-    items = field(document, path, f"array<{ANY_OBJECT}>")
-    cut = F.call_function("get_json_object", F.col(text), extend("$", path))
-    texts = F.from_json(F.when(has_unique_keys, cut).otherwise(field(document, path)), "array<string>")
+    items, full_path = field(document, path, f"array<{ANY_OBJECT}>"), extend("$", path)
+    marked = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    cut = F.call_function("get_json_object", marked, full_path)
+    parsed = F.try_variant_get(F.try_parse_json(marked), full_path, "string")
+    texts = F.from_json(F.when(has_unique_keys, cut).otherwise(parsed), "array<string>")
 
     def restored(item: Column, item_text: Column) -> Column:
         return F.when(item.isNotNull(), F.regexp_replace(item_text, f'"{_NUMBER_MARK}([-+.0-9eE]++)"', "$1"))

@@ -15,10 +15,8 @@ from yearbook.functions.documents import (
     extend,
     field,
     is_object,
-    mark_fractions,
     object_paths,
     object_texts,
-    unmarked,
     with_document,
 )
 from yearbook.functions.numbers import integer
@@ -49,8 +47,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``status`` is ``ok`` or the first fault found. ``pages``, ``total`` and ``records`` are null
     unless the page is ok, and ``error_message`` unless the API answered with an error.
     """
-    marked = evaluate_once(spread(pages), _text=mark_fractions(F.expr("if(http_status = 200, body, NULL)")))
-    parsed = with_document(marked, "_body", F.col("_text"))
+    parsed = with_document(spread(pages), "_body", F.expr("if(http_status = 200, body, NULL)"))
     opened = evaluate_once(parsed, _lists=_record_lists(), _stated=_metadata())
     return opened.withColumn("status", _status()).select(
         *pages.columns,
@@ -169,15 +166,15 @@ def _status() -> Column:
 def _metadata() -> Column:
     """The whole numbers that a body states about its paging, by name."""
     holder, names = F.when(_is_classic(), "[0].").otherwise("."), F.lit(_METADATA_FIELDS)
-    texts = F.transform(names, lambda name: unmarked(field("_body", extend(holder, name))))
+    texts = F.transform(names, lambda name: field("_body", extend(holder, name)))
     return F.map_from_arrays(names, F.transform(texts, lambda text: integer(text, "bigint")))
 
 
 @cache
 def _records() -> Column:
-    has_one_block = F.regexp_count("_text", F.lit(r'"(?:source|data)"\s*+:')) == 2
+    has_one_block = F.regexp_count("body", F.lit(r'"(?:source|data)"\s*+:')) == 2
     has_unique_keys = _is_classic() | (F.col("endpoint") == "series_data") & has_one_block
-    texts = F.flatten(F.transform("_lists", lambda path: object_texts("_body", "_text", path, has_unique_keys)))
+    texts = F.flatten(F.transform("_lists", lambda path: object_texts("_body", "body", path, has_unique_keys)))
     return F.when(F.col("status") == "ok", texts)
 
 
@@ -217,7 +214,7 @@ def _block_lists(block: Column) -> Column:
 
 
 def _id_at(path: Column) -> Column:
-    return unmarked(field("_body", extend(path, ".id")))
+    return field("_body", extend(path, ".id"))
 
 
 def _has(path: str) -> Column:
@@ -233,4 +230,4 @@ def _error_message() -> Column:
     )
     joined = F.nullif(F.array_join(texts, "; "), F.lit(""))
     message = F.when(items.isNull(), field("_body", ".message")).otherwise(joined)
-    return F.when(F.col("status") == "api_error", unmarked(message))
+    return F.when(F.col("status") == "api_error", message)

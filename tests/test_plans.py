@@ -71,6 +71,21 @@ def test_no_band_exceeds_the_limit_even_for_a_frequent_value(spark, uneven):
     assert ranking.largest_group(banded, ["key", "_band", "_salt"]) <= 100
 
 
+def test_the_search_for_a_band_is_planned_once_however_many_cuts_there_are(spark, plan_of, monkeypatch):
+    plans = {}
+
+    def explained(frame, label):
+        plans[label] = plan_of(frame)
+        return pin(frame, label)
+
+    monkeypatch.setattr(ranking, "pin", explained)
+    rows = spark.range(1000).selectExpr("id", "id div 1000 AS key", "double(id) AS value")
+    with settings(spark, {ranking.ROWS_PER_TASK_SETTING: "2"}):
+        ranking.mean_ranks(rows, ["key"], ["value"], ["id"], 1000, 1000)
+    # The 62 cuts take six steps. Nested in one expression, these would name the cuts hundreds of times.
+    assert plans["rank-offsets"].count("_cuts") < 40
+
+
 def test_a_hot_key_is_split_even_beside_an_aggregate_on_the_same_key(spark, plan_of):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512) AS load")
     table = spark.range(1_000).groupBy(F.col("id").alias("key")).count()

@@ -74,11 +74,12 @@ def mean_ranks(
     if _fits_one_task(frame, group, largest):
         return frame.select(*group, *[_mean_rank(group, value).alias(value) for value in values])
     banded = _with_bands_of_each(frame, group, values, identity, rows).select(*group, *values, "_bands", "_salts")
-    sides = banded.select(*group, F.posexplode("_bands").alias("_side", "_band"))
+    # A plain explode implies a filter, and pushing that below the search would triple its size at every step.
+    sides = banded.select(*group, F.posexplode_outer("_bands").alias("_side", "_band"))
     offsets = pin(_band_totals(sides, [*group, "_side"]), "rank-offsets")
     for side, value in enumerate(values):
         own = banded.selectExpr("*", f"{side} AS _side", f"_bands[{side}] AS _band", f"_salts[{side}] AS _salt")
-        local = own.withColumn(value, _mean_rank([*group, "_band", "_salt"], value))
+        local = own.withColumn(value, _mean_rank(["_band", "_salt", *group], value))
         rank = F.expr(f"_rows_before + if(_band % 2 = 1, (_rows + 1) / 2, {value})")
         banded = lookup(local, offsets, [*group, "_side", "_band"]).withColumn(value, rank).select(*banded.columns)
     return banded.select(*group, *values)
@@ -103,12 +104,13 @@ def largest_group(frame: DataFrame, group: Sequence[str]) -> int:
     return frame.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
 
 
-def _rows_per_task(frame: DataFrame) -> int:
+def rows_per_task(frame: DataFrame) -> int:
+    """How many rows of one group a single task may be given in the frame's session."""
     return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
 def _fits_one_task(frame: DataFrame, group: Sequence[str], largest: int | None) -> bool:
-    return (largest_group(frame, group) if largest is None else largest) <= _rows_per_task(frame)
+    return (largest_group(frame, group) if largest is None else largest) <= rows_per_task(frame)
 
 
 def _with_bands(frame: DataFrame, group: Sequence[str], value: str, identity: Sequence[str]) -> DataFrame:
@@ -125,7 +127,7 @@ def _with_bands_of_each(
     Even bands lie between two cuts. Odd bands hold the rows that equal a cut, as every frequent
     value does; these need no order among themselves, so they are salted over many tasks.
     """
-    band_rows = max(_rows_per_task(frame) // 2, rows // _MAX_CUTS, _PROBES_PER_BAND)
+    band_rows = max(rows_per_task(frame) // 2, rows // _MAX_CUTS, _PROBES_PER_BAND)
     probes = frame.where(F.pmod(F.xxhash64(*group, *identity), F.lit(band_rows // _PROBES_PER_BAND)) == 0)
     places = [F.row_number().over(Window.partitionBy(*group).orderBy(value)) for value in values]
     chosen = [F.when(place % _PROBES_PER_BAND == 0, F.col(value)).alias(value) for value, place in zip(values, places)]

@@ -3,8 +3,10 @@
 import pytest
 
 from tests.llm.support import prose, table
+from tests.support.session import settings
 from yearbook.llm import mixing, queries, recipes
 from yearbook.llm.mixing import Tempered
+from yearbook.plans.ranking import ROWS_PER_TASK_SETTING
 
 SIZED = "doc_id BIGINT, source STRING, lang STRING, n_tokens BIGINT"
 
@@ -47,6 +49,19 @@ def test_the_sample_meets_three_correlated_targets_however_it_is_partitioned(spa
     assert set(again.doc_id) == set(rows.doc_id[rows.selected])
 
 
+def test_categories_with_too_many_cells_for_a_task_get_the_same_plan_without_a_window(spark, monkeypatch):
+    rows = [(1, "a", "x", 500), (2, "a", None, 200), (3, None, "x", 180), (4, None, None, 120)]
+    documents, targets = table(spark, SIZED, rows), {"source": {"a": 1, None: 1}, "lang": Tempered(0.5)}
+
+    def probabilities():
+        return {tuple(row.cell): row.probability for row in mixing.calibrate(documents, targets, 0.2).collect()}
+
+    in_windows = probabilities()
+    monkeypatch.delattr(mixing, "Window")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1"}):
+        assert probabilities() == pytest.approx(in_windows, rel=1e-12)
+
+
 def test_a_target_that_the_corpus_cannot_supply_is_reported(spark, caplog):
     documents = table(spark, SIZED, [(1, "a", "x", 900), (2, "b", "x", 100)])
     plan = {row.cell[0]: row for row in mixing.calibrate(documents, {"source": {"a": 1, "b": 1}}, 0.5).collect()}

@@ -2,7 +2,8 @@
 
 Documents are summed into cells, one for each combination of categories. Iterative proportional fitting then
 rakes the cells' sampling probabilities: each column in turn scales them so that its own shares are met, until
-all are. Only the cells are shuffled, so the size of a source doesn't matter. Everything is Spark SQL.
+all are. Only the cells are shuffled, so the size of a source doesn't matter, and a category with very many cells,
+such as one language over millions of hosts, is summed in parallel. Everything is Spark SQL.
 """
 
 import logging
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.plans.joins import lookup
-from yearbook.plans.scratch import materialize
+from yearbook.plans.ranking import rows_per_task
+from yearbook.plans.scratch import Keep, materialize, workspace
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,14 @@ class Tempered(NamedTuple):
 Targets = Mapping[str, Mapping[str | None, float] | Tempered]
 
 
+class _Axis(NamedTuple):
+    """A target, the factor from its weights to shares of all tokens, and whether each category's cells fit a task."""
+
+    target: Mapping[str | None, float] | Tempered
+    scale: float
+    fits_one_task: bool
+
+
 def calibrate(documents: DataFrame, targets: Targets, token_share: float, tolerance: float = 1e-3) -> DataFrame:
     """The sampling plan for ``token_share`` of all ``n_tokens``: cell (a value per target), share, probability, gap.
 
@@ -52,13 +62,14 @@ def calibrate(documents: DataFrame, targets: Targets, token_share: float, tolera
     cells = materialize(documents.groupBy(_cell(targets)).agg(tokens), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     cells = cells.select("cell", (F.col("tokens") / total).alias("share"))
-    scales = _share_per_weight(cells, targets, token_share)
+    axes = _measure_axes(cells, targets, token_share)
 
     plan, gap, previous_gap = cells.withColumn("probability", F.lit(float(token_share))), math.inf, math.inf
     while tolerance < gap <= _STALLED * previous_gap:
-        for _ in range(_SWEEPS_PER_CHECK):
-            plan = _sweep(plan, targets, scales)
-        plan = materialize(plan.hint("rebalance"), "mixing-plan")
+        with workspace(documents.sparkSession, "raking") as keep:
+            for _ in range(_SWEEPS_PER_CHECK):
+                plan = _sweep(plan, axes, keep)
+            plan = materialize(plan.hint("rebalance"), "mixing-plan")
         previous_gap, gap = gap, plan.agg(F.max("gap")).first()[0] or 0.0
     if gap > tolerance:
         logger.warning("the corpus can't supply the mixing targets; the worst share is off by %.1f%%", 100 * gap)
@@ -120,29 +131,40 @@ def _weight(target: Mapping[str | None, float] | Tempered, value: Column, share:
     return F.when((share > 0) | (weight == 0), weight)
 
 
-def _share_per_weight(cells: DataFrame, targets: Targets, token_share: float) -> list[float]:
-    """For each target, the factor that makes its weights add up to the share of the tokens that is wanted."""
-    values = cells.select(F.posexplode("cell").alias("axis", "value"), "share")
-    margins = values.groupBy("axis", "value").agg(F.sum("share").alias("share"))
-    weights = [
-        F.sum(F.when(F.col("axis") == axis, _weight(target, F.col("value"), F.col("share"))))
-        for axis, target in enumerate(targets.values())
+def _measure_axes(cells: DataFrame, targets: Targets, token_share: float) -> list[_Axis]:
+    values = cells.select(F.posexplode("cell").alias("place", "value"), "share")
+    margins = values.groupBy("place", "value").agg(F.sum("share").alias("share"), F.count("*").alias("cells"))
+    measures = []
+    for place, target in enumerate(targets.values()):
+        is_own = F.col("place") == place
+        weight = F.sum(F.when(is_own, _weight(target, F.col("value"), F.col("share"))))
+        measures.append(F.struct(weight, F.max(F.when(is_own, F.col("cells")))))
+    return [
+        _Axis(target, token_share / weight if weight else 0.0, (most_cells or 0) <= rows_per_task(cells))
+        for target, (weight, most_cells) in zip(targets.values(), margins.agg(*measures).first())
     ]
-    return [token_share / weight if weight else 0.0 for weight in margins.agg(*weights).first()]
 
 
-def _sweep(plan: DataFrame, targets: Targets, scales: list[float]) -> DataFrame:
+def _sweep(plan: DataFrame, axes: list[_Axis], keep: Keep) -> DataFrame:
     """Meet each target in turn. A wanted value without tokens has a null goal, and is left as it is."""
     plan = plan.withColumn("gap", F.lit(0.0))
-    for axis, target in enumerate(targets.values()):
-        value = F.col("cell")[axis]
-        alike = Window.partitionBy(value)
-        goal = scales[axis] * _weight(target, value, F.sum("share").over(alike))
-        expected = F.sum(F.col("share") * F.col("probability")).over(alike)
-        plan = plan.withColumns({"goal": goal, "expected": expected}).selectExpr(
+    for place, axis in enumerate(axes):
+        margins = _with_margins(plan.withColumn("category", F.slice("cell", place + 1, 1)), axis, keep)
+        goal = axis.scale * _weight(axis.target, F.col("cell")[place], F.col("supply"))
+        plan = margins.withColumn("goal", goal).selectExpr(
             "cell",
             "share",
             "if(goal = 0, 0, least(1, probability * coalesce(try_divide(goal, expected), 1))) AS probability",
             "greatest(gap, abs(try_divide(expected, goal) - 1)) AS gap",
         )
     return plan
+
+
+def _with_margins(plan: DataFrame, axis: _Axis, keep: Keep) -> DataFrame:
+    """Add the share of all tokens that each cell's ``category`` can ``supply``, and the share ``expected`` from it."""
+    sums = {"supply": F.sum("share"), "expected": F.sum(F.col("share") * F.col("probability"))}
+    if axis.fits_one_task:
+        return plan.withColumns({name: total.over(Window.partitionBy("category")) for name, total in sums.items()})
+    cells = keep(plan, "cells")
+    margins = cells.groupBy("category").agg(*[total.alias(name) for name, total in sums.items()])
+    return lookup(cells, keep(margins, "margins"), ["category"])

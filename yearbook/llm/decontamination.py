@@ -1,7 +1,7 @@
 """Finding and removing documents that hold a benchmark item, even an edited one.
 
 The items are indexed and broadcast in blocks of bounded size, and the corpus is scanned once per block.
-No document is shuffled, so neither copies nor common passages can overload a task.
+No scan shuffles a document, so neither copies nor common passages can overload a task.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yearbook.llm.item_index import LEAKS_TYPE, ItemIndex, Tolerance
 from yearbook.llm.tasks import map_texts, share
-from yearbook.plans.joins import union_all
+from yearbook.plans.joins import lookup, union_all
 from yearbook.plans.scratch import materialize
 
 # The index of so much benchmark text takes some tens of MB.
@@ -41,11 +41,18 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_leaks` finds nothing."""
+    """The rows, with all their columns, in which `find_leaks` finds nothing.
+
+    Each further block has a scan of its own, so that no task needs two indexes at once. Those scans write only
+    the digests of the texts that they find, which one join then removes.
+    """
     first, *others = _leak_lists(benchmark, tolerance, block_bytes)
-    for leaks in others:
-        # Each block has a scan of its own, so that no task needs two indexes at once.
-        documents = materialize(documents.where(F.size(leaks) == 0), "decontaminated")
+    if others:
+        digest = F.sha2("text", 256).alias("digest")
+        found = union_all(*[documents.where(F.size(leaks) > 0).select(digest) for leaks in others])
+        contaminated = materialize(found.distinct(), "contaminated")
+        rows = documents.select(digest, F.struct("*").alias("row"))
+        documents = lookup(rows, contaminated, ["digest"], "left_anti").select("row.*")
     return documents.where(F.size(first) == 0)
 
 

@@ -106,6 +106,11 @@ def test_only_refetched_pages_are_shuffled(spark, plan_of):
     assert "Exchange" not in above_single_fetches and "WindowGroupLimit" in rest.partition("LeftSemi")[0]
 
 
+def test_records_are_cut_from_a_body_once(spark, plan_of):
+    records = pages.page_records(pages.parse_pages(frame(spark, "api_pages", [fetch(1, 1, 1)])))
+    assert plan_of(records).count("get_json_object") == 1
+
+
 def test_a_stream_shuffles_its_bodies_once(spark, tmp_path, plan_of):
     new_pages = PageLanding(spark, str(tmp_path)).new_pages(frame(spark, "api_pages", [fetch(1, 1, 1)] * 2))
     assert plan_of(new_pages).count("Exchange") == 1 and new_pages.count() == 1

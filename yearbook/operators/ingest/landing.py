@@ -1,6 +1,5 @@
 """The landing zone read as ingest runs: how scopes, pages and the registry feed the operators."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -8,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators.ingest import catalogs, observations, scope
-from yearbook.operators.ingest.pages import CATALOG_ENDPOINTS, DATA_ENDPOINTS, best_pages, page_records
+from yearbook.operators.ingest.pages import (
+    CATALOG_ENDPOINTS,
+    DATA_ENDPOINTS,
+    best_large_pages,
+    best_pages,
+    page_records,
+)
 from yearbook.plans.joins import lookup
 from yearbook.plans.parallel import spread
 from yearbook.plans.scratch import materialize_all
@@ -30,14 +35,14 @@ class Landing:
     registry: DataFrame
 
     @classmethod
-    def of(cls, scopes: DataFrame, pages: DataFrame, registry: DataFrame, choose: Callable = best_pages) -> Self:
-        """A landing zone from its tables as they are stored. ``choose`` picks among the pages of observations."""
+    def of(cls, scopes: DataFrame, pages: DataFrame, registry: DataFrame) -> Self:
+        """A landing zone from its tables as they are stored."""
         scopes = scope.clean_scopes(scopes)
         return cls(
             scopes=scopes,
             selectors=scope.resolve_indicator_selectors(scopes, registry),
             catalog_pages=best_pages(pages.where(F.col("endpoint").isin(CATALOG_ENDPOINTS))),
-            data_pages=choose(pages.where(F.col("endpoint").isin(DATA_ENDPOINTS))),
+            data_pages=best_large_pages(pages.where(F.col("endpoint").isin(DATA_ENDPOINTS))),
             registry=registry,
         )
 

@@ -84,8 +84,9 @@ def best_large_pages(pages: DataFrame) -> DataFrame:
 
 def page_records(parsed_pages: DataFrame) -> DataFrame:
     """One row per ``record`` of the good pages, with its ``record_no`` from 1."""
-    flat = parsed_pages.selectExpr("*", "posexplode(records) AS (record_no, record)")
-    return flat.drop("records").withColumn("record_no", F.col("record_no") + 1)
+    # Exploding the bare column would imply two filters, and each would cut the records from the body once more.
+    flat = parsed_pages.selectExpr("*", "posexplode(coalesce(records, array())) AS (record_no, record)")
+    return flat.drop("records", "record_count").withColumn("record_no", F.col("record_no") + 1)
 
 
 def fetch_slots(pages: DataFrame) -> DataFrame:
@@ -144,7 +145,9 @@ def audit_requests(slots: DataFrame) -> DataFrame:
 
 
 def _without_bodies(pages: DataFrame) -> DataFrame:
-    return parse_pages(pages).drop("body", "http_status", "total", "error_message")
+    """With its ``record_count``, a stored page can be described without reading its records."""
+    parsed = parse_pages(pages).drop("body", "http_status", "total", "error_message")
+    return parsed.withColumn("record_count", F.array_size("records").cast("long"))
 
 
 @cache

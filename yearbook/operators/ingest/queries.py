@@ -26,7 +26,7 @@ def audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted pages of every endpoint into one row per record, as JSON text."""
-    records = pages.page_records(pages.best_pages(Tables(spark, data_dir)["api_pages"]))
+    records = pages.page_records(pages.best_large_pages(Tables(spark, data_dir)["api_pages"]))
     return with_fields(records, "raw", "record", "id: string").selectExpr(
         *_RECORD, "request_id", "requested_page", "endpoint", "source_id", "raw.id AS record_id", "record"
     )

@@ -76,9 +76,9 @@ def test_the_search_for_a_band_is_planned_once_however_many_cuts_there_are(spark
 
     def explained(frame, label):
         plans[label] = plan_of(frame)
-        return pin(frame, label)
+        return materialize(frame, label)
 
-    monkeypatch.setattr(ranking, "pin", explained)
+    monkeypatch.setattr(ranking, "materialize", explained)
     rows = spark.range(1000).selectExpr("id", "id div 1000 AS key", "double(id) AS value")
     with settings(spark, {ranking.ROWS_PER_TASK_SETTING: "2"}):
         ranking.mean_ranks(rows, ["key"], ["value"], ["id"], 1000, 1000)

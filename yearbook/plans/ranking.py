@@ -69,14 +69,14 @@ def mean_ranks(
     """The ``group`` columns, and each of the non-null ``values`` as its rank there, ties sharing their mean rank.
 
     ``largest`` and ``rows`` are the sizes of the largest group and of the frame. All values share the pass that
-    finds the cuts and the pass that counts the bands, and nothing is written out.
+    finds the cuts and the pass that counts the bands, and only those counts are written out.
     """
     if _fits_one_task(frame, group, largest):
         return frame.select(*group, *[_mean_rank(group, value).alias(value) for value in values])
     banded = _with_bands_of_each(frame, group, values, identity, rows).select(*group, *values, "_bands", "_salts")
     # A plain explode implies a filter, and pushing that below the search would triple its size at every step.
     sides = banded.select(*group, F.posexplode_outer("_bands").alias("_side", "_band"))
-    offsets = pin(_band_totals(sides, [*group, "_side"]), "rank-offsets")
+    offsets = materialize(_band_totals(sides, [*group, "_side"]).drop("group_size"), "rank-offsets")
     for side, value in enumerate(values):
         own = banded.selectExpr("*", f"{side} AS _side", f"_bands[{side}] AS _band", f"_salts[{side}] AS _salt")
         local = own.withColumn(value, _mean_rank(["_band", "_salt", *group], value))
@@ -170,7 +170,7 @@ def _rank_in_bands(banded: DataFrame, group: Sequence[str], value: str) -> DataF
     from_the_top = Window.partitionBy(*group).orderBy(F.desc("_band"))
     bands = _band_totals(local, group, F.max("_distinct_so_far").alias("_distinct"))
     offsets = bands.withColumn("_distinct_from_here", F.sum("_distinct").over(from_the_top))
-    ranked = lookup(local, pin(offsets, "rank-offsets"), [*group, "_band"]).withColumns(
+    ranked = lookup(local, materialize(offsets, "rank-offsets"), [*group, "_band"]).withColumns(
         {
             "rows_below": F.expr("rows_below + _rows_before"),
             "rows_tied": F.expr("if(_band % 2 = 1, _rows, rows_tied)"),

@@ -75,6 +75,27 @@ def test_a_declared_article_loses_the_template_and_rotating_adverts_but_keeps_qu
     assert texts_of(spark, pages) == articles
 
 
+@pytest.mark.parametrize("repeats", [Repeats(), Repeats(batch_pages=10), Repeats(batch_bytes=10_000)])
+def test_adverts_go_even_if_a_host_has_more_of_them_than_a_batch_has_pages(spark, repeats):
+    pages = [f"<article>{markup(article(page))}<div>{prose(12, page % 60)}</div></article>" for page in range(120)]
+    assert texts_of(spark, pages, repeats) == [*map(article, range(120))]
+
+
+def test_batches_change_no_result(spark, data_dir):
+    def site(host, copies, plea_words):
+        plea = f"<p>{prose(plea_words, 'plea')}</p>"
+        bodies = [markup(article(number))[: 0 if number < copies else None] for number in range(20)]
+        return [(number, f"http://{host}/", f"<article>{body}{plea}</article>") for number, body in enumerate(bodies)]
+
+    rows = [*site("few", 9, 20), *site("half", 10, 20), *site("most", 11, 20), *site("wordy", 0, 126)]
+    rows += [(number, None, f"{MENU}{markup(article(number % 7))}") for number in range(12)]
+    rows += [(number, "http://bare/", [None, "", "<p>word"][number // 5]) for number in range(11)]
+    rows += [(None, "http://same/", f"{MENU}{markup(article(0))}")] * 9
+    pages = table(spark, PAGES, rows).union(read_table(spark, data_dir, "pages"))
+    whole = extract_main_text(pages, Repeats(batch_pages=10**6, batch_bytes=2**30))
+    assert counted(extract_main_text(pages, Repeats(batch_pages=4))) == counted(whole)
+
+
 def test_the_hosts_other_pages_tell_a_short_article_from_its_long_discussion(spark):
     def page(number):
         discussion = "".join(f"<p>{prose(20, (number, 'reply', reply))}" for reply in range(2 if number else 40))

@@ -2,13 +2,15 @@
 
 The token streams of a host's pages are concatenated, and a suffix array marks the long substrings that
 occur on several pages. The article is where a page's unique runs lie, and what the repeats cover is removed.
+A host that is too large for one task has its suffixes counted in shards, so its repeats are host-wide as well.
 
 Repetition alone can't be right: a reader's comment is unique, a host may have a single page, and an article
 may quote or copy another. So markup has two says. Blocks that it marks as furniture go too, and it may declare
 which element is the article. An article's own paragraphs go only if nearly all of the host's pages repeat them.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from yearbook.llm import window_counts
 from yearbook.llm.html_blocks import Block, Container, read_blocks
 from yearbook.llm.suffix_array import repeat_spread
 from yearbook.llm.tasks import map_texts
 from yearbook.llm.url_filter import host_of
-from yearbook.llm.words import Words, offsets_of, ranges
-from yearbook.plans.joins import lookup
-from yearbook.plans.scratch import materialize
-from yearbook.plans.tasks import list_items, map_groups
+from yearbook.llm.words import Words, hash_strings, offsets_of, ranges
+from yearbook.plans.joins import lookup, union_all
+from yearbook.plans.scratch import Keep, materialize, workspace
+from yearbook.plans.tasks import list_items, map_batches, map_groups
 
 _BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.bool_(), pa.bool_(), pa.bool_()]))
 _CONTAINER = pa.struct(zip(Container._fields, [pa.int32(), pa.int32(), pa.bool_()]))
@@ -31,10 +34,25 @@ _LAYOUT = pa.struct({"blocks": pa.list_(_BLOCK), "containers": pa.list_(_CONTAIN
 _RESULT = "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT, other_blocks BIGINT"
 # Repeated words still weigh a little, so that an article is found even among its copies.
 _REPEATED_WEIGHT = 0.01
+# Where so much of the typical article is "template", the pages are copies of one article, which must stay.
+_COPIED_SHARE = 0.5
+# The pages and the windows of large hosts are shuffled in so many parts, of which only one is on disk at a time.
+_PASSES = 4
+
+_BATCH = ["host", "batch"]
+_SLOT_SUMS = ["tokens", "unique_tokens", "words", "pages"]
+_PACKED = "host STRING, batch BIGINT, host_pages BIGINT, shards BIGINT, pages BINARY"
+_DEALT = "host STRING, batch BIGINT, shard BIGINT, windows BINARY, counts BINARY"
+_COUNTED = "host STRING, batch BIGINT, shard BIGINT, counts BINARY"
+_MARKED = f"""host STRING, batch BIGINT, marks BINARY,
+    slots ARRAY<STRUCT<slot BIGINT, {", ".join(f"{name} BIGINT" for name in _SLOT_SUMS)}>>"""
+_CHOSEN = "host STRING, batch BIGINT, marks BINARY, majority BIGINT, just_below DOUBLE, just_above DOUBLE"
+
+_Arrays = dict[str, np.ndarray]
 
 
 class Repeats(NamedTuple):
-    """What counts as boilerplate, and how many of a host's pages are compared at once.
+    """What counts as boilerplate, and how many of a host's pages a task holds at once.
 
     A block is covered if ``covered_share`` of its tokens lie in repeats of at least ``min_tokens``. It is part of
     the host's template if those repeats are on ``template_share`` of the pages and at least ``template_pages``.
@@ -48,30 +66,60 @@ class Repeats(NamedTuple):
     batch_bytes: int = 8 * 2**20
 
 
+class _Stream(NamedTuple):
+    """The tokens of some pages, each with the number of its block and its page, and each block's count of words.
+
+    A block's words stand between two tokens for its slot, so that a repeat is the same text in the same place.
+    """
+
+    vocabulary: pa.Array
+    tokens: np.ndarray
+    blocks: np.ndarray
+    pages: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, pages: pa.Table) -> Self:
+        lists = pages["blocks"].combine_chunks()
+        words = Words.of(lists.flatten().field("text").cast(pa.string()))
+        slots, slot_codes = np.unique(lists.flatten().field("slot").to_numpy(), return_inverse=True)
+        sizes = words.lengths + 2
+        blocks = np.repeat(np.arange(len(sizes)), sizes)
+        tokens = len(words.vocabulary) + slot_codes[blocks]
+        tokens[ranges(offsets_of(sizes)[:-1] + 1, words.lengths)] = words.codes
+        # The space keeps a slot from being spelled like a word.
+        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([f" {slot}" for slot in slots], pa.string())])
+        return cls(vocabulary, tokens, blocks, lists.value_parent_indices().to_numpy()[blocks], words.lengths)
+
+    def hashes(self) -> np.ndarray:
+        return hash_strings(self.vocabulary)[self.tokens]
+
+
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each of ``pages`` (page_id, url, html): page_id, url, text and the numbers of blocks removed.
 
     The text is the article's blocks in page order, one per line. ``repeated_blocks`` counts the removed blocks
-    that repeats covered, and ``other_blocks`` the rest. A large host is dealt into random batches, each of
-    which shows its template, so every page is read whole and no task holds more than a batch.
+    that repeats covered, and ``other_blocks`` the rest. A large host is dealt into batches, so that no task holds
+    more than one. Every count and share is still taken over the whole host: the batch sizes change no result.
 
     Null, empty and textless html give the empty text. Pages without a host are compared with each other.
     Repeated rows and rows without a page_id each get their result. Other columns are ignored, and an empty
     table gives no rows.
     """
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"))
-    load = F.greatest(F.count("*") / repeats.batch_pages, F.sum(F.octet_length("html")) / repeats.batch_bytes)
-    large_hosts = materialize(hosted.groupBy("host").agg(F.ceil(load).alias("batches")).where("batches > 1"), "hosts")
-    dealt = hosted.select(
-        "page_id",
-        "url",
-        "host",
-        F.xxhash64("page_id", "url", "html").alias("lot"),
-        map_texts("html", _read_layouts, from_arrow_type(_LAYOUT).toDDL()).alias("layout"),
-    )
-    batch = F.pmod("lot", F.coalesce("batches", F.lit(1))).alias("batch")
-    batched = lookup(dealt, large_hosts, ["host"]).select("host", batch, "page_id", "url", "layout.*")
-    return map_groups(batched, ["host", "batch"], _extract_batch, _RESULT, repeats)
+    host = F.coalesce(host_of("url"), F.lit("")).alias("host")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
+    bulk = F.greatest(F.sum(F.octet_length("html")) / repeats.batch_bytes, F.lit(1))
+    sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages"), bulk.alias("bulk"))
+    load = F.greatest(F.col("host_pages") / repeats.batch_pages, "bulk")
+    large_hosts = materialize(sizes.withColumn("load", load).where("load > 1"), "hosts")
+    small = _parsed(lookup(hosted, large_hosts, ["host"], "left_anti"))
+    texts = map_groups(small, ["host"], _extract_batch, _RESULT, repeats)
+    return texts if large_hosts.isEmpty() else union_all(texts, _extract_large_hosts(hosted, large_hosts, repeats))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    layout = map_texts("html", _read_layouts, from_arrow_type(_LAYOUT).toDDL())
+    return pages.withColumn("layout", layout).select("*", "layout.*").drop("html", "layout")
 
 
 def _read_layouts(pages: pa.Array) -> pa.Array:
@@ -79,63 +127,186 @@ def _read_layouts(pages: pa.Array) -> pa.Array:
 
 
 def _extract_batch(pages: pa.Table, repeats: Repeats) -> dict:
+    """The results for a host whose pages are all in this batch."""
+    stream = _Stream.of(pages)
+    spread = repeat_spread(stream.tokens, stream.pages, repeats.min_tokens)
+    marks = _mark_repeats(stream, spread, pages.num_rows, repeats)
+    marks["kept"], template_shares = _choose_articles(pages, marks, _sum_slots(pages, marks))
+    return _join_articles(pages, marks, np.median(template_shares) >= _COPIED_SHARE)
+
+
+def _extract_large_hosts(pages: DataFrame, hosts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The steps of `_extract_batch`, batch by batch. What each step counts is summed over the host for the next."""
+    with workspace(pages.sparkSession, "repeats") as keep:
+        batches = union_all(*[materialize(_pack_batches(pages, hosts, part), "batches") for part in range(_PASSES)])
+        counted = batches.join(_count_windows(batches, repeats, keep), _BATCH, "left")
+        marked = keep(map_groups(counted, _BATCH, _mark_batch, _MARKED, repeats), "marked")
+        weighed = batches.join(marked.drop("slots"), _BATCH).join(_host_wide_slots(marked), _BATCH, "left")
+        chosen = materialize(map_groups(weighed, _BATCH, _choose_in_batch, _CHOSEN), "chosen")
+
+    # The median lies on the side of the majority, and in a tie midway between the nearest shares of both sides.
+    majority, midway = F.sum("majority"), (F.max("just_below") + F.min("just_above")) / 2
+    are_copies = F.when(majority == 0, midway >= _COPIED_SHARE).otherwise(majority > 0)
+    judged = lookup(chosen, chosen.groupBy("host").agg(are_copies.alias("are_copies")), ["host"])
+    return map_groups(batches.join(judged, _BATCH), _BATCH, _finish_batch, _RESULT)
+
+
+def _pack_batches(pages: DataFrame, hosts: DataFrame, part: int) -> DataFrame:
+    """One pass's share of the batches, each as one row with its parsed pages compressed."""
+    lot = F.xxhash64("page_id", "url", "html")
+    batches, shards = (F.ceil(F.col(name) / _PASSES) * _PASSES for name in ("load", "bulk"))
+    own = lookup(pages.where(F.pmod(lot, F.lit(_PASSES)) == part), hosts, ["host"], "inner")
+    dealt = own.withColumns({"batch": F.pmod(lot, batches), "shards": shards}).drop("load", "bulk")
+    return map_groups(_parsed(dealt), _BATCH, _pack_batch, _PACKED)
+
+
+def _count_windows(batches: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
+    """For each batch with windows, on how many of the host's pages each of them occurs."""
+    parts = []
+    for part in range(_PASSES):
+        dealt = map_batches(batches, _deal_windows, _DEALT, repeats, part)
+        parts.append(keep(map_groups(dealt, ["host", "shard"], _count_shard, _COUNTED), "counts"))
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))
+    return union_all(*parts).groupBy(*_BATCH).agg(in_order["counts"].alias("counts"))
+
+
+def _host_wide_slots(marked: DataFrame) -> DataFrame:
+    """For each batch with blocks, the sums of its slots over the whole host."""
+    slots = marked.select(*_BATCH, F.inline("slots"))
+    totals = slots.groupBy("host", "slot").agg(*[F.sum(name).alias(name) for name in _SLOT_SUMS])
+    used = lookup(slots.drop(*_SLOT_SUMS), totals, ["host", "slot"])
+    return used.groupBy(*_BATCH).agg(F.sort_array(F.collect_list(F.struct("slot", *_SLOT_SUMS))).alias("slots"))
+
+
+def _pack_batch(pages: pa.Table) -> dict:
+    packed = _pack(pages.select(["page_id", "url", "blocks", "containers"]))
+    return {name: pages[name][:1] for name in (*_BATCH, "host_pages", "shards")} | {"pages": [packed]}
+
+
+def _deal_windows(batches: Iterator[pa.RecordBatch], repeats: Repeats, part: int) -> Iterator[dict]:
+    for batch in (row.as_py() for rows in batches for row in rows.to_struct_array()):
+        stream, shards = _Stream.of(_unpack(batch["pages"])), range(part, batch["shards"], _PASSES)
+        dealt = window_counts.deal_windows(stream.hashes(), stream.pages, repeats.min_tokens, shards)
+        if count := len(dealt["shard"]):
+            yield {name: [batch[name]] * count for name in _BATCH} | dealt
+
+
+def _count_shard(pieces: pa.Table) -> dict:
+    counts = window_counts.add_up(pieces["windows"].to_pylist(), pieces["counts"].to_pylist())
+    return {name: pieces[name] for name in (*_BATCH, "shard")} | {"counts": counts}
+
+
+def _mark_batch(row: pa.Table, repeats: Repeats) -> dict:
+    [batch] = row.to_pylist()
+    pages = _unpack(batch["pages"])
+    stream = _Stream.of(pages)
+    spread = window_counts.counted_spread(stream.hashes(), stream.pages, repeats.min_tokens, batch["counts"] or [])
+    marks = _mark_repeats(stream, spread, batch["host_pages"], repeats)
+    sums = pa.record_batch(_sum_slots(pages, marks)).to_struct_array()
+    slots = pa.ListArray.from_arrays([0, len(sums)], sums)
+    return {name: row[name] for name in _BATCH} | {"marks": [_pack(pa.table(marks))], "slots": slots}
+
+
+def _choose_in_batch(row: pa.Table) -> dict:
+    pages, marks = _pages_and_marks(row)
+    slots = row["slots"].combine_chunks().drop_null()
+    marks["kept"], shares = _choose_articles(pages, marks, list_items(slots)[1])
+    below, above = shares[shares < _COPIED_SHARE], shares[shares >= _COPIED_SHARE]
+    return {name: row[name] for name in _BATCH} | {
+        "marks": [_pack(pa.table(marks))],
+        "majority": [len(above) - len(below)],
+        "just_below": [below.max(initial=0)],
+        "just_above": [above.min(initial=1)],
+    }
+
+
+def _finish_batch(row: pa.Table) -> dict:
+    return _join_articles(*_pages_and_marks(row), row["are_copies"][0].as_py())
+
+
+def _pages_and_marks(row: pa.Table) -> tuple[pa.Table, _Arrays]:
+    pages, marks = (_unpack(row[name][0].as_py()) for name in ("pages", "marks"))
+    return pages, {name: marks[name].to_numpy() for name in marks.column_names}
+
+
+def _pack(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _mark_repeats(stream: _Stream, spread: np.ndarray, host_pages: int, repeats: Repeats) -> _Arrays:
+    """For each block, its count of words and how far repeats cover it."""
+    sizes = stream.words + 2
+
+    def covered_on(pages: float) -> np.ndarray:
+        return np.bincount(stream.blocks[spread >= pages], minlength=len(sizes)) >= repeats.covered_share * sizes
+
+    in_template = covered_on(max(repeats.template_pages, repeats.template_share * host_pages))
+    return {"words": stream.words, "covered": covered_on(2), "in_template": in_template}
+
+
+def _sum_slots(pages: pa.Table, marks: _Arrays) -> _Arrays:
+    """The slots in ascending order, each with its tokens, those that no repeat covers, its words and its pages."""
+    owners, blocks = list_items(pages["blocks"].combine_chunks())
+    slots, codes = np.unique(blocks["slot"], return_inverse=True)
+    sizes, uses = marks["words"] + 2, np.unique(codes * pages.num_rows + owners)
+    sums = [np.bincount(codes, values) for values in (sizes, sizes * ~marks["covered"], marks["words"])]
+    sums.append(np.bincount(uses // pages.num_rows))
+    return {"slot": slots} | dict(zip(_SLOT_SUMS, np.array(sums, np.int64)))
+
+
+def _choose_articles(pages: pa.Table, marks: _Arrays, slots: _Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """Which blocks make up the articles, and for each page the share of its article's words that are template.
+
+    ``slots`` has the sums of the whole host. A page's blocks in one slot together weigh as many unique words as
+    that slot holds on a typical page, so a short article isn't outweighed by its long discussion.
+    """
     owners, fields = list_items(pages["blocks"].combine_chunks())
     container_owners, container_fields = list_items(pages["containers"].combine_chunks())
-    texts = fields.pop("text")
-    fields |= _find_repeats(Words.of(pa.array(texts, pa.string())), fields["slot"], owners, pages.num_rows, repeats)
+    del fields["text"]
+    slot_codes = np.searchsorted(slots["slot"], fields["slot"])
+    unique_share, typical_words = slots["unique_tokens"] / slots["tokens"], slots["words"] / slots["pages"]
+    use_of_block = np.unique(slot_codes * pages.num_rows + owners, return_inverse=True)[1]
+    own_words = marks["words"] * np.where(marks["covered"], _REPEATED_WEIGHT, 1)
+    own_part = own_words / np.bincount(use_of_block, own_words)[use_of_block]
+    fields |= {
+        "weight": (typical_words * (unique_share + _REPEATED_WEIGHT))[slot_codes] * own_part,
+        "covered": marks["covered"],
+        "unique_share": unique_share[slot_codes],
+    }
 
-    def by_page(columns: dict[str, np.ndarray], page_numbers: np.ndarray) -> list[np.ndarray]:
+    def by_page(columns: _Arrays, page_numbers: np.ndarray) -> list[np.ndarray]:
         records = np.rec.fromarrays(list(columns.values()), names=list(columns)).view(np.ndarray)
         return np.split(records, np.searchsorted(page_numbers, np.arange(1, pages.num_rows)))
 
     kept = np.concatenate([*map(_article_blocks, by_page(fields, owners), by_page(container_fields, container_owners))])
 
+    def words_per_page(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, marks["words"] * chosen, pages.num_rows)
+
+    return kept, words_per_page(kept & marks["in_template"]) / np.maximum(words_per_page(kept), 1)
+
+
+def _join_articles(pages: pa.Table, marks: _Arrays, are_copies: bool) -> dict:
+    owners, blocks = list_items(pages["blocks"].combine_chunks())
+    kept = marks["kept"] if are_copies else marks["kept"] & ~marks["in_template"]
+
     def per_page(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, pages.num_rows).astype(np.int64)
 
-    # Where the typical article is mostly "template", the pages are copies of one article, which must stay.
-    article_words = fields["words"] * kept
-    if np.median(per_page(article_words * fields["in_template"]) / np.maximum(per_page(article_words), 1)) < 0.5:
-        kept &= ~fields["in_template"]
-    articles = np.split(texts[kept], np.cumsum(per_page(kept))[:-1])
+    articles = np.split(blocks["text"][kept], np.cumsum(per_page(kept))[:-1])
     return {
         "page_id": pages["page_id"],
         "url": pages["url"],
         "text": ["\n".join(article) for article in articles],
-        "repeated_blocks": per_page(~kept & fields["covered"]),
-        "other_blocks": per_page(~kept & ~fields["covered"]),
-    }
-
-
-def _find_repeats(words: Words, slots: np.ndarray, owners: np.ndarray, n_pages: int, repeats: Repeats) -> dict:
-    """For each block, how far repeats cover it, and which share of the text in its slot is unique on this host.
-
-    In the stream a block's words stand between two tokens for its slot, so that a repeat is the same text
-    in the same place. A page's blocks in one slot together weigh as many unique words as that slot holds on
-    a typical page, so a short article isn't outweighed by its long discussion.
-    """
-    slot_codes = np.unique(slots, return_inverse=True)[1]
-    sizes = words.lengths + 2
-    blocks = np.repeat(np.arange(len(sizes)), sizes)
-    tokens = len(words.vocabulary) + slot_codes[blocks]
-    tokens[ranges(offsets_of(sizes)[:-1] + 1, words.lengths)] = words.codes
-    spread = repeat_spread(tokens, owners[blocks], repeats.min_tokens)
-
-    def covered_on(pages: float) -> np.ndarray:
-        return np.bincount(blocks[spread >= pages], minlength=len(sizes)) >= repeats.covered_share * sizes
-
-    covered = covered_on(2)
-    unique_share = np.bincount(slot_codes, sizes * ~covered) / np.bincount(slot_codes, sizes)
-    uses, use_of_block = np.unique(slot_codes * n_pages + owners, return_inverse=True)
-    typical_words = np.bincount(slot_codes, words.lengths) / np.bincount(uses // n_pages)
-    own_words = words.lengths * np.where(covered, _REPEATED_WEIGHT, 1)
-    own_part = own_words / np.bincount(use_of_block, own_words)[use_of_block]
-    return {
-        "words": words.lengths,
-        "weight": (typical_words * (unique_share + _REPEATED_WEIGHT))[slot_codes] * own_part,
-        "covered": covered,
-        "in_template": covered_on(max(repeats.template_pages, repeats.template_share * n_pages)),
-        "unique_share": unique_share[slot_codes],
+        "repeated_blocks": per_page(~kept & marks["covered"]),
+        "other_blocks": per_page(~kept & ~marks["covered"]),
     }
 
 

@@ -30,8 +30,7 @@ def repeat_spread(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.
     ``pages`` numbers each token's page, in ascending order. A token in no such repeat gets 1.
     """
     order = suffix_array(tokens)
-    whole = np.flatnonzero(pages[min_length - 1 :] == pages[: max(len(pages) - min_length + 1, 0)])
-    order = order[np.isin(order, whole, kind="table")]
+    order = order[np.isin(order, window_starts(pages, min_length), kind="table")]
 
     # Suffixes with a common prefix of that length are neighbours, so they form intervals of the array.
     alike = np.arange(1, len(order))
@@ -41,8 +40,17 @@ def repeat_spread(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.
     intervals, starts = np.cumsum(~np.isin(repeated, alike)), order[repeated]
     visits = np.unique(intervals << 32 | pages[starts])
     page_counts = np.bincount(visits >> 32)[intervals]
+    return spread_over_tokens(len(tokens), starts, page_counts, min_length)
 
-    spread = np.ones(len(tokens), np.int64)
-    for shift in range(min_length):
+
+def window_starts(pages: np.ndarray, length: int) -> np.ndarray:
+    """The places from which ``length`` tokens lie on one page."""
+    return np.flatnonzero(pages[length - 1 :] == pages[: max(len(pages) - length + 1, 0)])
+
+
+def spread_over_tokens(size: int, starts: np.ndarray, page_counts: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``size`` tokens, the highest count of the windows that hold it, and at least 1."""
+    spread = np.ones(size, np.int64)
+    for shift in range(length):
         spread[starts + shift] = np.maximum(spread[starts + shift], page_counts)
     return spread

@@ -1,0 +1,52 @@
+"""The repeats of a token stream that is too long for one task, and so comes in batches of whole pages.
+
+Suffixes are dealt to shards by their window, a 64-bit hash of their first tokens. Those that would be neighbours
+in the whole stream's suffix array thus meet in one shard, which tells each batch on how many pages they occur.
+"""
+
+import zlib
+
+import numpy as np
+
+from yearbook.llm.suffix_array import spread_over_tokens, window_starts
+from yearbook.llm.words import gram_hashes
+
+
+def deal_windows(hashes: np.ndarray, pages: np.ndarray, length: int, shards: range) -> dict:
+    """For those ``shards`` that a batch has windows for, its distinct windows and the number of its pages with each.
+
+    The shards from 0 up to ``shards.stop`` are consecutive ranges of hashes.
+    """
+
+    def shard_of(windows: np.ndarray) -> np.ndarray:
+        return ((windows >> 32) * shards.stop >> 32).view(np.int64)
+
+    starts = window_starts(pages, length)
+    windows = gram_hashes(hashes, length)[starts]
+    wanted = np.flatnonzero(shard_of(windows) % shards.step == shards.start)
+    wanted = wanted[np.argsort(windows[wanted], stable=True)]
+    windows, pages = windows[wanted], pages[starts[wanted]]
+    revisits = np.flatnonzero((windows[1:] == windows[:-1]) & (pages[1:] == pages[:-1]))
+    windows, counts = np.unique(np.delete(windows, revisits), return_counts=True)
+    own_shards, firsts = np.unique(shard_of(windows), return_index=True)
+
+    def pieces(values: np.ndarray) -> list[bytes]:
+        return [piece.tobytes() for piece in np.split(values, firsts)[1:]]
+
+    return {"shard": own_shards, "windows": pieces(windows), "counts": pieces(counts.astype(np.uint32))}
+
+
+def add_up(windows: list[bytes], counts: list[bytes]) -> list[bytes]:
+    """For each piece that was dealt to one shard, the page counts of its windows over all pieces."""
+    codes = np.unique(np.frombuffer(b"".join(windows), np.uint64), return_inverse=True)[1]
+    totals = np.bincount(codes, np.frombuffer(b"".join(counts), np.uint32)).astype(np.uint32)[codes]
+    ends = np.cumsum([len(piece) // totals.itemsize for piece in counts])
+    return [zlib.compress(piece, 1) for piece in np.split(totals, ends[:-1])]
+
+
+def counted_spread(hashes: np.ndarray, pages: np.ndarray, length: int, totals: list[bytes]) -> np.ndarray:
+    """A batch's part of the whole stream's `repeat_spread`, from what `add_up` gave it, in the order of the shards."""
+    starts = window_starts(pages, length)
+    codes = np.unique(gram_hashes(hashes, length)[starts], return_inverse=True)[1]
+    counts = np.frombuffer(b"".join(map(zlib.decompress, totals)), np.uint32)[codes]
+    return spread_over_tokens(len(hashes), starts[counts > 1], counts[counts > 1], length)

@@ -4,6 +4,7 @@ The items are indexed and broadcast in blocks of bounded size, and the corpus is
 No scan shuffles a document, so neither copies nor common passages can overload a task.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ from yearbook.llm.tasks import map_texts, share
 from yearbook.plans.joins import lookup, union_all
 from yearbook.plans.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The index of so much benchmark text takes some tens of MB.
 BLOCK_BYTES = 2 * 2**20
 
@@ -28,11 +31,13 @@ def find_leaks(
 
     Returns doc_id, item_id, item_words, edit_distance (in words, the least of any passage) and end_word (how
     many of the document's words lie up to the end of the first such passage). Words are separated by white
-    space; their case and punctuation are ignored.
+    space; their case and punctuation are ignored. An item of few words but many characters, such as a formula, is
+    found as an exact substring, in which only case and white space are ignored.
 
     Texts and items of any length are read whole. Null and empty texts hold nothing, and null items, like
-    others that are too short, match nothing. Null ids are reported as they are. Repeated documents are each
-    reported, and repeated items once. Other columns are ignored, and if either table is empty so is the result.
+    others that are too short, match nothing; the number of the latter is logged. Null ids are reported as they
+    are. Repeated documents are each reported, and repeated items once. Other columns are ignored, and if either
+    table is empty so is the result.
     """
     scans = [documents.select("doc_id", F.inline(leaks)) for leaks in _leak_lists(benchmark, tolerance, block_bytes)]
     return union_all(*scans)
@@ -60,11 +65,15 @@ def _leak_lists(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) ->
     """For each block of the benchmark, the column that lists its items in ``text``."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(total_bytes / block_bytes)
+    blocks, left_out = math.ceil(total_bytes / block_bytes), 0
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = ItemIndex(own["item_id"].combine_chunks(), own["text"].combine_chunks(), tolerance)
+        left_out += index.left_out
         yield map_texts("text", _leaks, LEAKS_TYPE, share(benchmark.sparkSession, index))
+    if left_out:
+        message = "%d benchmark items are left out: they have fewer than %d words and fewer than %d characters"
+        logger.warning(message, left_out, tolerance.min_words, tolerance.min_characters)
 
 
 def _leaks(texts: pa.Array, index: Broadcast) -> pa.Array:

@@ -4,12 +4,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
+from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from yearbook.llm import cgk
+from yearbook.llm.literal_index import LiteralIndex
 from yearbook.llm.tasks import spans
 from yearbook.llm.words import Words, gram_hashes, offsets_of, ranges
 
@@ -26,16 +28,18 @@ class Tolerance:
     """A passage is a copy of an item if at most ``edit_percent`` of the item's words must be edited to get it.
 
     ``recall`` is the share of the copies at that very distance that hashing must find. Closer copies are found
-    more often, and unedited ones always. Items of fewer than ``min_words`` words would match by chance.
+    more often, and unedited ones always. An item of fewer than ``min_words`` words must occur as an exact substring.
+    If it also has fewer than ``min_characters`` characters, it would match by chance and is left out.
     """
 
     edit_percent: int = 20
     recall: float = 0.99
     min_words: int = 5
     seed: int = 0
+    min_characters: int = 20
 
     def __post_init__(self):
-        if not (0 <= self.edit_percent < 50 and 0 < self.recall < 1 and self.min_words > 0):
+        if not (0 <= self.edit_percent < 50 and 0 < self.recall < 1 and self.min_words > 0 and self.min_characters > 0):
             raise ValueError(f"{self} is out of range")
 
     def edits(self, words: int) -> int:
@@ -78,6 +82,8 @@ class ItemIndex:
        that length. By the q-gram lemma it loses nothing.
     2. The remaining windows are embedded and hashed, which proposes items.
     3. The exact edit distance between the whole item and the text around the window decides.
+
+    Items of few words go to a `LiteralIndex` instead. ``left_out`` counts those that are too short for that as well.
     """
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, tolerance: Tolerance):
@@ -88,6 +94,10 @@ class ItemIndex:
         self._tables = {}
         for length in np.unique(lengths).tolist():
             self._add_parts(items[lengths == length], places[lengths == length], length)
+        terse = np.flatnonzero(np.diff(self._items.offsets) < tolerance.min_words)
+        literal = terse[np.fromiter(map(_characters, texts.take(terse).to_pylist()), int) >= tolerance.min_characters]
+        self._literals = LiteralIndex(literal, texts.take(literal)) if len(literal) else None
+        self.left_out = len(terse) - len(literal)
 
     def find(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it holds, each at its least distance and first such place."""
@@ -97,6 +107,8 @@ class ItemIndex:
             for first in range(0, len(starts), _WINDOWS_AT_ONCE):
                 proposals += self._propose(sequences, starts[first : first + _WINDOWS_AT_ONCE], length)
         verified = [np.empty((0, 4), np.int64), *self._verify(sequences, _distinct_rows(np.concatenate(proposals)))]
+        if self._literals:
+            verified.append(self._literals.find(texts))
         owners, items, distances, ends = _distinct_rows(np.concatenate(verified), key_columns=2).T
         leaks = pa.StructArray.from_arrays(
             [self._item_ids.take(items), np.diff(self._items.offsets)[items], distances, ends],
@@ -173,6 +185,11 @@ class ItemIndex:
                 yield found[distances <= self._tolerance.edits(length)]
 
 
+def _characters(text: str) -> int:
+    """The length without white space. A wide character, as in Chinese, says more than a letter and counts twice."""
+    return sum(1 + (east_asian_width(character) == "W") for character in "".join(text.split()))
+
+
 def _distinct_rows(rows: np.ndarray, key_columns: int | None = None) -> np.ndarray:
     """The least row for each value of the first columns, in order."""
     rows = rows[np.lexsort(rows.T[::-1])]

@@ -1,0 +1,58 @@
+"""An exact substring search for many items at once, for those that have too few words to be matched by them."""
+
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from yearbook.llm.words import Words, gram_hashes, offsets_of
+
+_MAX_OPENING_BYTES = 16
+
+
+class LiteralIndex:
+    """Finds items character for character, even inside a word. Only case and white space are ignored.
+
+    One pass over a text finds where the opening bytes of some item stand, and only there are whole items compared.
+    """
+
+    def __init__(self, items: np.ndarray, texts: pa.Array):
+        words, joined, word_starts = _run_together(texts)
+        bounds = word_starts[words.offsets]
+        self._width = min(_MAX_OPENING_BYTES, int(np.diff(bounds).min()))
+        self._items, self._lengths = defaultdict(list), defaultdict(set)
+        for item, start, end in zip(items.tolist(), bounds.tolist(), bounds[1:].tolist()):
+            self._items[joined[start:end]].append(item)
+            self._lengths[joined[start : start + self._width]].add(end - start)
+        self._screen = np.zeros(2 ** max(18, (256 * len(items)).bit_length()), bool)
+        self._screen[self._slots(joined)[bounds[:-1]]] = True
+
+    def find(self, texts: pa.Array) -> np.ndarray:
+        """Rows of (text, item, distance, end) for the first copy of each item in a text. The end counts words."""
+        words, joined, word_starts = _run_together(texts)
+        bounds = word_starts[words.offsets]
+        starts = np.flatnonzero(self._screen[self._slots(joined)])
+        first_ends = {}
+        for start, owner in zip(starts, np.searchsorted(bounds, starts, "right") - 1):
+            for length in self._lengths.get(joined[start : start + self._width], ()):
+                if start + length <= bounds[owner + 1]:
+                    for item in self._items.get(joined[start : start + length], ()):
+                        first_ends.setdefault((owner, item), start + length)
+        owners, items, ends = np.array([(*key, end) for key, end in first_ends.items()], np.int64).reshape(-1, 3).T
+        is_word = pc.match_substring_regex(words.vocabulary, r"[\pL\pM\pN]").to_numpy(zero_copy_only=False)
+        words_before = offsets_of(is_word[words.codes])
+        end_words = words_before[np.searchsorted(word_starts, ends)] - words_before[words.offsets[owners]]
+        return np.column_stack([owners, items, np.zeros_like(items), end_words])
+
+    def _slots(self, joined: bytes) -> np.ndarray:
+        hashes = gram_hashes(np.frombuffer(joined, np.uint8), self._width)
+        return hashes.view(np.int64) & (len(self._screen) - 1)
+
+
+def _run_together(texts: pa.Array) -> tuple[Words, bytes, np.ndarray]:
+    """The texts' words, all of them in lower case with nothing between them, and where each starts in that."""
+    words = Words.of(texts, pc.utf8_split_whitespace)
+    spelled = pc.utf8_lower(words.vocabulary).take(words.codes).cast(pa.binary())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spelled)], spelled), b"")[0].as_py()
+    return words, joined, offsets_of(pc.binary_length(spelled).to_numpy())

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.pages import data_point, observation
 from tests.support.tables import frame, keyed, pick, registry_entry
@@ -14,7 +15,7 @@ RECORDS = "page_id BIGINT, record_no INT, run_id STRING, endpoint STRING, record
 
 def records(spark, endpoint, values):
     rows = [{"record_no": no, "endpoint": endpoint, "record": json.dumps(value)} for no, value in enumerate(values)]
-    return frame(spark, RECORDS, rows)
+    return frame(spark, RECORDS, rows).withColumn("record", F.parse_json("record"))
 
 
 def in_order(result):

@@ -1,14 +1,18 @@
 """Judging pages, choosing among fetches and flattening records."""
 
 import json
+import random
+from itertools import groupby
 
 import pytest
 
 from tests.support.compare import exact_json
 from tests.support.pages import classic, page, paging, sourced
 from tests.support.tables import frame, keyed, pick
-from yearbook.functions.documents import with_fields
+from yearbook.functions.records import with_fields
 from yearbook.operators.ingest import pages
+from yearbook.plans.intervals import missing_ranges
+from yearbook.sources.local import local_frame
 from yearbook.streaming.pages import PageLanding
 
 A, B = {"id": "A", "note": 'a "quoted" }] текст', "size": 1.5e300}, {"id": 7}
@@ -59,7 +63,13 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def parsed(spark):
-    rows = keyed(pages.parse_pages(frame(spark, "api_pages", [case[0] for case in CASES.values()])), "page_id")
+    judged = pages.parse_pages(frame(spark, "api_pages", [case[0] for case in CASES.values()]))
+    rows = keyed(judged.drop("records"), "page_id")
+    texts = keyed(pages.page_records(judged).select("page_id", "record_no", "record_text"), "page_id", "record_no")
+    assert len(texts) == sum(row["record_count"] or 0 for row in rows.values())
+    for page_id, row in rows.items():
+        count = row["record_count"]
+        row["records"] = None if count is None else [texts[page_id, index + 1]["record_text"] for index in range(count)]
     return {name: rows[case[0]["page_id"]] for name, case in CASES.items()}
 
 
@@ -82,7 +92,7 @@ def test_numbers_keep_their_digits(spark, endpoint):
     body = classic("?") if endpoint == "countries" else sourced({"id": "2", "data": "?", "concept": "?"})
     delivered = frame(spark, "api_pages", [page(endpoint, body.replace('"?"', f"[{', '.join(records)}]"))])
     rows = with_fields(pages.page_records(pages.parse_pages(delivered)), "raw", "record", "id: string, note: string")
-    assert [(exact_json(row.record), *row.raw[:2]) for row in rows.collect()] == [
+    assert [(exact_json(row.record_text), *row.raw) for row in rows.collect()] == [
         (exact_json(record), number, f'a":{number}, \\') for record, number in zip(records, numbers)
     ]
 
@@ -106,11 +116,6 @@ def test_only_refetched_pages_are_shuffled(spark, plan_of):
     assert "Exchange" not in above_single_fetches and "WindowGroupLimit" in rest.partition("LeftSemi")[0]
 
 
-def test_records_are_cut_from_a_body_once(spark, plan_of):
-    records = pages.page_records(pages.parse_pages(frame(spark, "api_pages", [fetch(1, 1, 1)])))
-    assert plan_of(records).count("get_json_object") == 1
-
-
 def test_a_stream_shuffles_its_bodies_once(spark, tmp_path, plan_of):
     new_pages = PageLanding(spark, str(tmp_path)).new_pages(frame(spark, "api_pages", [fetch(1, 1, 1)] * 2))
     assert plan_of(new_pages).count("Exchange") == 1 and new_pages.count() == 1
@@ -124,15 +129,35 @@ def test_a_request_is_complete_only_with_all_its_pages(spark):
         *[fetch(3, 1, 3), fetch(3, 2, 2)],
         *[fetch(4, 1, 2, http_status=None), fetch(4, 2, 2)],
         fetch(5, 1, 0),
-        *[fetch(6, 1, 3_000_000_000), fetch(7, 1, 10**9)],
+        *[fetch(6, 1, 2**63 - 1), fetch(6, 2**31 - 1, 2**63 - 1)],
+        *[fetch(7, number, 10**9) for number in (1, 2, 65_535, 65_536, 65_538, 10**9)],
     ]
-    requests = keyed(pages.audit_requests(pages.fetch_slots(frame(spark, "api_pages", rows))), "request_id")
-    assert {key: pick(row, "status", "accepted_count", "missing_pages") for key, row in requests.items()} == {
-        1: ("complete", 2, []),
-        2: ("missing_pages", 3, [2, 4]),
-        3: ("page_count_changed", 2, [3]),
-        4: ("no_first_page", 1, []),
-        5: ("complete", 1, []),
-        6: ("too_many_pages", 1, None),
-        7: ("too_many_pages", 1, None),
+    slots = pages.fetch_slots(frame(spark, "api_pages", rows))
+    requests = keyed(pages.audit_requests(slots), "request_id")
+    shown = "status", "accepted_count", "missing_count", "gap_starts", "gap_ends"
+    assert {key: pick(row, *shown) for key, row in requests.items()} == {
+        1: ("complete", 2, 0, [], []),
+        2: ("missing_pages", 3, 2, [2, 4], [2, 4]),
+        3: ("page_count_changed", 2, 1, [3], [3]),
+        4: ("no_first_page", 1, 0, [], []),
+        5: ("complete", 1, 0, [], []),
+        6: ("missing_pages", 2, 2**63 - 3, [2, 2**31], [2**31 - 2, 2**63 - 1]),
+        7: ("missing_pages", 6, 10**9 - 6, [3, 65_537, 65_539], [65_534, 65_537, 10**9 - 1]),
     }
+    gaps = {(key, *gap) for key, row in requests.items() for gap in zip(row["gap_starts"], row["gap_ends"])}
+    assert set(keyed(pages.page_gaps(slots), "request_id", "first_page", "last_page")) == gaps | {(4, 1, 1)}
+
+
+@pytest.mark.parametrize("block", [1, 4, 1000])
+def test_missing_ranges_equal_brute_force_whatever_the_block(spark, block):
+    chance = random.Random(block)
+    present = {key: chance.sample(range(-2, 40), chance.randrange(42)) for key in range(200)}
+    highest = {key: chance.randrange(45) for key in present}
+    expected = set()
+    for key, numbers in present.items():
+        for is_there, run in groupby(range(1, highest[key] + 1), numbers.__contains__):
+            first, *rest = run
+            expected |= set() if is_there else {(key, first, first + len(rest))}
+    numbers = local_frame(spark, [(key, number) for key in present for number in present[key]], "id INT, number INT")
+    limits = local_frame(spark, highest.items(), "id INT, highest BIGINT")
+    assert set(keyed(missing_ranges(numbers, limits, ["id"], block), "id", "first", "last")) == expected

@@ -1,12 +1,11 @@
 """Reading JSON text whose shape can't be trusted.
 
-Spark has two JSON readers. ``from_json`` is fast but gives up on a value of an unexpected shape,
-while the VARIANT type knows the type of every value but is slow to convert. So VARIANT answers the
-questions of shape here, and ``from_json`` does the bulk of the reading.
-
-Both readers would round a long fraction and respell others. So numbers pass through them as strings.
+``from_json`` gives up on a value of an unexpected shape. So text is parsed into the VARIANT type, which knows
+the type of every value, and each part is then asked for with the type that it should have.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +18,6 @@ ANY_OBJECT = "struct<>"
 # Where the parsed value lies inside a column made by `with_document`.
 _ROOT = "$[0]"
 
-# Two control characters that are set aside for private use. They mark a string that stands for a number.
-_NUMBER_MARK = "\x91\x92"
-# In valid JSON: all up to the next number that isn't a short integer, and then that number. Strings are
-# passed over whole, and the first two alternatives only hasten the usual cases.
-_UP_TO_FRACTION = (
-    r'\G((?:"[^"]*(?<!\\)"|[ ,:\[\]{}]+|"(?:[^"\\]++|\\.)*+"|[^"0-9-]|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
-    r"(-?[0-9][-+.0-9eE]*+)"
-)
-# A number that is a member's value in compact JSON. A quote after a word character always ends a string.
-_MEMBER_NUMBER = r'":(?<=\w":)(-?[0-9][-+.0-9eE]*+)'
-
 
 def with_document(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed once as the column ``name``: null unless the text is exactly one JSON value.
@@ -44,7 +32,12 @@ def with_document(frame: DataFrame, name: str, text: Column) -> DataFrame:
     return parsed.withColumn(name, F.when(F.try_variant_get(name, "$[1]", "string") == seal, F.col(name)))
 
 
-def field(document: str, path: Column | str = "", data_type: str = "string") -> Column:
+def reparsed(text: Column, read: Callable[[Column], Column]) -> Column:
+    """What ``read`` makes of the document of text that is known to be valid. The text is parsed once."""
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))), read)[0]
+
+
+def field(document: Column | str, path: Column | str = "", data_type: str = "string") -> Column:
     """The document's value at a path such as '.source[0]'. Every part that is absent or of another shape is null."""
     return F.try_variant_get(document, _ROOT + path if isinstance(path, str) else extend(_ROOT, path), data_type)
 
@@ -66,39 +59,6 @@ def object_paths(document: str, path: Column | str) -> Column:
     return F.coalesce(F.array_compact(paths), F.array())
 
 
-def object_texts(document: str, text: str, path: Column, has_unique_keys: Column) -> Column:
-    """The objects in the list at ``path`` of the document's ``text``, with their numbers as written.
-
-    There are none if there is no list. It is quickest to cut them out by their path. But that would find
-    the first value of a repeated key, so it is done only where the keys along the path are known to be unique.
-    """
-    items, full_path = field(document, path, f"array<{ANY_OBJECT}>"), extend("$", path)
-    marked = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
-    cut = F.call_function("get_json_object", marked, full_path)
-    parsed = F.try_variant_get(F.try_parse_json(marked), full_path, "string")
-    texts = F.from_json(F.when(has_unique_keys, cut).otherwise(parsed), "array<string>")
-
-    def restored(item: Column, item_text: Column) -> Column:
-        return F.when(item.isNotNull(), F.regexp_replace(item_text, f'"{_NUMBER_MARK}([-+.0-9eE]++)"', "$1"))
-
-    return F.coalesce(F.array_compact(F.zip_with(items, texts, restored)), F.array())
-
-
-def with_fields(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
-    """Add the declared ``fields`` of the compact JSON object in column ``text`` as the struct ``name``.
-
-    A part of another shape than declared is null and harms no other part. Only the objects that
-    have such a part take the slow reader. A number that is read as text gives its digits as written.
-    """
-    _allow_repeated_keys(frame)
-    schema = f"struct<{fields}, _misfit: string>"
-    quoted = F.regexp_replace(text, _MEMBER_NUMBER, '":"$1"')
-    quick = F.from_json(quoted, schema, {"columnNameOfCorruptRecord": "_misfit"})
-    careful = F.try_variant_get(F.try_parse_json(quoted), "$", schema)
-    chosen = F.transform(F.array(quick), lambda read: F.when(read["_misfit"].isNull(), read).otherwise(careful))
-    return frame.withColumn(name, F.explode(chosen))
-
-
 def json_with_nulls(*columns: Column | str) -> Column:
     """The columns as a compact JSON object in which nulls are written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, with_fields
+from yearbook.functions.documents import REF
 from yearbook.functions.numbers import integer, number
+from yearbook.functions.records import explode_records, with_fields
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import code, concept_key, non_blank_items, optional_text, required_text, slug
 from yearbook.operators.registry import registered_indicators
@@ -109,7 +110,7 @@ def apply_registry(indicators: DataFrame, registry: DataFrame) -> DataFrame:
 
 def source_concepts(concept_pages: DataFrame) -> DataFrame:
     """Per run and source: its dimensions, and whether it is classic, multidimensional or unusable."""
-    records = concept_pages.where("status = 'ok'").select(*RUN_SOURCE, F.explode_outer("records").alias("record"))
+    records = explode_records(concept_pages.where("status = 'ok'").select(*RUN_SOURCE, "records"), outer=True)
     names = (
         with_fields(records, "raw", "record", _REF_FIELDS)
         .select(*RUN_SOURCE, optional_text("raw.id").alias("name"))

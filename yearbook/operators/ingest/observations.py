@@ -5,8 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, with_fields
+from yearbook.functions.documents import REF
 from yearbook.functions.numbers import integer, number
+from yearbook.functions.records import with_fields
 from yearbook.functions.text import code, concept_key, optional_text, required_text, trimmed
 from yearbook.operators.ingest.catalogs import CORE_CONCEPTS
 from yearbook.panel import INDICATOR, NO_SLICE
@@ -44,7 +45,7 @@ def normalize_observations(records: DataFrame) -> DataFrame:
     Nothing is dropped or merged: what can't be read becomes null or empty, for the quality gate to
     judge. The records keep the columns of their page.
     """
-    page_columns = [name for name in records.columns if name != "record"]
+    page_columns = [name for name in records.columns if name not in ("record", "record_text")]
     typed = with_fields(records, "raw", "record", _RECORD_FIELDS)
     keyed = typed.withColumn("variables", _keyed_variables())
     members = keyed.withColumn("extras", _extra_dimensions()).selectExpr(

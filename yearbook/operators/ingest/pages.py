@@ -16,12 +16,14 @@ from yearbook.functions.documents import (
     field,
     is_object,
     object_paths,
-    object_texts,
     with_document,
 )
 from yearbook.functions.numbers import integer
+from yearbook.functions.records import explode_records, may_be_respelled, record_columns
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import concept_key, required_text, trimmed
+from yearbook.plans.intervals import missing_ranges
+from yearbook.plans.joins import lookup
 from yearbook.plans.latest import latest_per_key
 from yearbook.plans.parallel import spread
 
@@ -33,28 +35,33 @@ DATA_ENDPOINTS = ["observations", "series_data"]
 REQUEST = ["request_id", "run_id", "endpoint"]
 SLOT = [*REQUEST, "requested_page"]
 
-# A list of so many page numbers is 4 MB, and about the most that one row should hold.
-MAX_LISTED_PAGES = 1_000_000
-
 # Slots are hashed into so many buckets, which bounds any list of buckets at 16 MB.
 _SLOT_BUCKETS = 2**21
+_ASKED = ["source_id", "subject"]
 _METADATA_FIELDS = ["page", "pages", "per_page", "total"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's verdict and its ``records`` as JSON texts. Needs no shuffle and suits streams.
+    """Add each page's verdict and its records, for `page_records`. Needs no shuffle and suits streams.
 
-    ``status`` is ``ok`` or the first fault found. ``pages``, ``total`` and ``records`` are null
-    unless the page is ok, and ``error_message`` unless the API answered with an error.
+    ``status`` is ``ok`` or the first fault found. ``pages``, ``total``, ``record_count`` and the records are
+    null unless the page is ok, and ``error_message`` unless the API answered with an error.
     """
+    is_ok = F.col("status") == "ok"
+    judged = evaluate_once(judge_pages(pages), _is_respelled=is_ok & may_be_respelled("body"))
+    return judged.withColumns(_record_columns()).drop("_body", "_lists", "_is_respelled")
+
+
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """The verdicts of `parse_pages` alone. The parsed ``_body`` and the paths of its record ``_lists`` stay."""
     parsed = with_document(spread(pages), "_body", F.expr("if(http_status = 200, body, NULL)"))
     opened = evaluate_once(parsed, _lists=_record_lists(), _stated=_metadata())
     return opened.withColumn("status", _status()).select(
-        *pages.columns,
+        *parsed.columns,
+        "_lists",
         "status",
         F.expr("if(status = 'ok', _stated.pages, NULL) AS pages"),
         F.expr("if(status = 'ok', _stated.total, NULL) AS total"),
-        _records().alias("records"),
         _error_message().alias("error_message"),
     )
 
@@ -62,7 +69,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def audit_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct fetch with its verdict. Only the verdicts are shuffled, not the bodies."""
     columns = ["page_id", "run_id", "request_id", "endpoint", "requested_page"]
-    return parse_pages(pages).select(*columns, "status", "pages", "total", "error_message").distinct()
+    return judge_pages(pages).select(*columns, "status", "pages", "total", "error_message").distinct()
 
 
 def best_pages(pages: DataFrame) -> DataFrame:
@@ -83,16 +90,14 @@ def best_large_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_records(parsed_pages: DataFrame) -> DataFrame:
-    """One row per ``record`` of the good pages, with its ``record_no`` from 1."""
-    # Exploding the bare column would imply two filters, and each would cut the records from the body once more.
-    flat = parsed_pages.selectExpr("*", "posexplode(coalesce(records, array())) AS (record_no, record)")
-    return flat.drop("records", "record_count").withColumn("record_no", F.col("record_no") + 1)
+    """One row per record of the good pages: its ``record_no`` from 1, its VARIANT ``record`` and ``record_text``."""
+    return explode_records(parsed_pages)
 
 
 def fetch_slots(pages: DataFrame) -> DataFrame:
     """Per request and page number: how often it was fetched, and the page count its accepted fetch states."""
-    fetches = parse_pages(pages).select(*SLOT, "page_id", "fetched_at", "status", "pages").distinct()
-    return fetches.groupBy(*SLOT).agg(
+    fetches = judge_pages(pages).select(*SLOT, *_ASKED, "page_id", "fetched_at", "status", "pages").distinct()
+    return fetches.groupBy(*SLOT, *_ASKED).agg(
         F.count("*").alias("fetch_count"),
         F.expr("count_if(status != 'ok')").alias("failed_count"),
         accepted_fetch()["pages"].alias("pages"),
@@ -127,27 +132,45 @@ def request_status(slots: DataFrame, *also: Column) -> DataFrame:
 
 
 def audit_requests(slots: DataFrame) -> DataFrame:
-    """Each request's status, with its fetches and the numbers of its ``missing_pages``.
+    """Each request's status, its fetches, and the pages that it lacks. ``slots`` are read several times.
+
+    The page count is the provider's claim and may be absurd, so missing pages are given as ranges, from each of
+    ``gap_starts`` to the matching one of ``gap_ends``. They and their ``missing_count`` are exact at any size.
+    """
+    requests = request_status(slots, *[F.sum(name).alias(name) for name in ("fetch_count", "failed_count")])
+    gaps = _missing_pages(slots, requests, "expected_pages").groupBy("request_id").agg(
+        F.expr("sum(last - first + 1) AS missing_count"), F.expr("sort_array(collect_list(struct(first, last))) gaps")
+    )
+    return requests.join(gaps, "request_id", "left").selectExpr(
+        "* EXCEPT (missing_count, gaps, status)",
+        "coalesce(missing_count, 0) AS missing_count",
+        "coalesce(gaps.first, array()) AS gap_starts",
+        "coalesce(gaps.last, array()) AS gap_ends",
+        "status",
+    )
+
 
-    The page count is the provider's claim. Beyond `MAX_LISTED_PAGES` the list is null, never empty or
-    cut short, and the status ``missing_pages`` becomes ``too_many_pages``.
+def page_gaps(slots: DataFrame) -> DataFrame:
+    """One row per range of pages that a request still needs, with all that it takes to ask for them again.
+
+    A request without its first page needs that one, since only it tells how many there are. No row grows with
+    the number of pages or gaps. ``slots`` are read several times.
     """
-    listed = f"if(pages IS NOT NULL AND requested_page <= {MAX_LISTED_PAGES}, requested_page, NULL)"
-    counts = [F.sum(name).alias(name) for name in ("fetch_count", "failed_count")]
-    is_too_many = f"expected_pages > {MAX_LISTED_PAGES}"
-    return request_status(slots, *counts, F.expr(f"collect_list({listed}) AS accepted")).selectExpr(
-        "* EXCEPT (status, accepted)",
-        f"""CASE WHEN status = 'complete' OR coalesce(expected_pages, 0) = 0 THEN array()
-                 WHEN NOT {is_too_many} THEN array_except(sequence(1, int(expected_pages)), accepted)
-            END AS missing_pages""",
-        f"if(status = 'missing_pages' AND {is_too_many}, 'too_many_pages', status) AS status",
+    requests = request_status(slots, *[F.min(name).alias(name) for name in _ASKED])
+    gaps = _missing_pages(slots, requests, "coalesce(expected_pages, 1)")
+    return lookup(gaps, requests, ["request_id"], "inner").selectExpr(
+        *REQUEST, *_ASKED, "status", "expected_pages", "first AS first_page", "last AS last_page"
     )
 
 
+def _missing_pages(slots: DataFrame, requests: DataFrame, last_page: str) -> DataFrame:
+    accepted = slots.where("pages IS NOT NULL").selectExpr("request_id", "requested_page AS number")
+    limits = requests.where("status != 'complete'").selectExpr("request_id", f"{last_page} AS highest")
+    return missing_ranges(accepted, limits, ["request_id"])
+
+
 def _without_bodies(pages: DataFrame) -> DataFrame:
-    """With its ``record_count``, a stored page can be described without reading its records."""
-    parsed = parse_pages(pages).drop("body", "http_status", "total", "error_message")
-    return parsed.withColumn("record_count", F.array_size("records").cast("long"))
+    return parse_pages(pages).drop("body", "http_status", "total", "error_message")
 
 
 @cache
@@ -174,11 +197,8 @@ def _metadata() -> Column:
 
 
 @cache
-def _records() -> Column:
-    has_one_block = F.regexp_count("body", F.lit(r'"(?:source|data)"\s*+:')) == 2
-    has_unique_keys = _is_classic() | (F.col("endpoint") == "series_data") & has_one_block
-    texts = F.flatten(F.transform("_lists", lambda path: object_texts("_body", "body", path, has_unique_keys)))
-    return F.when(F.col("status") == "ok", texts)
+def _record_columns() -> dict[str, Column]:
+    return record_columns("_body", "body", F.expr("if(status = 'ok', _lists, NULL)"), F.col("_is_respelled"))
 
 
 @cache

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.functions.documents import with_fields
+from yearbook.functions.records import with_fields
 from yearbook.operators.ingest import catalogs, gate, observations, pages, quality, scope
 from yearbook.operators.ingest.landing import Landing
 from yearbook.panel import OBSERVATION
@@ -21,14 +21,19 @@ def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every paged request was fetched completely and that its page count never changed."""
-    return pages.audit_requests(pages.fetch_slots(Tables(spark, data_dir)["api_pages"]))
+    return pages.audit_requests(_slots(spark, data_dir))
+
+
+def page_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the ranges of pages that must still be fetched, and write them as the report ``page_gaps``."""
+    return write_report(pages.page_gaps(_slots(spark, data_dir)), output_dir, "page_gaps")
 
 
 def read_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted pages of every endpoint into one row per record, as JSON text."""
     records = pages.page_records(pages.best_large_pages(Tables(spark, data_dir)["api_pages"]))
     return with_fields(records, "raw", "record", "id: string").selectExpr(
-        *_RECORD, "request_id", "requested_page", "endpoint", "source_id", "raw.id AS record_id", "record"
+        *_RECORD, "request_id", "requested_page", "endpoint", "source_id", "raw.id record_id", "record_text record"
     )
 
 
@@ -126,5 +131,9 @@ def check_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_observations(landing.observations(), landing.scopes, landing.selected())
 
 
+def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(pages.fetch_slots(Tables(spark, data_dir)["api_pages"]), "slots")
+
+
 def _landing(spark: SparkSession, data_dir: str, *endpoints: str) -> Landing:
     return Landing.read(Tables(spark, data_dir), *endpoints)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import REF, with_fields
+from yearbook.functions.documents import REF
+from yearbook.functions.records import with_fields
 from yearbook.functions.rules import first_that_applies
 from yearbook.functions.text import code, concept_key, is_country_code, matches, metric_key, non_blank_items, trimmed
 from yearbook.operators.ingest.catalogs import CORE_CONCEPTS, RUN_CONCEPT, RUN_SOURCE, is_aggregate

@@ -88,16 +88,25 @@ WITH fetched AS (
            max(pages) FILTER (requested_page = 1) AS expected_pages
     FROM ({ACCEPTED_PAGES}) GROUP BY ALL
 ), listed AS (
-    SELECT *, list_filter(range(1, coalesce(expected_pages, 0) + 1), lambda n: NOT list_contains(numbers, n)) AS lacking
+    SELECT *, list_sort([n + 1::BIGINT FOR n IN numbers IF n < expected_pages AND n + 1 NOT IN numbers]) AS starts,
+           list_sort([n - 1::BIGINT FOR n IN numbers IF n BETWEEN 2 AND expected_pages AND n - 1 NOT IN numbers]) ends
     FROM fetched LEFT JOIN accepted USING (request_id)
 )
 SELECT request_id, run_id, endpoint, fetch_count, failed_count, coalesce(len(numbers), 0) AS accepted_count,
-       expected_pages, lacking::INT[] AS missing_pages,
+       expected_pages, coalesce(expected_pages - len([n FOR n IN numbers IF n <= expected_pages]), 0) AS missing_count,
+       coalesce(starts, []) AS gap_starts, list_append(ends, expected_pages)[:len(gap_starts)] AS gap_ends,
        CASE WHEN expected_pages IS NULL THEN 'no_first_page' WHEN page_counts > 1 THEN 'page_count_changed'
-            WHEN len(lacking) > 0 THEN 'missing_pages' ELSE 'complete' END AS status
+            WHEN missing_count > 0 THEN 'missing_pages' ELSE 'complete' END AS status
 FROM listed
 """
 
+PAGE_GAPS = f"""
+SELECT request_id, run_id, endpoint, source_id, subject, status, expected_pages,
+       unnest(if(expected_pages IS NULL, [1], gap_starts)) AS first_page,
+       unnest(if(expected_pages IS NULL, [1], gap_ends)) AS last_page
+FROM ({REQUEST_AUDIT}) JOIN (SELECT DISTINCT request_id, source_id, subject FROM api_pages) USING (request_id)
+"""
+
 _ASKED_CONCEPTS = f"""
 list_filter({_gathered("blocks", "concept")}, lambda c: {words(_text("id", "c"), "-")} = {words("subject", "-")})
 """

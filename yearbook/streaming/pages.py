@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.times import utc_date
-from yearbook.operators.ingest.pages import SLOT, accepted_fetch, parse_pages, request_status
+from yearbook.operators.ingest.pages import SLOT, accepted_fetch, judge_pages, request_status
 from yearbook.plans.bounds import collect_bounded
 from yearbook.plans.joins import lookup, union_all
 from yearbook.plans.latest import latest_per_key
@@ -50,7 +50,7 @@ class PageLanding(StreamJob):
         # The stored ids join the batch's rows, so that a single shuffle drops both kinds of copies.
         rows = union_all(batch, stored.selectExpr("page_id", "true AS is_stored"))
         unseen = latest_per_key(rows, ["page_id"], "is_stored").where("is_stored IS NULL")
-        return _addressed(parse_pages(unseen).select(*batch.columns, "status"))
+        return _addressed(judge_pages(unseen).select(*batch.columns, "status"))
 
     def write(self, batch: DataFrame) -> None:
         writer = self.new_pages(batch).write.partitionBy("destination", "load_date").mode("append")
@@ -84,7 +84,7 @@ class RequestCompletion(StreamJob):
         self._readiness = UpsertTable(spark, f"{root}/readiness", _READINESS_SCHEMA, ["run_id"])
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        slots = parse_pages(rows).groupBy(*SLOT).agg(accepted_fetch().alias("accepted"))
+        slots = judge_pages(rows).groupBy(*SLOT).agg(accepted_fetch().alias("accepted"))
         return slots.select(*SLOT, "accepted.pages", "accepted.fetched_at")
 
     def write(self, batch: DataFrame) -> None:
@@ -118,7 +118,7 @@ class FetchHealth(StreamJob):
         self._hours = UpsertTable(spark, f"{root}/hours", _HEALTH_SCHEMA, ["source_id", "window_start"])
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        verdicts = parse_pages(rows).select("page_id", "source_id", "fetched_at", "http_status", "status")
+        verdicts = judge_pages(rows).select("page_id", "source_id", "fetched_at", "http_status", "status")
         # A stream's deduplication doesn't combine before its shuffle, so it is salted first.
         salted = verdicts.withColumn("lane", F.spark_partition_id() % _COPY_LANES).dropDuplicates(["page_id", "lane"])
         hours = (

@@ -15,6 +15,7 @@ from yearbook.operators.marts.selection import MartScope, apply_scope, check_sco
 from yearbook.plans.joins import lookup
 from yearbook.plans.parallel import concurrently
 from yearbook.sources.exports import GoldStore, csv_columns, read_csv, write_csv
+from yearbook.sources.gold import metric_columns
 from yearbook.sources.local import local_frame
 from yearbook.sources.reports import output_folder, write_json
 from yearbook.sources.schemas import columns
@@ -97,7 +98,7 @@ def publish_gold(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def publish_export(export_dir: str, run_id: str, gold: GoldStore) -> None:
     """Replace the Gold tables by an export's wide mart and catalog."""
     header = csv_columns(gold.spark, f"{export_dir}/{WIDE}")
-    types = WIDE_PREFIX | dict.fromkeys(_metric_columns(header), "DOUBLE")
+    types = WIDE_PREFIX | dict.fromkeys(metric_columns(header), "DOUBLE")
     schemas = {WIDE: ", ".join(f"`{name}` {types.get(name, 'STRING')}" for name in header), CATALOG: CATALOG_SCHEMA}
     exported = {name: read_csv(gold.spark, f"{export_dir}/{name}", schema) for name, schema in schemas.items()}
     gold.replace(**{name: table.select(F.lit(run_id).alias("run_id"), "*") for name, table in exported.items()})
@@ -111,7 +112,7 @@ def read_manifest(spark: SparkSession, export_dir: str) -> DataFrame:
 def gold_cells(gold: GoldStore, label_column: str = LABEL) -> DataFrame:
     """The published wide table as one row per filled cell, with its metric key unless it is derived."""
     wide = gold[WIDE]
-    names = _metric_columns(wide.columns)
+    names = metric_columns(wide.columns)
     key, labels = ["run_id", "country_code", "year"], ["country_name", label_column]
     cells = wide.select(*key, *labels, F.array(*names).alias("cells")).select("*", F.posexplode("cells"))
     filled = cells.where("col IS NOT NULL").withColumn("column_name", F.get(F.lit(names), "pos"))
@@ -121,11 +122,6 @@ def gold_cells(gold: GoldStore, label_column: str = LABEL) -> DataFrame:
     )
 
 
-def _metric_columns(wide_columns: list[str]) -> list[str]:
-    """Every column after the year holds a metric, stored or derived."""
-    return wide_columns[wide_columns.index("year") + 1 :]
-
-
 def _checked_wide(marts: Marts, complete_grid: bool = True) -> DataFrame:
     if marts.run.facts.isEmpty():
         raise MartError(f"run {marts.run.run_id} has no facts to export")

@@ -2,7 +2,7 @@
 
 from yearbook.operators.ingest import sql as ingest
 from yearbook.operators.marts.sql import LONG_MART
-from yearbook.operators.sql import ACTIVE_FACTS, OBSERVATION, SERIES
+from yearbook.operators.sql import ACTIVE_FACTS, OBSERVATION, REGISTRY, SERIES
 
 _HAS_SAFE_ID = "regexp_full_match(run_id, '[A-Za-z0-9._-]+')"
 
@@ -136,3 +136,11 @@ SELECT run_id, status, run_time, if(later_loads < 2, 'kept', 'expired') AS actio
        later_loads = 0 AND status IS NOT DISTINCT FROM 'loaded' AS is_active
 FROM runs
 """
+
+MAINTAINED_SERIES_SUMMARY = f"""
+SELECT run_id, {SERIES}, count(*) AS row_count, min(year) AS first_year, max(year) AS last_year,
+       min(if(i.run_id IS NULL, f.indicator_alias, r.alias)) AS indicator_alias
+FROM fact_observation f LEFT JOIN dim_indicator i USING (run_id, source_id, indicator_code)
+LEFT JOIN ({REGISTRY}) r USING (source_id, indicator_code)
+WHERE run_id IN (SELECT run_id FROM ({EXPIRED_RUNS}) WHERE action = 'kept') GROUP BY ALL
+"""

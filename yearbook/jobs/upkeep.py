@@ -1,4 +1,4 @@
-"""Keeping the warehouse in order: retiring old runs, and bringing stored labels up to date."""
+"""Keeping the warehouse in order: retiring old runs, and bringing stored labels and summaries up to date."""
 
 from dataclasses import replace
 
@@ -10,7 +10,7 @@ from yearbook.functions.text import unless_blank
 from yearbook.jobs.ingest import with_checked_registry
 from yearbook.operators.ingest.catalogs import apply_registry
 from yearbook.operators.ingest.observations import MEANINGS, RUN_INDICATOR
-from yearbook.panel import OBSERVATION
+from yearbook.panel import OBSERVATION, SERIES
 from yearbook.plans.joins import lookup
 from yearbook.sources.reports import output_folder
 from yearbook.sources.star import ROW_COUNTS, StarTables, active_run_id, newest_runs
@@ -66,6 +66,24 @@ def relabel_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
     return compared.select(*key, "value", *MEANINGS, (labels != F.col("old")).alias("is_changed"))
 
 
+def maintain_series_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, keep: int = 2
+) -> DataFrame:
+    """Reload the active run, relabel all and expire the old ones, and return the stored summary of their series.
+
+    This is the routine upkeep of ``output_dir/warehouse``. Each step commits the summary together with the facts
+    that it describes, so catalogs and metric lookups, which read only the summary, are right at every moment.
+    There is a row for every series of every remaining run, whatever the ledger says of the run.
+    """
+    tables, output_dir = with_checked_registry(Tables(spark, data_dir)), output_folder(spark, output_dir)
+    warehouse, active = _opened(tables, output_dir), tables.active_run()
+    if active.run_id is not None:
+        warehouse.adopt(active, tables.ledger().where(F.col("run_id") == active.run_id))
+    warehouse.rewrite(relabelled(warehouse.star(), tables["indicator_registry"]))
+    expire_runs(spark, data_dir, output_dir, keep=keep)
+    return warehouse.star().inventory("run_id", *SERIES, "row_count", "first_year", "last_year", "indicator_alias")
+
+
 def relabelled(star: StarTables, registry: DataFrame) -> StarTables:
     """The tables with labels as if their runs were ingested now. A fact without an indicator row keeps its own."""
     units = {"stored_unit": F.col("source_unit"), "source_unit": unless_blank("source_unit")}

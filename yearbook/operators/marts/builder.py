@@ -1,19 +1,20 @@
 """Building the marts of one run."""
 
 from collections import Counter
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import MartError
 from yearbook.functions.text import unless_blank
-from yearbook.functions.years import collect_years, year_range
+from yearbook.functions.years import year_range
 from yearbook.operators.marts import formulas, guards
 from yearbook.operators.marts.catalog import CATALOG_ORDER, metric_catalog, stored_metrics
-from yearbook.panel import COUNTRY_YEAR, FIRST_YEAR, INDICATOR, LAST_YEAR, METRIC, OBSERVATION, SERIES
+from yearbook.panel import COUNTRY_YEAR, INDICATOR, METRIC, OBSERVATION
 from yearbook.plans.bounds import collect_bounded
-from yearbook.plans.joins import lookup, union_all
+from yearbook.plans.joins import lookup
 from yearbook.plans.scratch import materialize
 from yearbook.sources import schemas
 from yearbook.sources.star import Run
@@ -26,6 +27,7 @@ WIDE_PREFIX_SCHEMA = """
     lending_type_name STRING, capital_city STRING, longitude DOUBLE, latitude DOUBLE, year INT
 """
 WIDE_PREFIX = schemas.columns(WIDE_PREFIX_SCHEMA)
+COUNTRY_FIELDS = [name for name in WIDE_PREFIX if name not in ("country_label", "year")]
 # No metric may take these names. The Gold tables put the run's id in front of the wide mart.
 RESERVED_COLUMNS = ["run_id", *WIDE_PREFIX]
 
@@ -35,6 +37,9 @@ LONG_COLUMNS = """
     dimensions_json dimension_signature wide_column is_missing run_id loaded_at
 """.split()
 
+# What the marts and their checks need to know of each series.
+SERIES_MEASURES = ["row_count", "first_year", "last_year", "is_dated", "years"]
+
 # Labels that a fact carries itself; where they are blank, its indicator's stand in.
 _BACKFILLED = ["indicator_name", "unit", "display_unit"]
 
@@ -42,8 +47,9 @@ _BACKFILLED = ["indicator_name", "unit", "display_unit"]
 class Marts:
     """The marts of one run, which share one metric catalog.
 
-    One pass over the facts summarizes each series. The catalog, the period, the countries and all
-    checks come from that summary, and each mart then reads the facts once more.
+    The catalog, the period, the countries and all checks come from a summary of each series, which takes a pass
+    over the facts unless a warehouse stores it. Each mart then reads the facts once, and shuffles none that
+    a warehouse has bucketed.
 
     Only the key columns and ``value`` are required; descriptive columns that a table lacks are null.
     """
@@ -54,6 +60,7 @@ class Marts:
             guards.with_declared_columns(run.indicators, schemas.DIM_INDICATOR, INDICATOR, "indicators"),
             guards.with_declared_columns(run.facts, schemas.FACT_OBSERVATION, [*OBSERVATION, "value"], "facts"),
             run.run_id,
+            index=run.index,
         )
         self.settings = settings
         self.labels = labels
@@ -122,14 +129,8 @@ class Marts:
 
     @cached_property
     def _series(self) -> DataFrame:
-        summary = self.run.facts.groupBy(*SERIES).agg(
-            F.count("*").alias("fact_count"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.expr(f"count_if(year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}) = count(*) AS is_dated"),
-            collect_years().alias("years"),
-        )
-        return materialize(summary, "series")
+        summary = self.run.summary(*SERIES_MEASURES)
+        return summary if self.run.is_indexed else materialize(summary, "series")
 
     @cached_property
     def _metrics(self) -> DataFrame:
@@ -153,22 +154,33 @@ class Marts:
             rows = self.countries().withColumn("year", years)
         else:
             rows = facts.select(*COUNTRY_YEAR).distinct()
-        if columns:
-            numbered = self._metrics.select(*METRIC, F.array_position(F.lit(columns), F.col("wide_column")).alias("no"))
-            cells = lookup(facts.select(*OBSERVATION, "value"), numbered.where("no > 0"), METRIC, "inner")
-            # One shuffle by country serves both steps of the pivot and the country join.
-            rows = (
-                union_all(cells.select(*COUNTRY_YEAR, "no", "value").where("value IS NOT NULL"), rows)
-                .repartition("country_code")
-                .groupBy(*COUNTRY_YEAR)
-                .pivot("no", list(range(1, len(columns) + 1)))
-                .agg(F.max("value"))
-                .toDF(*COUNTRY_YEAR, *columns)
-            )
-        return rows
+        if not columns:
+            return rows
+        numbered = self._metrics.select(*METRIC, column_number(columns)).where("no > 0")
+        cells = lookup(facts.select(*OBSERVATION, "value"), numbered, METRIC, "inner")
+        return fill_grid(rows, cells, ["country_code"], columns, self.run.is_indexed)
 
     def _with_country(self, rows: DataFrame) -> DataFrame:
-        fields = [name for name in WIDE_PREFIX if name not in ("country_label", "year")]
-        return rows.join(self.run.countries.select(*fields), "country_code", "left").join(
-            self.labels, "country_code", "left"
-        )
+        described = rows.join(self.run.countries.select(*COUNTRY_FIELDS), "country_code", "left")
+        return described.join(self.labels, "country_code", "left")
+
+
+def column_number(columns: Sequence[str]) -> Column:
+    """``no``: the place of a metric's ``wide_column`` among the columns, from 1; 0 if it isn't there."""
+    return F.array_position(F.lit(list(columns)), F.col("wide_column")).alias("no")
+
+
+def fill_grid(
+    grid: DataFrame, cells: DataFrame, owner: Sequence[str], columns: Sequence[str], is_bucketed: bool = False
+) -> DataFrame:
+    """Add the columns to a grid of ``owner`` and year, each with the ``value`` of the cell that has its ``no``.
+
+    Buckets, or else one shuffle by the owner, serve both steps of the pivot, the grid and later joins.
+    """
+    filled = cells.where("value IS NOT NULL").selectExpr(*owner, "year AS _year", "no", "value")
+    years = (filled if is_bucketed else filled.repartition(*owner)).groupBy(*owner, "_year")
+    rows = years.pivot("no", list(range(1, len(columns) + 1))).agg(F.max("value"))
+    rows = rows.toDF(*[f"_{name}" for name in owner], "_year", *columns)
+    # As a join key, the year would make Spark shuffle both sides again. An owner has too few years to need that.
+    is_same = " AND ".join([*[f"{name} = _{name}" for name in owner], "year BETWEEN _year AND _year"])
+    return grid.join(rows, F.expr(is_same), "left").select(*owner, "year", *columns)

@@ -58,15 +58,17 @@ def name_metrics(
 
     Spellings of one slice share a column. When different slices have the same ``plain_name``, the first
     in catalog order keeps it and the others add a hash of what they are. A metric with unusable
-    slice text has no column. The columns ``within`` keep several versions of the settings apart.
+    slice text has no column. The columns ``within`` keep several runs or versions of the settings apart;
+    indicators or settings that lack one hold for all its values.
     """
-    aliases = settings.where("kind = 'column_alias'").selectExpr(*within, "name metric_key", "content column_alias")
-    meanings = indicators.select(*INDICATOR, "source_name", "alias", "name_ru", "category", "role")
+    of_settings, of_indicators = ([name for name in within if name in table.columns] for table in (settings, indicators))
+    aliases = settings.where("kind = 'column_alias'").selectExpr(*of_settings, "name metric_key", "content column_alias")
+    meanings = indicators.select(*of_indicators, *INDICATOR, "source_name", "alias", "name_ru", "category", "role")
     described = (
         describe_slices(metrics)
         .withColumn("metric_key", metric_key())
-        .join(meanings, INDICATOR, "left")
-        .join(aliases, [*within, "metric_key"], "left")
+        .join(meanings, [*of_indicators, *INDICATOR], "left")
+        .join(aliases, [*of_settings, "metric_key"], "left")
         .withColumn("base_column", _base_column())
         .withColumn("plain_name", F.concat("base_column", column_suffix("members")))
     )

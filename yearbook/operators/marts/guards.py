@@ -36,20 +36,21 @@ def repeated_keys(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return repeated.select(F.concat(F.lit(f"repeated {name}: "), F.concat_ws(":", *key)))
 
 
-def contested_cells(series: DataFrame) -> DataFrame:
+def contested_cells(series: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A message for each country and wide column whose series have more facts than distinct ``years``.
 
-    Comparing a count with a set of years takes one row per series rather than one per fact.
+    Comparing a count with a set of years takes one row per series rather than one per fact. The columns
+    ``within`` keep several runs apart, and are returned in front of the message.
     """
-    columns = series.groupBy("country_code", "wide_column").agg(
-        F.sum("fact_count").alias("fact_count"),
+    columns = series.groupBy(*within, "country_code", "wide_column").agg(
+        F.sum("row_count").alias("row_count"),
         F.bool_and("is_dated").alias("is_dated"),
         united_years("years").alias("years"),
     )
     problem = F.when(~F.col("is_dated"), f"no year within {FIRST_YEAR}-{LAST_YEAR}:").when(
-        year_count("years") < F.col("fact_count"), "two values for one cell:"
+        year_count("years") < F.col("row_count"), "two values for one cell:"
     )
-    return columns.where(problem.isNotNull()).select(F.concat_ws(" ", problem, "country_code", "wide_column"))
+    return columns.where(problem.isNotNull()).select(*within, F.concat_ws(" ", problem, "country_code", "wide_column"))
 
 
 def unusable_slices(described: DataFrame) -> DataFrame:

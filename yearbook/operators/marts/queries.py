@@ -11,7 +11,7 @@ from yearbook.functions.slices import describe_slices
 from yearbook.functions.text import metric_key
 from yearbook.operators.marts import catalog, guards, selection
 from yearbook.operators.marts.builder import WIDE_PREFIX, Marts
-from yearbook.panel import COUNTRY_YEAR, OBSERVATION
+from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION
 from yearbook.plans.bounds import pin
 from yearbook.plans.joins import lookup
 from yearbook.sources.reports import output_folder
@@ -28,7 +28,8 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog every metric slice and give it a stable, collision-free wide column name."""
     tables = Tables(spark, data_dir)
     run = tables.active_run()
-    return catalog.metric_catalog(catalog.stored_metrics(run.facts, run.indicators, tables["mart_settings"]))
+    metrics = catalog.stored_metrics(run.inventory(*METRIC), run.indicators, tables["mart_settings"])
+    return catalog.metric_catalog(metrics)
 
 
 def mart_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,9 @@ def select_metrics(run: Run, selectors: DataFrame) -> DataFrame:
     Case matters, and a selector that fits several indicators in its best tier is ambiguous.
     """
     indicators = (
-        run.facts.groupBy(*METRIC)
-        .count()
+        run.inventory(*METRIC, "row_count")
+        .groupBy(*METRIC)
+        .agg(F.sum("row_count").alias("count"))
         .groupBy(*INDICATOR)
         .agg(F.count("*").alias("slice_count"), F.sum("count").alias("row_count"))
         .join(run.indicators.select(*INDICATOR, "alias"), INDICATOR, "left")
@@ -97,7 +98,7 @@ def check_scope(run: Run, scope: MartScope) -> None:
         unresolved = select_metrics(run, scope.selectors).where("status != 'ok'")
         problems.append(unresolved.selectExpr("concat('selector ', selector, ': ', status)"))
     if scope.countries is not None:
-        unknown = scope.countries.join(run.facts.select("country_code").distinct(), "country_code", "left_anti")
+        unknown = scope.countries.join(run.inventory("country_code").distinct(), "country_code", "left_anti")
         problems.append(unknown.selectExpr("concat('unknown country: ', country_code)"))
     refuse(*problems)
 

@@ -32,24 +32,29 @@ class Batch:
         """Validate the requests, once."""
         return cls(run, materialize(validate_requests(requests, run, metric_names(run, settings)), "requests"))
 
-    def asked_series(self, *fact_columns: str) -> DataFrame:
-        """One row per valid request, country and metric, with the request's options and the series' ``points``.
+    def asked(self) -> DataFrame:
+        """One row per valid request, country and metric, with the request's options.
 
-        The points are the series' facts by year, as (year, value) and any further ``fact_columns``;
-        there are none if the run lacks the series. Only series that someone asks about are packed,
-        each once, however many requests share it. All tools then work within a request.
         ``is_x`` and ``is_y`` mark the request's first and last metric, the two sides of a correlation.
         """
-        asked = (
+        return (
             self.requests.where("status = 'ok'")
             .withColumn("country_code", F.explode("countries"))
             .select("*", F.posexplode("metrics").alias("index", "metric"))
             .withColumns({"is_x": F.expr("index = 0"), "is_y": F.expr("index = size(metrics) - 1")})
             .select("request_id", "tool", *OPTIONS, "is_x", "is_y", "metric.*", "country_code")
         )
-        wanted_facts = self.run.facts.join(asked.select(*SERIES).distinct(), SERIES, "left_semi")
+
+    def asked_series(self, *fact_columns: str) -> DataFrame:
+        """The `asked` rows with the ``points`` of their series.
+
+        The points are the series' facts by year, as (year, value) and any further ``fact_columns``;
+        there are none if the run lacks the series. Only series that someone asks about are read and packed,
+        each once, however many requests share it. All tools then work within a request.
+        """
+        asked = self.asked()
         points = F.sort_array(F.collect_list(F.struct("year", "value", *fact_columns)))
-        series = wanted_facts.groupBy(*SERIES).agg(points.alias("points"))
+        series = self.run.facts_of(asked).groupBy(*SERIES).agg(points.alias("points"))
         return lookup(asked, series, SERIES).withColumn("points", F.expr("coalesce(points, array())"))
 
 

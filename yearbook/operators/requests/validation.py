@@ -45,7 +45,7 @@ def validate_requests(requests: DataFrame, run: Run, names: DataFrame) -> DataFr
     well_formed = checked.where("broken_rule IS NULL")
     asked_countries = well_formed.selectExpr("request_id", "explode(array_distinct(countries)) AS country_code")
     missing = (
-        lookup(asked_countries, run.facts.select("country_code").distinct(), ["country_code"], "left_anti")
+        lookup(asked_countries, run.inventory("country_code").distinct(), ["country_code"], "left_anti")
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list("country_code")).alias("missing_countries"))
     )

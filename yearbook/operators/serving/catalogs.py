@@ -1,4 +1,7 @@
-"""What can be asked about in a run: only countries and indicators that have facts."""
+"""What can be asked about in a run: only countries and indicators that have facts.
+
+On a warehouse all this comes from the stored summary of the series, and no fact is read.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +13,10 @@ from yearbook.sources.star import Run
 
 
 def run_summary(run: Run, ledger: DataFrame) -> DataFrame:
-    """One row with the run's exact size and scope, from one pass over its facts; none without a run."""
-    per_key = run.facts.groupingSets([["country_code"], INDICATOR], "country_code", *INDICATOR).agg(
-        F.count("*").alias("facts"), F.min("year").alias("start_year"), F.max("year").alias("end_year")
+    """One row with the run's exact size and scope, from one pass; none without a run."""
+    stored = run.inventory("country_code", *INDICATOR, "row_count", "first_year", "last_year")
+    per_key = stored.groupingSets([["country_code"], INDICATOR], "country_code", *INDICATOR).agg(
+        F.sum("row_count").alias("facts"), F.min("first_year").alias("start_year"), F.max("last_year").alias("end_year")
     )
     totals = per_key.agg(
         run.id_column(),
@@ -29,7 +33,7 @@ def run_summary(run: Run, ledger: DataFrame) -> DataFrame:
 
 def country_catalog(run: Run, labels: DataFrame) -> DataFrame:
     """One row per country with facts, with its metadata and translated label."""
-    countries = run.facts.select("country_code").distinct()
+    countries = run.inventory("country_code").distinct()
     described = countries.join(run.countries.select("country_code", *COUNTRY_LABELS), "country_code", "left")
     return described.join(labels, "country_code", "left").select(
         run.id_column(),
@@ -47,7 +51,7 @@ def indicator_catalog(run: Run) -> DataFrame:
     """One row per indicator with facts, with its labels and the sorted ``slices`` that it is stored in."""
     # The distinct step is a fast hash aggregate that leaves the slower list building few rows.
     indicators = (
-        run.facts.select(*METRIC, "indicator_alias")
+        run.inventory(*METRIC, "indicator_alias")
         .distinct()
         .groupBy(*INDICATOR)
         .agg(

@@ -1,4 +1,8 @@
-"""The warehouse's views of one run. Facts are reduced first and labelled afterwards."""
+"""The warehouse's views of one run. Facts are reduced first and labelled afterwards.
+
+On a warehouse, no view shuffles facts: the two about series read their stored summary, and all meet their
+countries bucket by bucket.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +49,10 @@ def with_labels(rows: DataFrame, run: Run) -> DataFrame:
     return with_country_labels(with_indicator_labels(rows, run), run)
 
 
-def latest_value() -> list[Column]:
-    """Aggregates: a series' greatest year with a value, and that value. Later null facts are passed over."""
-    return [
-        F.expr("max(if(value IS NULL, NULL, year)) AS observation_year"),
-        F.expr("max_by(value, if(value IS NULL, NULL, year)) AS value"),
-    ]
+def with_own_labels(rows: DataFrame, run: Run) -> DataFrame:
+    """`with_labels` for the run's own facts or series. No country is hot among those, so they keep their buckets."""
+    countries = run.countries.select("country_code", *COUNTRY_LABELS)
+    return with_indicator_labels(rows, run).join(countries, "country_code", "left")
 
 
 def coverage(period: range) -> dict[str, Column]:
@@ -66,7 +68,7 @@ def indicator_timeseries(run: Run) -> DataFrame:
     """Every fact with its labels. Only the alias falls back to the fact's own."""
     details = ["dimension_count", "is_missing", "loaded_at"]
     facts = run.facts.selectExpr("run_id", *OBSERVATION, "value", *details, "indicator_alias AS own_alias")
-    labelled = with_labels(facts, run).withColumn("indicator_alias", F.coalesce("indicator_alias", "own_alias"))
+    labelled = with_own_labels(facts, run).withColumn("indicator_alias", F.coalesce("indicator_alias", "own_alias"))
     return labelled.select("run_id", *OBSERVATION, "value", *INDICATOR_LABELS, *COUNTRY_LABELS, *details)
 
 
@@ -87,22 +89,17 @@ def country_year(run: Run) -> DataFrame:
 
 def country_snapshot(run: Run) -> DataFrame:
     """Every series' latest value and its year, both null if it has no value at all."""
-    latest = run.facts.groupBy(*SERIES).agg(*latest_value())
-    return with_labels(latest, run).select(
+    return with_own_labels(run.summary("observation_year", "value"), run).select(
         run.id_column(), *SERIES, "observation_year", "value", *INDICATOR_LABELS, *COUNTRY_LABELS
     )
 
 
 def data_quality(run: Run) -> DataFrame:
     """Every series' completeness against the run's whole period."""
-    counted = run.facts.groupBy(*SERIES).agg(
-        F.count("*").alias("row_count"),
-        F.count("value").alias("non_null_count"),
-        F.expr("min(if(value IS NULL, NULL, year)) AS first_available_year"),
-        F.expr("max(if(value IS NULL, NULL, year)) AS latest_available_year"),
-    )
+    summary = run.summary("row_count", "non_null_count", "first_available_year", "observation_year")
+    counted = summary.withColumnRenamed("observation_year", "latest_available_year")
     labels = ["indicator_alias", "indicator_name", "indicator_category", "country_name"]
-    measured = with_labels(counted.withColumns(coverage(run.period())), run)
+    measured = with_own_labels(counted.withColumns(coverage(run.period())), run)
     return measured.select(run.id_column(), *SERIES, *labels, *QUALITY_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.sources import files
+from yearbook.sources.layout import Layout
 from yearbook.sources.star import ROW_COUNTS, STAR_SCHEMAS, Run, StarTables
 from yearbook.sources.versions import Versions
 
@@ -43,9 +44,15 @@ class SilverStore:
         found = self.runs().where(F.col("run_id") == run_id).first()
         return self.star([found.batch]).run(run_id) if found else None
 
-    def append(self, new_runs: StarTables, after: list[str]) -> None:
-        """Store runs that the batches ``after`` don't hold. Refused if the store has changed since."""
+    def append(self, new_runs: StarTables, after: list[str], keys: StarTables | None = None) -> None:
+        """Store the runs, if any, that the batches ``after`` don't hold. Refused if the store has changed since.
+
+        ``keys`` may give the keys of the same rows by a cheaper plan, to lay out the files by.
+        """
+        keys = keys or new_runs
+        if not (sizes := keys.sizes()).runs:
+            return
         with self._batches.draft(after) as batch:
-            new_runs.write(self._batches.path(batch))
+            Layout(keys, sizes).write(new_runs, self._batches.path(batch))
             counts = self.star([batch]).row_counts().withColumn("batch", F.lit(batch))
             counts.write.parquet(self._batches.path(batch, "runs"))

@@ -1,17 +1,17 @@
 """The star schema: a ledger of runs, and each run's countries, indicators and facts."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import StoreError
-from yearbook.panel import INDICATOR, OBSERVATION
+from yearbook.functions.text import matches
+from yearbook.panel import INDICATOR, OBSERVATION, SERIES
 from yearbook.plans.joins import lookup, union_all
-from yearbook.plans.parallel import concurrently
-from yearbook.sources import schemas
+from yearbook.sources import schemas, series
 
 LOADED = "loaded"
 
@@ -30,6 +30,26 @@ STAR_KEYS = {
 }
 
 
+class Sizes(NamedTuple):
+    """The rows of each star table, the facts of the largest run, the number of runs, and an unsafe id if any."""
+
+    countries: int
+    indicators: int
+    observations: int
+    largest_run: int
+    runs: int
+    unsafe_id: str | None
+
+
+@dataclass(frozen=True)
+class FactIndex:
+    """What a warehouse keeps about some ``facts``: a ``summary`` row per series, and the facts with a series hash."""
+
+    facts: DataFrame
+    summary: DataFrame
+    hashed_facts: DataFrame
+
+
 @dataclass(frozen=True)
 class StarTables:
     """The three tables of any number of runs."""
@@ -37,10 +57,26 @@ class StarTables:
     countries: DataFrame
     indicators: DataFrame
     facts: DataFrame
+    index: FactIndex | None = field(default=None, kw_only=True)
 
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.countries, self.indicators, self.facts))
 
+    @property
+    def is_indexed(self) -> bool:
+        """Whether the facts are as a warehouse stores them. An index doesn't outlive a change of its facts."""
+        return self.index is not None and self.index.facts is self.facts
+
+    def inventory(self, *columns: str) -> DataFrame:
+        """What facts there are, as columns of their series' key or of `series.MEASURES_OF_A_FACT`.
+
+        A row stands for a whole series if the summary is stored, and no fact is read then. Otherwise it stands
+        for one fact. So the rows are for callers that aggregate them.
+        """
+        if self.is_indexed:
+            return self.index.summary.select(*columns)
+        return self.facts.selectExpr(*[f"{series.MEASURES_OF_A_FACT.get(name, name)} AS {name}" for name in columns])
+
     def run(self, run_id: str | None) -> "Run":
         """One run's rows; none for ``None``. The id is a literal, so the filter reaches the scans."""
         chosen = F.col("run_id") == F.lit(run_id)
@@ -80,27 +116,22 @@ class StarTables:
         rows = union_all(
             self.countries.selectExpr("run_id", "loaded_at", "true AS is_country"),
             self.indicators.selectExpr("run_id", "loaded_at", "true AS is_indicator"),
-            self.facts.selectExpr("run_id", "loaded_at", "value IS NULL AS is_missing"),
+            self.inventory("run_id", "loaded_at", "row_count", "non_null_count"),
         )
         return rows.groupBy("run_id").agg(
             F.max("loaded_at").alias("loaded_at"),
             F.count("is_country").alias("countries"),
             F.count("is_indicator").alias("indicators"),
-            F.count("is_missing").alias("observations"),
-            F.count_if("is_missing").alias("missing_values"),
+            F.expr("coalesce(sum(row_count), 0) AS observations"),
+            F.expr("coalesce(sum(row_count - non_null_count), 0) AS missing_values"),
         )
 
-    def write(self, folder: str) -> None:
-        """Write the tables side by side as Parquet, each file holding one sorted range of the table's key.
-
-        There is no folder per run, since runs may be many and small. Parquet's statistics let a
-        reader skip the files of other runs and indicators instead, and a large run spans many files.
-        """
-        writes = []
-        for table, (name, key) in zip(self, STAR_KEYS.items()):
-            ordered = table.repartitionByRange(*key).sortWithinPartitions(*key)
-            writes.append(partial(ordered.write.parquet, f"{folder}/{name}"))
-        concurrently(self.facts.sparkSession, *writes)
+    def sizes(self) -> Sizes:
+        """Measure the tables in one pass over their run ids."""
+        rows = union_all(*[table.selectExpr("run_id", f"1 AS {name}") for table, name in zip(self, ROW_COUNTS)])
+        runs = rows.groupBy("run_id").agg(*[F.count(name).alias(name) for name in ROW_COUNTS])
+        counts = [*map(F.sum, ROW_COUNTS), F.max("observations"), F.count("*")]
+        return Sizes(*runs.agg(*[F.coalesce(count, F.lit(0)) for count in counts], F.min(unsafe_run_id())).first())
 
 
 @dataclass(frozen=True)
@@ -115,9 +146,25 @@ class Run(StarTables):
 
     def period(self) -> range:
         """The years from the least to the greatest year of the run's facts."""
-        first, last = self.facts.agg(F.min("year"), F.max("year")).first()
+        first, last = self.inventory("first_year", "last_year").agg(F.min("first_year"), F.max("last_year")).first()
         return range(0) if first is None else range(first, last + 1)
 
+    def summary(self, *measures: str) -> DataFrame:
+        """One row per series with the named measures of `series.summarize`: as stored, else from the facts."""
+        if self.is_indexed:
+            return self.index.summary.select(*SERIES, *measures)
+        return series.summarize(self.facts, SERIES, measures)
+
+    def facts_of(self, wanted: DataFrame) -> DataFrame:
+        """The facts of the ``wanted`` series. Few series are read without most of the others."""
+        return series.pick_series(self.index.hashed_facts if self.is_indexed else self.facts, wanted)
+
+
+def unsafe_run_id() -> Column:
+    """The row's ``run_id`` if it is absent or can't be part of a file name, else null."""
+    run_id = F.coalesce("run_id", F.lit(""))
+    return F.when(~matches(run_id, "[A-Za-z0-9._=-]+"), run_id)
+
 
 def loaded_runs(ledger: DataFrame) -> DataFrame:
     """The ledger rows of the runs that were loaded completely."""

@@ -8,7 +8,7 @@ from yearbook.sources import files, schemas
 from yearbook.sources.local import local_frame
 from yearbook.sources.settings import DRAFT_LISTS, SettingsStore
 from yearbook.sources.silver_store import SilverStore
-from yearbook.sources.star import Run, StarTables, active_run_id
+from yearbook.sources.star import Run, StarTables, active_run_id, newest_runs
 from yearbook.sources.warehouse import Warehouse
 
 # Settings that a folder may do without. They are then read as empty.
@@ -45,6 +45,11 @@ class Tables:
             return table.selectExpr(*[column for column in table.columns if column in stored])
         return table
 
+    def listing(self, name: str) -> DataFrame:
+        """A scan with one row for each file of the named table. Reading its ``_metadata`` opens no file."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load(f"{self.root}/{name}.parquet")
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The named table as a stream of its files, present and future."""
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -70,6 +75,12 @@ class Tables:
         """The newest loaded run, fixed now so that every later step sees the same snapshot."""
         return self._warehouse.active_run() if self._warehouse else self.star().run(active_run_id(self.ledger()))
 
+    def newest_runs(self, count: int) -> list[Run]:
+        """Up to so many loaded runs, the active one first."""
+        if self._warehouse:
+            return [self._warehouse.open_run(entry) for entry in self._warehouse.newest_entries(count)]
+        return [self.star().run(entry.run_id) for entry in newest_runs(self.ledger(), count).collect()]
+
     @cached_property
     def _published_settings(self) -> dict[str, DataFrame]:
         return SettingsStore(self.spark, f"{self.root}/settings").current()

@@ -1,32 +1,54 @@
 """The star-schema warehouse, which keeps every run and replaces a run only as a whole.
 
-A *load* is one committed version with the three star tables of one or more runs, followed by their
-ledger rows. A run's rows are those of the latest load that holds it. So loading a run again replaces
-it at the instant of the commit, other runs' files are never touched, and what a stopped or replaced
-load wrote is in no table. A load may also just record that a run has expired.
+A *load* is one committed version with the three star tables of one or more runs, a summary of their series and
+the Gold marts of those that were released, followed by their ledger rows. A run's rows are those of the latest
+load that holds it. So loading a run again replaces all these at the instant of the commit, other runs' files are
+never touched, and what a stopped or replaced load wrote is in no table. A load may also just record that a run
+has expired.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearbook.errors import StoreError
-from yearbook.functions.text import matches
-from yearbook.plans.joins import union_all
+from yearbook.panel import SERIES
+from yearbook.plans.bounds import MAX_BROADCAST_ROWS
+from yearbook.plans.joins import lookup, union_all
+from yearbook.plans.parallel import concurrently
 from yearbook.plans.scratch import materialize
-from yearbook.sources import schemas
-from yearbook.sources.local import local_frame
-from yearbook.sources.star import LOADED, ROW_COUNTS, STAR_SCHEMAS, Run, StarTables, newest_runs
+from yearbook.sources import files, schemas
+from yearbook.sources.gold import GOLD_TABLES, GoldMarts, GoldTables
+from yearbook.sources.layout import FACTS, SUMMARY, Layout, read_buckets
+from yearbook.sources.series import SERIES_HASH, SUMMARY_SCHEMA, summarize
+from yearbook.sources.star import (
+    LOADED,
+    ROW_COUNTS,
+    STAR_SCHEMAS,
+    FactIndex,
+    Run,
+    StarTables,
+    newest_runs,
+    unsafe_run_id,
+)
 from yearbook.sources.versions import Versions
 
 LEDGER = "etl_run"
 LEDGER_SCHEMA = f"""
     {schemas.ETL_RUN}, countries BIGINT, indicators BIGINT, observations BIGINT, missing_values BIGINT,
-    wide_rows BIGINT, load_id STRING, is_expired BOOLEAN
+    wide_rows BIGINT, catalog_rows BIGINT, wide_values BIGINT, load_id STRING, buckets INT, is_expired BOOLEAN
 """
 _COUNTS = [*ROW_COUNTS, "missing_values"]
+# Which count in a run's ledger row each of its stored tables must add up to, and how.
+_EXPECTED_COUNTS = {
+    **{table: (name, "count(*)") for table, name in zip(STAR_SCHEMAS, ROW_COUNTS)},
+    SUMMARY: ("observations", "coalesce(sum(row_count), 0)"),
+    "gold_wide": ("wide_rows", "count(*)"),
+    "gold_catalog": ("catalog_rows", "count(*)"),
+}
 
 # Every reader lists the files of all loads in use, so compaction merges the smallest beyond this number.
 MAX_LIVE_LOADS = 64
@@ -44,46 +66,88 @@ class Warehouse:
         return bool(self._loads.committed())
 
     def ledger(self) -> DataFrame:
-        """One row per registered run, with the number of rows stored for it."""
-        return self._holdings().where("is_current AND status IS NOT NULL").drop("is_current", "is_expired")
+        """One row per registered run, with the number of rows stored for it.
+
+        ``catalog_rows`` is null unless the run was released with its Gold marts.
+        """
+        return self._entries().drop("buckets")
 
     def expired_runs(self) -> DataFrame:
         """The ids of the runs that have expired and weren't loaded again since."""
         return self._holdings().where("is_current AND is_expired").select("run_id")
 
     def star(self) -> StarTables:
-        """The current rows of all runs."""
+        """The current rows of all runs, with the summary of exactly these facts as their ``index``."""
         holdings = self._holdings()
-        return self._current_rows(self._live_loads(holdings), holdings)
+        return self._current_star(self._live_loads(holdings), holdings)
+
+    def newest_entries(self, count: int = 1) -> list[Row]:
+        """The ledger rows of the newest loaded runs. Whatever is opened from one row belongs to one commit."""
+        return newest_runs(self._entries(), count).collect()
 
     def active_run(self) -> Run:
-        """The newest loaded run, read from the one load that holds it."""
-        newest = newest_runs(self.ledger()).select("run_id", "load_id").collect()
-        return self._read([row.load_id for row in newest]).run(newest[0].run_id if newest else None)
+        """The newest loaded run."""
+        return next(map(self.open_run, self.newest_entries()), None) or self._read([]).run(None)
+
+    def open_run(self, entry: Row) -> Run:
+        """The run of one of the `newest_entries`, read in its buckets from the one load that holds it."""
+        if entry.buckets is None:
+            return self._read([entry.load_id]).run(entry.run_id)
+        is_own = F.col("run_id") == entry.run_id
+
+        def bucketed(table: str, schema: str) -> DataFrame:
+            path = files.absolute(self.spark, self._loads.path(entry.load_id, table))
+            return read_buckets(self.spark, path, schema, entry.buckets).where(is_own)
+
+        indicators = self._loads.read("dim_indicator", schemas.DIM_INDICATOR, [entry.load_id]).where(is_own)
+        if entry.indicators <= MAX_BROADCAST_ROWS:
+            # Spark would go by the size of all runs' catalogs, and shuffle the facts out of their buckets.
+            indicators = F.broadcast(indicators)
+        hashed = bucketed(FACTS, f"{schemas.FACT_OBSERVATION}, {SERIES_HASH} BIGINT")
+        index = FactIndex(hashed.drop(SERIES_HASH), bucketed(SUMMARY, SUMMARY_SCHEMA), hashed)
+        return Run(bucketed("dim_country", schemas.DIM_COUNTRY), indicators, index.facts, entry.run_id, index=index)
+
+    def open_marts(self, entry: Row) -> GoldMarts | None:
+        """The Gold marts of one of the `newest_entries`; ``None`` if its run was loaded without them."""
+        return GoldTables(*self._read_gold([entry.load_id])).of_run(entry.run_id) if entry.catalog_rows else None
+
+    def lacking_tables(self, entry: Row) -> set[str]:
+        """The tables of one of the `newest_entries` that are absent, or hold other numbers of rows than it states."""
+        present = files.names(self.spark, self._loads.path(entry.load_id))
+        totals = [
+            self._loads.read(table, "run_id STRING, row_count BIGINT", [entry.load_id] if table in present else [])
+            .where(F.col("run_id") == entry.run_id)
+            .selectExpr(f"'{table}' AS name", f"{total} AS total")
+            for table, (_, total) in _EXPECTED_COUNTS.items()
+        ]
+        return {name for name, total in union_all(*totals).collect() if total != entry[_EXPECTED_COUNTS[name][0]]}
 
     def load_run(self, silver: StarTables, source_path: str, wide_rows: int | None = None) -> None:
         """Store or replace exactly one Silver run. ``wide_rows`` is the size of its exported wide mart, if any."""
-        run = silver.conformed().only_run()
-        _refuse_unsafe(local_frame(self.spark, [[run.run_id]], "run_id STRING"))
-        self._load_silver(run, source_path, wide_rows)
+        exported = F.lit(wide_rows).cast("bigint")
+        self._load(silver, lambda runs: _as_loaded(runs, source_path).withColumn("wide_rows", exported), only_one=True)
 
-    def load_runs(self, silver: StarTables, source_path: str) -> None:
-        """Store or replace any number of Silver runs in one commit."""
-        _refuse_unsafe(silver.conformed().run_ids())
-        self._load_silver(silver, source_path, None)
+    def load_runs(self, silver: StarTables, source_path: str, gold: GoldTables | None = None) -> None:
+        """Store or replace any number of Silver runs in one commit. With their ``gold`` marts, this releases them."""
+        self._load(silver, lambda runs: _as_loaded(runs, source_path), gold)
 
     def adopt(self, star: StarTables, ledger: DataFrame) -> None:
         """Store or replace runs together with their given ledger rows.
 
         A run may have rows but no ledger row, or the reverse; both are kept as they are.
         """
-        _refuse_unsafe(union_all(star.run_ids(), ledger.select("run_id")))
+        _refuse_unsafe(ledger.agg(F.min(unsafe_run_id())).first()[0])
         given = ledger.select(*schemas.columns(schemas.ETL_RUN))
         self._load(star, lambda runs: runs.drop("loaded_at").join(given, "run_id", "full").fillna(0, _COUNTS))
 
     def rewrite(self, star: StarTables) -> None:
-        """Replace the rows of all runs by corrected ones with the same keys, in one commit. The ledger stays."""
-        self._load(star, lambda _: self._holdings().where("is_current"))
+        """Replace the rows of all runs by corrected ones with the same keys, in one commit.
+
+        The ledger stays, and so do Gold marts as they were released.
+        """
+        holdings = self._holdings()
+        gold = self._current_gold(self._live_loads(holdings), holdings)
+        self._load(star, lambda _: holdings.where("is_current"), gold)
 
     def expire(self, runs: DataFrame) -> None:
         """Take the runs with a ``run_id`` in ``runs`` out of all tables, and out of every file that stays in use."""
@@ -110,28 +174,49 @@ class Warehouse:
         """What stopped, expired and wholly replaced loads left, for a retention policy to clear."""
         return self._loads.unused([load.load_id for load in self._live_loads(self._holdings())])
 
-    def _load_silver(self, silver: StarTables, source_path: str, wide_rows: int | None) -> None:
-        """A run's time is that of its newest row, so loading an old run doesn't make it the active one."""
-        entry = {
-            "loaded_at": F.coalesce("loaded_at", F.current_timestamp()),
-            "source_path": F.lit(source_path),
-            "status": F.lit(LOADED),
-            "wide_rows": F.lit(wide_rows).cast("bigint"),
-        }
-        self._load(silver, lambda runs: runs.withColumns(entry))
-
-    def _load(self, star: StarTables, register: Callable[[DataFrame], DataFrame]) -> None:
+    def _load(
+        self,
+        star: StarTables,
+        register: Callable[[DataFrame], DataFrame],
+        gold: GoldTables | None = None,
+        only_one: bool = False,
+    ) -> None:
         """Write the data, then the ledger rows that ``register`` makes of what was stored, then commit."""
         tables = star.conformed()
+        sizes = tables.sizes()
+        if only_one and sizes.runs != 1:
+            raise StoreError(f"a load needs exactly one run id, but found {'several' if sizes.runs else 'none'}")
+        _refuse_unsafe(sizes.unsafe_id)
+        layout = Layout(tables, sizes, by_country=True)
         with self._loads.draft() as load_id:
-            tables.write(self._loads.path(load_id))
-            runs = register(self._read([load_id]).row_counts()).withColumn("load_id", F.lit(load_id))
-            runs.to(StructType.fromDDL(LEDGER_SCHEMA)).write.parquet(self._loads.path(load_id, LEDGER))
+            writes = [partial(self._write_star, tables, layout, load_id)]
+            writes += [partial(self._write_gold, *table, load_id) for table in zip(GOLD_TABLES, gold or ())]
+            runs = concurrently(self.spark, *writes)[0].row_counts()
+            if gold:
+                runs = runs.join(GoldTables(*self._read_gold([load_id])).row_counts(), "run_id", "left")
+            entries = register(runs).withColumns({"load_id": F.lit(load_id), "buckets": F.lit(layout.buckets)})
+            entries.to(StructType.fromDDL(LEDGER_SCHEMA)).write.parquet(self._loads.path(load_id, LEDGER))
+
+    def _write_star(self, star: StarTables, layout: Layout, load_id: str) -> StarTables:
+        """Returns the tables as written. The summary is made of the written facts, so the two can't disagree."""
+        folder = files.absolute(self.spark, self._loads.path(load_id))
+        layout.write(star, folder)
+        written = self._read([load_id])
+        layout.write_table(SUMMARY, summarize(written.facts, ["run_id", *SERIES]), folder)
+        return _indexed(*written, self._loads.read(SUMMARY, SUMMARY_SCHEMA, [load_id]))
+
+    def _write_gold(self, name: str, table: DataFrame, load_id: str) -> None:
+        order = [column for column in ("run_id", "country_code", "year") if column in table.columns]
+        table.sortWithinPartitions(*order).write.parquet(self._loads.path(load_id, name))
 
     def _move(self, loads: list[Row], holdings: DataFrame, *also: DataFrame) -> None:
         """Commit the current rows of some loads as a new one, with their ledger rows and ``also`` these."""
         entries = holdings.where(F.col("is_current") & F.col("load_id").isin([load.load_id for load in loads]))
-        self._load(self._current_rows(loads, holdings), lambda _: union_all(entries, *also))
+        star, gold = self._current_star(loads, holdings), self._current_gold(loads, holdings)
+        self._load(star, lambda _: union_all(entries, *also), gold)
+
+    def _entries(self) -> DataFrame:
+        return self._holdings().where("is_current AND status IS NOT NULL").drop("is_current", "is_expired")
 
     def _holdings(self) -> DataFrame:
         """One row per load and run in it; ``is_current`` marks the run's latest load."""
@@ -140,21 +225,62 @@ class Warehouse:
 
     def _live_loads(self, holdings: DataFrame) -> list[Row]:
         """The loads with a current run. They are no more than the commits, whose names are listed here anyway."""
-        measures = "sum(if(is_current, coalesce(observations, 0), NULL)) AS size", "bool_and(is_current) AS is_whole"
+        measures = [
+            "sum(if(is_current, coalesce(observations, 0), NULL)) AS size",
+            "bool_and(is_current) AS is_whole",
+            "bool_or(is_current AND catalog_rows IS NOT NULL) AS has_gold",
+            "count(buckets) > 0 AS has_summary",
+        ]
         return holdings.groupBy("load_id").agg(*map(F.expr, measures)).where("size IS NOT NULL").collect()
 
-    def _current_rows(self, loads: list[Row], holdings: DataFrame) -> StarTables:
-        parts = [self._read([load.load_id for load in loads if load.is_whole])]
-        for load in loads:
-            if not load.is_whole:
-                replaced = holdings.where((F.col("load_id") == load.load_id) & ~F.col("is_current"))
-                parts.append(self._read([load.load_id]).without_runs(replaced))
-        return StarTables(*[union_all(*frames) for frames in zip(*parts)])
+    def _current_star(self, loads: list[Row], holdings: DataFrame) -> StarTables:
+        # Loads from before there were summaries and buckets stay readable, and gain both when they are moved.
+        bare = {load.load_id for load in loads if not load.has_summary}
+
+        def read(load_ids: list[str]) -> list[DataFrame]:
+            summary = self._loads.read(SUMMARY, SUMMARY_SCHEMA, sorted(set(load_ids) - bare))
+            if older := sorted(bare.intersection(load_ids)):
+                summary = union_all(summary, summarize(self._read(older).facts, ["run_id", *SERIES]))
+            return [*self._read(load_ids), summary]
+
+        return _indexed(*_current_rows(loads, holdings, read) or read([]))
+
+    def _current_gold(self, loads: list[Row], holdings: DataFrame) -> GoldTables | None:
+        tables = _current_rows([load for load in loads if load.has_gold], holdings, self._read_gold)
+        return GoldTables(*tables) if tables else None
 
     def _read(self, load_ids: list[str]) -> StarTables:
         return StarTables(*[self._loads.read(table, schema, load_ids) for table, schema in STAR_SCHEMAS.items()])
 
+    def _read_gold(self, load_ids: list[str]) -> list[DataFrame]:
+        """The loads' wide tables may differ in their metric columns."""
+        read = self.spark.read.parquet
+        return [union_all(*[read(self._loads.path(load_id, name)) for load_id in load_ids]) for name in GOLD_TABLES]
+
+
+def _current_rows(
+    loads: list[Row], holdings: DataFrame, read: Callable[[list[str]], Sequence[DataFrame]]
+) -> list[DataFrame]:
+    """The tables that ``read`` gives for the loads, without the runs that have left them; no table without loads."""
+    whole = [load.load_id for load in loads if load.is_whole]
+    parts = [read(whole)] if whole else []
+    for load in loads:
+        if not load.is_whole:
+            left = holdings.where((F.col("load_id") == load.load_id) & ~F.col("is_current")).select("run_id")
+            parts.append([lookup(table, left, ["run_id"], "left_anti") for table in read([load.load_id])])
+    return [union_all(*frames) for frames in zip(*parts)]
+
+
+def _indexed(countries: DataFrame, indicators: DataFrame, facts: DataFrame, summary: DataFrame) -> StarTables:
+    return StarTables(countries, indicators, facts, index=FactIndex(facts, summary, facts))
+
+
+def _as_loaded(runs: DataFrame, source_path: str) -> DataFrame:
+    """A run's time is that of its newest row, so loading an old run doesn't make it the active one."""
+    loaded_at = F.coalesce("loaded_at", F.current_timestamp())
+    return runs.withColumns({"loaded_at": loaded_at, "source_path": F.lit(source_path), "status": F.lit(LOADED)})
+
 
-def _refuse_unsafe(runs: DataFrame) -> None:
-    if unsafe := runs.where(~matches(F.col("run_id"), "[A-Za-z0-9._=-]+").eqNullSafe(True)).first():
-        raise StoreError(f"unsafe run id: {unsafe.run_id!r}")
+def _refuse_unsafe(run_id: str | None) -> None:
+    if run_id is not None:
+        raise StoreError(f"unsafe run id: {run_id!r}")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from yearbook.functions.rules import first_that_applies
 from yearbook.operators.ingest.observations import normalize_observations
 from yearbook.operators.ingest.pages import DATA_ENDPOINTS, page_records, parse_pages
-from yearbook.operators.serving.views import latest_value
 from yearbook.panel import OBSERVATION, SERIES
 from yearbook.plans.parallel import concurrently
 from yearbook.sources.schemas import columns
+from yearbook.sources.series import latest_value
 from yearbook.streaming.sinks import StreamJob, UpsertTable
 
 _FETCHED_VALUE = """

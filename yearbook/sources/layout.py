@@ -100,7 +100,7 @@ class Layout:
         """Some (bucket, *key) of each table that needs several files, all taken in one job."""
         parts, samples = [], {name: [] for name in STAR_KEYS}
         for (name, rows), table in zip(self._rows.items(), keys):
-            if self._files(rows) > 1:
+            if rows and self._files(rows) > 1:
                 own = table.select(F.lit(name).alias("name"), self._bucket(name).alias("bucket"), *_CUT_KEYS[name])
                 parts.append(own.sample(min(SAMPLES_PER_RANGE * self._files(rows) / rows, 1.0), seed=0))
         for row in union_all(*parts).collect() if parts else ():

@@ -22,12 +22,13 @@ from yearbook.jobs.upkeep import relabel_warehouse
 from yearbook.sources.settings import SettingsStore
 from yearbook.sources.tables import Tables
 
+GROUP = {"group_key": "близкие", "name_ru": "Имя", "countries": [" aaa"]}
 STORED = {"etl_run": [ledger_row()], "fact_observation": [fact("OUT", "AAA", 2000, 1.0)]}
 
 
 def draft(draft_id, hours, alias, **lists):
     entries = [registry_entry(alias, "OUT", "target", enabled=None)]
-    return {"draft_id": draft_id, "saved_at": at(hours), "registry_entries": entries} | lists
+    return {"draft_id": draft_id, "saved_at": at(hours), "registry_entries": entries, "group_entries": [GROUP]} | lists
 
 
 def test_the_newest_draft_without_errors_becomes_the_settings_that_jobs_load(spark, tmp_path):
@@ -36,22 +37,22 @@ def test_the_newest_draft_without_errors_becomes_the_settings_that_jobs_load(spa
         **STORED,
         indicator_registry=[registry_entry("given", "OUT", "target")],
         country_groups=[{"group_key": "given", "name_ru": "Имя", "countries": ["AAA"]}],
-        settings_drafts=[draft(1, 9, "Bad Name"), {"draft_id": 2, "saved_at": at(9)}],
+        settings_drafts=[draft(1, 9, "Bad Name"), draft(2, 9, "none", registry_entries=None)],
     )
     assert {row.outcome for row in publish_settings(spark, data_dir, data_dir).collect()} == {"refused"}
     assert Tables(spark, data_dir)["indicator_registry"].first().alias == "given"
 
     lines = setting_lines(("column_alias", "2:OUT", " size\n"), ("derived_metric", "twice", "size * 2"))
     labels = [{"country_code": code, "country_label": "Имя"} for code in ("\taaa ", "ZZZ")]
-    padded = draft(5, 2, " newest\xa0", mart_entries=lines, label_entries=labels)
+    padded = draft(5, 2, "newest", mart_entries=lines, label_entries=labels)
     add_file(data_dir, "settings_drafts", [draft(9, 1, "older"), padded, draft(4, 2, "tied")])
     rows = keyed(publish_settings(spark, data_dir, data_dir), "draft_id")
     shown = "outcome", "errors", "warnings", "registry_rows", "mart_rows", "label_rows", "group_rows", "target_alias"
     assert {key: pick(row, *shown) for key, row in rows.items()} == {
         **dict.fromkeys([1, 2], ("refused", 1, 0, 0, 0, 0, 0, None)),
-        4: ("superseded", 0, 0, 1, 0, 0, 0, "tied"),
-        5: ("current", 0, 1, 1, 2, 2, 0, "newest"),
-        9: ("superseded", 0, 0, 1, 0, 0, 0, "older"),
+        4: ("superseded", 0, 0, 1, 0, 0, 1, "tied"),
+        5: ("current", 0, 1, 1, 2, 2, 1, "newest"),
+        9: ("superseded", 0, 0, 1, 0, 0, 1, "older"),
     }
     findings = keyed(SettingsStore(spark, f"{data_dir}/settings").findings(), "draft_id", "problem")
     assert set(findings) == {(1, "bad_alias"), (2, "not_exactly_one"), (5, "no_facts")}
@@ -59,13 +60,36 @@ def test_the_newest_draft_without_errors_becomes_the_settings_that_jobs_load(spa
     tables = Tables(spark, data_dir)
     assert set(keyed(tables["indicator_registry"], "alias", "enabled")) == {("newest", True)}
     assert set(keyed(tables["mart_settings"], "line_no", "content")) == {(1, "size"), (2, "size * 2")}
-    assert set(keyed(tables["country_labels"], "country_code")) == {"AAA", "ZZZ"} and tables["country_groups"].isEmpty()
+    assert set(keyed(tables["country_labels"], "country_code")) == {"AAA", "ZZZ"}
+    assert tables["country_groups"].select("group_key", "countries").collect() == [("близкие", ["AAA"])]
 
     written = files_under(tmp_path / "settings")
     assert keyed(publish_settings(spark, data_dir, data_dir), "draft_id") == rows
     assert files_under(tmp_path / "settings") == written
 
 
+def test_only_what_breaks_a_rule_refuses_a_draft(spark, tmp_path):
+    def entry(**others):
+        return {"registry_entries": [registry_entry("output", "OUT", "target") | others]}
+
+    refused = [
+        *[entry(alias=" output"), entry(code="OUT-1"), entry(unit=""), entry(name_ru=""), entry(source_id=0)],
+        *[{"group_entries": groups} for groups in (None, [], [GROUP | {"group_key": "Близкие"}], [GROUP] * 2)],
+        {"group_entries": [GROUP | {"countries": ["AAA", "aaa "]}]},
+        {"label_entries": [{"country_code": "AAA"}]},
+        {"mart_entries": setting_lines(("column_alias", None, "size"))},
+        {"mart_entries": setting_lines(("selector", None, "OUT"), ("selector", " ", "OUT"))},
+    ]
+    accepted = [
+        entry(name_ru=" ", display_unit=" "),
+        {"label_entries": [{"country_code": "a1", "country_label": ""}]},
+        {"mart_entries": setting_lines(("selector", None, None))},
+    ]
+    drafts = [draft(number, 0, "output", **lists) for number, lists in enumerate(refused + accepted)]
+    rows = sorted(publish_settings(spark, write_tables(tmp_path, **STORED, settings_drafts=drafts)).collect())
+    assert [row.outcome == "refused" for row in rows] == [True] * len(refused) + [False] * len(accepted)
+
+
 @pytest.mark.parametrize("job", [ingest_runs, relabel_warehouse])
 def test_a_repeated_registry_key_stops_a_job_before_it_writes(spark, tmp_path, job):
     registry = [registry_entry("one", "OUT", "target"), registry_entry("other", "OUT", source_id=2)]

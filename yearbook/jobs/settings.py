@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearbook.operators.audits import settings
 from yearbook.plans.joins import union_all
 from yearbook.sources.reports import output_folder
-from yearbook.sources.settings import DRAFT_LISTS, SettingsStore, draft_tables
+from yearbook.sources.settings import DRAFT_LISTS, SettingsStore
 from yearbook.sources.tables import Tables
 
 _ROW_COUNTS = {table: entries.replace("_entries", "_rows") for table, entries in DRAFT_LISTS.items()}
@@ -23,7 +23,7 @@ def publish_settings(spark: SparkSession, data_dir: str, output_dir: str | None
     store = SettingsStore(spark, f"{output_folder(spark, output_dir)}/settings")
     drafts = tables["settings_drafts"].join(store.verdicts(), "draft_id", "left_anti")
     if not drafts.isEmpty():
-        store.add(drafts, settings.check_settings(drafts, draft_tables(drafts), tables.active_run()))
+        store.add(drafts, settings.check_drafts(drafts, tables.active_run()))
 
     rows = union_all(*[store.versions(table).withColumn("setting", F.lit(table)) for table in DRAFT_LISTS])
     stored = rows.groupBy("draft_id").agg(

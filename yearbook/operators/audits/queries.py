@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.operators.audits import settings, warehouse
 from yearbook.plans.joins import union_all
 from yearbook.plans.parallel import concurrently
-from yearbook.sources.settings import DRAFT_LISTS, draft_tables
+from yearbook.sources.settings import DRAFT_LISTS
 from yearbook.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def check_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     current = {name: settings.as_draft(tables[name]) for name in DRAFT_LISTS}
     of_drafts, of_current = concurrently(
         spark,
-        lambda: settings.check_settings(drafts, draft_tables(drafts), run),
+        lambda: settings.check_drafts(drafts, run),
         lambda: settings.check_settings(settings.as_draft(spark.range(1)), current, run),
     )
     unlabelled = settings.unlabelled_countries(tables["country_labels"], run)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.text import trimmed
+from yearbook.functions.text import required_text, trimmed
 from yearbook.plans.parallel import concurrently
 from yearbook.sources import schemas
 from yearbook.sources.versions import Versions
@@ -24,19 +24,20 @@ _VERDICTS_SCHEMA = "draft_id BIGINT, saved_at TIMESTAMP, errors BIGINT, warnings
 def draft_tables(drafts: DataFrame) -> dict[str, DataFrame]:
     """The drafts as the four tables, by name, each with a ``draft_id`` in front.
 
-    All text is trimmed, country codes are upper-cased, and an entry is enabled unless it says otherwise.
+    The names and contents of mart settings are trimmed, country codes are trimmed and upper-cased, and an entry
+    is enabled unless it says otherwise. Everything else stays as it was typed.
     """
 
     def entries(table: str) -> DataFrame:
         rows = drafts.select("draft_id", F.posexplode(DRAFT_LISTS[table]))
-        rows = rows.selectExpr("draft_id", *(["pos + 1L AS line_no"] if table == "mart_settings" else []), "col.*")
-        return rows.withColumns({name: trimmed(name) for name, kind in rows.dtypes if kind == "string"})
+        return rows.selectExpr("draft_id", *(["pos + 1L AS line_no"] if table == "mart_settings" else []), "col.*")
 
     def country(code: Column | str) -> Column:
         return F.upper(trimmed(code))
 
     cleaned = {
         "indicator_registry": {"enabled": F.expr("enabled IS NOT FALSE")},
+        "mart_settings": {name: required_text(name) for name in ("name", "content")},
         "country_labels": {"country_code": country("country_code")},
         "country_groups": {"countries": F.transform("countries", country)},
     }

@@ -8,8 +8,8 @@ from yearbook.cli import commands
 from yearbook.errors import MartError
 
 REFUSING = ["export_marts", "publish_gold", "scoped_mart"]
-# These have a row per registry entry.
-ROW_COUNTS = {"check_settings": 2, "target_regression": 2}
+# These have a row per registry entry, or one that says what is missing.
+ROW_COUNTS = {"check_settings": 2, "target_regression": 2, "warehouse_readiness": 1}
 OTHER_INPUT = ["load_silver_run"]
 
 

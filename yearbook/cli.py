@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from yearbook.errors import YearbookError
-from yearbook.jobs import answers, ingest, marts, settings, upkeep, warehouse
+from yearbook.jobs import answers, ingest, marts, releases, settings, upkeep, warehouse
 from yearbook.operators.analytics import queries as analytics_queries
 from yearbook.operators.audits import queries as audit_queries
 from yearbook.operators.ingest import queries as ingest_queries
@@ -27,6 +27,7 @@ _MODULES = [
     ingest,
     marts,
     warehouse,
+    releases,
     upkeep,
     settings,
     answers,

@@ -74,6 +74,12 @@ def configured_metrics(settings: DataFrame) -> list[DerivedMetric]:
     return metrics
 
 
+def stored_inputs(metrics: Sequence[DerivedMetric]) -> set[str]:
+    """The names that the formulas use before an earlier one defines them. A mart must have these columns."""
+    names = [metric.name for metric in metrics]
+    return {name for place, metric in enumerate(metrics) for name in metric.inputs() if name not in names[:place]}
+
+
 def problems(
     metrics: Sequence[DerivedMetric], numeric: Collection[str], other: Collection[str] = ()
 ) -> Iterator[tuple[DerivedMetric, str, str]]:

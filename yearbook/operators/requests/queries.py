@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.statistics import distances_from_centre
-from yearbook.operators.requests import resolution, snapshots, statistics, timeseries
+from yearbook.operators.requests import impact, resolution, snapshots, statistics, timeseries
 from yearbook.operators.requests.batch import Batch
 from yearbook.operators.requests.validation import validate_requests
 from yearbook.panel import METRIC
@@ -87,6 +87,16 @@ def correlation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlations(_batch(spark, data_dir, "correlation").asked_series()).drop("pairs")
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which valid requests rest on observations that the active run changed, so that their answers can be renewed.
+
+    The active run is held against the previous loaded one. Without that, no request is affected.
+    """
+    tables = Tables(spark, data_dir)
+    runs = tables.newest_runs(2) or [tables.star().run(None)]
+    return impact.revision_impact(Batch.prepare(runs[0], tables["tool_requests"], tables["mart_settings"]), runs[-1])
+
+
 def _batch(spark: SparkSession, data_dir: str, tool: str) -> Batch:
     tables = Tables(spark, data_dir)
     requests = tables["tool_requests"].where(F.col("tool") == tool)

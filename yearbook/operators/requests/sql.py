@@ -1,6 +1,6 @@
 """What the answers to requests hold, in DuckDB's SQL."""
 
-from yearbook.operators.analytics.sql import DISTANCES, mean_rank, trends_of
+from yearbook.operators.analytics.sql import DISTANCES, RUN_REVISIONS, mean_rank, trends_of
 from yearbook.operators.marts.sql import METRIC_CATALOG, SLICES
 from yearbook.operators.serving.sql import COUNTRY_SNAPSHOT, DATA_QUALITY, INDICATOR_CATALOG, INDICATOR_TIMESERIES
 from yearbook.operators.sql import ACTIVE_FACTS, ACTIVE_INDICATORS, ACTIVE_RUN, METRIC, SERIES, clean, correlation, trim
@@ -96,13 +96,13 @@ SELECT request_id, status, if(status = 'country_not_found', codes, []) AS missin
 
 
 def _asked(tool: str) -> str:
-    """One row per valid request of the tool, country and metric."""
+    """One row per valid request of the tool, or of any for '%', and per country and metric."""
     return f"""
     SELECT * EXCLUDE (countries, metrics, year), year AS asked_year, unnest(list_distinct(countries)) AS country_code
     FROM ({_REQUESTS}) SEMI JOIN (FROM ({REQUEST_STATUS}) WHERE status = 'ok') USING (request_id)
     JOIN (SELECT request_id, {METRIC}, list(metric_no) AS sides FROM ({RESOLVED_METRICS}) GROUP BY ALL)
     USING (request_id)
-    WHERE tool = '{tool}'
+    WHERE tool LIKE '{tool}'
     """
 
 
@@ -231,3 +231,18 @@ SELECT request_id, {SERIES}, row_count IS NOT NULL AS is_present, row_count, non
        (count(*) FILTER (coverage_ratio < 1) OVER (PARTITION BY request_id))::INT AS incomplete_series
 FROM ({_asked("data_quality")}) LEFT JOIN ({DATA_QUALITY}) USING ({SERIES})
 """
+
+_CHANGES = ("added", "removed", "filled", "withdrawn", "revised")
+
+REVISION_IMPACT = f"""
+WITH asked AS ({_asked("%")}), touching AS (
+    FROM asked JOIN ({RUN_REVISIONS}) USING ({SERIES})
+    WHERE CASE WHEN tool IN ('snapshot', 'compare') THEN year = coalesce(asked_year, year)
+               ELSE tool = 'data_quality' OR year BETWEEN coalesce(start_year, 0) AND coalesce(end_year, 9999) END
+)
+SELECT request_id, tool, count(change) > 0 AS is_affected,
+       {", ".join(f"count(*) FILTER (change = '{change}') AS {change}" for change in _CHANGES)},
+       count(DISTINCT ({SERIES})) FILTER (change IS NOT NULL) AS changed_series,
+       list_sort(list_distinct(list(year))) AS changed_years, max(abs(percent_revision)) AS max_revision_percent
+FROM (SELECT DISTINCT request_id, tool FROM asked) LEFT JOIN touching USING (request_id, tool) GROUP BY ALL
+"""

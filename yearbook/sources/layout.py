@@ -57,9 +57,10 @@ class Layout:
         """``keys`` has the rows that will be written. Only its key columns are read, once."""
         self._spark, self._by_country = keys.facts.sparkSession, by_country
         self._min_rows = int(self._spark.conf.get(MIN_FILE_ROWS_SETTING, str(_DEFAULT_MIN_FILE_ROWS)))
+        self._tasks = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
         self._rows = dict(zip(STAR_KEYS, sizes))
         # A bucket is one task for the reader of a run, which must also look at each of the bucket's files.
-        self.buckets = max(self._files(sizes.largest_run), self._files(sizes.observations) // 16) if by_country else 1
+        self.buckets = max(self._parts(sizes.largest_run), self._parts(sizes.observations) // 16) if by_country else 1
         samples = self._sample(keys)
         self._ranges = {
             name: Ranges.of_sample(samples[name], self._files(rows), self.buckets if name in BUCKETED else 1)
@@ -86,11 +87,14 @@ class Layout:
         with _passing_name(self._spark) as passing:
             writer.options(path=f"{folder}/{name}", **options).saveAsTable(passing)
 
+    def _parts(self, rows: int) -> int:
+        parts = max(min(self._tasks, math.ceil(rows / self._min_rows)), math.ceil(rows / self._min_rows / _FILE_GROWTH))
+        return min(max(parts, 1), _MAX_FILES)
+
     def _files(self, rows: int) -> int:
-        tasks = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-        if self._spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
-            tasks = min(tasks, math.ceil(rows / self._min_rows))
-        return min(max(tasks, math.ceil(rows / self._min_rows / _FILE_GROWTH), 1), _MAX_FILES)
+        """Like Spark's own shuffles, a small table takes all the shuffle partitions if the session merges none."""
+        is_merged = self._spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+        return max(self._parts(rows), 1 if is_merged else self._tasks)
 
     def _bucket(self, name: str) -> Column:
         """The bucket that Spark's writer will give each row."""

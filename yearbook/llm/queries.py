@@ -3,7 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.llm import decontamination, main_text, mixing, near_duplicates, quality, recipes, search, url_filter
+from yearbook.functions.documents import evaluate_once
+from yearbook.llm import (
+    compression_bands,
+    decontamination,
+    infilling,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    recipes,
+    repetition,
+    search,
+    url_filter,
+    whitening,
+)
 from yearbook.llm.item_index import Tolerance
 from yearbook.llm.minhash import Similarity
 from yearbook.llm.tables import read_table
@@ -69,3 +83,42 @@ def token_shards(
 ) -> DataFrame:
     """Write all documents as binary token files, and list from those each one's place and checksum."""
     return recipes.encode_documents(read_table(spark, data_dir, "documents"), output_dir, tokenizer_file)
+
+
+def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the rules on its words and on how it compresses, and if not, why."""
+    judged = compression_bands.judge_texts(read_table(spark, data_dir, "documents"))
+    evidence = ["ratio", "n_chunks", "repetitive_chunks", "incompressible_chunks"]
+    return judged.select("doc_id", *repetition.COUNTS, "base_failed", "kept", "reason", *evidence)
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, components: int = 16, scale: float = 64, offset: int = 1_000_000
+) -> DataFrame:
+    """Every usable embedding's whitened coordinate on each principal component, with the component's importance.
+
+    Entries become floor(scale * entry) + offset, and the components are those of the n distinct vectors.
+    ``deviation`` is n squared times the vector's squared distance from their mean.
+    """
+    embeddings, vector = read_table(spark, data_dir, "embeddings"), whitening.quantized("embedding", scale, offset)
+    model = whitening.fit_whitening(embeddings, vector, components)
+    usable = evaluate_once(embeddings, vector=vector).where("vector IS NOT NULL")
+    measured = usable.select("vec_id", model.deviation("vector").alias("deviation"), model.whiten("vector").alias("all"))
+    return measured.select("*", F.posexplode(F.coalesce("all", F.array()))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def infilled_texts(spark: SparkSession, data_dir: str, seed: int = 42, unit: str = "token") -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of its output and of that restored."""
+    settings = infilling.Infilling(seed, unit=unit)
+    rows = infilling.fill_in_middle(read_table(spark, data_dir, "documents"), settings)
+    texts = {"output": F.col("output"), "restored": infilling.restore(F.col("output"), F.col("form"), settings)}
+    digests = [F.sha2(text, 256).alias(f"{name}_sha256") for name, text in texts.items()]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

@@ -70,3 +70,44 @@ SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+REPETITION_COUNTS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS passage FROM words
+),
+repeated AS (FROM windows WHERE place >= 7 QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
+covered AS (SELECT doc_id, count(DISTINCT place - back) AS n FROM repeated, range(8) r(back) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+INFILLED_TEXTS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens, len(tokens) AS n,
+           [('0x' || sha256('42:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS draws
+    FROM documents
+),
+cut AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+           array_to_string(tokens[:cuts[1]], '') AS head, array_to_string(tokens[cuts[1] + 1 : cuts[2]], '') AS middle,
+           array_to_string(tokens[cuts[2] + 1:], '') AS tail,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+                WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM texts
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE body END) output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""

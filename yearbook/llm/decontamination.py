@@ -1,12 +1,11 @@
 """Finding and removing documents that hold a benchmark item, even an edited one.
 
-The items are indexed and broadcast in blocks of bounded size, and the corpus is scanned once per block.
+The items are indexed and broadcast in blocks of bounded size, one at a time, and the corpus is scanned once per block.
 No scan shuffles a document, so neither copies nor common passages can overload a task.
 """
 
-import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,8 +17,6 @@ from yearbook.llm.tasks import map_texts, share
 from yearbook.plans.joins import lookup, union_all
 from yearbook.plans.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # The index of so much benchmark text takes some tens of MB.
 BLOCK_BYTES = 2 * 2**20
 
@@ -29,51 +26,59 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each item of ``benchmark`` (item_id, text) that one of ``documents`` (doc_id, text) holds.
 
-    Returns doc_id, item_id, item_words, edit_distance (in words, the least of any passage) and end_word (how
-    many of the document's words lie up to the end of the first such passage). Words are separated by white
-    space; their case and punctuation are ignored. An item of few words but many characters, such as a formula, is
-    found as an exact substring, in which only case and white space are ignored.
+    Returns doc_id, item_id, the ``unit`` (word or character) in which the next three are counted, item_units,
+    edit_distance (the least of any passage), end_unit (where the first such passage ends) and is_short (the item
+    may be there by chance). Case is ignored, and anything but letters and digits only separates words, so an item
+    is found inside JSON, CSV or markup too. See `Tolerance` for what counts as a copy.
 
-    Texts and items of any length are read whole. Null and empty texts hold nothing, and null items, like
-    others that are too short, match nothing; the number of the latter is logged. Null ids are reported as they
-    are. Repeated documents are each reported, and repeated items once. Other columns are ignored, and if either
-    table is empty so is the result.
+    Texts and items of any length are searched whole. Null and empty texts hold nothing, and null or blank items
+    match nothing. Null ids are reported as they are. Repeated documents are each reported, and repeated items
+    once. Other columns are ignored, and if either table is empty so is the result.
     """
-    scans = [documents.select("doc_id", F.inline(leaks)) for leaks in _leak_lists(benchmark, tolerance, block_bytes)]
-    return union_all(*scans)
+
+    def rows(leaks: Column) -> DataFrame:
+        return documents.select("doc_id", F.inline(leaks))
+
+    earlier, last = _scan_blocks(benchmark, tolerance, block_bytes, rows)
+    return union_all(*earlier, rows(last))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_leaks` finds nothing.
+    """The rows, with all their columns, in which `find_leaks` finds nothing but short items.
 
-    Each further block has a scan of its own, so that no task needs two indexes at once. Those scans write only
-    the digests of the texts that they find, which one join then removes.
+    The scans for all blocks but the last write only the digests of the texts that they find, which one join removes.
     """
-    first, *others = _leak_lists(benchmark, tolerance, block_bytes)
-    if others:
-        digest = F.sha2("text", 256).alias("digest")
-        found = union_all(*[documents.where(F.size(leaks) > 0).select(digest) for leaks in others])
-        contaminated = materialize(found.distinct(), "contaminated")
+    digest = F.sha2("text", 256).alias("digest")
+
+    def is_clean(leaks: Column) -> Column:
+        return ~F.array_contains(leaks["is_short"], False)
+
+    earlier, last = _scan_blocks(
+        benchmark, tolerance, block_bytes, lambda leaks: documents.where(~is_clean(leaks)).select(digest)
+    )
+    if earlier:
         rows = documents.select(digest, F.struct("*").alias("row"))
-        documents = lookup(rows, contaminated, ["digest"], "left_anti").select("row.*")
-    return documents.where(F.size(first) == 0)
+        documents = lookup(rows, union_all(*earlier).distinct(), ["digest"], "left_anti").select("row.*")
+    return documents.where(is_clean(last))
 
 
-def _leak_lists(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[Column]:
-    """For each block of the benchmark, the column that lists its items in ``text``."""
+def _scan_blocks(
+    benchmark: DataFrame, tolerance: Tolerance, block_bytes: int, scan: Callable[[Column], DataFrame]
+) -> tuple[list[DataFrame], Column]:
+    """The written results of ``scan`` for all blocks but the last, and for that the column that lists its items."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks, left_out = math.ceil(total_bytes / block_bytes), 0
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    results = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = ItemIndex(own["item_id"].combine_chunks(), own["text"].combine_chunks(), tolerance)
-        left_out += index.left_out
-        yield map_texts("text", _leaks, LEAKS_TYPE, share(benchmark.sparkSession, index))
-    if left_out:
-        message = "%d benchmark items are left out: they have fewer than %d words and fewer than %d characters"
-        logger.warning(message, left_out, tolerance.min_words, tolerance.min_characters)
+        index = share(benchmark.sparkSession, ItemIndex(*[part.combine_chunks() for part in own.columns], tolerance))
+        leaks = map_texts("text", _leaks, LEAKS_TYPE, index)
+        if block < blocks - 1:
+            results.append(materialize(scan(leaks), "leaks"))
+            index.destroy()
+    return results, leaks
 
 
 def _leaks(texts: pa.Array, index: Broadcast) -> pa.Array:

@@ -1,6 +1,6 @@
 """An index of benchmark items that finds their edited copies inside texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -11,14 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from yearbook.llm import cgk
-from yearbook.llm.literal_index import LiteralIndex
 from yearbook.llm.tasks import spans
 from yearbook.llm.words import Words, gram_hashes, offsets_of, ranges
 
-LEAKS_TYPE = "ARRAY<STRUCT<item_id BIGINT, item_words BIGINT, edit_distance BIGINT, end_word BIGINT>>"
+_LEAK = "item_id BIGINT, unit STRING, item_units BIGINT, edit_distance BIGINT, end_unit BIGINT, is_short BOOLEAN"
+LEAKS_TYPE = f"ARRAY<STRUCT<{_LEAK}>>"
 
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 # Longer items are hashed in even parts. If a whole is within the share of edits, so is one of its parts.
-_MAX_WINDOW_WORDS = 64
+_MAX_WINDOW_UNITS = 64
 _WINDOWS_AT_ONCE = 1024
 _CELLS_AT_ONCE = 2**20
 
@@ -27,40 +29,56 @@ _CELLS_AT_ONCE = 2**20
 class Tolerance:
     """A passage is a copy of an item if at most ``edit_percent`` of the item's words must be edited to get it.
 
+    That leaves an item of fewer than ``few_words`` hardly an edit. So it also has a copy wherever at most
+    ``character_percent`` of its characters must be edited, even inside a word.
+
     ``recall`` is the share of the copies at that very distance that hashing must find. Closer copies are found
-    more often, and unedited ones always. An item of fewer than ``min_words`` words must occur as an exact substring.
-    If it also has fewer than ``min_characters`` characters, it would match by chance and is left out.
+    more often, and unedited ones always. An item of fewer than ``min_characters`` is searched like any other,
+    but flagged, since it may well occur by chance.
     """
 
     edit_percent: int = 20
     recall: float = 0.99
-    min_words: int = 5
-    seed: int = 0
+    few_words: int = 10
+    character_percent: int = 10
     min_characters: int = 20
+    seed: int = 0
 
     def __post_init__(self):
-        if not (0 <= self.edit_percent < 50 and 0 < self.recall < 1 and self.min_words > 0 and self.min_characters > 0):
+        if not (0 <= self.edit_percent < 50 and 0 <= self.character_percent < 50 and 0 < self.recall < 1):
             raise ValueError(f"{self} is out of range")
 
-    def edits(self, words: int) -> int:
-        """The edits allowed in an item of so many words."""
-        return words * self.edit_percent // 100
-
 
 class Sequences(NamedTuple):
-    """Texts as non-zero hashes of their words, in which case and everything but letters and digits are ignored."""
+    """Texts as non-zero hashes of their units, in lower case."""
 
     symbols: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Self:
-        words = Words.of(texts, pc.utf8_split_whitespace)
-        words = words.respelled(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", ""))
-        return cls(words.hashes().astype(np.uint32) | 1, words.offsets)
+    def of_words(cls, texts: pa.Array) -> Self:
+        """A word is a run of letters and digits, or one character of a script without spaces."""
+        return cls._split(texts, (r"[^\pL\pM\pN]+", " "), (_UNSPACED, r" \0 "))
+
+    @classmethod
+    def of_characters(cls, texts: pa.Array) -> Self:
+        """Every character counts, except white space."""
+        return cls._split(texts, (".", r"\0 "))
+
+    @classmethod
+    def _split(cls, texts: pa.Array, *spacings: tuple[str, str]) -> Self:
+        """The patterns that put spaces between units are applied only to the distinct runs between white space."""
+        runs = Words.of(texts, pc.utf8_split_whitespace)
+        spaced = pc.utf8_lower(runs.vocabulary)
+        for pattern, replacement in spacings:
+            spaced = pc.replace_substring_regex(spaced, pattern, replacement)
+        units = Words.of(spaced)
+        lengths = units.lengths[runs.codes]
+        symbols = (units.hashes().astype(np.uint32) | 1)[ranges(units.offsets[runs.codes], lengths)]
+        return cls(symbols, offsets_of(lengths)[runs.offsets])
 
     def windows(self, owners: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-        """A row of ``width`` words from each start, with zeros for those outside the owning text."""
+        """A row of ``width`` units from each start, with zeros for those outside the owning text."""
         places = starts[:, None] + np.arange(width)
         inside = (places >= self.offsets[owners, None]) & (places < self.offsets[owners + 1, None])
         return self.symbols.take(places, mode="clip") * inside
@@ -76,65 +94,78 @@ class _Tables(NamedTuple):
 
 
 class ItemIndex:
-    """Every window of a text, at every word and of every item's length, passes three tests of growing cost.
+    """Finds all items by their words, and those of few words by their characters too."""
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, tolerance: Tolerance):
+        by_word = _UnitIndex(Sequences.of_words, texts, tolerance.edit_percent, 3, tolerance)
+        terse = pc.if_else(by_word.lengths < tolerance.few_words, texts, "")
+        by_character = _UnitIndex(Sequences.of_characters, terse, tolerance.character_percent, 5, tolerance)
+        self._item_ids, self._indexes = item_ids, {"word": by_word, "character": by_character}
+        self._is_short = np.fromiter(map(_characters, texts.to_pylist()), int) < tolerance.min_characters
 
-    1. A screen skips windows with too few known word triples to be within the edit distance of any item of
-       that length. By the q-gram lemma it loses nothing.
+    def find(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of the items that it holds: by words if so, at the least distance and first place."""
+        found = [np.insert(index.find(texts), 2, unit, axis=1) for unit, index in enumerate(self._indexes.values())]
+        owners, items, units, distances, ends = _distinct_rows(np.concatenate(found), key_columns=2).T
+        lengths = np.array([index.lengths for index in self._indexes.values()])[units, items]
+        names = pa.array(list(self._indexes)).take(units)
+        fields = [self._item_ids.take(items), names, lengths, distances, ends, self._is_short[items]]
+        leaks = pa.StructArray.from_arrays(fields, _LEAK.split()[::2])
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))).astype(np.int32), leaks)
+
+
+class _UnitIndex:
+    """Every window of a text, at every unit and of every item's length, passes three tests of growing cost.
+
+    1. A screen skips windows with too few known grams to be within the edit distance of any item of that length.
+       By the q-gram lemma it loses nothing.
     2. The remaining windows are embedded and hashed, which proposes items.
     3. The exact edit distance between the whole item and the text around the window decides.
-
-    Items of few words go to a `LiteralIndex` instead. ``left_out`` counts those that are too short for that as well.
     """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, tolerance: Tolerance):
-        self._item_ids, self._items, self._tolerance = item_ids, Sequences.of(texts), tolerance
+    def __init__(
+        self, split: Callable[[pa.Array], Sequences], texts: pa.Array, percent: int, gram: int, tolerance: Tolerance
+    ):
+        self._split, self._items, self._percent, self._gram = split, split(texts), percent, gram
+        self.lengths = np.diff(self._items.offsets)
         items, places, lengths = np.array([*self._parts()], np.int64).reshape(-1, 3).T
         # A slot of the screen has a bit for each length at which some part holds a gram of that slot.
         self._screen = np.zeros(2 ** max(18, int(4 * lengths.sum()).bit_length()), np.uint64)
         self._tables = {}
         for length in np.unique(lengths).tolist():
-            self._add_parts(items[lengths == length], places[lengths == length], length)
-        terse = np.flatnonzero(np.diff(self._items.offsets) < tolerance.min_words)
-        literal = terse[np.fromiter(map(_characters, texts.take(terse).to_pylist()), int) >= tolerance.min_characters]
-        self._literals = LiteralIndex(literal, texts.take(literal)) if len(literal) else None
-        self.left_out = len(terse) - len(literal)
-
-    def find(self, texts: pa.Array) -> pa.Array:
-        """For each text, the list of the items that it holds, each at its least distance and first such place."""
-        sequences = Sequences.of(texts)
-        proposals = [np.empty((0, 3), np.int64)]
-        for length, starts in self._screened_windows(sequences):
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                proposals += self._propose(sequences, starts[first : first + _WINDOWS_AT_ONCE], length)
-        verified = [np.empty((0, 4), np.int64), *self._verify(sequences, _distinct_rows(np.concatenate(proposals)))]
-        if self._literals:
-            verified.append(self._literals.find(texts))
-        owners, items, distances, ends = _distinct_rows(np.concatenate(verified), key_columns=2).T
-        leaks = pa.StructArray.from_arrays(
-            [self._item_ids.take(items), np.diff(self._items.offsets)[items], distances, ends],
-            ["item_id", "item_words", "edit_distance", "end_word"],
-        )
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))).astype(np.int32), leaks)
+            walks = cgk.walks_for_recall(length, self._edits(length), tolerance.recall, tolerance.seed)
+            self._add_parts(items[lengths == length], places[lengths == length], length, walks)
+
+    def find(self, texts: pa.Array) -> np.ndarray:
+        """Rows of (text, item, distance, end), at least one for each item that a text holds."""
+        verified = [np.empty((0, 4), np.int64)]
+        if self._tables:
+            sequences, proposals = self._split(texts), [np.empty((0, 3), np.int64)]
+            for length, starts in self._screened_windows(sequences):
+                for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+                    proposals += self._propose(sequences, starts[first : first + _WINDOWS_AT_ONCE], length)
+            verified += self._verify(sequences, _distinct_rows(np.concatenate(proposals)))
+        return np.concatenate(verified)
+
+    def _edits(self, length: int) -> int:
+        return length * self._percent // 100
 
     def _parts(self) -> Iterator[tuple[int, int, int]]:
-        for item, words in enumerate(np.diff(self._items.offsets).tolist()):
-            if words >= self._tolerance.min_words:
-                count = -(-words // _MAX_WINDOW_WORDS)
-                for start, end in pairwise(words * part // count for part in range(count + 1)):
-                    yield item, start, end - start
+        for item in np.flatnonzero(self.lengths):
+            count = -(-self.lengths[item] // _MAX_WINDOW_UNITS)
+            for start, end in pairwise(self.lengths[item] * part // count for part in range(count + 1)):
+                yield item, start, end - start
 
-    def _add_parts(self, items: np.ndarray, places: np.ndarray, length: int) -> None:
+    def _add_parts(self, items: np.ndarray, places: np.ndarray, length: int, walks: list[cgk.Walks]) -> None:
         parts = self._items.windows(items, self._items.offsets[items] + places, length)
         self._screen[self._slots(parts.T, self._gram_width(length))] |= np.uint64(1 << (length - 1))
-        tolerance = self._tolerance
-        walks = cgk.walks_for_recall(length, tolerance.edits(length), tolerance.recall, tolerance.seed)
         keys = np.concatenate([some.keys(parts) for some in walks], axis=None)
         order = np.argsort(keys)
         self._tables[length] = _Tables(walks, keys[order], *np.int32([items, places])[:, order % len(items)])
 
     def _gram_width(self, length: int) -> int:
-        """Triples, or shorter grams if the edits could spoil every triple."""
-        return min(3, length // (self._tolerance.edits(length) + 1))
+        """The usual width, or less if the edits could spoil every such gram."""
+        return min(self._gram, length // (self._edits(length) + 1))
 
     def _slots(self, symbols: np.ndarray, width: int) -> np.ndarray:
         return (gram_hashes(symbols, width) >> 1).view(np.int64) & (len(self._screen) - 1)
@@ -146,8 +177,8 @@ class ItemIndex:
             marked = np.flatnonzero(marks)
             marks = marks[marked]
             for length in (length for length in self._tables if self._gram_width(length) == width):
-                # A copy is at most length + edits words long, and each edit spoils at most `width` grams.
-                edits = self._tolerance.edits(length)
+                # A copy is at most length + edits units long, and each edit spoils at most `width` grams.
+                edits = self._edits(length)
                 needed = length - width + 1 - width * edits
                 hits = marked[marks & np.uint64(1 << (length - 1)) != 0]
                 earliest = np.maximum(hits[needed - 1 :] + width - length - edits, 0)
@@ -167,12 +198,12 @@ class ItemIndex:
             entries = ranges(firsts[colliding[span]], counts[span])
             window, items = np.repeat(colliding[span] % len(starts), counts[span]), tables.items[entries]
             item_starts = starts[window] - sequences.offsets[owners[window]] - tables.places[entries]
-            stretches = item_starts // np.diff(self._items.offsets)[items]
+            stretches = item_starts // self.lengths[items]
             yield _distinct_rows(np.column_stack([owners[window], items, stretches]))
 
     def _verify(self, sequences: Sequences, proposals: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, item, distance, end) for items that lie in or next to their stretch."""
-        lengths = np.diff(self._items.offsets)[proposals[:, 1]]
+        lengths = self.lengths[proposals[:, 1]]
         for length in np.unique(lengths).tolist():
             alike = proposals[lengths == length]
             for span in spans(np.full(len(alike), 4 * length), _CELLS_AT_ONCE):
@@ -182,7 +213,7 @@ class ItemIndex:
                 whole_items = self._items.windows(items, self._items.offsets[items], length)
                 distances, ends = cgk.closest_substrings(whole_items, around)
                 found = np.column_stack([owners, items, distances, starts + ends])
-                yield found[distances <= self._tolerance.edits(length)]
+                yield found[distances <= self._edits(length)]
 
 
 def _characters(text: str) -> int:

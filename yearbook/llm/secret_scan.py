@@ -11,17 +11,30 @@ from pyspark.sql import functions as F
 
 from yearbook.llm.forest import Forest
 
-# What may be a credential: a private key, a password in a URL, an assigned value, or any long token.
+# What may introduce a value: an assignment, a command-line option, or the word for a credential.
+_INTRODUCTION = (
+    r"(?::=|=>|[=:])[ \t]*+|--[A-Za-z][\w-]{0,40}+[ \t]++"
+    r"|[PpSsTt](?i:assword|asswd|assphrase|wd|ecret|oken)[ \t]++(?:is[ \t]++)?+(?![=:])"
+)
+# A URL is no value by itself if it holds a password.
+_NO_LOGIN_URL = r"(?!//|[\w+.:-]{1,40}//[^\s/@]{1,300}+@)"
+_QUOTED = rf"""["']{_NO_LOGIN_URL}[^\s"']{{6,}}+(?=["'](?![ \t]*+[=:]))"""
+# What may be a credential: a private key, a password in a URL, an introduced or quoted value, the content of an
+# element, or any long token.
 _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        r""":[^\s:/@"']{6,}+(?=@)""",
-        r"""[=:] ?["']?(?!//)[^\s"'`,;<>()]{6,}+""",
-        r"[A-Za-z0-9+/_-]{16,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}(?:==?+(?![\"']?\w))?",
+        r""":[^\s/"']{6,256}(?=@)""",
+        rf"""(?>{_INTRODUCTION})(?:{_QUOTED}|["']?+{_NO_LOGIN_URL}(?!--)[^\s"'`,;<>()]{{6,}}+)""",
+        rf"""(?=["'])(?<![^\s(,\[]){_QUOTED}""",
+        rf">{_NO_LOGIN_URL}[^\s<>]{{6,}}+(?=</)",
+        r"[A-Za-z0-9+/_-]{16,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}(?:==?+(?![\"']?[^\s\"',;<)}\]]))?",
     ]
 )
 # The start of a match that only introduces the value.
-_LEAD = r"""^(?:[=:] ?["']?)?"""
+_LEAD = rf"""^(?:>|(?>{_INTRODUCTION})?["']?)"""
+# The end of the text in front of the password in a URL.
+_URL_USER = r"//[^\s/:@]*:$"
 _CONTEXT_CHARS = 40
 
 # Words of which placeholders and identifiers are usually made.
@@ -36,7 +49,7 @@ DICTIONARY = tuple(
 _ISSUER_PREFIXES = r"^(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|eyJ|-----BEGIN)"
 # Words that, next to a candidate or in its path, speak for or against it.
 _NEIGHBOUR_WORDS = {
-    "credential": "auth|authorization|bearer|credentials?|apikey|key|pass|passphrase|passwd|password|pwd|secret|token",
+    "credential": "auth|authorization|bearer|credentials?|identified|(?:api)?key|pass(?:phrase|wd|word)?|pwd|secret|token",
     "identifier": "build|checksum|commit|digest|etag|hash|id|integrity|md|rev|revision|sha|uuid|version",
 }
 _HEDGES = "dummy|example|fake|placeholder|redacted|sample"
@@ -108,7 +121,9 @@ def scan_secrets(
 
 def _features(dictionary: Sequence[str]) -> Column:
     value, length = F.col("value"), F.length("value")
-    before, after, path = (_spaced_words(name) for name in ("before", "after", "path"))
+    # The user of a URL says as much as the word would.
+    introduction = F.regexp_replace("before", _URL_USER, " password ")
+    before, after, path = map(_spaced_words, (introduction, "after", "path"))
 
     def share(pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
@@ -128,7 +143,7 @@ def _features(dictionary: Sequence[str]) -> Column:
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def _spaced_words(name: str) -> Column:
+def _spaced_words(text: Column | str) -> Column:
     """The lower-cased words of a column, camel case split too, with spaces around each."""
-    spaced = F.regexp_replace(F.coalesce(name, F.lit("")), "[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", " ")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), "[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", " ")
     return F.concat(F.lit(" "), F.lower(spaced), F.lit(" "))

@@ -1,22 +1,24 @@
 """Main-text extraction on made-up sites, and the suffix array against brute force."""
 
 import html
+import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import PAGES, counted, prose, table
-from yearbook.llm import main_text, queries
+from yearbook.llm import queries
 from yearbook.llm.html_blocks import read_blocks
 from yearbook.llm.main_text import Repeats, extract_main_text
-from yearbook.llm.suffix_array import repeat_spread, suffix_array
+from yearbook.llm.suffix_array import Intervals, suffix_array
 from yearbook.llm.tables import read_table
 
 SOUP = "< > / <! <![ <? -- &# ; = ' x <p> </p> <a> </a> <nav> <h1> <svg> <div> </div> <article> </article>".split()
+SOUP += ["<form>", "<header>", "<h2>Comments</h2>", '<div class="ad">', prose(30, "soup")]
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About")) + "</ul>"
 
 
@@ -40,13 +42,15 @@ def test_the_suffix_array_and_its_repeats_equal_brute_force(streams, length):
     pages = np.array([page for page, stream in enumerate(streams) for _ in stream], int)
     assert suffix_array(np.array(tokens, int)).tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start:])
 
-    windows = [[stream[start : start + length] for start in range(len(stream) - length + 1)] for stream in streams]
-    expected = [
-        max([1, *(sum(window in other for other in windows) for window in own[max(place - length + 1, 0) : place + 1])])
-        for stream, own in zip(streams, windows)
-        for place in range(len(stream))
-    ]
-    assert repeat_spread(np.array(tokens, int), pages, length).tolist() == expected
+    def spread(stream, place):
+        """A token's size is one more than its value."""
+        around = [stream[start:end] for start in range(place + 1) for end in range(place + 1, len(stream) + 1)]
+        long = [bytes(part) for part in around if sum(part) + len(part) >= length]
+        return max([1, *(sum(part in bytes(other) for other in streams) for part in long)])
+
+    intervals = Intervals.of(np.array(tokens, int), np.array(tokens, int) + 1, pages, length)
+    expected = [spread(stream, place) for stream in streams for place in range(len(stream))]
+    assert intervals.spread(intervals.pages, len(tokens)).tolist() == expected
 
 
 @pytest.mark.parametrize("batch_pages", [1000, 30], ids=["one batch", "several batches"])
@@ -75,7 +79,7 @@ def test_a_declared_article_loses_the_template_and_rotating_adverts_but_keeps_qu
     assert texts_of(spark, pages) == articles
 
 
-@pytest.mark.parametrize("repeats", [Repeats(), Repeats(batch_pages=10), Repeats(batch_bytes=10_000)])
+@pytest.mark.parametrize("repeats", [Repeats(), Repeats(batch_pages=10), Repeats(batch_pages=1)])
 def test_adverts_go_even_if_a_host_has_more_of_them_than_a_batch_has_pages(spark, repeats):
     pages = [f"<article>{markup(article(page))}<div>{prose(12, page % 60)}</div></article>" for page in range(120)]
     assert texts_of(spark, pages, repeats) == [*map(article, range(120))]
@@ -92,7 +96,7 @@ def test_batches_change_no_result(spark, data_dir):
     rows += [(number, "http://bare/", [None, "", "<p>word"][number // 5]) for number in range(11)]
     rows += [(None, "http://same/", f"{MENU}{markup(article(0))}")] * 9
     pages = table(spark, PAGES, rows).union(read_table(spark, data_dir, "pages"))
-    whole = extract_main_text(pages, Repeats(batch_pages=10**6, batch_bytes=2**30))
+    whole = extract_main_text(pages.coalesce(1), Repeats(batch_pages=10**6))
     assert counted(extract_main_text(pages, Repeats(batch_pages=4))) == counted(whole)
 
 
@@ -128,13 +132,40 @@ def test_blocks_are_decoded_and_tidied():
     assert [block.text for block in read_blocks(page)[0]] == ["a & b c de", "f", "1 < 2 <p>", "i", "j"]
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(SOUP)).map("".join), min_size=1, max_size=4))
-def test_any_tag_soup_gives_some_of_its_blocks(soups):
-    layouts = main_text._read_layouts(pa.array(soups))
-    pages = pa.Table.from_struct_array(layouts).append_column("url", [soups]).append_column("page_id", [soups])
-    for soup, text in zip(soups, main_text._extract_batch(pages, Repeats())["text"], strict=True):
-        assert set(text.splitlines()) <= {block.text for block in read_blocks(soup)[0]}
+def test_any_tag_soup_gives_some_of_its_blocks(spark):
+    chance = random.Random(0)
+    soups = ["".join(chance.choices(SOUP, k=chance.randrange(40))) for _ in range(3000)]
+    pages = table(spark, PAGES, [(number, f"http://{number // 3}.test/", soup) for number, soup in enumerate(soups)])
+    for soup, row in zip(soups, sorted(extract_main_text(pages, Repeats(batch_pages=50)).collect()), strict=True):
+        assert set(row.text.splitlines()) <= {block.text for block in read_blocks(soup)[0]}
+
+
+def test_telling_names_remove_no_article_and_unmarked_comments_go(spark):
+    layouts = [
+        *(
+            f'<{tag} class="post {name}"><h1>{{title}}</h1>{{body}}</{tag}><div class="comments">{{replies}}</div>'
+            for tag in ("article", "div")
+            for name in ("", "tag-social", "category-cookies", "has-comments", "share-enabled")
+        ),
+        '<form><div class="ad">Buy now</div><div><h2>{title}</h2>{body}</div><form>Your name</form></form>',
+        "<form><article><h2>{title}</h2>{body}</article></form>",
+        '<div id="sidebar-layout"><article><h2>{title}</h2>{body}<div class="ad">{note}</div></article></div>',
+        "<article><header><h2>{title}</h2><p>By nobody</header>{body}</article>",
+        "<article><h1>{title}</h1>{body}{replies}</article>",
+        "<article><h1>{title}</h1>{body}<section><h3>Have your say</h3>{replies}</section></article>",
+        "<article><h1>{title}</h1>{body}<h3>1 Comment</h3><ol><li>{note}</ol></article>",
+        "<article><h1>{title}</h1>{boxed_body}</article>",
+    ]
+    rows, expected = [], {}
+    for host, layout in enumerate(layouts):
+        for number in range(100 * host, 100 * host + 20):
+            title, *body = expected[number] = article(number)
+            replies = "".join(f"<div><p>{prose(50, (number, 'reply', reply))}</p></div>" for reply in range(6))
+            parts = {"body": "<p>" + "<p>".join(body), "boxed_body": "".join(f"<div>{text}</div>" for text in body)}
+            page = layout.format(title=title, replies=replies, note=prose(30, (number, "note")), **parts)
+            rows.append((number, f"http://{host}.test/", MENU + page))
+    found = {row.page_id: row.text.split("\n") for row in extract_main_text(table(spark, PAGES, rows)).collect()}
+    assert {layouts[number // 100] for number in expected if found[number] != expected[number]} == set()
 
 
 def test_odd_pages_have_their_defined_texts(spark):
@@ -155,3 +186,18 @@ def test_the_query_gives_the_whole_article_of_every_sample_page(spark, data_dir)
         text = "\n".join(filter(None, blocks))
         expected[page.page_id, page.url, text, len(text)] = 1
     assert counted(queries.page_texts(spark, data_dir), "page_id", "url", "text", "n_chars") == expected
+
+
+def test_repeats_remove_the_sample_pages_boilerplate_without_any_help_from_markup(spark, data_dir):
+    pages = read_table(spark, data_dir, "pages")
+    articles = counted(extract_main_text(pages), "page_id", "text")
+    plain = F.regexp_replace(F.regexp_replace("html", ' class="[a-z]*"', ""), "(</?)(?:nav|footer)>", "$1div>")
+
+    def share_right(article_tags, repeats=Repeats(), **columns):
+        changed = pages.withColumns({"html": F.regexp_replace(plain, "(</?)article>", article_tags), **columns})
+        return (counted(extract_main_text(changed, repeats), "page_id", "text") & articles).total() / articles.total()
+
+    assert share_right("$1div>") == 1
+    # Without an element of its own, an article is told only from those adverts around it that are repeated.
+    one_host = F.lit("http://site.test/")
+    assert share_right("", url=one_host) > 0.1 > share_right("", Repeats(min_chars=10**9), url=one_host)

@@ -14,11 +14,12 @@ _INVISIBLE = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_NEVER_FURNITURE = _HEADINGS | {"body", "main"}
+_FURNITURE = set("aside dialog footer header menu nav".split())
+_NEVER_DOUBTED = _HEADINGS | {"body", "main"}
+_BOXES = {"div", "section"}
 _BLOCKS = _HEADINGS | _FURNITURE | set(
-    """address article blockquote body br caption center dd details div dl dt fieldset figcaption figure hr li main
-    ol p pre section summary table td th tr ul""".split()
+    """address article blockquote body br caption center dd details div dl dt fieldset figcaption figure form hr li
+    main ol p pre section summary table td th tr ul""".split()
 )
 # An open element of the first kind ends without an end tag when one of the others starts.
 _ENDED_BY = {
@@ -30,12 +31,15 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Words in a class, id or role that mark an element as no part of the article.
+# Words in a class, id or role that cast doubt on an element's being part of the article.
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# A class such as "tag-social" or "has-comments" says what an element is about or has, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with)[-_]\S*")
+_DISCUSSION_HEADING = re.compile(r"(?i)\W*(?:\d+ |readers?'? )?(?:comments?|replies|responses)[\W\d]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # The number in a class such as "post-17", which differs between the pages of one template.
 _SERIAL = re.compile(r"[-_][0-9]+\b")
@@ -44,13 +48,22 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """A run of text between block tags. Its ``slot`` is a hash of the tags and classes that lead to it."""
+    """A run of text between block tags. Its ``slot`` is a hash of the tags and classes that lead to it.
+
+    ``box_depth`` counts the plain boxes around it, and ``doubts`` the forms and elements with a telling name.
+    If it lies in one of several like boxes in a row, ``list_start`` is their first block, and otherwise -1.
+    """
 
     text: str
     slot: int
     is_title: bool
+    is_heading: bool
     is_links: bool
-    is_furniture: bool = False
+    opens_discussion: bool
+    box_depth: int
+    is_furniture: bool
+    doubts: int
+    list_start: int
 
 
 class Container(NamedTuple):
@@ -63,7 +76,10 @@ class Container(NamedTuple):
 
 @dataclass(slots=True)
 class _Element:
-    """An open element, with what it inherits. ``block_depth`` is the depth of the nearest block element."""
+    """An open element, with what it inherits. ``block_depth`` is the depth of the nearest block element.
+
+    ``row`` is the (slot, start, end) of the like boxes with which its content ends so far.
+    """
 
     tag: str
     start: int = 0
@@ -73,6 +89,7 @@ class _Element:
     in_link: bool = False
     is_article: bool = False
     marks: frozenset[str] = frozenset()
+    row: tuple[int, int, int] = (-1, -1, -1)
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Container]]:
@@ -89,7 +106,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self._open, self._depths = [_Element("")], defaultdict(list, {"": [0]})
         self._pieces, self._linked = [], 0
-        self._blocks, self._containers, self._marked = [], [], []
+        self._blocks, self._containers, self._marked, self._lists = [], [], [], {}
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
@@ -114,22 +131,23 @@ class _BlockReader(HTMLParser):
             self._linked += len(data.strip()) if self._open[-1].in_link else 0
 
     def finish(self) -> tuple[list[Block], list[Container]]:
-        """Close what is still open, and flag the blocks inside marked elements as furniture."""
+        """Close what is still open, and tell each block of the marked elements and the list around it."""
         self._end_block()
         self._close_from(0)
-        sizes = [0, *accumulate(0 if block.is_links else len(block.text) for block in self._blocks)]
-        titles = [0, *accumulate(block.is_title for block in self._blocks)]
-        entered, headed = [0] * len(sizes), [0] * len(sizes)
-        for start, end, is_inner_header in self._marked:
-            # A form, or a class such as "with-sidebar", may be wrapped around the title and most of the page.
+        sizes = [0, *accumulate(0 if is_links else len(text) for text, _, _, _, is_links, *_ in self._blocks)]
+        titles = [0, *accumulate(is_title for _, _, is_title, *_ in self._blocks)]
+        changes = {kind: [0] * len(sizes) for kind in ("furniture", "header", "doubt")}
+        for start, end, kind in self._marked:
+            # An element that was never closed may hold the title and most of the page.
             if not (titles[end] > titles[start] and end - start > 2 and 2 * (sizes[end] - sizes[start]) > sizes[-1]):
-                changes = headed if is_inner_header else entered
-                changes[start] += 1
-                changes[end] -= 1
-        blocks = [
-            block._replace(is_furniture=True) if in_furniture or (in_header and not block.is_title) else block
-            for block, in_furniture, in_header in zip(self._blocks, accumulate(entered), accumulate(headed))
-        ]
+                changes[kind][start] += 1
+                changes[kind][end] -= 1
+        blocks, list_start = [], -1
+        around = zip(self._blocks, *map(accumulate, changes.values()))
+        for index, (block, in_furniture, in_header, doubts) in enumerate(around):
+            if self._lists.get(list_start, 0) <= index:
+                list_start = index if index in self._lists else -1
+            blocks.append(Block(*block, bool(in_furniture or (in_header and not block[3])), doubts, list_start))
         return blocks, self._containers
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
@@ -142,16 +160,20 @@ class _BlockReader(HTMLParser):
             element.block_depth = len(self._open)
             element.slot = zlib.crc32(f"{tag} {_SERIAL.sub('', attributes.get('class', ''))}".encode(), parent.slot)
             element.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-            names = [] if tag in _NEVER_FURNITURE else _name_words(attributes, "class", "id", "role")
             # In HTML, an article inside another one is a comment on it.
-            nested = ["comment"] if tag == "article" and self._depths[tag] else []
-            element.marks = _FURNITURE_WORDS.intersection(names + nested) | _FURNITURE.intersection([tag])
+            is_nested = tag == "article" and bool(self._depths[tag])
+            names = [] if tag in _NEVER_DOUBTED else _name_words(attributes, "class", "id", "role")
+            element.marks = _FURNITURE_WORDS.intersection(names + ["comment"] * is_nested)
+            element.marks |= {tag} if tag in _FURNITURE or tag == "form" else set()
         return element
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            is_links = 2 * self._linked > len(text)
-            self._blocks.append(Block(text, self._open[-1].slot, bool(self._depths["h1"]), is_links))
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            depths = self._depths
+            is_heading = any(map(depths.get, _HEADINGS))
+            opens_discussion = is_heading and bool(_DISCUSSION_HEADING.fullmatch(text))
+            kind = bool(depths["h1"]), is_heading, 2 * self._linked > len(text), opens_discussion
+            self._blocks.append((text, self._open[-1].slot, *kind, sum(len(depths[tag]) for tag in _BOXES)))
         self._pieces, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -159,12 +181,21 @@ class _BlockReader(HTMLParser):
         while len(self._open) > depth:
             element = self._open.pop()
             self._depths[element.tag].pop()
-            if element.marks:
-                in_content = bool(self._depths["article"] or self._depths["main"])
-                self._marked.append((element.start, end, in_content and element.marks == {"header"}))
+            if element.marks == {"header"} and (self._depths["article"] or self._depths["main"]):
+                self._marked.append((element.start, end, "header"))
+            elif element.marks:
+                self._marked.append((element.start, end, "furniture" if element.tag in _FURNITURE else "doubt"))
             if end - element.start > 1 or element.is_article or not self._open:
                 self._containers.append(Container(element.start, end, element.is_article))
+            if element.tag in _BOXES and end > element.start:
+                slot, start, last_end = self._open[-1].row
+                if (slot, last_end) == (element.slot, element.start):
+                    self._lists[start] = end
+                else:
+                    start = element.start
+                self._open[-1].row = element.slot, start, end
 
 
 def _name_words(attributes: dict[str, str], *names: str) -> list[str]:
-    return [word.lower() for name in names if name in attributes for word in _NAME_WORD.findall(attributes[name])]
+    texts = [_DESCRIPTIVE_CLASS.sub("", attributes[name]) for name in names if name in attributes]
+    return [word.lower() for text in texts for word in _NAME_WORD.findall(text)]

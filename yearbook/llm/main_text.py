@@ -1,367 +1,214 @@
 """The main text of web pages, found by what the pages of one host repeat.
 
-The token streams of a host's pages are concatenated, and a suffix array marks the long substrings that
-occur on several pages. The article is where a page's unique runs lie, and what the repeats cover is removed.
-A host that is too large for one task has its suffixes counted in shards, so its repeats are host-wide as well.
+The token streams of a host's pages are concatenated, and a suffix array marks the long substrings that occur on
+several pages. What those cover is removed, and `articles` finds the article among the unique runs. A token is a
+sentence, or the whole of a shorter block, named by a hash of its text, its slot in the markup and its host.
 
-Repetition alone can't be right: a reader's comment is unique, a host may have a single page, and an article
-may quote or copy another. So markup has two says. Blocks that it marks as furniture go too, and it may declare
-which element is the article. An article's own paragraphs go only if nearly all of the host's pages repeat them.
+So hosts share no token, and needn't be brought together. Every host, of any size, takes the same steps:
+
+1. Pages are parsed once, in batches as they lie, and each batch sorts its own suffixes.
+2. The batches' arrays are merged: their intervals are dealt out by prefix and sorted by their tokens. A menu that
+   is on a million pages is then one row per batch.
+3. Each batch marks its repeats, and sums up how unique each slot is. These sums are merged in the same way.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
-from yearbook.llm import window_counts
+from yearbook.llm.articles import REPEATED_WEIGHT, article_blocks
 from yearbook.llm.html_blocks import Block, Container, read_blocks
-from yearbook.llm.suffix_array import repeat_spread
-from yearbook.llm.tasks import map_texts
+from yearbook.llm.suffix_array import Intervals
+from yearbook.llm.tasks import send_small_batches, text_slices
 from yearbook.llm.url_filter import host_of
-from yearbook.llm.words import Words, hash_strings, offsets_of, ranges
-from yearbook.plans.joins import lookup, union_all
-from yearbook.plans.scratch import Keep, materialize, workspace
-from yearbook.plans.tasks import list_items, map_batches, map_groups
-
-_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.bool_(), pa.bool_(), pa.bool_()]))
-_CONTAINER = pa.struct(zip(Container._fields, [pa.int32(), pa.int32(), pa.bool_()]))
-_LAYOUT = pa.struct({"blocks": pa.list_(_BLOCK), "containers": pa.list_(_CONTAINER)})
+from yearbook.llm.words import offsets_of
+from yearbook.plans.scratch import materialize, workspace
+from yearbook.plans.tasks import Columns, list_items, map_batches
+
+_TYPES = {str: pa.string(), int: pa.int64(), bool: pa.bool_()}
+_LAYOUT = pa.struct(
+    (name, pa.list_(pa.struct((field, _TYPES[kind]) for field, kind in parts.__annotations__.items())))
+    for name, parts in (("blocks", Block), ("containers", Container))
+)
+_SENTENCE = re.compile(r"[^.!?|·。！？]*[.!?|·。！？]+ ?|.+")
+_SLOT_SUMS = ["size", "unique_size", "template_size", "pages"]
 _RESULT = "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT, other_blocks BIGINT"
-# Repeated words still weigh a little, so that an article is found even among its copies.
-_REPEATED_WEIGHT = 0.01
-# Where so much of the typical article is "template", the pages are copies of one article, which must stay.
-_COPIED_SHARE = 0.5
-# The pages and the windows of large hosts are shuffled in so many parts, of which only one is on disk at a time.
-_PASSES = 4
-
-_BATCH = ["host", "batch"]
-_SLOT_SUMS = ["tokens", "unique_tokens", "words", "pages"]
-_PACKED = "host STRING, batch BIGINT, host_pages BIGINT, shards BIGINT, pages BINARY"
-_DEALT = "host STRING, batch BIGINT, shard BIGINT, windows BINARY, counts BINARY"
-_COUNTED = "host STRING, batch BIGINT, shard BIGINT, counts BINARY"
-_MARKED = f"""host STRING, batch BIGINT, marks BINARY,
-    slots ARRAY<STRUCT<slot BIGINT, {", ".join(f"{name} BIGINT" for name in _SLOT_SUMS)}>>"""
-_CHOSEN = "host STRING, batch BIGINT, marks BINARY, majority BIGINT, just_below DOUBLE, just_above DOUBLE"
-
-_Arrays = dict[str, np.ndarray]
 
 
 class Repeats(NamedTuple):
-    """What counts as boilerplate, and how many of a host's pages a task holds at once.
+    """What counts as boilerplate, and how many pages a batch holds at most.
 
-    A block is covered if ``covered_share`` of its tokens lie in repeats of at least ``min_tokens``. It is part of
-    the host's template if those repeats are on ``template_share`` of the pages and at least ``template_pages``.
+    A block is covered if ``covered_share`` of it lies in repeats of at least ``min_chars``. It is part of the
+    host's template if those repeats are on ``template_share`` of the pages and at least ``template_pages``.
+    Each block counts ``slot_chars`` more than it has, since the same text in the same place is less of a chance.
     """
 
-    min_tokens: int = 8
+    min_chars: int = 48
+    slot_chars: int = 16
     covered_share: float = 0.8
     template_share: float = 0.8
     template_pages: int = 8
-    batch_pages: int = 128
-    batch_bytes: int = 8 * 2**20
+    batch_pages: int = 2048
 
 
 class _Stream(NamedTuple):
-    """The tokens of some pages, each with the number of its block and its page, and each block's count of words.
-
-    A block's words stand between two tokens for its slot, so that a repeat is the same text in the same place.
-    """
+    """The tokens of a batch, with the size, block and page of each. A page starts with a token for its host."""
 
-    vocabulary: pa.Array
     tokens: np.ndarray
+    sizes: np.ndarray
     blocks: np.ndarray
     pages: np.ndarray
-    words: np.ndarray
 
     @classmethod
-    def of(cls, pages: pa.Table) -> Self:
-        lists = pages["blocks"].combine_chunks()
-        words = Words.of(lists.flatten().field("text").cast(pa.string()))
-        slots, slot_codes = np.unique(lists.flatten().field("slot").to_numpy(), return_inverse=True)
-        sizes = words.lengths + 2
-        blocks = np.repeat(np.arange(len(sizes)), sizes)
-        tokens = len(words.vocabulary) + slot_codes[blocks]
-        tokens[ranges(offsets_of(sizes)[:-1] + 1, words.lengths)] = words.codes
-        # The space keeps a slot from being spelled like a word.
-        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([f" {slot}" for slot in slots], pa.string())])
-        return cls(vocabulary, tokens, blocks, lists.value_parent_indices().to_numpy()[blocks], words.lengths)
-
-    def hashes(self) -> np.ndarray:
-        return hash_strings(self.vocabulary)[self.tokens]
+    def of(cls, pages: pa.Table, repeats: Repeats) -> Self:
+        owners, fields = list_items(pages["blocks"].combine_chunks())
+        hosts = pages["host"].to_numpy().view(np.uint64)
+        seeds = hosts[owners] ^ fields["slot"].view(np.uint64)
+        sentences = [_SENTENCE.findall(text) for text in fields["text"]]
+        tokens = [xxh3_64_intdigest(one.encode(), seed) for own, seed in zip(sentences, seeds.tolist()) for one in own]
+        counts = np.fromiter(map(len, sentences), np.int64)
+        sizes, blocks = np.fromiter((len(one) for own in sentences for one in own), np.int64), np.arange(len(counts))
+        sizes[offsets_of(counts)[:-1]] += repeats.slot_chars
+        blocks, numbers = np.repeat(blocks, counts), np.arange(len(hosts))
+        own = np.array(tokens, np.uint64), sizes, blocks, owners[blocks]
+        openings = np.searchsorted(own[-1], numbers)
+        return cls(*map(np.insert, own, [openings] * 4, (hosts, repeats.min_chars, -1, numbers)))
+
+    def intervals(self, repeats: Repeats) -> Intervals:
+        """A host's token stands alone, and so is on as many pages as the host has."""
+        return Intervals.of(self.tokens, self.sizes, 2 * self.pages + (self.blocks >= 0), repeats.min_chars)
 
 
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each of ``pages`` (page_id, url, html): page_id, url, text and the numbers of blocks removed.
 
     The text is the article's blocks in page order, one per line. ``repeated_blocks`` counts the removed blocks
-    that repeats covered, and ``other_blocks`` the rest. A large host is dealt into batches, so that no task holds
-    more than one. Every count and share is still taken over the whole host: the batch sizes change no result.
+    that repeats covered, and ``other_blocks`` the rest. Every count and share is taken over the whole host, so
+    neither partitions nor batches change any result.
 
-    Null, empty and textless html give the empty text. Pages without a host are compared with each other.
-    Repeated rows and rows without a page_id each get their result. Other columns are ignored, and an empty
-    table gives no rows.
+    Null, empty and textless html give the empty text. Pages of any length are read whole, and of equally good
+    articles on a page the first is taken. Pages without a host are compared with each other. Repeated rows and
+    rows without a page_id each get their result. Other columns are ignored, and an empty table gives no rows.
     """
-    host = F.coalesce(host_of("url"), F.lit("")).alias("host")
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
-    bulk = F.greatest(F.sum(F.octet_length("html")) / repeats.batch_bytes, F.lit(1))
-    sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages"), bulk.alias("bulk"))
-    load = F.greatest(F.col("host_pages") / repeats.batch_pages, "bulk")
-    large_hosts = materialize(sizes.withColumn("load", load).where("load > 1"), "hosts")
-    small = _parsed(lookup(hosted, large_hosts, ["host"], "left_anti"))
-    texts = map_groups(small, ["host"], _extract_batch, _RESULT, repeats)
-    return texts if large_hosts.isEmpty() else union_all(texts, _extract_large_hosts(hosted, large_hosts, repeats))
-
-
-def _parsed(pages: DataFrame) -> DataFrame:
-    layout = map_texts("html", _read_layouts, from_arrow_type(_LAYOUT).toDDL())
-    return pages.withColumn("layout", layout).select("*", "layout.*").drop("html", "layout")
-
-
-def _read_layouts(pages: pa.Array) -> pa.Array:
-    return pa.array(map(read_blocks, pages.to_pylist()), _LAYOUT)
-
-
-def _extract_batch(pages: pa.Table, repeats: Repeats) -> dict:
-    """The results for a host whose pages are all in this batch."""
-    stream = _Stream.of(pages)
-    spread = repeat_spread(stream.tokens, stream.pages, repeats.min_tokens)
-    marks = _mark_repeats(stream, spread, pages.num_rows, repeats)
-    marks["kept"], template_shares = _choose_articles(pages, marks, _sum_slots(pages, marks))
-    return _join_articles(pages, marks, np.median(template_shares) >= _COPIED_SHARE)
-
-
-def _extract_large_hosts(pages: DataFrame, hosts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The steps of `_extract_batch`, batch by batch. What each step counts is summed over the host for the next."""
+    send_small_batches(pages.sparkSession)
+    host = F.xxhash64(F.coalesce(host_of("url"), F.lit(""))).alias("host")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", host, "html")
+    parsed = map_batches(hosted, _parse, "pages BINARY", repeats)
+    batches = materialize(parsed.withColumn("batch", F.monotonically_increasing_id()), "batches")
     with workspace(pages.sparkSession, "repeats") as keep:
-        batches = union_all(*[materialize(_pack_batches(pages, hosts, part), "batches") for part in range(_PASSES)])
-        counted = batches.join(_count_windows(batches, repeats, keep), _BATCH, "left")
-        marked = keep(map_groups(counted, _BATCH, _mark_batch, _MARKED, repeats), "marked")
-        weighed = batches.join(marked.drop("slots"), _BATCH).join(_host_wide_slots(marked), _BATCH, "left")
-        chosen = materialize(map_groups(weighed, _BATCH, _choose_in_batch, _CHOSEN), "chosen")
-
-    # The median lies on the side of the majority, and in a tie midway between the nearest shares of both sides.
-    majority, midway = F.sum("majority"), (F.max("just_below") + F.min("just_above")) / 2
-    are_copies = F.when(majority == 0, midway >= _COPIED_SHARE).otherwise(majority > 0)
-    judged = lookup(chosen, chosen.groupBy("host").agg(are_copies.alias("are_copies")), ["host"])
-    return map_groups(batches.join(judged, _BATCH), _BATCH, _finish_batch, _RESULT)
-
-
-def _pack_batches(pages: DataFrame, hosts: DataFrame, part: int) -> DataFrame:
-    """One pass's share of the batches, each as one row with its parsed pages compressed."""
-    lot = F.xxhash64("page_id", "url", "html")
-    batches, shards = (F.ceil(F.col(name) / _PASSES) * _PASSES for name in ("load", "bulk"))
-    own = lookup(pages.where(F.pmod(lot, F.lit(_PASSES)) == part), hosts, ["host"], "inner")
-    dealt = own.withColumns({"batch": F.pmod(lot, batches), "shards": shards}).drop("load", "bulk")
-    return map_groups(_parsed(dealt), _BATCH, _pack_batch, _PACKED)
-
-
-def _count_windows(batches: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
-    """For each batch with windows, on how many of the host's pages each of them occurs."""
-    parts = []
-    for part in range(_PASSES):
-        dealt = map_batches(batches, _deal_windows, _DEALT, repeats, part)
-        parts.append(keep(map_groups(dealt, ["host", "shard"], _count_shard, _COUNTED), "counts"))
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))
-    return union_all(*parts).groupBy(*_BATCH).agg(in_order["counts"].alias("counts"))
-
-
-def _host_wide_slots(marked: DataFrame) -> DataFrame:
-    """For each batch with blocks, the sums of its slots over the whole host."""
-    slots = marked.select(*_BATCH, F.inline("slots"))
-    totals = slots.groupBy("host", "slot").agg(*[F.sum(name).alias(name) for name in _SLOT_SUMS])
-    used = lookup(slots.drop(*_SLOT_SUMS), totals, ["host", "slot"])
-    return used.groupBy(*_BATCH).agg(F.sort_array(F.collect_list(F.struct("slot", *_SLOT_SUMS))).alias("slots"))
-
-
-def _pack_batch(pages: pa.Table) -> dict:
-    packed = _pack(pages.select(["page_id", "url", "blocks", "containers"]))
-    return {name: pages[name][:1] for name in (*_BATCH, "host_pages", "shards")} | {"pages": [packed]}
-
-
-def _deal_windows(batches: Iterator[pa.RecordBatch], repeats: Repeats, part: int) -> Iterator[dict]:
-    for batch in (row.as_py() for rows in batches for row in rows.to_struct_array()):
-        stream, shards = _Stream.of(_unpack(batch["pages"])), range(part, batch["shards"], _PASSES)
-        dealt = window_counts.deal_windows(stream.hashes(), stream.pages, repeats.min_tokens, shards)
-        if count := len(dealt["shard"]):
-            yield {name: [batch[name]] * count for name in _BATCH} | dealt
-
-
-def _count_shard(pieces: pa.Table) -> dict:
-    counts = window_counts.add_up(pieces["windows"].to_pylist(), pieces["counts"].to_pylist())
-    return {name: pieces[name] for name in (*_BATCH, "shard")} | {"counts": counts}
-
-
-def _mark_batch(row: pa.Table, repeats: Repeats) -> dict:
-    [batch] = row.to_pylist()
-    pages = _unpack(batch["pages"])
-    stream = _Stream.of(pages)
-    spread = window_counts.counted_spread(stream.hashes(), stream.pages, repeats.min_tokens, batch["counts"] or [])
-    marks = _mark_repeats(stream, spread, batch["host_pages"], repeats)
-    sums = pa.record_batch(_sum_slots(pages, marks)).to_struct_array()
-    slots = pa.ListArray.from_arrays([0, len(sums)], sums)
-    return {name: row[name] for name in _BATCH} | {"marks": [_pack(pa.table(marks))], "slots": slots}
-
-
-def _choose_in_batch(row: pa.Table) -> dict:
-    pages, marks = _pages_and_marks(row)
-    slots = row["slots"].combine_chunks().drop_null()
-    marks["kept"], shares = _choose_articles(pages, marks, list_items(slots)[1])
-    below, above = shares[shares < _COPIED_SHARE], shares[shares >= _COPIED_SHARE]
-    return {name: row[name] for name in _BATCH} | {
-        "marks": [_pack(pa.table(marks))],
-        "majority": [len(above) - len(below)],
-        "just_below": [below.max(initial=0)],
-        "just_above": [above.min(initial=1)],
-    }
+        intervals = _map_each(batches, _list_intervals, "batch BIGINT, place INT, tokens BINARY, count BIGINT", repeats)
+        counts = keep(_by_batch(_merged(intervals, "tokens", ["count"]).where("count > 1"), "counts"), "counts")
+        schema = f"batch BIGINT, marks BINARY, slots ARRAY<STRUCT<slot BIGINT, {' BIGINT, '.join(_SLOT_SUMS)} BIGINT>>"
+        marked = keep(_map_each(batches.join(counts, "batch", "left"), _mark_repeats, schema, repeats), "marked")
+        slots = marked.selectExpr("batch", "posexplode(slots) AS (place, sums)").select("batch", "place", "sums.*")
+        totals = _by_batch(_merged(slots, "slot", _SLOT_SUMS), "slots")
+        marks = materialize(marked.drop("slots").join(totals, "batch", "left"), "marks")
+    return _map_each(batches.join(marks, "batch"), _join_articles, _RESULT)
 
 
-def _finish_batch(row: pa.Table) -> dict:
-    return _join_articles(*_pages_and_marks(row), row["are_copies"][0].as_py())
+def _merged(rows: DataFrame, key: str, sums: list[str]) -> DataFrame:
+    """Each batch's rows with their sums over all batches."""
+    return rows.select("batch", "place", *[F.sum(name).over(Window.partitionBy(key)).alias(name) for name in sums])
 
 
-def _pages_and_marks(row: pa.Table) -> tuple[pa.Table, _Arrays]:
-    pages, marks = (_unpack(row[name][0].as_py()) for name in ("pages", "marks"))
-    return pages, {name: marks[name].to_numpy() for name in marks.column_names}
+def _by_batch(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct(*rows.columns[1:]))).alias(name))
 
 
-def _pack(table: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table.combine_chunks())
-    return sink.getvalue().to_pybytes()
+def _map_each(batches: DataFrame, work: Callable[..., Columns], schema: str, *arguments) -> DataFrame:
+    """Call ``work(row, pages, *arguments)`` on each batch's row and its unpacked pages."""
 
+    def each(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in (part[index : index + 1] for part in parts for index in range(len(part))):
+            yield work(row, _unpack(row["pages"]), *arguments)
 
-def _unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    return map_batches(batches, each, schema)
 
 
-def _mark_repeats(stream: _Stream, spread: np.ndarray, host_pages: int, repeats: Repeats) -> _Arrays:
-    """For each block, its count of words and how far repeats cover it."""
-    sizes = stream.words + 2
+def _parse(parts: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[Columns]:
+    for part in parts:
+        for htmls in text_slices(part["html"]):
+            pages = pa.Table.from_struct_array(pa.array(map(read_blocks, htmls.to_pylist()), _LAYOUT))
+            for name in ("page_id", "url", "host"):
+                pages = pages.append_column(name, part[name][: len(htmls)])
+            part = part[len(htmls) :]
+            yield {"pages": [_pack(batch) for batch in pages.to_batches(repeats.batch_pages)]}
 
-    def covered_on(pages: float) -> np.ndarray:
-        return np.bincount(stream.blocks[spread >= pages], minlength=len(sizes)) >= repeats.covered_share * sizes
 
-    in_template = covered_on(max(repeats.template_pages, repeats.template_share * host_pages))
-    return {"words": stream.words, "covered": covered_on(2), "in_template": in_template}
+def _list_intervals(row: pa.RecordBatch, pages: pa.Table, repeats: Repeats) -> Columns:
+    tokens, counts, *_ = _Stream.of(pages, repeats).intervals(repeats)
+    places = np.arange(len(counts), dtype=np.int32)
+    return {"batch": pa.repeat(row["batch"][0], len(counts)), "place": places, "tokens": tokens, "count": counts}
 
 
-def _sum_slots(pages: pa.Table, marks: _Arrays) -> _Arrays:
-    """The slots in ascending order, each with its tokens, those that no repeat covers, its words and its pages."""
-    owners, blocks = list_items(pages["blocks"].combine_chunks())
-    slots, codes = np.unique(blocks["slot"], return_inverse=True)
-    sizes, uses = marks["words"] + 2, np.unique(codes * pages.num_rows + owners)
-    sums = [np.bincount(codes, values) for values in (sizes, sizes * ~marks["covered"], marks["words"])]
-    sums.append(np.bincount(uses // pages.num_rows))
-    return {"slot": slots} | dict(zip(_SLOT_SUMS, np.array(sums, np.int64)))
-
-
-def _choose_articles(pages: pa.Table, marks: _Arrays, slots: _Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks make up the articles, and for each page the share of its article's words that are template.
-
-    ``slots`` has the sums of the whole host. A page's blocks in one slot together weigh as many unique words as
-    that slot holds on a typical page, so a short article isn't outweighed by its long discussion.
-    """
-    owners, fields = list_items(pages["blocks"].combine_chunks())
-    container_owners, container_fields = list_items(pages["containers"].combine_chunks())
-    del fields["text"]
-    slot_codes = np.searchsorted(slots["slot"], fields["slot"])
-    unique_share, typical_words = slots["unique_tokens"] / slots["tokens"], slots["words"] / slots["pages"]
-    use_of_block = np.unique(slot_codes * pages.num_rows + owners, return_inverse=True)[1]
-    own_words = marks["words"] * np.where(marks["covered"], _REPEATED_WEIGHT, 1)
-    own_part = own_words / np.bincount(use_of_block, own_words)[use_of_block]
-    fields |= {
-        "weight": (typical_words * (unique_share + _REPEATED_WEIGHT))[slot_codes] * own_part,
-        "covered": marks["covered"],
-        "unique_share": unique_share[slot_codes],
-    }
-
-    def by_page(columns: _Arrays, page_numbers: np.ndarray) -> list[np.ndarray]:
-        records = np.rec.fromarrays(list(columns.values()), names=list(columns)).view(np.ndarray)
-        return np.split(records, np.searchsorted(page_numbers, np.arange(1, pages.num_rows)))
+def _mark_repeats(row: pa.RecordBatch, pages: pa.Table, repeats: Repeats) -> Columns:
+    """Each block's size and how far repeats cover it, and the sums of these for the slots in ascending order."""
+    stream = _Stream.of(pages, repeats)
+    intervals, repeated = stream.intervals(repeats), list_items(row["counts"].drop_null())[1]
+    intervals.pages[repeated["place"]] = repeated["count"]
+    spread, is_text = intervals.spread(intervals.pages, len(stream.tokens)), stream.blocks >= 0
+    host_pages = spread[~is_text][stream.pages]
 
-    kept = np.concatenate([*map(_article_blocks, by_page(fields, owners), by_page(container_fields, container_owners))])
+    def size_on(page_count: np.ndarray | int) -> np.ndarray:
+        return np.bincount(stream.blocks[is_text], (stream.sizes * (spread >= page_count))[is_text])
 
-    def words_per_page(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, marks["words"] * chosen, pages.num_rows)
+    size, template_pages = size_on(1), np.maximum(repeats.template_pages, repeats.template_share * host_pages)
+    covered, in_template = (size_on(count) >= repeats.covered_share * size for count in (2, template_pages))
+    marks = pa.record_batch({"size": size - repeats.slot_chars, "covered": covered, "in_template": in_template})
 
-    return kept, words_per_page(kept & marks["in_template"]) / np.maximum(words_per_page(kept), 1)
+    blocks = pages["blocks"].combine_chunks()
+    slots, codes = np.unique(blocks.flatten().field("slot").to_numpy(), return_inverse=True)
+    sums = [np.bincount(codes, marks["size"].to_numpy() * counted) for counted in (True, ~covered, in_template)]
+    sums.append(np.bincount(np.unique(codes << 32 | blocks.value_parent_indices().to_numpy()) >> 32))
+    sums = pa.StructArray.from_arrays([slots, *np.array(sums, np.int64)], ["slot", *_SLOT_SUMS])
+    return {"batch": row["batch"], "marks": [_pack(marks)], "slots": pa.ListArray.from_arrays([0, len(sums)], sums)}
 
 
-def _join_articles(pages: pa.Table, marks: _Arrays, are_copies: bool) -> dict:
+def _join_articles(row: pa.RecordBatch, pages: pa.Table) -> Columns:
+    """A page's blocks in one slot together weigh as much unique text as that slot holds on a typical page of the
+    host, so a short article isn't outweighed by its long discussion.
+    """
     owners, blocks = list_items(pages["blocks"].combine_chunks())
-    kept = marks["kept"] if are_copies else marks["kept"] & ~marks["in_template"]
+    marks, texts = _unpack(row["marks"]), blocks.pop("text")
+    blocks |= {name: marks[name].to_numpy() for name in marks.column_names}
+    codes = np.unique(blocks["slot"], return_inverse=True)[1]
+    slots = {name: sums[codes] for name, sums in list_items(row["slots"].drop_null())[1].items()}
+    blocks |= {f"{part}_share": slots[f"{part}_size"] / slots["size"] for part in ("unique", "template")}
+    uses = np.unique(codes << 32 | owners, return_inverse=True)[1]
+    own = blocks["size"] * np.where(blocks["covered"], REPEATED_WEIGHT, 1)
+    typical = slots["size"] / slots["pages"] * (blocks["unique_share"] + REPEATED_WEIGHT)
+    blocks["weight"] = typical * own / np.bincount(uses, own)[uses]
+
+    def by_page(page_numbers: np.ndarray, columns: dict[str, np.ndarray]) -> list[np.ndarray]:
+        records = np.rec.fromarrays(list(columns.values()), names=list(columns)).view(np.ndarray)
+        return np.split(records, np.searchsorted(page_numbers, np.arange(1, len(pages))))
 
-    def per_page(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values, pages.num_rows).astype(np.int64)
+    def per_page(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(owners[chosen], minlength=len(pages))
 
-    articles = np.split(blocks["text"][kept], np.cumsum(per_page(kept))[:-1])
+    containers = by_page(*list_items(pages["containers"].combine_chunks()))
+    kept = np.concatenate([*map(article_blocks, by_page(owners, blocks), containers)])
     return {
-        "page_id": pages["page_id"],
-        "url": pages["url"],
-        "text": ["\n".join(article) for article in articles],
-        "repeated_blocks": per_page(~kept & marks["covered"]),
-        "other_blocks": per_page(~kept & ~marks["covered"]),
+        "page_id": pages["page_id"].combine_chunks(),
+        "url": pages["url"].combine_chunks(),
+        "text": ["\n".join(article) for article in np.split(texts[kept], np.cumsum(per_page(kept))[:-1])],
+        "repeated_blocks": per_page(~kept & blocks["covered"]),
+        "other_blocks": per_page(~kept & ~blocks["covered"]),
     }
 
 
-def _article_blocks(blocks: np.ndarray, containers: np.ndarray) -> np.ndarray:
-    """Which of one page's blocks make up its article."""
-    eligible = ~blocks["is_furniture"]
-    if not eligible.any():
-        return eligible
-    weights = blocks["weight"] * (eligible & ~blocks["is_links"] & ~blocks["is_title"])
-    # A heading that is repeated far more than the page's prose is the site's name, not the article's title.
-    is_distinctive = 2 * blocks["unique_share"] >= blocks["unique_share"][np.argmax(weights)]
-    title = np.flatnonzero(eligible & blocks["is_title"] & is_distinctive)[:1]
-    start, end, is_declared = _main_container(containers, weights, blocks["slot"], title)
-
-    kept = np.zeros(len(blocks), bool)
-    kept[start:end] = eligible[start:end]
-    core = blocks[np.argmax(weights * kept)]
-    is_boilerplate = blocks["covered"] & (blocks["unique_share"] < 0.5)
-    if is_declared:
-        is_boilerplate &= ~blocks["is_title"] & ~core["covered"]
-    else:
-        is_boilerplate |= blocks["is_links"]
-    kept &= ~is_boilerplate | (weights.any() & (blocks["slot"] == core["slot"]))
-    kept[title] = True
-    return kept
-
-
-def _main_container(
-    containers: np.ndarray, weights: np.ndarray, slots: np.ndarray, title: np.ndarray
-) -> tuple[int, int, bool]:
-    """A declared article with the title or with enough weight, else the smallest element with both.
-
-    Enough is a third of the most that any element holds directly, which a list of comments spreads over many.
-    Without a title, the article is the smallest element around that heaviest one and most of the text like it.
-    """
-    starts, ends = containers["start"], containers["end"]
-
-    def held(values: np.ndarray) -> np.ndarray:
-        totals = np.concatenate([[0], np.cumsum(values)])
-        return totals[ends] - totals[starts]
-
-    # Containers are listed as they close, so the inner ones come first.
-    homes = np.zeros(len(weights), np.int64)
-    for index in reversed(range(len(containers))):
-        homes[starts[index] : ends[index]] = index
-    direct = np.bincount(homes, weights)
-    weight, has_title = held(weights), ((starts[:, None] <= title) & (title < ends[:, None])).any(axis=1)
-
-    declared = np.flatnonzero(containers["is_article"] & (has_title | (3 * weight > direct.max())))
-    if len(declared):
-        return containers[max(declared, key=lambda index: (has_title[index], weight[index]))].item()
-    if len(title):
-        fits = has_title & (3 * weight >= direct.max())
-    else:
-        at_home = homes == direct.argmax()
-        alike = weights * (slots == slots[np.argmax(weights * at_home)])
-        fits = (held(at_home) == at_home.sum()) & (held(alike) >= 0.8 * alike.sum())
-    return containers[fits][np.argmin((ends - starts)[fits])].item()
+def _pack(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.Array) -> pa.Table:
+    return pa.ipc.open_stream(packed[0].as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -1,6 +1,12 @@
 """Suffix arrays over token streams, and the long repeats that they reveal."""
 
+from typing import NamedTuple, Self
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from yearbook.llm.words import offsets_of, ranges
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -24,33 +30,46 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_spread(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a substring of at least ``min_length`` tokens around it.
+class Intervals(NamedTuple):
+    """The intervals of a suffix array whose suffixes share a long prefix: its ``tokens`` as bytes, and its ``pages``.
 
-    ``pages`` numbers each token's page, in ascending order. A token in no such repeat gets 1.
+    ``starts``, ``lengths`` and ``owners`` give each occurrence of such a prefix, and its interval. The arrays of
+    several streams merge by sorting their intervals by their tokens, and adding up the pages of equal ones.
     """
-    order = suffix_array(tokens)
-    order = order[np.isin(order, window_starts(pages, min_length), kind="table")]
-
-    # Suffixes with a common prefix of that length are neighbours, so they form intervals of the array.
-    alike = np.arange(1, len(order))
-    for shift in range(min_length):
-        alike = alike[tokens[order[alike] + shift] == tokens[order[alike - 1] + shift]]
-    repeated = np.union1d(alike - 1, alike)
-    intervals, starts = np.cumsum(~np.isin(repeated, alike)), order[repeated]
-    visits = np.unique(intervals << 32 | pages[starts])
-    page_counts = np.bincount(visits >> 32)[intervals]
-    return spread_over_tokens(len(tokens), starts, page_counts, min_length)
-
-
-def window_starts(pages: np.ndarray, length: int) -> np.ndarray:
-    """The places from which ``length`` tokens lie on one page."""
-    return np.flatnonzero(pages[length - 1 :] == pages[: max(len(pages) - length + 1, 0)])
-
-
-def spread_over_tokens(size: int, starts: np.ndarray, page_counts: np.ndarray, length: int) -> np.ndarray:
-    """For each of ``size`` tokens, the highest count of the windows that hold it, and at least 1."""
-    spread = np.ones(size, np.int64)
-    for shift in range(length):
-        spread[starts + shift] = np.maximum(spread[starts + shift], page_counts)
-    return spread
+
+    tokens: pa.Array
+    pages: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, sizes: np.ndarray, pages: np.ndarray, min_size: int) -> Self:
+        """A substring is long if it lies on one page and its tokens' ``sizes`` add up to ``min_size``.
+
+        Only the shortest long ones from and to each token are listed, since those cover every longer repeat.
+        ``pages`` numbers each token's page, in ascending order.
+        """
+        bounds, places = offsets_of(sizes), np.arange(len(tokens))
+        starts = np.concatenate([places, np.searchsorted(bounds, bounds[1:] - min_size, "right") - 1])
+        lasts = np.concatenate([np.searchsorted(bounds, bounds[:-1] + min_size) - 1, places])
+        on_page = np.append(pages, -1)
+        starts, lasts = (ends[on_page[starts] == on_page[lasts]] for ends in (starts, lasts))
+
+        # Among prefixes of one length, equal ones are neighbours in the order of their suffixes.
+        order = suffix_array(tokens)
+        lengths, ranks = np.divmod(np.unique((lasts - starts + 1) << 32 | np.argsort(order)[starts]), 2**32)
+        starts = order[ranks]
+        buffers = offsets_of(lengths) * tokens.itemsize, tokens[ranges(starts, lengths)]
+        prefixes = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
+        is_first = np.ones(len(starts), bool)
+        is_first[1:] = pc.not_equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False)
+        owners = np.cumsum(is_first) - 1
+        visits = np.unique(owners << 32 | pages[starts])
+        return cls(prefixes.filter(is_first).cast(pa.binary()), np.bincount(visits >> 32), starts, lengths, owners)
+
+    def spread(self, page_counts: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` tokens, the highest count of the intervals that cover it, and at least 1."""
+        spread = np.ones(size, np.int64)
+        np.maximum.at(spread, ranges(self.starts, self.lengths), np.repeat(page_counts[self.owners], self.lengths))
+        return spread

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import TEXTS, assert_matches_sql, counted, made_up_words, table
-from yearbook.llm import minhash, near_duplicates, queries, sql
+from yearbook.llm import minhash, near_duplicates, prefix_filter, queries, sql
 from yearbook.llm.components import connected_components
 from yearbook.llm.minhash import Similarity
 from yearbook.plans.scratch import materialize
@@ -112,17 +112,42 @@ def test_pairs_at_the_threshold_share_a_table_key_as_often_as_promised():
     assert (whole == part).any(axis=2).all(axis=1).mean() >= 0.95
 
 
-def test_prefix_filtering_finds_every_link_between_groups_and_pairs_nothing_inside_one(spark):
-    sets = minhash.shingle_sets(pa.array(map(" ".join, family(150))), 5).to_pylist()
-    labels = [0 if doc_id % 3 else doc_id for doc_id in range(len(sets))]
-    rows = [(doc_id, labels[doc_id], float(doc_id), own) for doc_id, own in enumerate(sets)]
-    frame = table(spark, "doc_id BIGINT, label BIGINT, centrality DOUBLE, shingles ARRAY<BIGINT>", rows)
-    prefixes = materialize(near_duplicates._prefixes(frame, Similarity()), "prefixes")
-    found = {frozenset(pair) for pair in counted(near_duplicates._pairs_across_groups(prefixes), "doc_id", "other_id")}
+def form_letters(count, values):
+    """Texts from one template of 200 words, with twelve slots of so many values each."""
+    chance, words = random.Random(0), made_up_words(200, "template")
+    slots = range(10, 200, 16)
+    return [
+        " ".join(f"value{chance.randrange(values)}" if place in slots else word for place, word in enumerate(words))
+        for _ in range(count)
+    ]
+
+
+def labelled_sets(spark, texts, labels):
+    sets = minhash.sets_with_bitmaps(pa.array(texts), 5).to_pylist()
+    rows = [(doc_id, labels[doc_id], float(doc_id), *own.values()) for doc_id, own in enumerate(sets)]
+    schema = f"doc_id BIGINT, label BIGINT, centrality DOUBLE, {minhash.SET_TYPE}"
+    return materialize(table(spark, schema, rows), "sets")
+
+
+@pytest.mark.parametrize("pairs_per_entry", [16, 0.01], ids=["plain buckets", "divided buckets"])
+def test_prefix_filtering_finds_every_link_between_groups_and_pairs_nothing_inside_one(spark, pairs_per_entry):
+    texts = [*map(" ".join, family(150)), *form_letters(400, values=6)]
+    sets, labels = list(map(shingles_of, texts)), [0 if doc_id % 3 else doc_id for doc_id in range(len(texts))]
+    entries = prefix_filter.bucket_entries(labelled_sets(spark, texts, labels), 75, materialize, pairs_per_entry)
+    found = {frozenset(pair) for pair in counted(prefix_filter.candidate_pairs(entries, 75), "doc_id", "other_id")}
     across = {frozenset(pair) for pair in combinations(range(len(sets)), 2) if labels[pair[0]] != labels[pair[1]]}
-    links = {pair for pair in across if are_linked(*(set(sets[doc_id]) for doc_id in pair))}
+    links = {pair for pair in across if are_linked(*(sets[doc_id] for doc_id in pair))}
     assert links and links <= found <= across
-    assert len(found) < len(across) / 4
+    assert len(found) < len(across) / 20
+    assert entries.where("bound > rest").isEmpty() == (pairs_per_entry == 16)
+
+
+def test_form_letters_are_not_paired_off(spark):
+    count = 3000
+    sets = labelled_sets(spark, form_letters(count, values=20), range(count))
+    plain, divided = (prefix_filter.bucket_entries(sets, 75, materialize, cost) for cost in (count, 2))
+    tried = [sum(size**2 for size in counted(entries, "key").values()) for entries in (plain, divided)]
+    assert tried[1] < tried[0] / 5 and prefix_filter.candidate_pairs(divided, 75).count() < count / 10
 
 
 def test_a_long_chain_is_contracted_in_few_passes(spark):

@@ -18,6 +18,8 @@ from yearbook.llm.words import Words, combine_hashes, gram_hashes, offsets_of, r
 from yearbook.plans.tasks import to_lists
 
 SKETCH_TYPE = "n_shingles BIGINT, digest BINARY, halves ARRAY<BIGINT>"
+SET_TYPE = "shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
+BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,17 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(shingles, repeats))
 
 
+def sets_with_bitmaps(texts: pa.Array, width: int) -> pa.StructArray:
+    """The `shingle_sets`, each with a bitmap in which every shingle has flipped one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    sets, bitmaps = shingle_sets(texts, width), np.zeros((len(texts), BITMAP_WORDS), np.int64)
+    words, bits = np.divmod((sets.values.to_numpy() >> 32) % (64 * BITMAP_WORDS), 64)
+    np.bitwise_xor.at(bitmaps, (sets.value_parent_indices().to_numpy(), words), 1 << bits)
+    return pa.StructArray.from_arrays([sets, to_lists(bitmaps)], ["shingles", "bitmap"])
+
+
 def sketch(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     """Each text's set size, a 128-bit digest of its set, and its left half keys followed by its right ones."""
     sets = shingle_sets(texts, similarity.shingle_words)

@@ -11,12 +11,13 @@ No bucket is gathered in one task, paired off or capped: buckets are only aggreg
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm import minhash
 from yearbook.llm.components import connected_components, relabel
 from yearbook.llm.minhash import Similarity
+from yearbook.llm.prefix_filter import links_across_groups
 from yearbook.llm.tasks import map_texts, text_slices
 from yearbook.plans.joins import lookup
 from yearbook.plans.latest import latest_per_key
@@ -104,62 +105,17 @@ def _confirmed_groups(stars: DataFrame, texts: DataFrame, similarity: Similarity
 
     # A bucket of two is settled by its one comparison, and a larger one if it is all one group.
     crowded = members.where("bucket_size > 2")
-    divided = crowded.groupBy("pivot").agg(_several_labels().alias("divided")).where("divided")
+    divided = crowded.groupBy("pivot").agg(F.expr("min(label) != max(label) AS divided")).where("divided")
     unsettled = lookup(crowded, divided, ["pivot"], "left_semi").select("doc_id", "label", "centrality").distinct()
-    shingles = map_texts("text", minhash.shingle_sets, "ARRAY<BIGINT>", similarity.shingle_words)
-    sets = keep(texts.join(unsettled, "doc_id").withColumn("shingles", shingles).drop("text"), "sets")
-    bridges = _confirm(_pairs_across_groups(keep(_prefixes(sets, similarity), "prefixes")), texts, similarity)
-    merged = connected_components(bridges.select("label", "other_label"), keep)
+    own_set = map_texts("text", minhash.sets_with_bitmaps, minhash.SET_TYPE, similarity.shingle_words)
+    sets = keep(texts.join(unsettled, "doc_id").withColumn("set", own_set).select(*unsettled.columns, "set.*"), "sets")
+    merged = connected_components(links_across_groups(sets, similarity.percent, keep), keep)
 
     groups = relabel(members.select("doc_id", "label").distinct(), "label", merged)
     least = groups.groupBy("label").agg(F.min("doc_id").alias("least"))
     return lookup(groups, least, ["label"], "inner").select("doc_id", "least")
 
 
-def _several_labels() -> Column:
-    return F.min("label") != F.max("label")
-
-
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each set that could be the rarest one it has in common with a near copy in another group.
-
-    The overlap can then be no more than that shingle and the commoner ones, which bounds the near copy's
-    size by ``reach``. A ``stray`` is outside the group of the shingle's most central holder.
-    """
-    sized = sets.withColumn("size", F.size("shingles"))
-    held = sized.select("doc_id", "label", "centrality", "size", F.explode("shingles").alias("shingle"))
-    contested = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.max_by("label", "centrality").alias("main"), _several_labels().alias("divided")
-    )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    ranked = lookup(held, contested.where("divided"), ["shingle"], "inner").withColumn(
-        "overlap", F.row_number().over(commonest_first).cast("long")
-    )
-    return ranked.where(f"100 * overlap >= {similarity.percent}L * size").selectExpr(
-        "shingle",
-        "doc_id",
-        "label",
-        "size",
-        f"overlap * {100 + similarity.percent} div {similarity.percent} - size AS reach",
-        "label != main AS stray",
-    )
-
-
-def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
-    """Pairs in different groups that share a prefix shingle and are within each other's reach.
-
-    One of each such pair is a stray, so only strays look for partners, and only among sizes that can fit.
-    """
-    sizes = prefixes.groupBy("shingle", F.col("size").alias("other_size")).agg(F.max("reach").alias("best_reach"))
-    wanted = lookup(prefixes.where("stray"), sizes, ["shingle"], "inner")
-    others = prefixes.selectExpr(
-        "shingle", "size AS other_size", "doc_id AS other_id", "label AS other_label", "reach AS other_reach"
-    )
-    met = lookup(wanted.where("other_size <= reach AND size <= best_reach"), others, ["shingle", "other_size"], "inner")
-    fitting = met.where("label != other_label AND size <= other_reach")
-    return fitting.select("doc_id", "other_id", "label", "other_label").distinct()
-
-
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of ``pairs`` whose first two columns name near copies."""
     first, second = pairs.columns[:2]

@@ -18,7 +18,7 @@ from yearbook.llm import queries, repetition, sql
 from yearbook.llm.compression_bands import Band, Rules, drop_rejected, fit_bands, judge_texts
 from yearbook.llm.tables import read_table
 
-PIECES = ["a ", "a ", "b ", "é\U0001f600 ", "a b a b a ", "\n", "\n", "\r", "\t\v\f", "\xa0", "\x1c", "#", "<&>", "\x00"]
+PIECES = ["a ", "b ", "é\U0001f600 ", "a b a b a ", "\n", "\n", "\r", "\t\v\f", "\xa0", "\x1c", "#", "<&>", "\x00"]
 
 
 def encoded(size, seed):

@@ -76,7 +76,7 @@ def test_odd_rows_get_their_defined_output_and_are_restored(spark, unit):
 def test_other_sentinels_are_restored_and_ambiguous_ones_refused(spark):
     infilling = Infilling(percent=100, prefix="[before]", suffix="[after]", middle="[between]")
     result = fill_in_middle(table(spark, TEXTS, enumerate(["keeps <P> and [ as ] they are"] * 50)), infilling)
-    restored = result.select(F.col("form") != "plain", restore(F.col("output"), F.col("form"), infilling) == result.text)
+    restored = result.select(result.form != "plain", restore(result.output, result.form, infilling) == result.text)
     assert counted(restored) == {(True, True): 50}
     for sentinels in ({"prefix": "<S>"}, {"prefix": ""}, {"middle": "##"}, {"suffix": ">>"}):
         with pytest.raises(ValueError, match="overlap"):

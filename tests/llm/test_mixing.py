@@ -1,10 +1,13 @@
 """Raking to target shares, against hand-computed tables and the drawn samples themselves."""
 
+import random
+
+import numpy as np
 import pytest
 
-from tests.llm.support import prose, table
+from tests.llm.support import TEXTS, counted, made_up_words, table
 from tests.support.session import settings
-from yearbook.llm import mixing, queries, recipes
+from yearbook.llm import mixing, queries, recipes, topics
 from yearbook.llm.mixing import Tempered
 from yearbook.plans.ranking import ROWS_PER_TASK_SETTING
 
@@ -24,6 +27,25 @@ def test_independent_columns_give_the_product_of_their_factors(spark):
     assert {tuple(row.cell): row.probability for row in plan.collect()} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("rare", "token_share"), [(2000, 0.01), (1, 1e-6)])
+def test_nearly_dependent_columns_converge_to_what_plain_raking_gives(spark, caplog, rare, token_share):
+    tokens = np.array([[10**6, rare], [rare, 10**6]])
+    drawn = tokens * token_share
+    for _ in range(5000):
+        drawn *= np.array([[0.5], [0.5]]) * drawn.sum() / drawn.sum(axis=1, keepdims=True)
+        drawn *= np.array([0.55, 0.45]) * drawn.sum() / drawn.sum(axis=0)
+    documents = table(spark, SIZED, [(0, "ab"[i], "xy"[j], int(size)) for (i, j), size in np.ndenumerate(tokens)])
+    plan = mixing.calibrate(documents, {"source": {"a": 50, "b": 50}, "lang": {"x": 55, "y": 45}}, token_share)
+    found = np.reshape([row.probability for row in sorted(plan.collect())], (2, 2)) * tokens
+    assert found / drawn.sum() == pytest.approx(drawn / drawn.sum(), abs=1e-3) and "can't supply" not in caplog.text
+
+
+def test_targets_that_contradict_each_other_are_reported(spark, caplog):
+    documents = table(spark, SIZED, [(1, "a", "x", 500), (2, "b", "y", 500), (3, "a", "y", 50)])
+    mixing.calibrate(documents, {"source": {"a": 1, "b": 1}, "lang": {"x": 3, "y": 1}}, 0.1)
+    assert "can't supply" in caplog.text
+
+
 def test_the_sample_meets_three_correlated_targets_however_it_is_partitioned(spark, plan_of):
     documents = spark.range(60_000).selectExpr(
         "id AS doc_id",
@@ -88,18 +110,33 @@ def test_an_empty_table_gives_no_rows_and_bad_targets_are_refused(spark):
             mixing.mix(table(spark, SIZED), targets, token_share)
 
 
+def test_topics_separate_planted_themes_however_the_rows_are_partitioned(spark, plan_of):
+    chance, common = random.Random(0), made_up_words(60, "common")
+    themes = [made_up_words(150, theme) for theme in range(5)]
+    texts = [chance.choices(common, k=90) + chance.choices(themes[number % 5], k=40) for number in range(600)]
+    documents = table(spark, TEXTS, enumerate(map(" ".join, texts)))
+    found = topics.with_topics(documents, "doc_id", topics=8, start_texts=200)
+    assert "Python" not in plan_of(found)
+    pairs = set(counted(found.selectExpr("topic", "doc_id % 5")))
+    assert len(pairs) == len({topic for topic, _ in pairs})
+    assert counted(topics.with_topics(documents.repartition(7), "doc_id", topics=8, start_texts=200)) == counted(found)
+
+
 def test_size_and_topic_are_read_from_the_whole_text(spark):
-    texts = [None, "", " few  short\nwords ", "Astronomy", "gardening", "astronomy " * 3 + "GARDENING " * 100_000]
-    described = recipes.with_size_and_topic(table(spark, "text STRING", [(text,) for text in [*texts, prose(99, 0)]]))
-    sizes, topics = zip(*described.select("n_tokens", "topic").collect())
-    assert sizes == (0, 0, 3, 1, 1, 100_003, 99)
-    assert topics[:3] == (None,) * 3 and topics[3] != topics[4] == topics[5] and 0 <= topics[6] < 8
+    texts = [None, "", " few  ...\nwords ", "Astronomy!", "gardening", "astronomy " * 3 + "GARDENING " * 100_000]
+    documents = table(spark, TEXTS, enumerate([*texts, "gardening"]), clashing=["words", "features", "label"])
+    _, sizes, found = zip(*sorted(topics.with_topics(documents, "doc_id").collect()))
+    assert sizes == (0, 0, 3, 1, 1, 100_003, 1)
+    assert found[:2] == (None, None) and found[3] != found[4] == found[5] == found[6]
+    assert topics.with_topics(documents.where("doc_id = 0"), "doc_id").collect() == [(0, 0, None)]
 
 
-def test_the_query_tempers_the_shares_of_the_sample_documents(spark, data_dir):
-    rows = queries.source_mix(spark, data_dir).toPandas()
+def test_the_query_tempers_the_shares_of_the_sample_documents(spark, data_dir, caplog):
+    rows = queries.source_mix(spark, data_dir).where("n_tokens > 0").toPandas()
+    assert "can't supply" not in caplog.text
     for column, target in recipes.MIXING_TARGETS.items():
-        natural = shares(rows, column, rows.n_tokens)
-        wanted = natural * natural.clip(lower=target.rare_share) ** (target.exponent - 1)
-        expected = shares(rows, column, rows.n_tokens * rows.probability)
-        assert list(expected) == pytest.approx(list(wanted / wanted.sum()), rel=5e-3)
+        for _, part in rows.groupby(target.within, dropna=False) if target.within else [(None, rows)]:
+            natural = shares(part, column, part.n_tokens)
+            wanted = natural * natural.clip(lower=target.rare_share) ** (target.exponent - 1)
+            expected = shares(part, column, part.n_tokens * part.probability)
+            assert list(expected) == pytest.approx(list(wanted / wanted.sum()), rel=5e-3)

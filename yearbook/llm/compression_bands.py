@@ -76,7 +76,7 @@ class Rules:
 
 
 def judge_texts(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add to each row the measures of its whole ``text``, the first ``reason`` to reject it, and whether it is ``kept``.
+    """Add to each row the measures of its whole ``text``, the first ``reason`` to reject it, and if it is ``kept``.
 
     The measures are the `repetition.COUNTS`, n_bytes, ratio, n_chunks, repetitive_chunks and incompressible_chunks.
     ``base_failed`` tells that a text has ``too_few_words`` or ``repeated_passages``. The other reasons are

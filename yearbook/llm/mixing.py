@@ -17,63 +17,63 @@ from pyspark.sql import functions as F
 
 from yearbook.plans.joins import lookup
 from yearbook.plans.ranking import rows_per_task
-from yearbook.plans.scratch import Keep, materialize, workspace
+from yearbook.plans.scratch import Keep, materialize, release, workspace
 
 logger = logging.getLogger(__name__)
 
-_SWEEPS_PER_CHECK = 4
-# Fitting has stalled if so many sweeps leave more than this share of the gap.
-_STALLED = 0.9
+_SWEEPS_PER_CHECK = 8
 
 
 class Tempered(NamedTuple):
     """Each value's share of the tokens, raised to a power: 1 keeps the shares, and 0 makes them equal.
 
     A value below ``rare_share`` is favoured no more than one at it, since it hasn't the tokens for more.
+    ``within`` names an earlier target, each of whose values is then shared out by itself. This suits topics, which
+    mostly belong to one language, so that shares chosen for them alone would contradict those of the languages.
     """
 
     exponent: float
     rare_share: float = 0.05
+    within: str | None = None
 
 
 # For each column, the weights of its values. Values that aren't named get nothing.
 Targets = Mapping[str, Mapping[str | None, float] | Tempered]
 
 
-class _Axis(NamedTuple):
-    """A target, the factor from its weights to shares of all tokens, and whether each category's cells fit a task."""
-
-    target: Mapping[str | None, float] | Tempered
-    scale: float
-    fits_one_task: bool
-
-
 def calibrate(documents: DataFrame, targets: Targets, token_share: float, tolerance: float = 1e-3) -> DataFrame:
     """The sampling plan for ``token_share`` of all ``n_tokens``: cell (a value per target), share, probability, gap.
 
     Weights are shared out among the values that occur. No probability exceeds 1, so no document is used twice.
-    ``gap`` is the relative error that was left in the cell's worst share. It is within ``tolerance`` unless the
-    corpus can't supply the targets; then fitting ends where it stalls, and a warning is logged.
+    ``gap`` is the relative error that was left in the cell's worst share. Raking goes on until that is within
+    ``tolerance``, however slowly it closes. Only if the probabilities stop moving before, the corpus can't supply
+    the targets, and a warning is logged.
     """
     stated = [target.values() for target in targets.values() if isinstance(target, Mapping)]
     if not (targets and 0 < token_share <= 1 and all(0 <= weight < math.inf for weight in chain(*stated))):
         raise ValueError("mixing needs targets, weights that aren't negative, and a token share within (0, 1]")
-    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
+    spark, tokens = documents.sparkSession, F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
     cells = materialize(documents.groupBy(_cell(targets)).agg(tokens), "cells")
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    cells = cells.select("cell", (F.col("tokens") / total).alias("share"))
-    axes = _measure_axes(cells, targets, token_share)
-
-    plan, gap, previous_gap = cells.withColumn("probability", F.lit(float(token_share))), math.inf, math.inf
-    while tolerance < gap <= _STALLED * previous_gap:
-        with workspace(documents.sparkSession, "raking") as keep:
+    total, count = cells.agg(F.sum("tokens"), F.count("*")).first()
+    fits_one_task = count <= rows_per_task(cells)
+    plan = cells.selectExpr("cell", f"tokens / {total or 1} AS share", f"{float(token_share)}D AS probability")
+    with workspace(spark, "goals") as keep:
+        plan = materialize(_with_goals(plan, targets, token_share, _Sums(fits_one_task, keep)), "mixing-plan")
+
+    gap = movement = math.inf
+    while gap > tolerance and movement >= gap * tolerance:
+        with workspace(spark, "raking") as keep:
+            raked = plan.withColumn("before", F.col("probability"))
             for _ in range(_SWEEPS_PER_CHECK):
-                plan = _sweep(plan, axes, keep)
-            plan = materialize(plan.hint("rebalance"), "mixing-plan")
-        previous_gap, gap = gap, plan.agg(F.max("gap")).first()[0] or 0.0
+                raked = _sweep(raked, targets, _Sums(fits_one_task, keep))
+            earlier, plan = plan, materialize(raked, "mixing-plan")
+        release(earlier)
+        # Even a small probability has far to go while it grows, but a falling one no further than to zero.
+        moved = F.expr("if(share > 0, greatest(try_divide(probability, before) - 1, before - probability), 0)")
+        gap, movement = (value or 0.0 for value in plan.agg(F.max("gap"), F.max(moved)).first())
     if gap > tolerance:
         logger.warning("the corpus can't supply the mixing targets; the worst share is off by %.1f%%", 100 * gap)
-    return plan
+    return plan.select("cell", "share", "probability", "gap")
 
 
 def mix(documents: DataFrame, targets: Targets, token_share: float, seed: int = 0) -> DataFrame:
@@ -93,27 +93,20 @@ def mix(documents: DataFrame, targets: Targets, token_share: float, seed: int =
     return rows.select(decided.alias("row")).select("row.*")
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of words between white space, as a tokenizer-free measure of size. A null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S++")), F.lit(0)).cast("long")
-
-
-def hashed_topic(text: Column | str, topics: int = 8) -> Column:
-    """A coarse topic for corpora that state none, on which texts with like vocabulary tend to agree.
+class _Sums(NamedTuple):
+    """How cells are summed by category: without any shuffle if all fit one task, else by aggregate and join."""
 
-    Every word of eight or more letters votes for the number that it hashes to, and ties go to the lower one.
-    A text without such words has a null topic.
-    """
-    long_words = F.regexp_extract_all(text, F.lit(r"\p{L}{8,}+"), 0)
-    votes = F.transform(long_words, lambda word: F.pmod(F.hash(F.lower(word)), F.lit(topics)))
-
-    def winner(cast: Column) -> Column:
-        # The topic with the most votes leaves the fewest when its own are removed.
-        others = [F.struct(F.size(F.array_remove(cast, topic)), F.lit(topic).alias("topic")) for topic in range(topics)]
-        return F.when(F.size(cast) > 0, F.array_min(F.array(*others))["topic"])
+    fits_one_task: bool
+    keep: Keep
 
-    # As a lambda's argument, the votes are computed once and not for every topic.
-    return F.transform(F.array(votes), winner)[0]
+    def add(self, plan: DataFrame, name: str, amount: Column, places: list[int]) -> DataFrame:
+        """Add the sum of ``amount`` over the cells that agree with each in the values at ``places``."""
+        category = F.concat(F.slice("cell", 1, 0), *[F.slice("cell", place + 1, 1) for place in places])
+        if self.fits_one_task:
+            return plan.coalesce(1).withColumn(name, F.sum(amount).over(Window.partitionBy(category)))
+        cells = self.keep(plan.withColumn("category", category), "cells")
+        sums = self.keep(cells.groupBy("category").agg(F.sum(amount).alias(name)), "margins")
+        return lookup(cells.drop(name), sums, ["category"]).drop("category")
 
 
 def _cell(targets: Targets) -> Column:
@@ -121,6 +114,11 @@ def _cell(targets: Targets) -> Column:
     return F.array(*(F.col(name).cast("string") for name in targets)).alias("cell")
 
 
+def _places(targets: Targets, name: str) -> list[int]:
+    """Where in a cell the values stand that make up a target's category. Its own comes last."""
+    return [list(targets).index(part) for part in (getattr(targets[name], "within", None), name) if part]
+
+
 def _weight(target: Mapping[str | None, float] | Tempered, value: Column, share: Column) -> Column:
     if isinstance(target, Tempered):
         weight = share * F.pow(F.greatest(share, F.lit(target.rare_share)), target.exponent - 1.0)
@@ -131,40 +129,29 @@ def _weight(target: Mapping[str | None, float] | Tempered, value: Column, share:
     return F.when((share > 0) | (weight == 0), weight)
 
 
-def _measure_axes(cells: DataFrame, targets: Targets, token_share: float) -> list[_Axis]:
-    values = cells.select(F.posexplode("cell").alias("place", "value"), "share")
-    margins = values.groupBy("place", "value").agg(F.sum("share").alias("share"), F.count("*").alias("cells"))
-    measures = []
-    for place, target in enumerate(targets.values()):
-        is_own = F.col("place") == place
-        weight = F.sum(F.when(is_own, _weight(target, F.col("value"), F.col("share"))))
-        measures.append(F.struct(weight, F.max(F.when(is_own, F.col("cells")))))
-    return [
-        _Axis(target, token_share / weight if weight else 0.0, (most_cells or 0) <= rows_per_task(cells))
-        for target, (weight, most_cells) in zip(targets.values(), margins.agg(*measures).first())
-    ]
+def _with_goals(plan: DataFrame, targets: Targets, token_share: float, sums: _Sums) -> DataFrame:
+    """Add for each target the share of all tokens that the cell's category is to give; null if it has none to give."""
+    for name, target in targets.items():
+        *outer, own = _places(targets, name)
+        supplied = sums.add(sums.add(plan, "supply", F.col("share"), [*outer, own]), "whole", F.col("share"), outer)
+        weighted = supplied.withColumn("weight", _weight(target, F.col("cell")[own], F.try_divide("supply", "whole")))
+        # A category's weight is spread over its cells, so that it counts once.
+        totals = sums.add(weighted, "weights", F.expr("weight * try_divide(share, supply)"), outer)
+        part = F.expr("if(weight = 0, 0, try_divide(weight, weights))")
+        goal = part * (F.col(f"goal_{outer[0]}") if outer else token_share)
+        plan = totals.select(*plan.columns, goal.alias(f"goal_{own}"))
+    return plan
 
 
-def _sweep(plan: DataFrame, axes: list[_Axis], keep: Keep) -> DataFrame:
-    """Meet each target in turn. A wanted value without tokens has a null goal, and is left as it is."""
+def _sweep(plan: DataFrame, targets: Targets, sums: _Sums) -> DataFrame:
+    """Meet each target in turn. A category with a null goal is left as it is."""
     plan = plan.withColumn("gap", F.lit(0.0))
-    for place, axis in enumerate(axes):
-        margins = _with_margins(plan.withColumn("category", F.slice("cell", place + 1, 1)), axis, keep)
-        goal = axis.scale * _weight(axis.target, F.col("cell")[place], F.col("supply"))
-        plan = margins.withColumn("goal", goal).selectExpr(
-            "cell",
-            "share",
-            "if(goal = 0, 0, least(1, probability * coalesce(try_divide(goal, expected), 1))) AS probability",
-            "greatest(gap, abs(try_divide(expected, goal) - 1)) AS gap",
+    for place, name in enumerate(targets):
+        margins = sums.add(plan, "expected", F.expr("share * probability"), _places(targets, name))
+        factor = f"if(goal_{place} = 0, 0, coalesce(try_divide(goal_{place}, expected), 1))"
+        plan = margins.selectExpr(
+            "* EXCEPT (expected, probability, gap)",
+            f"least(1, probability * {factor}) AS probability",
+            f"greatest(gap, abs(try_divide(expected, goal_{place}) - 1)) AS gap",
         )
     return plan
-
-
-def _with_margins(plan: DataFrame, axis: _Axis, keep: Keep) -> DataFrame:
-    """Add the share of all tokens that each cell's ``category`` can ``supply``, and the share ``expected`` from it."""
-    sums = {"supply": F.sum("share"), "expected": F.sum(F.col("share") * F.col("probability"))}
-    if axis.fits_one_task:
-        return plan.withColumns({name: total.over(Window.partitionBy("category")) for name, total in sums.items()})
-    cells = keep(plan, "cells")
-    margins = cells.groupBy("category").agg(*[total.alias(name) for name, total in sums.items()])
-    return lookup(cells, keep(margins, "margins"), ["category"])

@@ -15,6 +15,7 @@ from yearbook.llm import (
     recipes,
     repetition,
     search,
+    topics,
     url_filter,
     whitening,
 )
@@ -73,7 +74,7 @@ def source_mix(
     spark: SparkSession, data_dir: str, token_share: float = recipes.TOKEN_SHARE, seed: int = 0
 ) -> DataFrame:
     """Every document's sampling probability and draw, for a mix balanced by source, language and topic."""
-    documents = recipes.with_size_and_topic(read_table(spark, data_dir, "documents"))
+    documents = topics.with_topics(read_table(spark, data_dir, "documents"), "doc_id", "source", "lang")
     described = materialize(documents.select("doc_id", "source", "lang", "topic", "n_tokens"), "described")
     return mixing.mix(described, recipes.MIXING_TARGETS, token_share, seed)
 
@@ -103,7 +104,7 @@ def whitened_embeddings(
     embeddings, vector = read_table(spark, data_dir, "embeddings"), whitening.quantized("embedding", scale, offset)
     model = whitening.fit_whitening(embeddings, vector, components)
     usable = evaluate_once(embeddings, vector=vector).where("vector IS NOT NULL")
-    measured = usable.select("vec_id", model.deviation("vector").alias("deviation"), model.whiten("vector").alias("all"))
+    measured = usable.withColumns({"deviation": model.deviation("vector"), "all": model.whiten("vector")})
     return measured.select("*", F.posexplode(F.coalesce("all", F.array()))).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

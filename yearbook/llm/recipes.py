@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm import mixing, token_files
+from yearbook.llm import token_files
 from yearbook.llm.mixing import Tempered
 from yearbook.llm.url_filter import ALLOW, BLOCK, Rule
 from yearbook.sources.reports import output_folder
@@ -19,8 +19,8 @@ URL_RULES = (
     Rule(BLOCK, "net/fr/"),
 )
 
-# Large topics, languages and sources give way to small ones. If not all can be met, the last is met best.
-MIXING_TARGETS = {"topic": Tempered(0.8), "lang": Tempered(0.7), "source": Tempered(0.5)}
+# Large languages, topics and sources give way to small ones. If not all can be met, the last is met best.
+MIXING_TARGETS = {"lang": Tempered(0.7), "topic": Tempered(0.8, 0.25, within="lang"), "source": Tempered(0.5)}
 TOKEN_SHARE = 0.5
 
 
@@ -29,11 +29,6 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def with_size_and_topic(documents: DataFrame) -> DataFrame:
-    """Add what mixing needs and documents don't state: n_tokens and topic, both read from the text."""
-    return documents.withColumns({"n_tokens": mixing.word_count("text"), "topic": mixing.hashed_topic("text")})
-
-
 def encode_documents(
     documents: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:

@@ -49,7 +49,7 @@ DICTIONARY = tuple(
 _ISSUER_PREFIXES = r"^(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|eyJ|-----BEGIN)"
 # Words that, next to a candidate or in its path, speak for or against it.
 _NEIGHBOUR_WORDS = {
-    "credential": "auth|authorization|bearer|credentials?|identified|(?:api)?key|pass(?:phrase|wd|word)?|pwd|secret|token",
+    "credential": "auth(orization)?|bearer|credentials?|identified|(api)?key|pass(phrase|wd|word)?|pwd|secret|token",
     "identifier": "build|checksum|commit|digest|etag|hash|id|integrity|md|rev|revision|sha|uuid|version",
 }
 _HEDGES = "dummy|example|fake|placeholder|redacted|sample"

@@ -1,40 +1,57 @@
 """From raw documents to token files: quality filter, near duplicates, decontamination, mixing and encoding.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder with the labels and the benchmark.
-All but the last return the documents that stay.
+All but the last return the documents that stay, with exactly the columns that they came with, whatever their
+names. Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.llm import decontamination, mixing, near_duplicates, quality, recipes
+from yearbook.llm import decontamination, mixing, near_duplicates, quality, recipes, topics
 from yearbook.llm.tables import read_table
 from yearbook.plans.scratch import workspace
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the labelled documents that aren't held out."""
+    """Drop what the quality classifier rejects. It learns from the labelled documents that aren't held out.
+
+    A null text is scored as an empty one, and repeated rows are each judged. Without labels nothing is dropped.
+    """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels").where(~recipes.is_held_out()))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Null and empty texts, and texts without an id, are copies of nothing. Of rows that share an id, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, unless it is so short that it could be there by chance.
+
+    Null and empty texts stay, and repeated rows share their fate. Without items nothing is dropped.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def keep_balanced_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that their tokens meet the targets for sources, languages and topics."""
-    described = recipes.with_size_and_topic(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row")))
+    """Sample documents so that their tokens meet the targets for sources, languages and topics.
+
+    A null source or language is one of its own. Null and empty texts weigh nothing and have no topic. Repeated
+    rows each count, and share their draw.
+    """
+    described = topics.with_topics(docs, "doc_id", "source", "lang", F.struct("*").alias("row"))
     return mixing.mix(described, recipes.MIXING_TARGETS, recipes.TOKEN_SHARE).where("selected").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and list from them each document's place and checksum."""
+    """Write the token files, and list from them each document's place and checksum.
+
+    A null or empty text is just the end id, and repeated rows are each written.
+    """
     return recipes.encode_documents(docs, output_dir)
 
 

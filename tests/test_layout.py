@@ -49,7 +49,7 @@ def folders(spark, tmp_path_factory):
     others = {
         "mart_settings": setting_lines(("column_alias", "2:M0", "size"), ("selector", "pick", "CUT")),
         "country_labels": [{"country_code": land, "country_label": "Имя"} for land in CODES[::2]],
-        "tool_requests": [asked | {"request_id": 1, "tool": "timeseries"}, asked | {"request_id": 2, "tool": "snapshot"}],
+        "tool_requests": [asked | {"request_id": n, "tool": tool} for n, tool in enumerate(["timeseries", "snapshot"])],
     }
     plain = write_tables(
         tmp_path_factory.mktemp("plain"),

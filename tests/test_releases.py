@@ -7,7 +7,18 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.stores import files_under, rows_in_use
-from tests.support.tables import add_file, at, country, fact, indicator, keyed, pick, series, setting_lines, write_tables
+from tests.support.tables import (
+    add_file,
+    at,
+    country,
+    fact,
+    indicator,
+    keyed,
+    pick,
+    series,
+    setting_lines,
+    write_tables,
+)
 from yearbook.errors import MartError
 from yearbook.jobs.releases import release_runs, warehouse_readiness
 from yearbook.jobs.upkeep import expire_runs
@@ -56,7 +67,8 @@ def test_each_run_gets_its_first_fault_and_only_good_ones_enter(spark, tmp_path)
 
     for path in tmp_path.glob("warehouse/*/series_summary/*.parquet"):
         path.unlink()
-    assert warehouse_readiness(spark, str(tmp_path)).first()[1:] == (False, ["mart_country_snapshot", "mart_data_quality"])
+    readiness = warehouse_readiness(spark, str(tmp_path)).first()
+    assert readiness == ("good", False, ["mart_country_snapshot", "mart_data_quality"])
 
 
 def test_without_a_released_run_the_report_names_all_that_is_missing(spark, tmp_path):

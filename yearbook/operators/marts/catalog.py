@@ -61,14 +61,14 @@ def name_metrics(
     slice text has no column. The columns ``within`` keep several runs or versions of the settings apart;
     indicators or settings that lack one hold for all its values.
     """
-    of_settings, of_indicators = ([name for name in within if name in table.columns] for table in (settings, indicators))
-    aliases = settings.where("kind = 'column_alias'").selectExpr(*of_settings, "name metric_key", "content column_alias")
+    of_lines, of_indicators = ([name for name in within if name in table.columns] for table in (settings, indicators))
+    aliases = settings.where("kind = 'column_alias'").selectExpr(*of_lines, "name metric_key", "content column_alias")
     meanings = indicators.select(*of_indicators, *INDICATOR, "source_name", "alias", "name_ru", "category", "role")
     described = (
         describe_slices(metrics)
         .withColumn("metric_key", metric_key())
         .join(meanings, [*of_indicators, *INDICATOR], "left")
-        .join(aliases, [*of_settings, "metric_key"], "left")
+        .join(aliases, [*of_lines, "metric_key"], "left")
         .withColumn("base_column", _base_column())
         .withColumn("plain_name", F.concat("base_column", column_suffix("members")))
     )

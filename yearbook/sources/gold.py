@@ -32,7 +32,8 @@ class GoldTables(NamedTuple):
     def of_run(self, run_id: str) -> GoldMarts:
         """One run's marts, as if they had been built alone."""
         wide, catalog, columns = (table.where(F.col("run_id") == run_id) for table in self)
-        return GoldMarts(wide.select(*wide.drop(*metric_columns(wide.columns)).columns, *columns.first().names), catalog)
+        described = wide.drop(*metric_columns(wide.columns)).columns
+        return GoldMarts(wide.select(*described, *columns.first().names), catalog)
 
     def row_counts(self) -> DataFrame:
         """Per run: the rows of its two marts, and the metric cells that hold a value."""

@@ -28,6 +28,7 @@ from yearbook.llm.suffix_array import Intervals
 from yearbook.llm.tasks import send_small_batches, text_slices
 from yearbook.llm.url_filter import host_of
 from yearbook.llm.words import offsets_of
+from yearbook.plans.joins import union_all
 from yearbook.plans.scratch import materialize, workspace
 from yearbook.plans.tasks import Columns, list_items, map_batches
 
@@ -103,7 +104,10 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     batches = materialize(parsed.withColumn("batch", F.monotonically_increasing_id()), "batches")
     with workspace(pages.sparkSession, "repeats") as keep:
         intervals = _map_each(batches, _list_intervals, "batch BIGINT, place INT, tokens BINARY, count BIGINT", repeats)
-        counts = keep(_by_batch(_merged(intervals, "tokens", ["count"]).where("count > 1"), "counts"), "counts")
+        halves = [intervals.where(F.pmod(F.xxhash64("tokens"), F.lit(2)) == half) for half in range(2)]
+        # Only one half is on disk at a time, and little of it proves to be repeated.
+        repeated = [keep(_merged(half, "tokens", ["count"]).where("count > 1"), "repeated") for half in halves]
+        counts = _by_batch(union_all(*repeated), "counts")
         schema = f"batch BIGINT, marks BINARY, slots ARRAY<STRUCT<slot BIGINT, {' BIGINT, '.join(_SLOT_SUMS)} BIGINT>>"
         marked = keep(_map_each(batches.join(counts, "batch", "left"), _mark_repeats, schema, repeats), "marked")
         slots = marked.selectExpr("batch", "posexplode(slots) AS (place, sums)").select("batch", "place", "sums.*")
@@ -204,7 +208,7 @@ def _join_articles(row: pa.RecordBatch, pages: pa.Table) -> Columns:
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
     return sink.getvalue().to_pybytes()

@@ -17,7 +17,7 @@ FROM ({JUDGED_PAGES})
 
 RUN_READINESS = f"""
 SELECT run_id, count(*) AS request_count, count(*) FILTER (status = 'complete') AS complete_count,
-       sum(len(missing_pages))::BIGINT AS missing_page_count,
+       sum(missing_count)::BIGINT AS missing_page_count,
        coalesce(list(request_id ORDER BY request_id) FILTER (status != 'complete'), []) AS open_requests,
        complete_count = request_count AS is_ready, if(is_ready, max(latest), NULL) AS ready_at
 FROM ({REQUEST_AUDIT})

@@ -34,7 +34,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 75,
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """The k highest inner products with all other vectors, for each vector whose id ``query_every`` divides.
 
-    Components are floored to 64ths and scaled to whole numbers, so that scores and ties are exact.
+    Components are floored to 64ths and scaled to whole numbers, so that scores up to 2**53 and their ties are
+    exact. A score beyond BIGINT is null.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * 64)
     # Spark's floor would turn infinities and NaN into numbers. Larger doubles are whole already.

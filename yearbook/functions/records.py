@@ -25,22 +25,25 @@ _ESCAPE, _DOUBLED_ESCAPE = r"\\\\|\\(?=u[dD][89a-fA-F])", r"(\\\\)\\\\|(\\)\\(?=
 def record_columns(document: str, text: str, paths: Column, is_respelled: Column) -> dict[str, Column]:
     """The objects in the document's lists at ``paths``, for `explode_records`. All are null if the paths are.
 
-    - ``records``: one VARIANT list, in which a number that is read as text gives its digits as written.
+    - ``records``: one VARIANT list, in which a number that is read as text gives its digits as written. It is
+      wrapped in an array, where Parquet stores it as it is instead of taking it apart.
     - ``record_count``: its length.
     - ``exact_texts``: the records as JSON text if the document `may_be_respelled`, else null.
     """
 
-    def quoted(copy: Column) -> Column:
+    def gathered(copy: Column | str) -> Column:
         return _objects(copy, paths).cast("variant")
 
     def unboxed(copy: Column) -> Column:
         return F.transform(_objects(copy, paths), _unboxed_text)
 
     counts = F.transform(paths, lambda path: F.size(F.array_compact(_items(document, path, ANY_OBJECT))))
-    with_digits = reparsed(F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'), quoted)
+    is_one_clean_list = (F.size(paths) == 1) & F.forall(field(document, paths[0], f"array<{ANY_OBJECT}>"), F.isnotnull)
+    with_digits = reparsed(F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'), gathered)
     boxed = F.regexp_replace(F.regexp_replace(text, _UP_TO_FRACTION, f"$1{_BOX}"), _ESCAPE, "$0$0")
+    records = F.when(is_respelled, with_digits).when(is_one_clean_list, field(document, paths[0], "variant"))
     return {
-        "records": F.when(is_respelled, with_digits).otherwise(_objects(document, paths).cast("variant")),
+        "records": F.array(records.otherwise(gathered(document))),
         "record_count": F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count),
         "exact_texts": F.when(is_respelled, reparsed(boxed, unboxed)),
     }
@@ -58,7 +61,7 @@ def explode_records(frame: DataFrame, outer: bool = False) -> DataFrame:
     JSON of equal value. With ``outer``, a row without records stays, with nulls.
     """
     functions = frame.sparkSession.tvf
-    items = (functions.variant_explode_outer if outer else functions.variant_explode)(F.col("records").outer())
+    items = (functions.variant_explode_outer if outer else functions.variant_explode)(F.col("records").outer()[0])
     flat = frame.lateralJoin(items).withColumnsRenamed({"value": "record"}).withColumn("record_no", F.col("pos") + 1)
     if "exact_texts" in frame.columns:
         flat = flat.withColumn("record_text", F.coalesce(F.get("exact_texts", "pos"), F.to_json("record")))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 
 class Scan(NamedTuple):
-    """A scan of files: its location, the rows that it read, and the names of the steps between it and the result."""
+    """A scan of files: its table, the rows that it read, and the names of the steps between it and the result."""
 
-    location: str
+    table: str
     rows: int
     later_steps: tuple[str, ...]
 
@@ -17,14 +17,15 @@ class Scan(NamedTuple):
 def scans_of(frame: DataFrame, table: str) -> list[Scan]:
     """Run the query, and describe its scans of the named table."""
     frame.collect()
-    return [scan for scan in _scans(frame._jdf.queryExecution().executedPlan(), ()) if table in scan.location]
+    return [scan for scan in _scans(frame._jdf.queryExecution().executedPlan(), ()) if scan.table == table]
 
 
 def _scans(step, later_steps: tuple[str, ...]) -> Iterator[Scan]:
     name = step.getClass().getSimpleName()
     if name == "FileSourceScanExec":
         rows = step.metrics().apply("numOutputRows").value()
-        yield Scan(step.relation().location().rootPaths().toString(), rows, later_steps)
+        folder = step.relation().location().rootPaths().head().getName()
+        yield Scan(folder.removesuffix(".parquet"), rows, later_steps)
     elif name == "AdaptiveSparkPlanExec":
         yield from _scans(step.executedPlan(), later_steps)
     elif name.endswith("QueryStageExec"):

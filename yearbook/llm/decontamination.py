@@ -1,21 +1,18 @@
 """Finding and removing documents that hold a benchmark item, even an edited one.
 
-The items are indexed and broadcast in blocks of bounded size, one at a time, and the corpus is scanned once per block.
-No scan shuffles a document, so neither copies nor common passages can overload a task.
+The corpus is searched in one scan. A benchmark that is measured to fit one block is indexed and broadcast, and then
+nothing is shuffled. A larger one stays on the executors, and `item_join` joins its keys with those of the windows.
 """
 
-import math
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.item_index import LEAKS_TYPE, ItemIndex, Tolerance
+from yearbook.llm.item_join import join_leaks, text_digest
 from yearbook.llm.tasks import map_texts, share
-from yearbook.plans.joins import lookup, union_all
-from yearbook.plans.scratch import materialize
+from yearbook.plans.joins import lookup
 
 # The index of so much benchmark text takes some tens of MB.
 BLOCK_BYTES = 2 * 2**20
@@ -35,12 +32,10 @@ def find_leaks(
     match nothing. Null ids are reported as they are. Repeated documents are each reported, and repeated items
     once. Other columns are ignored, and if either table is empty so is the result.
     """
-
-    def rows(leaks: Column) -> DataFrame:
-        return documents.select("doc_id", F.inline(leaks))
-
-    earlier, last = _scan_blocks(benchmark, tolerance, block_bytes, rows)
-    return union_all(*earlier, rows(last))
+    items, size = _measured_items(benchmark)
+    if size > block_bytes:
+        return join_leaks(documents, items, size, tolerance).drop("digest")
+    return documents.select("doc_id", F.inline(_indexed_leaks(items, tolerance)))
 
 
 def drop_contaminated(
@@ -48,37 +43,26 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing but short items.
 
-    The scans for all blocks but the last write only the digests of the texts that they find, which one join removes.
+    With a benchmark of more than one block, the search gives the digests of the texts to go, and a join removes them.
     """
-    digest = F.sha2("text", 256).alias("digest")
-
-    def is_clean(leaks: Column) -> Column:
-        return ~F.array_contains(leaks["is_short"], False)
-
-    earlier, last = _scan_blocks(
-        benchmark, tolerance, block_bytes, lambda leaks: documents.where(~is_clean(leaks)).select(digest)
-    )
-    if earlier:
-        rows = documents.select(digest, F.struct("*").alias("row"))
-        documents = lookup(rows, union_all(*earlier).distinct(), ["digest"], "left_anti").select("row.*")
-    return documents.where(is_clean(last))
-
-
-def _scan_blocks(
-    benchmark: DataFrame, tolerance: Tolerance, block_bytes: int, scan: Callable[[Column], DataFrame]
-) -> tuple[list[DataFrame], Column]:
-    """The written results of ``scan`` for all blocks but the last, and for that the column that lists its items."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    results = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = share(benchmark.sparkSession, ItemIndex(*[part.combine_chunks() for part in own.columns], tolerance))
-        leaks = map_texts("text", _leaks, LEAKS_TYPE, index)
-        if block < blocks - 1:
-            results.append(materialize(scan(leaks), "leaks"))
-            index.destroy()
-    return results, leaks
+    items, size = _measured_items(benchmark)
+    if size > block_bytes:
+        leaks = join_leaks(documents.select(F.lit(0).alias("doc_id"), "text"), items, size, tolerance)
+        rows = documents.select(text_digest(), F.struct("*").alias("row"))
+        contaminated = leaks.where("NOT is_short").select("digest").distinct()
+        return lookup(rows, contaminated, ["digest"], "left_anti").select("row.*")
+    return documents.where(~F.array_contains(_indexed_leaks(items, tolerance)["is_short"], False))
+
+
+def _measured_items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+    return items, items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _indexed_leaks(items: DataFrame, tolerance: Tolerance) -> Column:
+    """The column that lists the items in each text."""
+    index = ItemIndex(*[column.combine_chunks() for column in items.toArrow().columns], tolerance)
+    return map_texts("text", _leaks, LEAKS_TYPE, share(items.sparkSession, index))
 
 
 def _leaks(texts: pa.Array, index: Broadcast) -> pa.Array:

@@ -1,6 +1,6 @@
 """An index of benchmark items that finds their edited copies inside texts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -16,12 +16,13 @@ from yearbook.llm.words import Words, gram_hashes, offsets_of, ranges
 
 _LEAK = "item_id BIGINT, unit STRING, item_units BIGINT, edit_distance BIGINT, end_unit BIGINT, is_short BOOLEAN"
 LEAKS_TYPE = f"ARRAY<STRUCT<{_LEAK}>>"
+UNIT_NAMES = ("word", "character")
+WINDOWS_AT_ONCE = 1024
 
 # The scripts that put no spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 # Longer items are hashed in even parts. If a whole is within the share of edits, so is one of its parts.
 _MAX_WINDOW_UNITS = 64
-_WINDOWS_AT_ONCE = 1024
 _CELLS_AT_ONCE = 2**20
 
 
@@ -77,6 +78,23 @@ class Sequences(NamedTuple):
         symbols = (units.hashes().astype(np.uint32) | 1)[ranges(units.offsets[runs.codes], lengths)]
         return cls(symbols, offsets_of(lengths)[runs.offsets])
 
+    @property
+    def lengths(self) -> np.ndarray:
+        """The number of units in each text."""
+        return np.diff(self.offsets)
+
+    def parts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """The even parts that are hashed: for each length, their texts, their places in those, and their units."""
+        cuts = []
+        for owner, units in enumerate(self.lengths.tolist()):
+            count = -(-units // _MAX_WINDOW_UNITS)
+            bounds = [units * part // count for part in range(count)]
+            cuts += [(owner, start, end - start) for start, end in pairwise([*bounds, units])]
+        cuts = np.array(cuts, np.int64).reshape(-1, 3)
+        for length in np.unique(cuts[:, 2]).tolist():
+            owners, places, _ = cuts[cuts[:, 2] == length].T
+            yield length, owners, places, self.windows(owners, self.offsets[owners] + places, length)
+
     def windows(self, owners: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """A row of ``width`` units from each start, with zeros for those outside the owning text."""
         places = starts[:, None] + np.arange(width)
@@ -84,6 +102,83 @@ class Sequences(NamedTuple):
         return self.symbols.take(places, mode="clip") * inside
 
 
+@dataclass(frozen=True)
+class Unit:
+    """A search by words or by characters: how texts are split, the ``percent`` of edits, and the screen's ``gram``."""
+
+    split: Callable[[pa.Array], Sequences]
+    percent: int
+    gram: int
+    tolerance: Tolerance
+
+    @classmethod
+    def both(cls, tolerance: Tolerance) -> tuple[Self, Self]:
+        """The two searches, in the order of `UNIT_NAMES`."""
+        by_word = cls(Sequences.of_words, tolerance.edit_percent, 3, tolerance)
+        return by_word, cls(Sequences.of_characters, tolerance.character_percent, 5, tolerance)
+
+    def walks(self, length: int) -> list[cgk.Walks]:
+        """The walks that hash windows of a length. They are the same wherever they are drawn."""
+        return cgk.walks_for_recall(length, self._edits(length), self.tolerance.recall, self.tolerance.seed)
+
+    def part_slots(self, parts: np.ndarray, screen_size: int) -> np.ndarray:
+        """The slots of a screen that equally long parts mark."""
+        return _slots(parts.T, self._gram_width(parts.shape[1]), screen_size)
+
+    def screened_windows(
+        self, screen: np.ndarray, lengths: Collection[int], sequences: Sequences
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, the starts of the windows that the screen lets through.
+
+        A slot of the screen has a bit for each length at which some part holds a gram of that slot.
+        """
+        for width in {self._gram_width(length) for length in lengths}:
+            marks = screen[_slots(sequences.symbols, width, len(screen))]
+            marked = np.flatnonzero(marks)
+            marks = marks[marked]
+            for length in (length for length in lengths if self._gram_width(length) == width):
+                # A copy is at most length + edits units long, and each edit spoils at most `width` grams.
+                edits = self._edits(length)
+                needed = length - width + 1 - width * edits
+                hits = marked[marks & np.uint64(1 << (length - 1)) != 0]
+                earliest = np.maximum(hits[needed - 1 :] + width - length - edits, 0)
+                latest = hits[: len(earliest)]
+                earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+                yield length, ranges(earliest, np.maximum(latest - earliest + 1, 0))
+
+    def verify(self, all_items: Sequences, sequences: Sequences, proposals: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (text, item, distance, end) for those (text, item, stretch) whose item lies in or next to it."""
+        lengths = all_items.lengths[proposals[:, 1]]
+        for length in np.unique(lengths).tolist():
+            alike = proposals[lengths == length]
+            for span in spans(np.full(len(alike), 4 * length), _CELLS_AT_ONCE):
+                owners, items, stretches = alike[span].T
+                starts = (stretches - 1) * length
+                around = sequences.windows(owners, sequences.offsets[owners] + starts, 4 * length)
+                whole_items = all_items.windows(items, all_items.offsets[items], length)
+                distances, ends = cgk.closest_substrings(whole_items, around)
+                found = np.column_stack([owners, items, distances, starts + ends])
+                yield found[distances <= self._edits(length)]
+
+    def _edits(self, length: int) -> int:
+        return length * self.percent // 100
+
+    def _gram_width(self, length: int) -> int:
+        """The usual width, or less if the edits could spoil every such gram."""
+        return min(self.gram, length // (self._edits(length) + 1))
+
+
+def split_items(texts: pa.Array, tolerance: Tolerance) -> tuple[Sequences, Sequences]:
+    """The items by words and by characters. Those with enough words have no characters."""
+    words = Sequences.of_words(texts)
+    return words, Sequences.of_characters(pc.if_else(words.lengths < tolerance.few_words, texts, ""))
+
+
+def are_short(texts: pa.Array, tolerance: Tolerance) -> np.ndarray:
+    """Which items may well occur by chance."""
+    return np.fromiter(map(_characters, texts.to_pylist()), int) < tolerance.min_characters
+
+
 class _Tables(NamedTuple):
     """The hash tables of the parts with one length: their sorted keys, each with its item and place in it."""
 
@@ -97,11 +192,8 @@ class ItemIndex:
     """Finds all items by their words, and those of few words by their characters too."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, tolerance: Tolerance):
-        by_word = _UnitIndex(Sequences.of_words, texts, tolerance.edit_percent, 3, tolerance)
-        terse = pc.if_else(by_word.lengths < tolerance.few_words, texts, "")
-        by_character = _UnitIndex(Sequences.of_characters, terse, tolerance.character_percent, 5, tolerance)
-        self._item_ids, self._indexes = item_ids, {"word": by_word, "character": by_character}
-        self._is_short = np.fromiter(map(_characters, texts.to_pylist()), int) < tolerance.min_characters
+        self._item_ids, self._is_short = item_ids, are_short(texts, tolerance)
+        self._indexes = dict(zip(UNIT_NAMES, map(_UnitIndex, Unit.both(tolerance), split_items(texts, tolerance))))
 
     def find(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it holds: by words if so, at the least distance and first place."""
@@ -123,68 +215,30 @@ class _UnitIndex:
     3. The exact edit distance between the whole item and the text around the window decides.
     """
 
-    def __init__(
-        self, split: Callable[[pa.Array], Sequences], texts: pa.Array, percent: int, gram: int, tolerance: Tolerance
-    ):
-        self._split, self._items, self._percent, self._gram = split, split(texts), percent, gram
-        self.lengths = np.diff(self._items.offsets)
-        items, places, lengths = np.array([*self._parts()], np.int64).reshape(-1, 3).T
-        # A slot of the screen has a bit for each length at which some part holds a gram of that slot.
-        self._screen = np.zeros(2 ** max(18, int(4 * lengths.sum()).bit_length()), np.uint64)
+    def __init__(self, unit: Unit, items: Sequences):
+        self._unit, self._items, self.lengths = unit, items, items.lengths
+        self._screen = np.zeros(2 ** max(18, (4 * len(items.symbols)).bit_length()), np.uint64)
         self._tables = {}
-        for length in np.unique(lengths).tolist():
-            walks = cgk.walks_for_recall(length, self._edits(length), tolerance.recall, tolerance.seed)
-            self._add_parts(items[lengths == length], places[lengths == length], length, walks)
+        for length, owners, places, parts in items.parts():
+            self._screen[unit.part_slots(parts, len(self._screen))] |= np.uint64(1 << (length - 1))
+            walks = unit.walks(length)
+            keys = np.concatenate([some.keys(parts) for some in walks], axis=None)
+            order = np.argsort(keys)
+            self._tables[length] = _Tables(walks, keys[order], *np.int32([owners, places])[:, order % len(owners)])
 
     def find(self, texts: pa.Array) -> np.ndarray:
         """Rows of (text, item, distance, end), at least one for each item that a text holds."""
         verified = [np.empty((0, 4), np.int64)]
         if self._tables:
-            sequences, proposals = self._split(texts), [np.empty((0, 3), np.int64)]
+            sequences, proposals = self._unit.split(texts), [np.empty((0, 3), np.int64)]
             for length, starts in self._screened_windows(sequences):
-                for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                    proposals += self._propose(sequences, starts[first : first + _WINDOWS_AT_ONCE], length)
-            verified += self._verify(sequences, _distinct_rows(np.concatenate(proposals)))
+                for first in range(0, len(starts), WINDOWS_AT_ONCE):
+                    proposals += self._propose(sequences, starts[first : first + WINDOWS_AT_ONCE], length)
+            verified += self._unit.verify(self._items, sequences, _distinct_rows(np.concatenate(proposals)))
         return np.concatenate(verified)
 
-    def _edits(self, length: int) -> int:
-        return length * self._percent // 100
-
-    def _parts(self) -> Iterator[tuple[int, int, int]]:
-        for item in np.flatnonzero(self.lengths):
-            count = -(-self.lengths[item] // _MAX_WINDOW_UNITS)
-            for start, end in pairwise(self.lengths[item] * part // count for part in range(count + 1)):
-                yield item, start, end - start
-
-    def _add_parts(self, items: np.ndarray, places: np.ndarray, length: int, walks: list[cgk.Walks]) -> None:
-        parts = self._items.windows(items, self._items.offsets[items] + places, length)
-        self._screen[self._slots(parts.T, self._gram_width(length))] |= np.uint64(1 << (length - 1))
-        keys = np.concatenate([some.keys(parts) for some in walks], axis=None)
-        order = np.argsort(keys)
-        self._tables[length] = _Tables(walks, keys[order], *np.int32([items, places])[:, order % len(items)])
-
-    def _gram_width(self, length: int) -> int:
-        """The usual width, or less if the edits could spoil every such gram."""
-        return min(self._gram, length // (self._edits(length) + 1))
-
-    def _slots(self, symbols: np.ndarray, width: int) -> np.ndarray:
-        return (gram_hashes(symbols, width) >> 1).view(np.int64) & (len(self._screen) - 1)
-
     def _screened_windows(self, sequences: Sequences) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length, the starts of the windows that the screen lets through."""
-        for width in {self._gram_width(length) for length in self._tables}:
-            marks = self._screen[self._slots(sequences.symbols, width)]
-            marked = np.flatnonzero(marks)
-            marks = marks[marked]
-            for length in (length for length in self._tables if self._gram_width(length) == width):
-                # A copy is at most length + edits units long, and each edit spoils at most `width` grams.
-                edits = self._edits(length)
-                needed = length - width + 1 - width * edits
-                hits = marked[marks & np.uint64(1 << (length - 1)) != 0]
-                earliest = np.maximum(hits[needed - 1 :] + width - length - edits, 0)
-                latest = hits[: len(earliest)]
-                earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
-                yield length, ranges(earliest, np.maximum(latest - earliest + 1, 0))
+        return self._unit.screened_windows(self._screen, self._tables, sequences)
 
     def _propose(self, sequences: Sequences, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
         """Rows of (text, item, stretch) for colliding windows. A text's stretches are as long as the item."""
@@ -201,19 +255,9 @@ class _UnitIndex:
             stretches = item_starts // self.lengths[items]
             yield _distinct_rows(np.column_stack([owners[window], items, stretches]))
 
-    def _verify(self, sequences: Sequences, proposals: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (text, item, distance, end) for items that lie in or next to their stretch."""
-        lengths = self.lengths[proposals[:, 1]]
-        for length in np.unique(lengths).tolist():
-            alike = proposals[lengths == length]
-            for span in spans(np.full(len(alike), 4 * length), _CELLS_AT_ONCE):
-                owners, items, stretches = alike[span].T
-                starts = (stretches - 1) * length
-                around = sequences.windows(owners, sequences.offsets[owners] + starts, 4 * length)
-                whole_items = self._items.windows(items, self._items.offsets[items], length)
-                distances, ends = cgk.closest_substrings(whole_items, around)
-                found = np.column_stack([owners, items, distances, starts + ends])
-                yield found[distances <= self._edits(length)]
+
+def _slots(symbols: np.ndarray, width: int, screen_size: int) -> np.ndarray:
+    return (gram_hashes(symbols, width) >> 1).view(np.int64) & (screen_size - 1)
 
 
 def _characters(text: str) -> int:

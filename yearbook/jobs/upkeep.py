@@ -1,6 +1,7 @@
 """Keeping the warehouse in order: retiring old runs, and bringing stored labels and summaries up to date."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from yearbook.jobs.ingest import with_checked_registry
 from yearbook.operators.ingest.catalogs import apply_registry
 from yearbook.operators.ingest.observations import MEANINGS, RUN_INDICATOR
 from yearbook.panel import OBSERVATION, SERIES
-from yearbook.plans.joins import lookup
+from yearbook.plans.flags import SparseFlag
+from yearbook.plans.joins import lookup, union_all
 from yearbook.sources.reports import output_folder
 from yearbook.sources.star import ROW_COUNTS, StarTables, active_run_id, newest_runs
 from yearbook.sources.tables import Tables
@@ -53,17 +55,18 @@ def expire_runs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def relabel_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the indicators and facts of all runs in ``output_dir/warehouse`` the meanings of the present registry.
 
-    All runs change in one commit, and nothing but their labels does. A registry with malformed or repeated
-    entries is refused first. Returns every fact as stored afterwards, and whether its labels changed.
+    All runs change in one commit, and nothing but their labels does. Loads whose labels are right already stay
+    as they are, so relabelling again writes nothing. A registry with malformed or repeated entries is refused
+    first. Returns every fact as stored afterwards, and whether its labels changed.
     """
     tables = with_checked_registry(Tables(spark, data_dir))
     warehouse = _opened(tables, output_dir)
-    before = warehouse.star()
-    warehouse.rewrite(relabelled(before, tables["indicator_registry"]))
-
-    key, labels = ["run_id", *OBSERVATION], F.struct(*MEANINGS)
-    compared = warehouse.star().facts.join(before.facts.select(*key, labels.alias("old")), key)
-    return compared.select(*key, "value", *MEANINGS, (labels != F.col("old")).alias("is_changed"))
+    relabel = partial(relabelled, registry=tables["indicator_registry"])
+    planned, key = relabel(warehouse.star()), ["run_id", *OBSERVATION]
+    changes = SparseFlag.of(planned.facts, "is_changed", RUN_INDICATOR, key)
+    stale = [rows.select("run_id") for rows in (changes.flagged_groups(), planned.indicators.where("is_changed"))]
+    warehouse.correct(union_all(*stale).distinct(), relabel)
+    return changes.restore(warehouse.star().facts).select(*key, "value", *MEANINGS, "is_changed")
 
 
 def maintain_series_summary(
@@ -85,14 +88,20 @@ def maintain_series_summary(
 
 
 def relabelled(star: StarTables, registry: DataFrame) -> StarTables:
-    """The tables with labels as if their runs were ingested now. A fact without an indicator row keeps its own."""
-    units = {"stored_unit": F.col("source_unit"), "source_unit": unless_blank("source_unit")}
+    """The tables with labels as if their runs were ingested now. A fact without an indicator row keeps its own.
+
+    Indicators and facts gain ``is_changed``, which tells that some label of the row is new.
+    """
+    described = F.struct(*star.indicators.columns)
+    units = {"stored": described, "source_unit": unless_blank("source_unit")}
     indicators = apply_registry(star.indicators.withColumns(units), registry)
     meanings = F.struct(*[F.col(source).alias(name) for name, source in MEANINGS.items()]).alias("new")
     facts = lookup(star.facts, indicators.select(*RUN_INDICATOR, meanings), RUN_INDICATOR)
+    facts = facts.withColumn("is_changed", F.coalesce(F.struct(*MEANINGS) != F.col("new"), F.lit(False)))
+    indicators = indicators.withColumn("source_unit", F.col("stored.source_unit"))
     return replace(
         star,
-        indicators=indicators.withColumn("source_unit", F.col("stored_unit")),
+        indicators=indicators.withColumn("is_changed", described != F.col("stored")),
         facts=facts.withColumns({name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in MEANINGS}),
     )
 

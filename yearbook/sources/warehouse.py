@@ -149,6 +149,16 @@ class Warehouse:
         gold = self._current_gold(self._live_loads(holdings), holdings)
         self._load(star, lambda _: holdings.where("is_current"), gold)
 
+    def correct(self, runs: DataFrame, change: Callable[[StarTables], StarTables]) -> None:
+        """`rewrite` only the loads that hold one of the ``runs``, as ``change`` makes them. It must keep all keys.
+
+        Other loads are neither read nor written, and without any such load nothing is committed.
+        """
+        holdings = self._holdings()
+        due = holdings.where("is_current").join(runs, "run_id", "left_semi").select("load_id").distinct()
+        if loads := self._live_loads(holdings.join(due, "load_id", "left_semi")):
+            self._move(loads, holdings, change=change)
+
     def expire(self, runs: DataFrame) -> None:
         """Take the runs with a ``run_id`` in ``runs`` out of all tables, and out of every file that stays in use."""
         expired = materialize(runs.select("run_id", F.lit(True).alias("is_expired")), "expired")
@@ -209,11 +219,17 @@ class Warehouse:
         order = [column for column in ("run_id", "country_code", "year") if column in table.columns]
         table.sortWithinPartitions(*order).write.parquet(self._loads.path(load_id, name))
 
-    def _move(self, loads: list[Row], holdings: DataFrame, *also: DataFrame) -> None:
+    def _move(
+        self,
+        loads: list[Row],
+        holdings: DataFrame,
+        *also: DataFrame,
+        change: Callable[[StarTables], StarTables] = lambda star: star,
+    ) -> None:
         """Commit the current rows of some loads as a new one, with their ledger rows and ``also`` these."""
         entries = holdings.where(F.col("is_current") & F.col("load_id").isin([load.load_id for load in loads]))
         star, gold = self._current_star(loads, holdings), self._current_gold(loads, holdings)
-        self._load(star, lambda _: union_all(entries, *also), gold)
+        self._load(change(star), lambda _: union_all(entries, *also), gold)
 
     def _entries(self) -> DataFrame:
         return self._holdings().where("is_current AND status IS NOT NULL").drop("is_current", "is_expired")

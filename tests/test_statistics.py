@@ -7,6 +7,7 @@ import pytest
 from tests.support.compare import run_sql
 from tests.support.tables import at, country, fact, frame, keyed, ledger_row, pick, rows_of, series
 from yearbook.operators.analytics import comparisons, effects, gaps, metric_pairs, queries, revisions, sql, trends
+from yearbook.operators.analytics.summaries import QUANTILES, value_quantiles
 from yearbook.panel import METRIC
 
 HISTORIES = {
@@ -175,6 +176,16 @@ def test_estimated_quantiles_are_values_near_their_rank(spark, study_dir):
             assert np.abs(places - percent / 100 * len(values)).min() <= 0.01 * len(values) + 1
 
 
+def test_quantiles_merged_from_many_partitions_keep_their_accuracy(spark):
+    metric = ["2L AS source_id", "'OUT' AS indicator_code", "'{}' AS dimensions_json", "2000 AS year"]
+    facts = spark.range(1, 200_001, numPartitions=12).selectExpr(*metric, "double(id * id) AS value")
+    (row,) = rows_of(value_quantiles(facts, fan_in=3))
+    assert pick(row, "value_count", "min_value", "max_value") == (200_000, 1, 200_000**2)
+    for name, share in QUANTILES.items():
+        rank = np.sqrt(row[name])
+        assert rank.is_integer() and abs(rank - share * 200_000) <= 2_000
+
+
 def test_estimated_counts_are_near_the_exact_ones(spark, study_dir):
     key = ["level", "run_id", "source_id", "row_count"]
     exact = {pick(row, *key): row for row in run_sql(sql.EXACT_RUN_PROFILE, study_dir).to_pylist()}

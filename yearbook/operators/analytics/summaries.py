@@ -9,8 +9,8 @@ from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION, SERIES
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# A quantile's rank is off by about one in this many values.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size is exact up to so many values, and beyond that its ranks are off by about 0.3% at most.
+_QUANTILE_SKETCH_SIZE = 1_000
 # With 2^14 registers a distinct count has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -54,18 +54,31 @@ def dashboard_rollup(facts: DataFrame, countries: DataFrame, weights: DataFrame)
     return rolled_up.select(*keys, *[name for name in rolled_up.columns if name not in keys])
 
 
-def value_quantiles(facts: DataFrame) -> DataFrame:
-    """Estimated quantiles of each metric across countries, per year; the count and the extremes are exact."""
-    sketched = (
+def value_quantiles(facts: DataFrame, fan_in: int = 1_000) -> DataFrame:
+    """Estimated quantiles of each metric across countries, per year; the count and the extremes are exact.
+
+    Each partition is sketched where it lies, and the sketches are merged in two levels, ``fan_in`` at a time.
+    So even with a million partitions, no task merges more than a thousand of one metric and year. Sketches of
+    over a thousand values are randomised, and their estimates may differ from run to run.
+    """
+    branches = (
         facts.where("value IS NOT NULL")
-        .groupBy(*METRIC, "year")
+        .select(*METRIC, "year", "value", F.floor(F.spark_partition_id() / fan_in).alias("branch"))
+        .groupBy(*METRIC, "year", "branch")
         .agg(
             F.count("*").alias("value_count"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    sketched = branches.groupBy(*METRIC, "year").agg(
+        F.sum("value_count").alias("value_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values()))).alias("quantiles"),
+    )
     return sketched.withColumns({name: F.col("quantiles")[i] for i, name in enumerate(QUANTILES)}).drop("quantiles")
 
 

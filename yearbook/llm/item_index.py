@@ -117,9 +117,13 @@ class Unit:
         by_word = cls(Sequences.of_words, tolerance.edit_percent, 3, tolerance)
         return by_word, cls(Sequences.of_characters, tolerance.character_percent, 5, tolerance)
 
+    def edits(self, length: int) -> int:
+        """How many edits a copy of so many units may have."""
+        return length * self.percent // 100
+
     def walks(self, length: int) -> list[cgk.Walks]:
         """The walks that hash windows of a length. They are the same wherever they are drawn."""
-        return cgk.walks_for_recall(length, self._edits(length), self.tolerance.recall, self.tolerance.seed)
+        return cgk.walks_for_recall(length, self.edits(length), self.tolerance.recall, self.tolerance.seed)
 
     def part_slots(self, parts: np.ndarray, screen_size: int) -> np.ndarray:
         """The slots of a screen that equally long parts mark."""
@@ -138,7 +142,7 @@ class Unit:
             marks = marks[marked]
             for length in (length for length in lengths if self._gram_width(length) == width):
                 # A copy is at most length + edits units long, and each edit spoils at most `width` grams.
-                edits = self._edits(length)
+                edits = self.edits(length)
                 needed = length - width + 1 - width * edits
                 hits = marked[marks & np.uint64(1 << (length - 1)) != 0]
                 earliest = np.maximum(hits[needed - 1 :] + width - length - edits, 0)
@@ -158,14 +162,11 @@ class Unit:
                 whole_items = all_items.windows(items, all_items.offsets[items], length)
                 distances, ends = cgk.closest_substrings(whole_items, around)
                 found = np.column_stack([owners, items, distances, starts + ends])
-                yield found[distances <= self._edits(length)]
-
-    def _edits(self, length: int) -> int:
-        return length * self.percent // 100
+                yield found[distances <= self.edits(length)]
 
     def _gram_width(self, length: int) -> int:
         """The usual width, or less if the edits could spoil every such gram."""
-        return min(self.gram, length // (self._edits(length) + 1))
+        return min(self.gram, length // (self.edits(length) + 1))
 
 
 def split_items(texts: pa.Array, tolerance: Tolerance) -> tuple[Sequences, Sequences]:

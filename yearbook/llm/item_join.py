@@ -4,7 +4,8 @@ The tests are those of `item_index`, but no process ever holds all items:
 
 1. The executors hash the items into a table of keys, and set their bits in a screen of bounded size.
 2. One scan of the corpus writes the keys that pass the screen, and the texts that have any.
-3. A join of the two tables of keys proposes items, which are sorted behind their text and verified there.
+3. A join of the two tables of keys proposes items. Bitmaps of both sides' units reject chance collisions inside it.
+4. The proposed items are sorted behind their text and verified there.
 
 Copies of a text are joined and verified once. A screen that fills up lets more keys through, and loses none.
 """
@@ -30,6 +31,8 @@ SCREEN_BYTES = 64 * 2**20
 # A screen has four sections of 64-bit cells: one for the grams of each unit, and two for a Bloom filter of the keys.
 _SECTIONS = 4
 _ITEM_BYTES_PER_TASK = 2**20
+_BITMAPS = ["bitmap0", "bitmap1"]
+_BITMAPS_SCHEMA = ", ".join(f"{name} BIGINT" for name in _BITMAPS)
 
 
 class Screen:
@@ -41,8 +44,8 @@ class Screen:
             lengths = int(np.bitwise_or.reduce(grams))
             self._walks.append({bit + 1: unit.walks(bit + 1) for bit in range(64) if lengths >> bit & 1})
 
-    def passing_keys(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Bounded portions of the keys that pass: their unit, their texts, their windows' starts, and themselves."""
+    def passing_keys(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, Columns]]:
+        """Bounded portions of the keys that pass: their texts, and columns that describe them and their windows."""
         sections = np.split(self._cells, _SECTIONS)
         for number, (unit, walks) in enumerate(zip(self._units, self._walks)):
             if not walks:
@@ -56,7 +59,11 @@ class Screen:
                     keys = np.concatenate([some.keys(windows) for some in walks[length]])
                     cells, bits = _key_bits(keys, len(sections[number]))
                     tables, known = np.nonzero(self._cells[cells] & bits == bits)
-                    yield number, owners[known], (starts - sequences.offsets[owners])[known], keys[tables, known]
+                    edits = unit.edits(length)
+                    described = _bitmaps(sequences.windows(owners, starts - edits, length + 2 * edits))
+                    described |= {"unit": np.full(len(starts), number), "start": starts - sequences.offsets[owners]}
+                    columns = {name: values[known] for name, values in described.items()}
+                    yield owners[known], columns | {"key": keys[tables, known].view(np.int64)}
 
 
 def text_digest() -> Column:
@@ -79,12 +86,12 @@ def join_leaks(
         numbered = keep(items.withColumn("item", F.monotonically_increasing_id()), "items")
         spread = numbered.repartition(item_bytes // _ITEM_BYTES_PER_TASK + 1, "item")
         schema = "item BIGINT, unit BIGINT, item_units BIGINT, place BIGINT, length BIGINT"
-        schema += ", keys ARRAY<BIGINT>, slots ARRAY<BIGINT>"
+        schema += f", keys ARRAY<BIGINT>, slots ARRAY<BIGINT>, edits BIGINT, {_BITMAPS_SCHEMA}"
         parts = keep(map_batches(spread, _hash_items, schema, tolerance, slots), "parts")
         screen = share(spark, Screen(_merged_cells(parts, slots), tolerance))
 
         texts = documents.where("text != ''").select("doc_id", text_digest(), "text")
-        schema = f"{texts.schema.toNullable().toDDL()}, unit BIGINT, start BIGINT, key BIGINT"
+        schema = f"{texts.schema.toNullable().toDDL()}, {_BITMAPS_SCHEMA}, unit BIGINT, start BIGINT, key BIGINT"
         passed = keep(map_batches(texts, _screen_texts, schema, screen), "passed")
         screen.destroy()
         suspects = passed.where("key IS NULL")
@@ -108,10 +115,15 @@ def _merged_cells(parts: DataFrame, slots: int) -> np.ndarray:
 
 
 def _proposals(passed: DataFrame, parts: DataFrame) -> DataFrame:
-    """The distinct (digest, item, unit, stretch) of colliding windows. A text's stretches are as long as the item."""
-    windows = passed.where("key IS NOT NULL").select("digest", "unit", "start", "key").distinct()
-    keys = parts.select("item", "unit", "item_units", "place", F.explode("keys").alias("key"))
-    collisions = lookup(windows, keys, ["unit", "key"], "inner")
+    """The distinct (digest, item, unit, stretch) of colliding windows. A text's stretches are as long as the item.
+
+    Each bit that a part has and the text around its window lacks stands for a unit that must have been edited.
+    """
+    windows = passed.where("key IS NOT NULL").select("digest", "unit", "start", "key", *_BITMAPS).distinct()
+    wanted = [F.col(name).alias(f"wanted_{name}") for name in _BITMAPS]
+    keys = parts.select("item", "unit", "item_units", "place", "edits", *wanted, F.explode("keys").alias("key"))
+    lacking = " + ".join(f"bit_count(wanted_{name} & ~{name})" for name in _BITMAPS)
+    collisions = lookup(windows, keys, ["unit", "key"], "inner").where(f"{lacking} <= edits")
     return collisions.selectExpr("digest", "item", "unit", "floor((start - place) / item_units) AS stretch").distinct()
 
 
@@ -138,9 +150,18 @@ def _hash_items(batches: Iterator[pa.RecordBatch], tolerance: Tolerance, slots:
                     "length": np.full(len(owners), length),
                     "keys": to_lists(keys.view(np.int64).T),
                     "slots": to_lists(unit.part_slots(parts, slots).T),
+                    "edits": np.full(len(owners), unit.edits(length)),
+                    **_bitmaps(parts),
                 }
 
 
+def _bitmaps(windows: np.ndarray) -> Columns:
+    """The set of each row's units, hashed into the `_BITMAPS`."""
+    bits, owners = np.uint64(1) << (windows >> 26).astype(np.uint64), (windows >> 1) % len(_BITMAPS)
+    merged = [np.bitwise_or.reduce(bits * (owners == owner), axis=1) for owner in range(len(_BITMAPS))]
+    return {name: bitmap.view(np.int64) for name, bitmap in zip(_BITMAPS, merged)}
+
+
 def _mark(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[Columns]:
     cells = np.zeros(_SECTIONS * slots, np.uint64)
     for batch in batches:
@@ -164,17 +185,13 @@ def _screen_texts(batches: Iterator[pa.RecordBatch], screen: Broadcast) -> Itera
     """A row without a text for each key that passes, and a row without a key for each document that has any."""
     for batch in batches:
         is_suspect = np.zeros(len(batch), bool)
-        for unit, owners, starts, keys in screen.value.passing_keys(batch["text"]):
+        for owners, keys in screen.value.passing_keys(batch["text"]):
             if len(owners):
                 is_suspect[owners] = True
-                yield {field.name: pa.nulls(len(owners), field.type) for field in batch.schema} | {
-                    "digest": batch["digest"].take(owners),
-                    "unit": np.full(len(owners), unit),
-                    "start": starts,
-                    "key": keys.view(np.int64),
-                }
+                textless = {field.name: pa.nulls(len(owners), field.type) for field in batch.schema}
+                yield textless | {"digest": batch["digest"].take(owners)} | keys
         suspects = batch.filter(is_suspect)
-        absent = dict.fromkeys(["unit", "start", "key"], pa.nulls(len(suspects), pa.int64()))
+        absent = dict.fromkeys([*_BITMAPS, "unit", "start", "key"], pa.nulls(len(suspects), pa.int64()))
         yield dict(zip(suspects.column_names, suspects.columns)) | absent
 
 

@@ -1,6 +1,7 @@
 """Allowing and blocking URLs by the longest matching rule, found in a broadcast trie."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.tasks import share
-from yearbook.plans.scratch import materialize
+from yearbook.plans.joins import lookup
+from yearbook.plans.scratch import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 # The trie of rules with so many characters, about 100,000 rules, takes some 80 MB in a worker.
@@ -75,7 +77,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add host, path, rule and verdict to rows with a ``url``. Where no rule fits, the verdict is ``default``.
 
-    One trie is broadcast for each ``block_characters`` of rules, and the rows pass through one after another.
+    One trie is broadcast for each ``block_characters`` of rules. The rows pass through the first. Only their
+    distinct hosts and paths pass through any others, and the matches are joined back once.
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path
     runs from there up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``, and then no rule
@@ -84,11 +87,11 @@ def judge_urls(
     """
     unjudged = {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
     judged = pages.withColumns({"host": host_of("url"), "path": _url_part("url", 2), **unjudged})
-    for number, block in enumerate(_blocks(rules, block_characters)):
-        best = _best_rule(share(pages.sparkSession, RuleTrie(block)))
-        judged = materialize(judged, "judged") if number else judged
-        judged = judged.withColumns({"rule": best["pattern"], "verdict": best["verdict"]})
-    return judged
+    blocks = _blocks(rules, block_characters)
+    first = next(blocks)
+    if second := next(blocks, None):
+        judged = _join_matches(judged, chain([second], blocks))
+    return _through_trie(judged, share(pages.sparkSession, RuleTrie(first)))
 
 
 def host_of(url: Column | str) -> Column:
@@ -107,6 +110,25 @@ def _blocks(rules: Iterable[Rule], max_characters: int) -> Iterator[list[Rule]]:
     yield block
 
 
+def _join_matches(judged: DataFrame, blocks: Iterable[list[Rule]]) -> DataFrame:
+    """The rows with the best rule of all these blocks, of which only one is broadcast at a time."""
+    with workspace(judged.sparkSession, "urls") as keep:
+        places = judged.select("host", "path", "rule", "verdict").distinct()
+        for block in blocks:
+            trie = share(judged.sparkSession, RuleTrie(block))
+            places = keep(_through_trie(places, trie), "places")
+            trie.destroy()
+        matches = materialize(places.where("rule IS NOT NULL"), "matches")
+    row = F.col("row").withField("rule", F.col("rule")).withField("verdict", F.coalesce("verdict", "row.verdict"))
+    rows = judged.select("host", "path", F.struct("*").alias("row"))
+    return lookup(rows, matches, ["host", "path"]).select(row.alias("row")).select("row.*")
+
+
+def _through_trie(judged: DataFrame, trie: Broadcast) -> DataFrame:
+    best = _best_rule(trie)
+    return judged.withColumns({"rule": best["pattern"], "verdict": best["verdict"]})
+
+
 def _best_rule(trie: Broadcast) -> Column:
     """The trie's match for each row, unless the rule that the row already has takes precedence."""
 

@@ -152,11 +152,13 @@ class Warehouse:
     def correct(self, runs: DataFrame, change: Callable[[StarTables], StarTables]) -> None:
         """`rewrite` only the loads that hold one of the ``runs``, as ``change`` makes them. It must keep all keys.
 
-        Other loads are neither read nor written, and without any such load nothing is committed.
+        Loads that still lack a summary are rewritten too, and so gain one. The others are neither read nor
+        written, and if no load is due nothing is committed.
         """
         holdings = self._holdings()
-        due = holdings.where("is_current").join(runs, "run_id", "left_semi").select("load_id").distinct()
-        if loads := self._live_loads(holdings.join(due, "load_id", "left_semi")):
+        holders = holdings.where("is_current").join(runs, "run_id", "left_semi")
+        due = {load.load_id for load in self._live_loads(holders)}
+        if loads := [load for load in self._live_loads(holdings) if load.load_id in due or not load.has_summary]:
             self._move(loads, holdings, change=change)
 
     def expire(self, runs: DataFrame) -> None:

@@ -79,6 +79,22 @@ def test_odd_documents_come_back_in_order_from_several_shards(spark, tmp_path):
     assert not list((tmp_path / "tokens").glob("drafts*"))
 
 
+def test_long_documents_in_a_row_fill_several_shards_that_are_the_same_for_any_partitions(spark, tmp_path):
+    rows = [(doc_id, prose(5000 if doc_id < 40 else 5, doc_id)) for doc_id in range(400)]
+    shard_bytes = sum(len(text.encode()) for _, text in rows) // 8 + 1000
+
+    def write(name, documents):
+        write_token_files(documents, tmp_path / name, tokenizer_file(), shard_bytes=shard_bytes)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("shard-*")}
+
+    written = write("first", table(spark, TEXTS, rows))
+    sizes = [len(content) for name, content in written.items() if name.endswith(".data")]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * min(sizes)
+    assert write("second", table(spark, TEXTS, rows[::-1]).repartition(5)) == written
+    read = read_token_files(spark, tmp_path / "first").orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in read] == ids_of([text for _, text in rows])
+
+
 def test_an_empty_table_gives_no_shards_and_a_used_folder_is_refused(spark, tmp_path):
     write_token_files(table(spark, TEXTS), tmp_path, tokenizer_file())
     assert read_token_files(spark, tmp_path).isEmpty()

@@ -8,7 +8,6 @@ Ids are replaced by their rank in the corpus's own frequencies and coded with `s
 - ``manifest``: a JSON line per shard, with the number of tokens before it. It is written last.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.llm import stream_vbyte
+from yearbook.llm.shards import even_shards
 from yearbook.llm.tasks import new_folder, open_input, open_output, send_small_batches, share, spans, text_slices
 from yearbook.llm.text_encoder import TextEncoder
 from yearbook.llm.words import offsets_of
@@ -35,12 +35,18 @@ _TOKENS_AT_ONCE = 2**20
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_documents: int = 16_384
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    shard_documents: int = 16_384,
+    shard_bytes: int = 64 * 2**20,
 ) -> None:
     """Encode every row of ``documents`` (doc_id, text), append ``end_id``, and write all to a new folder by doc_id.
 
-    The texts are sorted into shards of about ``shard_documents`` and tokenized once, into drafts. When the counts
-    of all shards have fixed the ranks, with ties going to the lower id, each draft is streamed into its files.
+    The texts are sorted into `even_shards`, which about ``shard_documents`` short texts or ``shard_bytes`` of long
+    ones fill, and tokenized once, into drafts. When the counts of all shards have fixed the ranks, with ties going
+    to the lower id, each draft is streamed into its files. These don't depend on the order or partitions of the rows.
 
     A null text is the empty one, which is the end id alone. Texts of any length are encoded whole. Rows without
     a doc_id come first, and rows that share one are all written, in the order of their texts' hashes. Other
@@ -49,11 +55,15 @@ def write_token_files(
     spark = documents.sparkSession
     send_small_batches(spark)
     folder, encoder = new_folder(spark, folder), share(spark, TextEncoder(tokenizer_file))
-    n_shards = max(math.ceil(documents.count() / shard_documents), spark.sparkContext.defaultParallelism)
     keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    ordered = keyed.repartitionByRange(n_shards, "doc_id", "version").sortWithinPartitions("doc_id", "version")
+    key = ["doc_id", "version"]
+    load = F.greatest(F.octet_length("text").cast("long"), F.lit(max(shard_bytes // shard_documents, 1)))
 
     with workspace(spark, "tokens") as keep, files.temporary_folder(spark, folder, "drafts") as drafts:
+        loads = keep(keyed.select(*key, load.alias("load")), "loads")
+        ranges = even_shards(loads, key, shard_bytes, at_least=spark.sparkContext.defaultParallelism)
+        ordered, n_shards = ranges.deal(keyed, key, F.lit(0)).sortWithinPartitions(*key), len(ranges.cuts) + 1
+
         schema = "shard BIGINT, id BIGINT, uses BIGINT"
         uses = keep(map_batches(ordered, _write_draft, schema, drafts, encoder, end_id), "uses")
         # There is at most a row for each entry of the tokenizer's vocabulary.

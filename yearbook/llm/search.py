@@ -1,8 +1,8 @@
 """Exact top-k search with a KD-tree per shard.
 
 Vectors are dealt into shards and queries into blocks by the hash of their ids, so copies of one vector
-spread evenly and a task holds one shard and one block. Shards are searched in waves that grow fourfold.
-Each query carries its kth best into the next wave, where it prunes the trees from the root on. A wave
+spread evenly and a task holds one tile, a shard and a block, at a time. Shards are searched in waves that grow
+fourfold. Each query carries its kth best into the next wave, where it prunes the trees from the root on. A wave
 then returns about 3k rows per query, however many shards it has.
 """
 
@@ -19,6 +19,7 @@ from yearbook.plans.scratch import materialize, workspace
 from yearbook.plans.tasks import to_matrix
 
 _WAVE_GROWTH = 4
+_TASKS_PER_CORE = 4
 # Larger components could overflow a score.
 _MAX_COMPONENT = 1e150
 
@@ -67,7 +68,8 @@ def top_k(
             asking = queries.join(floors, "query_id", "left").withColumn("shard", _each_of(wave))
             held = vectors.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", _each_of(range(blocks)))
             # The work lies in the products, not in the bytes, so adaptive execution must not merge these tasks.
-            asking, held = (side.repartition(len(wave) * blocks, "shard", "block") for side in (asking, held))
+            tasks = count_tasks(len(wave), blocks, spark.sparkContext.defaultParallelism)
+            asking, held = (side.repartition(tasks, "shard", "block") for side in (asking, held))
             tiles = asking.groupBy("shard", "block").cogroup(held.groupBy("shard", "block"))
             found = tiles.applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
             best, searched = _ranked(found.unionByName(best.drop("rank")), k), wave.stop
@@ -75,6 +77,11 @@ def top_k(
         return best
 
 
+def count_tasks(shards: int, blocks: int, cores: int) -> int:
+    """How many tasks share a wave's tiles. They fill all cores, and grow with the data but not with its square."""
+    return min(shards * blocks, max(shards + blocks, _TASKS_PER_CORE * cores))
+
+
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     typed = rows.select(F.col(id_column).cast("long"), F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda component: F.abs(component) <= _MAX_COMPONENT)

@@ -21,7 +21,8 @@ def publish_settings(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables = Tables(spark, data_dir)
     store = SettingsStore(spark, f"{output_folder(spark, output_dir)}/settings")
-    drafts = tables["settings_drafts"].join(store.verdicts(), "draft_id", "left_anti")
+    # The store grows with the drafts but compresses so well that Spark would broadcast it.
+    drafts = tables["settings_drafts"].join(store.verdicts().hint("merge"), "draft_id", "left_anti")
     if not drafts.isEmpty():
         store.add(drafts, settings.check_drafts(drafts, tables.active_run()))
 
@@ -33,4 +34,4 @@ def publish_settings(spark: SparkSession, data_dir: str, output_dir: str | None
     is_current = F.col("draft_id") == store.newest_accepted().select("draft_id").scalar()
     outcome = F.when(F.col("errors") > 0, "refused").when(is_current, "current").otherwise("superseded")
     verdicts = store.verdicts().select("draft_id", "saved_at", outcome.alias("outcome"), "errors", "warnings")
-    return verdicts.join(stored, "draft_id", "left").fillna(0, list(_ROW_COUNTS.values()))
+    return verdicts.join(stored.hint("merge"), "draft_id", "left").fillna(0, list(_ROW_COUNTS.values()))

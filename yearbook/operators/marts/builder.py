@@ -16,6 +16,7 @@ from yearbook.panel import COUNTRY_YEAR, INDICATOR, METRIC, OBSERVATION
 from yearbook.plans.bounds import collect_bounded
 from yearbook.plans.joins import lookup
 from yearbook.plans.scratch import materialize
+from yearbook.plans.sizing import task_count
 from yearbook.sources import schemas
 from yearbook.sources.star import Run
 
@@ -158,7 +159,8 @@ class Marts:
             return rows
         numbered = self._metrics.select(*METRIC, column_number(columns)).where("no > 0")
         cells = lookup(facts.select(*OBSERVATION, "value"), numbered, METRIC, "inner")
-        return fill_grid(rows, cells, ["country_code"], columns, self.run.is_indexed)
+        tasks = None if self.run.is_indexed else pivot_tasks(self._series)
+        return fill_grid(rows, cells, ["country_code"], columns, tasks)
 
     def _with_country(self, rows: DataFrame) -> DataFrame:
         described = rows.join(self.run.countries.select(*COUNTRY_FIELDS), "country_code", "left")
@@ -170,15 +172,23 @@ def column_number(columns: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(columns)), F.col("wide_column")).alias("no")
 
 
+def pivot_tasks(series: DataFrame) -> int:
+    """How many tasks it takes to pivot the facts of these series, since a task holds all its cells in memory."""
+    return task_count(series.sparkSession, series.agg(F.sum("row_count")).first()[0] or 0)
+
+
 def fill_grid(
-    grid: DataFrame, cells: DataFrame, owner: Sequence[str], columns: Sequence[str], is_bucketed: bool = False
+    grid: DataFrame, cells: DataFrame, owner: Sequence[str], columns: Sequence[str], tasks: int | None
 ) -> DataFrame:
     """Add the columns to a grid of ``owner`` and year, each with the ``value`` of the cell that has its ``no``.
 
-    Buckets, or else one shuffle by the owner, serve both steps of the pivot, the grid and later joins.
+    One shuffle by the owner into so many ``tasks`` serves both steps of the pivot, the grid and later joins.
+    With ``None``, the buckets in which the rows lie serve instead.
     """
     filled = cells.where("value IS NOT NULL").selectExpr(*owner, "year AS _year", "no", "value")
-    years = (filled if is_bucketed else filled.repartition(*owner)).groupBy(*owner, "_year")
+    if tasks:
+        grid, filled = grid.repartition(tasks, *owner), filled.repartition(tasks, *owner)
+    years = filled.groupBy(*owner, "_year")
     rows = years.pivot("no", list(range(1, len(columns) + 1))).agg(F.max("value"))
     rows = rows.toDF(*[f"_{name}" for name in owner], "_year", *columns)
     # As a join key, the year would make Spark shuffle both sides again. An owner has too few years to need that.

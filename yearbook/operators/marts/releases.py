@@ -17,6 +17,7 @@ from yearbook.operators.marts.builder import (
     WIDE_PREFIX,
     column_number,
     fill_grid,
+    pivot_tasks,
 )
 from yearbook.operators.marts.catalog import CATALOG_ORDER, CATALOG_SCHEMA, name_metrics
 from yearbook.panel import METRIC, OBSERVATION, SERIES
@@ -110,7 +111,7 @@ class Release:
         facts = self._silver.facts.select("run_id", *OBSERVATION, "value")
         cells = lookup(facts, metrics.select(*_RUN_METRIC, column_number(columns)), _RUN_METRIC, "inner")
         described = (
-            fill_grid(grid, cells, _RUN_COUNTRY, columns)
+            fill_grid(grid, cells, _RUN_COUNTRY, columns, pivot_tasks(series))
             .join(self._silver.countries.select("run_id", *COUNTRY_FIELDS), _RUN_COUNTRY, "left")
             .transform(lookup, self._labels, ["country_code"])
         )

@@ -50,3 +50,19 @@ def test_series_are_summarized_without_sorting_their_facts(spark, plan_of):
     others = summary.drop("indicator_alias")
     assert others.collect() == summarize(facts, SERIES, others.drop(*SERIES).columns).collect()
     assert summary.first().indicator_alias == "a"
+
+
+def test_relabelling_shuffles_no_facts(spark, tables):
+    with settings(spark, NO_BROADCASTS):
+        (scan,) = scans_of(relabelled(tables.star(), tables["indicator_registry"]).facts, "fact_observation")
+    assert not [step for step in scan.later_steps if "Exchange" in step]
+
+
+def test_a_flag_with_many_exceptions_is_restored_without_a_sort(spark, tables, monkeypatch):
+    monkeypatch.setattr(flags, "MAX_BROADCAST_ROWS", 10)
+    flagged = tables.star().facts.withColumn("is_set", F.col("year") % 3 == 0)
+    flag = flags.SparseFlag.of(flagged, "is_set", ["run_id"], ["run_id", *OBSERVATION])
+    restored = flag.restore(tables.star().facts)
+    (scan,) = scans_of(restored, "fact_observation")
+    assert "ShuffledHashJoinExec" in scan.later_steps and "SortExec" not in scan.later_steps
+    assert_same_rows(restored.toArrow(), flagged.toArrow())

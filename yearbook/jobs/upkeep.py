@@ -12,6 +12,7 @@ from yearbook.jobs.ingest import with_checked_registry
 from yearbook.operators.ingest.catalogs import apply_registry
 from yearbook.operators.ingest.observations import MEANINGS, RUN_INDICATOR
 from yearbook.panel import OBSERVATION, SERIES
+from yearbook.plans.bounds import pin
 from yearbook.plans.flags import SparseFlag
 from yearbook.plans.joins import lookup, union_all
 from yearbook.sources.reports import output_folder
@@ -96,7 +97,8 @@ def relabelled(star: StarTables, registry: DataFrame) -> StarTables:
     units = {"stored": described, "source_unit": unless_blank("source_unit")}
     indicators = apply_registry(star.indicators.withColumns(units), registry)
     meanings = F.struct(*[F.col(source).alias(name) for name, source in MEANINGS.items()]).alias("new")
-    facts = lookup(star.facts, indicators.select(*RUN_INDICATOR, meanings), RUN_INDICATOR)
+    # Unless it is measured first, Spark overrates the joined catalog and shuffles the facts for every pass over them.
+    facts = lookup(star.facts, pin(indicators.select(*RUN_INDICATOR, meanings), "meanings"), RUN_INDICATOR)
     facts = facts.withColumn("is_changed", F.coalesce(F.struct(*MEANINGS) != F.col("new"), F.lit(False)))
     indicators = indicators.withColumn("source_unit", F.col("stored.source_unit"))
     return replace(

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.plans.bounds import MAX_BROADCAST_ROWS
 from yearbook.plans.joins import lookup
 from yearbook.plans.scratch import materialize
 
@@ -15,8 +16,9 @@ from yearbook.plans.scratch import materialize
 class SparseFlag:
     """A boolean column, kept as its usual value in each group and the keys of the rows that differ from that.
 
-    Where groups mostly agree, both tables are small. Spark then measures and broadcasts them, and the large table
-    is never shuffled. However the flags fall they are restored exactly, and at most half the keys are kept.
+    Where groups mostly agree, both tables are small. They are then broadcast, and the large table is never
+    shuffled; nor is it sorted if they aren't. However the flags fall they are restored exactly, and at most half
+    the keys are kept. Rows that differ only in the key's last column must be few, like the years of a series.
     """
 
     name: str
@@ -40,5 +42,10 @@ class SparseFlag:
     def restore(self, rows: DataFrame) -> DataFrame:
         """Add the flag to rows with the same keys. It is null in an unknown group."""
         usual = lookup(rows, self.groups, self.group)
-        marked = lookup(usual, self.exceptions.withColumn("_differs", F.lit(True)), self.key)
-        return marked.select(*rows.columns, (F.col("_usual") != F.isnotnull("_differs")).alias(self.name))
+        *owner, last = self.key
+        packed = self.exceptions.groupBy(*owner).agg(F.collect_list(last).alias("_unusual"))
+        # Keys compress too well for Spark to tell by their files whether they fit a broadcast.
+        strategy = "broadcast" if self.exceptions.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
+        marked = lookup(usual, packed.hint(strategy), owner)
+        differs = F.expr(f"array_contains(_unusual, {last}) IS TRUE")
+        return marked.select(*rows.columns, (F.col("_usual") != differs).alias(self.name))

@@ -66,3 +66,26 @@ def test_a_flag_with_many_exceptions_is_restored_without_a_sort(spark, tables, m
     (scan,) = scans_of(restored, "fact_observation")
     assert "ShuffledHashJoinExec" in scan.later_steps and "SortExec" not in scan.later_steps
     assert_same_rows(restored.toArrow(), flagged.toArrow())
+
+
+def test_upkeep_writes_no_fact_again_to_expire_large_runs(spark, tables, tmp_path):
+    with settings(spark, SMALL_FILES):
+        summary = maintain_series_summary(spark, tables.root, str(tmp_path))
+    rows = summary.select("run_id", "row_count", "indicator_alias").collect()
+    assert sorted(rows) == [("r2", 110, "output"), ("r3", 120, "output")]
+    # All runs are loaded and relabelled, and the active one is reloaded.
+    written = spark.read.parquet(*map(str, tmp_path.glob("warehouse/*/fact_observation/*.parquet")))
+    assert written.count() == 2 * sum(YEARS.values()) + YEARS["r3"]
+
+
+def test_parts_appear_together_and_fall_out_of_use_one_by_one(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with pytest.raises(RuntimeError), versions.draft() as stopped:
+        leftovers = versions.divide(stopped, 2)
+        raise RuntimeError("stopped on purpose")
+    with versions.draft() as version:
+        first, second = versions.divide(version, 2)
+        assert versions.folders() == []
+    with versions.draft() as newest:
+        assert (versions.committed(), versions.folders()) == ([version], [first, second])
+    assert set(versions.unused([second, newest])) == {f"{tmp_path}/_committed/{name}" for name in (*leftovers, first)}

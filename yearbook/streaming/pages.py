@@ -1,6 +1,7 @@
 """Streams over arriving API pages: landing them, tracking their requests and watching their sources."""
 
 import secrets
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from yearbook.operators.ingest.pages import SLOT, accepted_fetch, judge_pages, r
 from yearbook.plans.bounds import collect_bounded
 from yearbook.plans.joins import lookup, union_all
 from yearbook.plans.latest import latest_per_key
+from yearbook.plans.sizing import NARROW_ROW_BYTES, deal_by_folder, task_bytes, task_count
 from yearbook.sources import files, schemas
 from yearbook.streaming.sinks import StreamJob, UpsertTable
 
@@ -45,11 +47,20 @@ class PageLanding(StreamJob):
 
     def new_pages(self, batch: DataFrame) -> DataFrame:
         """The batch's distinct pages that aren't stored yet, as `result` would show them."""
-        days = collect_bounded(batch.select(utc_date("fetched_at").cast("string")).distinct(), "days in one batch")
-        stored = self._stored({f"load_date={day}" for (day,) in days})
+        day = utc_date("fetched_at").cast("string")
+        size = F.expr(f"sum(coalesce(octet_length(body), 0) + {NARROW_ROW_BYTES}L) AS size")
+        copies = batch.groupBy(day.alias("day"), "page_id").agg(size)
+        days = copies.groupBy("day").agg(F.sum("size").alias("size"), F.max("size").alias("largest"))
+        days = collect_bounded(days, "days in one batch")
+        sizes = {row.day: row.size for row in days}
+        if any(row.largest > task_bytes(self.spark) for row in days):
+            batch = _with_few_copies(batch, task_count(self.spark, sum(sizes.values()), row_bytes=1))
+        stored = self._stored({f"load_date={name}" for name in sizes})
+        sizes = Counter(sizes) + Counter(dict(stored.groupBy(day).agg(F.count("*") * NARROW_ROW_BYTES).collect()))
         # The stored ids join the batch's rows, so that a single shuffle drops both kinds of copies.
-        rows = union_all(batch, stored.selectExpr("page_id", "true AS is_stored"))
-        unseen = latest_per_key(rows, ["page_id"], "is_stored").where("is_stored IS NULL")
+        rows = union_all(batch, stored.selectExpr("page_id", "fetched_at", "true AS is_stored"))
+        dealt = deal_by_folder(rows, day, sizes, "page_id")
+        unseen = latest_per_key(dealt, ["page_id", "_task"], "is_stored").where("is_stored IS NULL")
         return _addressed(judge_pages(unseen).select(*batch.columns, "status"))
 
     def write(self, batch: DataFrame) -> None:
@@ -144,6 +155,13 @@ class FetchHealth(StreamJob):
         return self._hours.read()
 
 
+def _with_few_copies(pages: DataFrame, tasks: int) -> DataFrame:
+    """At most one copy of a page per lane, for a batch in which one page's copies would overload a task."""
+    key = ["page_id", "lane"]
+    salted = pages.withColumn("lane", F.spark_partition_id() % _COPY_LANES).repartition(tasks, *key)
+    return latest_per_key(salted, key, "fetched_at").drop("lane")
+
+
 def _addressed(pages: DataFrame) -> DataFrame:
     return pages.withColumns(
         {"destination": F.expr("if(status = 'ok', 'raw', 'quarantine')"), "load_date": utc_date("fetched_at")}

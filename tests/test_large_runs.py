@@ -89,3 +89,16 @@ def test_parts_appear_together_and_fall_out_of_use_one_by_one(spark, tmp_path):
     with versions.draft() as newest:
         assert (versions.committed(), versions.folders()) == ([version], [first, second])
     assert set(versions.unused([second, newest])) == {f"{tmp_path}/_committed/{name}" for name in (*leftovers, first)}
+
+
+def test_a_large_long_mart_is_exported_as_gzip_with_the_same_records(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(marts, "MAX_PLAIN_ROWS", 100)
+    marts.export_marts(spark, tables.root, f"{tmp_path}/packed")
+    marts.export_marts(spark, tables.root, f"{tmp_path}/plain", compress_long=False)
+    packed = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("packed/exports/*/mart_long/*.csv.gz")]
+    plain = [path.read_bytes() for path in tmp_path.glob("plain/exports/*/mart_long/*.csv")]
+
+    def records(contents):
+        return sorted(tuple(row.items()) for text in contents for row in csv.DictReader(text.decode().splitlines()))
+
+    assert len(records(plain)) == YEARS["r3"] and records(packed) == records(plain)

@@ -24,6 +24,8 @@ from yearbook.sources.versions import Versions
 
 LONG, WIDE, CATALOG, MANIFEST = "mart_long", "mart_wide", "metric_catalog", "manifest"
 LABEL = "country_label"
+# The most records that a spreadsheet holds below a header. A longer mart is for programs, which also read gzip.
+MAX_PLAIN_ROWS = 2**20 - 1
 
 MANIFEST_SCHEMA = """
     run_id STRING, long_rows BIGINT, wide_rows BIGINT, catalog_rows BIGINT, countries BIGINT, start_year INT,
@@ -46,12 +48,16 @@ def export_marts(
     complete_grid: bool = True,
     refuse_slices: bool = False,
     label_column: str = LABEL,
+    compress_long: bool | None = None,
 ) -> DataFrame:
     """Export the long mart, wide mart and metric catalog as CSV to ``output_dir/exports``; return their manifest.
 
     The run is the active one unless ``run_id`` names another, which needn't be loaded yet.
     ``indicators`` are metric keys, aliases or codes. Every check comes before the first write, and an
     export counts only once its manifest is written.
+
+    The long mart repeats every label in every row. So beyond `MAX_PLAIN_ROWS` its files are ``.csv.gz``, unless
+    ``compress_long`` settles that either way.
     """
     tables, stored = Tables(spark, data_dir), Tables(spark, data_dir, only_stored_columns=True)
     run = stored.active_run() if run_id is None else stored.run(run_id)
@@ -63,18 +69,20 @@ def export_marts(
         marts.refuse_slices()
     if not re.fullmatch(COLUMN_NAME, label_column) or label_column in {*wide.columns, *LONG_COLUMNS} - {LABEL}:
         raise MartError(f"{label_column!r} can't name the column of country labels")
+    if compress_long is None:
+        compress_long = marts.run.facts.count() > MAX_PLAIN_ROWS
 
     exports = Versions(spark, f"{output_folder(spark, output_dir)}/exports")
     with exports.draft() as version:
 
-        def export(frame: DataFrame, name: str, **measures: Column) -> Callable[[], dict]:
+        def export(frame: DataFrame, name: str, compress: bool = False, **measures: Column) -> Callable[[], dict]:
             labelled = frame.withColumnRenamed(LABEL, label_column)
-            return partial(_write_and_measure, labelled, exports.path(version, name), measures)
+            return partial(_write_and_measure, labelled, exports.path(version, name), compress, measures)
 
         parts = concurrently(
             spark,
             export(wide, WIDE, wide_rows=F.count("*")),
-            export(marts.long(), LONG, long_rows=F.count("*"), value_rows=F.count("value")),
+            export(marts.long(), LONG, compress_long, long_rows=F.count("*"), value_rows=F.count("value")),
             export(marts.catalog(), CATALOG, catalog_rows=F.count("*")),
             partial(_describe, marts, complete_grid),
         )
@@ -129,10 +137,11 @@ def _checked_wide(marts: Marts, complete_grid: bool = True) -> DataFrame:
     return marts.wide_with_derived(complete_grid)
 
 
-def _write_and_measure(frame: DataFrame, path: str, measures: dict[str, Column]) -> dict:
+def _write_and_measure(frame: DataFrame, path: str, compress: bool, measures: dict[str, Column]) -> dict:
     """Write CSV and count the rows as they pass, without a second scan."""
     observation = Observation()
-    write_csv(frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), path)
+    observed = frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
+    write_csv(observed, path, compress)
     return observation.get
 
 

@@ -19,9 +19,9 @@ _CSV = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with the header."""
-    frame.write.options(**_CSV, emptyValue="").csv(path)
+def write_csv(frame: DataFrame, path: str, compress: bool = False) -> None:
+    """Write a new folder of CSV files, each with the header; as ``.csv.gz`` if they are to be compressed."""
+    frame.write.options(**_CSV, emptyValue="", compression="gzip" if compress else "none").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -102,3 +102,16 @@ def test_a_large_long_mart_is_exported_as_gzip_with_the_same_records(spark, tabl
         return sorted(tuple(row.items()) for text in contents for row in csv.DictReader(text.decode().splitlines()))
 
     assert len(records(plain)) == YEARS["r3"] and records(packed) == records(plain)
+
+
+def test_a_batch_is_computed_before_its_two_upserts_start(spark, tmp_path, monkeypatch):
+    computed, seen = spark.sparkContext.accumulator(0), []
+
+    @F.udf("string")
+    def fault(number):
+        computed.add(1)
+        return "no_year" if number else None
+
+    monkeypatch.setattr(UpsertTable, "upsert", lambda _, rows: seen.append((computed.value, rows.count())))
+    ObservationUpsert(spark, str(tmp_path)).write(spark.range(3).withColumn("fault", fault("id")))
+    assert sorted(seen) == [(3, 1), (3, 2)] and computed.value == 3

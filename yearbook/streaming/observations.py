@@ -8,6 +8,7 @@ from yearbook.operators.ingest.observations import normalize_observations
 from yearbook.operators.ingest.pages import DATA_ENDPOINTS, page_records, parse_pages
 from yearbook.panel import OBSERVATION, SERIES
 from yearbook.plans.parallel import concurrently
+from yearbook.plans.scratch import materialize, release
 from yearbook.sources.schemas import columns
 from yearbook.sources.series import latest_value
 from yearbook.streaming.sinks import StreamJob, UpsertTable
@@ -37,7 +38,8 @@ class ObservationUpsert(StreamJob):
         return normalize_observations(records).select(*columns(_FETCHED_VALUE), fault.alias("fault"))
 
     def write(self, batch: DataFrame) -> None:
-        batch.persist()
+        # A lazy cache wouldn't do: the two upserts start together, and each would parse the pages to fill it.
+        batch = materialize(batch, "fetched-values")
         try:
             concurrently(
                 self.spark,
@@ -45,7 +47,7 @@ class ObservationUpsert(StreamJob):
                 lambda: self._rejected.upsert(batch.where("fault IS NOT NULL")),
             )
         finally:
-            batch.unpersist()
+            release(batch)
 
     def result(self) -> DataFrame:
         return self._values.read().drop("record_no")

@@ -115,3 +115,18 @@ def test_a_batch_is_computed_before_its_two_upserts_start(spark, tmp_path, monke
     monkeypatch.setattr(UpsertTable, "upsert", lambda _, rows: seen.append((computed.value, rows.count())))
     ObservationUpsert(spark, str(tmp_path)).write(spark.range(3).withColumn("fault", fault("id")))
     assert sorted(seen) == [(3, 1), (3, 2)] and computed.value == 3
+
+
+def test_resuming_a_large_run_moves_no_other_run(spark, tables, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    with settings(spark, SMALL_FILES):
+        warehouse.adopt(tables.star(), tables.ledger().where("run_id != 'r3'"))
+        before = loads_of(warehouse)
+        assert resume_load(warehouse, tables.run("r3"), tables.ledger())
+    assert before.items() < loads_of(warehouse).items()
+    assert len(rows_in_use(warehouse, tmp_path, "fact_observation")) == sum(YEARS.values())
+    assert warehouse.active_run().facts.count() == YEARS["r3"]
+
+
+def loads_of(warehouse):
+    return dict(warehouse.ledger().select("run_id", "load_id").collect())

@@ -130,3 +130,14 @@ def test_resuming_a_large_run_moves_no_other_run(spark, tables, tmp_path):
 
 def loads_of(warehouse):
     return dict(warehouse.ledger().select("run_id", "load_id").collect())
+
+
+def test_expiry_frees_the_files_of_old_runs_and_leaves_large_ones_where_they_lie(spark, tables, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    with settings(spark, SMALL_FILES):
+        warehouse.adopt(tables.star(), tables.ledger())
+        before = loads_of(warehouse)
+        expire_runs(spark, tables.root, str(tmp_path))
+    assert loads_of(warehouse) == {run: before[run] for run in ("r2", "r3")}
+    for table in ("dim_country", "dim_indicator", "fact_observation", "series_summary"):
+        assert {row["run_id"] for row in rows_in_use(warehouse, tmp_path, table)} == {"r2", "r3"}

@@ -13,6 +13,7 @@ from yearbook.plans.bounds import pin
 from yearbook.plans.joins import union_all
 from yearbook.plans.ranking import mean_ranks
 from yearbook.plans.scratch import materialize
+from yearbook.plans.sizing import task_count
 
 
 def target_pairs(facts: DataFrame, target: Entry) -> DataFrame:
@@ -55,6 +56,11 @@ def correlation_by_year(pairs: DataFrame) -> DataFrame:
     return yearly.withColumn("previous_coefficient", F.max("coefficient").over(year_before))
 
 
+def divided_by_country(facts: DataFrame) -> DataFrame:
+    """The facts in tasks of bounded size, where their `target_pairs` are then found and summed up by country."""
+    return facts.repartition(task_count(facts.sparkSession, facts.count()), "country_code")
+
+
 def correlation_by_group(pairs: DataFrame, countries: DataFrame, groups: DataFrame) -> DataFrame:
     """Each metric's pooled correlation with the target within every region, income level and custom group."""
     classes = countries.selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.text import unless_blank
 from yearbook.functions.years import values_by_year
 from yearbook.panel import COUNTRY_YEAR, METRIC, OBSERVATION, SERIES
+from yearbook.plans.sizing import task_count
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -21,6 +22,8 @@ def dashboard_rollup(facts: DataFrame, countries: DataFrame, weights: DataFrame)
     ``weights`` are the facts of the metric that weights the mean; only positive ones count.
     """
     classes = ["region_name", "income_level_name"]
+    tasks = task_count(facts.sparkSession, facts.count())
+    facts, countries, weights = (rows.repartition(tasks, "country_code") for rows in (facts, countries, weights))
     # With a country's weights in one map, both lookups share a single shuffle of the facts by country.
     weights_by_year = weights.where("value > 0").groupBy("country_code").agg(values_by_year().alias("weights"))
     classified = countries.select("country_code", *[unless_blank(name).alias(name) for name in classes])

@@ -7,6 +7,7 @@ from yearbook.functions.rules import first_that_applies
 from yearbook.panel import OBSERVATION
 from yearbook.plans.joins import lookup
 from yearbook.plans.latest import latest_per_key
+from yearbook.plans.sizing import task_count
 from yearbook.sources.star import Run, loaded_runs
 
 
@@ -67,11 +68,19 @@ def value_history(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def merge_observations(panel: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert ``changes`` into a panel. The newest change of a key wins, even with a null value; nothing is deleted."""
-    newest = latest_per_key(changes, OBSERVATION, "loaded_at", "run_id")
+def merge_observations(panel: DataFrame, changes: DataFrame, change_rows: int | None = None) -> DataFrame:
+    """Upsert ``changes`` into a panel. The newest change of a key wins, even with a null value; nothing is deleted.
+
+    The panel is never sorted: each task holds its changes in a hash table, and there are more tasks for more rows.
+    The changes are counted for that, unless ``change_rows`` gives their number or a generous estimate of it.
+    """
+    tasks = task_count(panel.sparkSession, max(panel.count(), changes.count() if change_rows is None else change_rows))
+    panel, changes = panel.repartition(tasks, *OBSERVATION), changes.repartition(tasks, *OBSERVATION)
+    # Most keys begin alike. With their hash in front, the sort compares numbers instead of texts.
+    hashed = changes.withColumn("_digest", F.xxhash64(*OBSERVATION))
+    newest = latest_per_key(hashed, ["_digest", *OBSERVATION], "loaded_at", "run_id")
     merged = panel.selectExpr(*OBSERVATION, "value AS previous_value", "run_id AS previous_run_id").join(
-        newest.select(*OBSERVATION, "value", "run_id"), OBSERVATION, "full"
+        newest.select(*OBSERVATION, "value", "run_id").hint("shuffle_hash"), OBSERVATION, "full"
     )
     action = first_that_applies(
         kept="run_id IS NULL",

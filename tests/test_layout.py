@@ -188,3 +188,24 @@ def test_the_bucket_of_a_country_that_many_runs_ask_for_is_written_by_several_ta
     sizes = [rows for (rows,) in duckdb.sql(f"SELECT num_rows FROM parquet_file_metadata('{paths}')").fetchall()]
     assert sum(sizes) == len(facts) and max(sizes) < len(facts) / 5
     assert warehouse.star().inventory("run_id", *SERIES).count() == len(CODES) + 300
+
+
+def test_a_stored_run_is_in_key_order_and_only_its_key_texts_have_statistics(spark, tmp_path):
+    facts = [
+        fact(code, land, year, 1.0, indicator_alias="size" if code == "OUT" else None)
+        for year in (2001, 2000)
+        for land in ("BBB", "AAA")
+        for code in ("POP", "OUT")
+    ]
+    no_countries, no_indicators, _ = run_of(spark)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_run(StarTables(no_countries, no_indicators, frame(spark, "fact_observation", facts)), "silver")
+    (path,) = tmp_path.glob("*/fact_observation/*.parquet")
+    keys = [(row["indicator_code"], row["country_code"], row["year"]) for row in pq.read_table(path).to_pylist()]
+    assert keys == sorted(keys) and len(keys) == len(facts)
+    group = pq.read_metadata(path).row_group(0)
+    texts = [chunk for chunk in map(group.column, range(group.num_columns)) if chunk.physical_type == "BYTE_ARRAY"]
+    bounded = {chunk.path_in_schema for chunk in texts if chunk.is_stats_set and chunk.statistics.has_min_max}
+    assert bounded == {"run_id", "indicator_code", "dimensions_json", "country_code"}
+    for condition in ("= 'size'", "IS NULL", "IS NOT NULL"):
+        assert warehouse.active_run().facts.where(f"indicator_alias {condition}").count() == 4

@@ -141,3 +141,22 @@ def test_expiry_frees_the_files_of_old_runs_and_leaves_large_ones_where_they_lie
     assert loads_of(warehouse) == {run: before[run] for run in ("r2", "r3")}
     for table in ("dim_country", "dim_indicator", "fact_observation", "series_summary"):
         assert {row["run_id"] for row in rows_in_use(warehouse, tmp_path, table)} == {"r2", "r3"}
+
+
+def test_expiry_rewrites_no_large_run_beside_a_far_larger_one(spark, tmp_path):
+    countries = {"old": 1, "kept": 1, "newest": 20}
+    data_dir = write_tables(
+        tmp_path / "in",
+        etl_run=[ledger_row(run, hours) for hours, run in enumerate(countries)],
+        fact_observation=[
+            row
+            for run, count in countries.items()
+            for number in range(count)
+            for row in series("OUT", f"C{number}", 1960, [1.0] * 100, run_id=run)
+        ],
+    )
+    with settings(spark, SMALL_FILES):
+        left = expire_runs(spark, data_dir, str(tmp_path)).select("run_id", "observations").collect()
+    assert dict(left) == {"old": 0, "kept": 100, "newest": 2000}
+    written = spark.read.parquet(*map(str, tmp_path.glob("warehouse/*/fact_observation/*.parquet")))
+    assert written.count() == 2200
